@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
+# The default JSON formats would drop the microseconds of a timestamp.
+_EXACT_JSON = """map(
+    'mode', 'FAILFAST',
+    'timeZone', 'UTC',
+    'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
+    'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'
+)"""
+
 
 def quote(column: str) -> str:
     """A column name as an identifier, whatever characters it holds."""
@@ -24,8 +32,8 @@ def number(value: float | None) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Dollar signs are escaped too, or Spark would substitute ``${...}``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def array(items: Iterable[object]) -> str:
@@ -33,6 +41,16 @@ def array(items: Iterable[object]) -> str:
     return f"array({', '.join(map(str, items))})"
 
 
+def to_exact_json(expression: str) -> str:
+    """A struct or array as JSON that ``constant`` reads back as exactly the same value."""
+    return f"to_json({expression}, {_EXACT_JSON})"
+
+
+def constant(json: str, kind: str) -> str:
+    """A struct or array literal of any size. Spark parses the JSON once, while it plans."""
+    return f"from_json({text(json)}, {text(kind)}, {_EXACT_JSON})"
+
+
 def finite(expression: str) -> str:
     """The value as a double, or null where it is null, NaN or infinite.
 

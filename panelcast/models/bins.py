@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
@@ -18,8 +17,8 @@ class InputBins:
 
     Attributes:
         edges: The ascending upper ends of all value bins but the last.
-        gap_code: The code of a missing value. It is 0 if training met gaps, so that each split
-            learns where to send them, and otherwise the bin of the median.
+        gap_code: The code of a missing value. It is 0 if training met enough gaps to fill a bin,
+            so that each split learns where to send them, and otherwise the bin of the median.
     """
 
     name: str
@@ -37,7 +36,7 @@ class InputBins:
             last_in_bin = np.unique(np.minimum(quantiles, levels[-2]))
         first_in_next = levels[np.searchsorted(levels, last_in_bin, side="right")]
         edges = last_in_bin / 2 + first_in_next / 2
-        if len(present) < len(values) or not len(present):
+        if (len(values) - len(present)) * CODES >= len(values):
             return cls(name, edges.tolist(), 0)
         return cls(name, edges.tolist(), 1 + int(edges.searchsorted(present[len(present) // 2])))
 
@@ -62,27 +61,26 @@ class InputBins:
 
 
 class Rules:
-    """All possible splits over some inputs, numbered. Rule -1 sends every row left.
+    """All possible splits over some inputs, numbered, and a last rule that sends every row left.
 
-    A histogram has one cell per input and code; ``first_cell`` says where each input starts.
+    A histogram has a cell per code of each input that can be split, or of one if none can.
+
+    Attributes:
+        spans: Per rule, its input and the first and last code that it sends left.
+        counted: The inputs that histograms cover.
+        first_cell: Where each of those starts in a histogram.
     """
 
     def __init__(self, inputs: Sequence[InputBins]):
-        self.inputs = list(inputs)
-        sizes = [bins.code_count for bins in inputs]
-        self.cell_count = sum(sizes)
-        self.first_cell = np.cumsum([0, *sizes[:-1]])
-        rules = [(index, *span) for index, bins in enumerate(inputs) for span in bins.left_ranges]
-        self.input, self._first_code, self._last_code = np.array([*rules, (0, 0, CODES - 1)]).T
-        self._start = self.first_cell[self.input] + self._first_code
-        self._stop = self.first_cell[self.input] + self._last_code + 1
-        self._stop[-1] = sizes[0]
-
-    @cached_property
-    def goes_right(self) -> np.ndarray:
-        """Per rule and code, whether a row goes to the right child."""
-        code = np.arange(CODES)
-        return (code < self._first_code[:, None]) | (code > self._last_code[:, None])
+        self.input_count = len(inputs)
+        self.spans = [(i, *span) for i, bins in enumerate(inputs) for span in bins.left_ranges]
+        self.counted = sorted({index for index, _, _ in self.spans}) or [0]
+        sizes = [inputs[index].code_count for index in self.counted]
+        self.spans.append((self.counted[0], 0, sizes[0] - 1))
+        self.cell_count, self.first_cell = sum(sizes), np.cumsum([0, *sizes[:-1]])
+        index, first, last = np.array(self.spans).T
+        first_cell = self.first_cell[np.searchsorted(self.counted, index)]
+        self._start, self._stop = first_cell + first, first_cell + last + 1
 
     def left_totals(self, histograms: np.ndarray) -> np.ndarray:
         """Add up, along the last axis, the cells that each rule sends left."""

@@ -16,12 +16,14 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 
 from panelcast.models.bins import CODES, InputBins, Rules
+from panelcast.models.growing import Grower, Grown, Tally
 from panelcast.models.sets import (
     Block,
     Targets,
@@ -30,14 +32,14 @@ from panelcast.models.sets import (
     in_batches,
     sum_over_blocks,
 )
-from panelcast.models.trees import CodedRows, Grower, Tree, TreeModel, TreeSettings
+from panelcast.models.trees import Fork, Leaves, Tree, TreeModel, TreeSettings
 from panelcast.sources.scratch import Checkpoints
 
 # About this many rows of a set place the edges of its bins. All its rows then train the trees.
 EDGE_SAMPLE_ROWS = 20_000
 
 # The unit is about the targets' standard deviation divided by two to this power.
-RESIDUAL_BITS = 22
+RESIDUAL_BITS = 20
 
 # Models that advance together share these budgets: the histograms of one pass, and the cached
 # residuals per core of the cluster.
@@ -68,11 +70,18 @@ class FitRequest:
 
 @dataclass(frozen=True)
 class Fit:
-    """A model, its final error on the training rows, and its held-out error after each tree."""
+    """A fitted model and what was measured on the way.
+
+    Attributes:
+        train_mse: The final error on the training rows.
+        holdout_mse: The error on the held-out rows after each tree.
+        smallest_leaf: The fewest training rows in any leaf.
+    """
 
     model: TreeModel | None
     train_mse: float
     holdout_mse: Sequence[float]
+    smallest_leaf: float
 
 
 class TreeTrainer:
@@ -108,7 +117,7 @@ class TreeTrainer:
 
     def _start(self, index: int, request: FitRequest) -> "_Run":
         usable = self.sets.inputs if request.inputs is None else request.inputs
-        columns = [place for place, name in enumerate(self.sets.inputs) if name in usable]
+        columns = tuple(place for place, name in enumerate(self.sets.inputs) if name in usable)
         bins = [self._bins[request.name][place] for place in columns]
         sides = self.sets.train[request.name], self.sets.holdout[request.name]
         return _Run(index, request, columns, bins, *sides)
@@ -133,19 +142,21 @@ class TreeTrainer:
 
     def _fit_level_by_level(self, runs: Sequence["_Run"]) -> dict[int, Fit]:
         """Grow one tree of every model at a time, keeping the residuals beside the blocks."""
+        shared_rules = {(run.name, run.columns): Rules(run.bins) for run in runs}
+        rules = {run.index: shared_rules[run.name, run.columns] for run in runs}
         states = _first_states(self._blocks, runs)
-        rules = {run.index: Rules(run.bins) for run in runs}
+        roots, _ = _survey(states, runs, rules)
         with Checkpoints(self.sets.spark) as checkpoints:
             while active := [run for run in runs if not run.is_finished]:
-                grown = _grow_together(states, active, rules)
-                steps = {r.index: (r.columns, rules[r.index], grown[r.index][0]) for r in active}
-                previous, states = states, _after_trees(states, steps)
+                grown = _grow_together(states, active, rules, roots)
+                trees = {run.index: (run.columns, grown[run.index].tree) for run in active}
+                previous, states = states, _after_trees(states, trees)
                 if (len(active[0].train_errors) + 1) % TREES_PER_CHECKPOINT == 0:
                     checkpoints.add(states)
-                errors = sum_over_blocks(states, _block_errors, None, 16 * len(active))
+                roots, errors = _survey(states, active, rules)
                 previous.unpersist()
                 for run in active:
-                    run.record(*grown[run.index], errors[run.index])
+                    run.record(grown[run.index], errors[run.index])
             states.unpersist()
         return {run.index: run.result() for run in runs}
 
@@ -156,12 +167,13 @@ class _Run:
 
     index: int
     request: FitRequest
-    columns: list[int]
+    columns: tuple[int, ...]
     bins: list[InputBins]
     train: Targets
     holdout: Targets
     trees: list[Tree] = field(default_factory=list)
     gains: np.ndarray | float = 0.0
+    smallest_leaf: float = math.inf
     train_errors: list[float] = field(default_factory=list)
     holdout_errors: list[float] = field(default_factory=list)
 
@@ -194,10 +206,11 @@ class _Run:
         leaves = min(settings.most_leaves, self.train.rows)
         return settings.trees * (self.train.rows * math.log2(leaves + 1) + 500 * leaves)
 
-    def record(self, tree: Tree, gains: np.ndarray, squared_errors: np.ndarray) -> None:
+    def record(self, grown: Grown, squared_errors: np.ndarray) -> None:
         if self.request.keep_model:
-            self.trees.append(tree)
-        self.gains = self.gains + gains
+            self.trees.append(grown.tree)
+        self.gains = self.gains + grown.gains
+        self.smallest_leaf = min(self.smallest_leaf, grown.smallest_leaf)
         train, holdout = (squared_errors * self.unit**2).tolist()
         self.train_errors.append(train / self.train.rows)
         if self.holdout.rows:
@@ -208,29 +221,40 @@ class _Run:
             self.request.settings, self.bins, self.base, self.unit, self.trees, self.gains.tolist()
         )
         kept = model if self.request.keep_model else None
-        return Fit(kept, self.train_errors[-1], self.holdout_errors)
+        return Fit(kept, self.train_errors[-1], self.holdout_errors, self.smallest_leaf)
+
+
+class _Question(NamedTuple):
+    """What one model needs from a pass: the histograms of the newest leaves of a partial tree."""
+
+    columns: tuple[int, ...]
+    rules: Rules
+    levels: Sequence[Sequence[Fork]] = ()
+    leaves: range = range(1)
 
 
 # A block with the residuals of each model that is being fitted to its set.
 _State = tuple[Block, dict[int, np.ndarray]]
 
+# An array for each model.
+_PerModel = dict[int, np.ndarray]
+
 
 def _boost_block(block: Block, runs: Sequence[_Run]) -> Iterator[tuple[int, Fit]]:
     """Fit models to a set whose rows all lie in this block."""
     for run in runs:
-        rules = Rules(run.bins)
-        rows = _coded(block, run.columns, rules)
+        rules, codes = Rules(run.bins), _codes(block, run.columns)
+        tally = Tally(codes[:, : block.train_rows], rules)
         residual = _residuals(block.labels, run.base, run.unit)
         while not run.is_finished:
-            grower = Grower(rules, run.request.settings, run.unit)
-            grower.advance(rows.root_histogram(residual))
-            node = rows.descend(grower.tree)
-            while len(grower.wanted):
-                grower.advance(rows.histograms(residual, node, grower.wanted))
-                node = rows.descend(grower.tree, node)
-            tree, gains = grower.finish()
-            residual -= tree.value.take(node)
-            run.record(tree, gains, _squared_errors(residual, block.train_rows))
+            grower, leaves = Grower(rules, run.request.settings, run.unit), Leaves(codes)
+            while grower.wanted:
+                depth = len(grower.levels)
+                grower.advance(tally.histograms(residual, leaves.of_row, grower.wanted))
+                leaves.descend(grower.levels[depth:])
+            grown = grower.finish()
+            residual -= leaves.values(grown.tree)
+            run.record(grown, _squared_errors(residual, block.train_rows))
         yield run.index, run.result()
 
 
@@ -247,55 +271,71 @@ def _first_states(blocks: "RDD[Block]", runs: Sequence[_Run]) -> "RDD[_State]":
     return wanted.map(start).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _grow_together(
+def _survey(
     states: "RDD[_State]", runs: Sequence[_Run], rules: Mapping[int, Rules]
-) -> dict[int, tuple[Tree, np.ndarray]]:
-    """The next tree of each model, with one pass over the blocks per level."""
+) -> tuple[_PerModel, _PerModel]:
+    """The pass between two trees: each model's next root histogram, and its squared errors."""
+    totals = _ask(states, {run.index: _Question(run.columns, rules[run.index]) for run in runs})
+    roots = {run.index: totals[run.index, "histograms"] for run in runs}
+    return roots, {run.index: totals[run.index, "errors"] for run in runs}
+
+
+def _grow_together(
+    states: "RDD[_State]", runs: Sequence[_Run], rules: Mapping[int, Rules], roots: _PerModel
+) -> dict[int, Grown]:
+    """The next tree of each model, with one pass over the blocks per level below the root."""
     growers = {r.index: Grower(rules[r.index], r.request.settings, r.unit) for r in runs}
-    while growing := [run for run in runs if len(growers[run.index].wanted)]:
-        asked = {
-            r.index: (r.columns, rules[r.index], growers[r.index].tree, growers[r.index].wanted)
-            for r in growing
-        }
-        size = sum(16 * len(wanted) * own.cell_count for _, own, _, wanted in asked.values())
-        for index, histograms in sum_over_blocks(states, _block_histograms, asked, size).items():
+    columns = {run.index: run.columns for run in runs}
+    for index, grower in growers.items():
+        grower.advance(roots[index])
+    while questions := {
+        index: _Question(columns[index], rules[index], grower.levels, grower.wanted)
+        for index, grower in growers.items()
+        if grower.wanted
+    }:
+        for (index, _), histograms in _ask(states, questions).items():
             growers[index].advance(histograms)
     return {index: grower.finish() for index, grower in growers.items()}
 
 
-def _block_histograms(state: _State, asked: Mapping) -> Iterator[tuple[int, np.ndarray]]:
-    block, residuals = state
-    for index in residuals.keys() & asked.keys():
-        columns, rules, tree, wanted = asked[index]
-        rows = _coded(block, columns, rules)
-        if tree.depth:
-            yield index, rows.histograms(residuals[index], rows.descend(tree), wanted)
-        else:
-            yield index, rows.root_histogram(residuals[index])
+def _ask(states: "RDD[_State]", questions: Mapping[int, _Question]) -> dict[tuple, np.ndarray]:
+    size = sum(16 * len(own.leaves) * own.rules.cell_count for own in questions.values())
+    return sum_over_blocks(states, _answer, questions, size)
 
 
-def _after_trees(states: "RDD[_State]", steps: Mapping) -> "RDD[_State]":
+def _answer(state: _State, questions: Mapping[int, _Question]) -> Iterator[tuple]:
+    block, residuals = state
+    prepared = {}
+    for index in residuals.keys() & questions.keys():
+        columns, rules, levels, leaves = questions[index]
+        if columns not in prepared:
+            codes = _codes(block, columns)
+            prepared[columns] = codes, Tally(codes[:, : block.train_rows], rules)
+        codes, tally = prepared[columns]
+        leaf_of_row = Leaves(codes).descend(levels).of_row
+        yield (index, "histograms"), tally.histograms(residuals[index], leaf_of_row, leaves)
+        if not levels:
+            yield (index, "errors"), _squared_errors(residuals[index], block.train_rows)
+
+
+def _after_trees(states: "RDD[_State]", trees: Mapping[int, tuple]) -> "RDD[_State]":
     """Subtract each model's newest tree from its residuals, and forget finished models."""
 
     def update(state: _State) -> _State:
         block, residuals = state
         updated = {}
-        for index in residuals.keys() & steps.keys():
-            columns, rules, tree = steps[index]
-            leaves = _coded(block, columns, rules).descend(tree)
-            updated[index] = residuals[index] - tree.value.take(leaves)
+        for index in residuals.keys() & trees.keys():
+            columns, tree = trees[index]
+            leaves = Leaves(_codes(block, columns)).descend(tree.levels)
+            updated[index] = residuals[index] - leaves.values(tree)
         return block, updated
 
     return states.map(update).filter(lambda state: state[1]).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _block_errors(state: _State, _: None) -> Iterator[tuple[int, np.ndarray]]:
-    block, residuals = state
-    return ((index, _squared_errors(own, block.train_rows)) for index, own in residuals.items())
-
-
-def _coded(block: Block, columns: Sequence[int], rules: Rules) -> CodedRows:
-    return CodedRows(block.inputs.T[columns], rules, block.train_rows)
+def _codes(block: Block, columns: Sequence[int]) -> np.ndarray:
+    codes = block.inputs.T
+    return np.ascontiguousarray(codes) if len(columns) == len(codes) else codes.take(columns, 0)
 
 
 def _residuals(labels: np.ndarray, base: float, unit: float) -> np.ndarray:

@@ -15,7 +15,7 @@ from panelcast.functions import aggregates
 from panelcast.functions.scalar import named, none_null, present, quote, with_expressions
 from panelcast.roles import require_numeric
 from panelcast.session import ship_package
-from panelcast.settings import BLOCK_VALUES
+from panelcast.settings import BLOCK_VALUES, keep_generated_code_compilable
 from panelcast.sources.records import records_frame
 
 # Every set gets a model of its own. More sets than this point to a wrong horizon column.
@@ -99,6 +99,7 @@ class TrainingSets:
         if not inputs:
             raise ValueError("a model needs at least one input column")
         ship_package(rows.sparkSession)
+        keep_generated_code_compilable(rows.sparkSession)
         values = {f"x{index}": model_input(column) for index, column in enumerate(inputs)}
         fields = {"name": name, "held_out": held_out, "label": present(target), **values}
         examples = rows.select(*named(fields)).where(none_null(["name", "held_out", "label"]))

@@ -1,24 +1,17 @@
-"""Regression trees grown from histograms, one level at a time.
+"""Boosted regression trees: their settings, their form, and sorting rows into their leaves."""
 
-A ``Grower`` never sees a row. It asks for the histograms of some nodes, and it makes no
-difference to it whether they come from one block of rows or are summed over a million.
-"""
-
-import heapq
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from panelcast.models.bins import CODES, InputBins, Rules
+from panelcast.models.bins import CODES, InputBins
 
 GROWTHS = ("depthwise", "leafwise", "symmetric")
-LEAF = -1
 
-# A split must improve its node's score by more than rounding could.
-_MIN_RELATIVE_GAIN = 1e-12
+# Up to this many forks in a level, comparing all rows per fork is faster than a table lookup.
+_FEW_FORKS = 12
 
 
 @dataclass(frozen=True)
@@ -56,192 +49,67 @@ class TreeSettings:
         return self.max_leaves if self.growth == "leafwise" else 2**self.max_depth
 
 
-class Tree(NamedTuple):
-    """Nodes as arrays. A right child follows its left sibling, and a leaf is its own child."""
-
-    depth: int
-    rule: np.ndarray
-    child: np.ndarray
-    value: np.ndarray | None = None
-
-
-class CodedRows:
-    """A block of binned rows, given as one array of codes per input. Training rows come first."""
-
-    def __init__(self, codes: np.ndarray, rules: Rules, train_rows: int = 0):
-        self._codes = np.ascontiguousarray(codes)
-        self._rules = rules
-        self._row = np.arange(codes.shape[1])
-        self.train_rows = train_rows
-
-    def descend(self, tree: Tree, node: np.ndarray | None = None) -> np.ndarray:
-        """Move rows one level down from ``node``, or else from the root to their leaves."""
-        column = self._rules.input[tree.rule]
-        next_node = (self._rules.goes_right[tree.rule] + tree.child[:, None]).ravel()
-        levels = 1
-        if node is None:
-            node, levels = next_node.take(self._codes[column[0]]), tree.depth - 1
-        for _ in range(levels):
-            position = (column * len(self._row)).take(node)
-            position += self._row
-            choice = node * CODES
-            choice += self._codes.take(position)
-            node = next_node.take(choice)
-        return node
-
-    def root_histogram(self, residual: np.ndarray) -> np.ndarray:
-        """Residual sums and row counts per cell over all training rows, shaped (2, 1, cells)."""
-        weights = residual[: self.train_rows]
-        sums = [
-            np.bincount(codes, weights, bins.code_count)
-            for codes, bins in zip(self._train_codes, self._rules.inputs)
-        ]
-        return np.array([[np.concatenate(sums)], [self._root_counts]])
-
-    def histograms(self, residual: np.ndarray, node: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The same for each of the ascending ``wanted`` nodes, shaped (2, nodes, cells)."""
-        size = len(wanted) * self._rules.cell_count
-        first_cell = np.full(wanted[-1] + 2, -1)
-        first_cell[wanted] = np.arange(0, size, self._rules.cell_count)
-        rows = (first_cell >= 0).take(node[: self.train_rows], mode="clip").nonzero()[0]
-        inputs = self._cells.shape[1]
-        cells = first_cell.take(node.take(rows)).repeat(inputs)
-        cells += self._cells.take(rows, axis=0).ravel()
-        sums = np.bincount(cells, residual.take(rows).repeat(inputs), size)
-        return np.concatenate([sums, np.bincount(cells, None, size)]).reshape(2, len(wanted), -1)
-
-    @cached_property
-    def _train_codes(self) -> np.ndarray:
-        return self._codes[:, : self.train_rows].astype(np.intp)
-
-    @cached_property
-    def _cells(self) -> np.ndarray:
-        first_cell = self._rules.first_cell.astype(np.min_scalar_type(self._rules.cell_count))
-        return np.add(self._codes[:, : self.train_rows].T, first_cell, order="C")
-
-    @cached_property
-    def _root_counts(self) -> np.ndarray:
-        pairs = zip(self._train_codes, self._rules.inputs)
-        return np.concatenate([np.bincount(codes, None, bins.code_count) for codes, bins in pairs])
-
-
-class Grower:
-    """One tree under construction.
-
-    Only the smaller child of each split is ever asked for; its sibling is the parent minus it.
+class Fork(NamedTuple):
+    """A split, which moves the smaller part of a leaf to a new leaf with a higher number.
 
-    Attributes:
-        tree: The nodes so far, without values.
-        wanted: The nodes whose histograms ``advance`` needs next; none once the tree is complete.
+    A row moves if its code of ``input`` is at most ``width`` above ``first``. Codes wrap around
+    like bytes, so that range may also be everything outside another one.
     """
 
-    def __init__(self, rules: Rules, settings: TreeSettings, unit: float):
-        self._rules = rules
-        self._settings = settings
-        self._l1 = settings.l1_penalty / unit
-        self._l2 = max(settings.l2_penalty, np.finfo(float).tiny)
-        self.tree = Tree(0, np.array([LEAF]), np.array([0]))
-        self.wanted = self._open = np.array([0])
-        self._gain = np.zeros(1)
-        self._totals = self._parents = self._carried = None
-
-    def advance(self, histograms: np.ndarray) -> None:
-        """Add a level, given the histograms of the wanted nodes."""
-        left = self._rules.left_totals(histograms)
-        if self._totals is None:
-            self._totals = left[:, :, LEAF]
-        else:
-            left = np.concatenate([left, self._parents - left, self._carried], axis=1)
-        rule, chosen = self._choose(left)
-        parents, rule, split_left = self._open[chosen], rule[chosen], left[:, chosen]
-        children = self._split(parents, rule, split_left[:, np.arange(len(rule)), rule])
-
-        rows = self._totals[1]
-        right_is_smaller = rows[children + 1] < rows[children]
-        smaller, larger = children + right_is_smaller, children + ~right_is_smaller
-        symmetric = self._settings.growth == "symmetric"
-        goes_on = symmetric | (rows[larger] >= 2 * self._settings.min_leaf_rows)
-        if self._settings.growth != "leafwise" and self.tree.depth == self._settings.max_depth:
-            goes_on[:] = False
-        carried = ~chosen & symmetric
-        self.wanted, self._parents = smaller[goes_on], split_left[:, goes_on]
-        self._carried = left[:, carried]
-        self._open = np.concatenate([self.wanted, larger[goes_on], self._open[carried]])
-
-    def finish(self) -> tuple[Tree, np.ndarray]:
-        """The tree with its values, in whole units, and the gain that each input brought."""
-        sums, rows = self._totals
-        step = np.copysign(self._shrunk(sums), sums) / (rows + self._l2)
-        value = np.rint(self._settings.learning_rate * step)
-        depth, rule, child, _ = self.tree
-        if self._settings.growth == "leafwise":
-            # Explored splits that lost their place are undone. Rows may already lie below them.
-            for node in sorted(set(np.flatnonzero(rule != LEAF).tolist()) - self._best_first()):
-                value[child[node] : child[node] + 2] = value[node]
-                rule[node], child[node] = LEAF, node
-        gain = np.where(rule == LEAF, 0, np.maximum(self._gain, 0))
-        input_gains = np.bincount(self._rules.input[rule], gain, len(self._rules.inputs))
-        return Tree(depth, rule, child, value), input_gains
-
-    def _shrunk(self, sums: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(sums) - self._l1, 0) if self._l1 else sums
-
-    def _score(self, totals: np.ndarray) -> np.ndarray:
-        """How much a leaf with these residual sums and row counts lowers the penalised error."""
-        score = np.square(self._shrunk(totals[0]))
-        score /= totals[1] + self._l2
-        return score
-
-    def _choose(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A rule for each open node, and whether to split the node by it."""
-        right = left[:, :, LEAF, None] - left
-        gain = self._score(left)
-        unsplit = gain[:, LEAF, None] * (1 + _MIN_RELATIVE_GAIN)
-        gain += self._score(right)
-        gain -= unsplit
-        allowed = np.minimum(left[1], right[1]) >= self._settings.min_leaf_rows
-        gain *= allowed
-        if self._settings.growth == "symmetric":
-            level_gain = gain.sum(axis=0)
-            best = level_gain.argmax()
-            self._gain[self._open] = gain[:, best]
-            return np.full(len(gain), best), allowed[:, best] & (level_gain[best] > 0)
-        rule = gain.argmax(axis=1)
-        self._gain[self._open] = best_gain = gain[np.arange(len(rule)), rule]
-        if self._settings.growth == "depthwise":
-            return rule, best_gain > 0
-        kept = self._best_first()
-        return rule, np.array([node in kept for node in self._open.tolist()])
-
-    def _best_first(self) -> set[int]:
-        """The nodes that splitting the best leaf again and again would split, as far as known.
-
-        Exploring further only pushes nodes out of this set, so growing all its members at once
-        ends in the same tree as growing them one by one, in far fewer passes.
-        """
-        gain, child = self._gain.tolist(), self.tree.child.tolist()
-        candidates, kept = [(-gain[0], 0)], set()
-        while candidates and candidates[0][0] < 0 and len(kept) < self._settings.max_leaves - 1:
-            node = heapq.heappop(candidates)[1]
-            kept.add(node)
-            if (first := child[node]) != node:
-                heapq.heappush(candidates, (-gain[first], first))
-                heapq.heappush(candidates, (-gain[first + 1], first + 1))
-        return kept
-
-    def _split(self, parents: np.ndarray, rules: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """Give each parent two leaves, and return the left ones."""
-        depth, rule, child, _ = self.tree
-        leaves = np.arange(len(rule), len(rule) + 2 * len(parents))
-        rule = np.concatenate([rule, np.full(len(leaves), LEAF)])
-        child = np.concatenate([child, leaves])
-        rule[parents], child[parents] = rules, leaves[::2]
-        self.tree = Tree(depth + bool(len(parents)), rule, child)
-        totals = np.empty((2, len(leaves)))
-        totals[:, ::2], totals[:, 1::2] = left, self._totals[:, parents] - left
-        self._totals = np.concatenate([self._totals, totals], axis=1)
-        self._gain = np.concatenate([self._gain, np.zeros(len(leaves))])
-        return leaves[::2]
+    leaf: int
+    new_leaf: int
+    input: int
+    first: int
+    width: int
+
+
+class Tree(NamedTuple):
+    """Per level a matrix with one ``Fork`` in each row, and the value of each leaf."""
+
+    levels: Sequence[np.ndarray]
+    values: np.ndarray
+
+
+class Leaves:
+    """The leaf of each of some binned rows, which are given as one array of codes per input."""
+
+    def __init__(self, codes: np.ndarray):
+        self._codes = codes
+        self.of_row = np.zeros(codes.shape[1], np.uint8)
+
+    def descend(self, levels: Iterable[Sequence[Fork] | np.ndarray]) -> "Leaves":
+        """Move the rows down through some levels of a tree."""
+        for forks in levels:
+            if forks[-1][1] > 255:
+                self.of_row = self.of_row.astype(np.intp, copy=False)
+            if len(forks) > _FEW_FORKS:
+                self._look_up(np.asarray(forks))
+            else:
+                self._compare(forks.tolist() if isinstance(forks, np.ndarray) else forks)
+        return self
+
+    def values(self, tree: Tree) -> np.ndarray:
+        """The value of each row's leaf."""
+        return tree.values.take(self.of_row, mode="wrap")
+
+    def _compare(self, forks: Iterable[Sequence[int]]) -> None:
+        number = self.of_row.dtype.type
+        for leaf, new_leaf, column, first, width in forks:
+            moves = self._codes[column] - first <= width
+            moves &= self.of_row == leaf
+            np.maximum(self.of_row, moves.view(np.uint8) * number(new_leaf), out=self.of_row)
+
+    def _look_up(self, forks: np.ndarray) -> None:
+        leaf, new_leaf, column, first, width = forks.T[:, :, None]
+        rows, leaves = len(self.of_row), np.arange(new_leaf.item(-1), dtype=self.of_row.dtype)
+        first_code = np.zeros(len(leaves), np.intp)
+        first_code[leaf] = column * rows
+        target = leaves.repeat(CODES)
+        moves = (np.arange(CODES) - first) & 255 <= width
+        target.reshape(-1, CODES)[leaf[:, 0]] = np.where(moves, new_leaf, leaf)
+        own = self.of_row.astype(np.intp)
+        code = self._codes.take(first_code.take(own, mode="wrap") + np.arange(rows), mode="wrap")
+        self.of_row = target.take(own * CODES + code, mode="wrap")
 
 
 @dataclass(frozen=True)
@@ -263,7 +131,8 @@ class TreeModel:
     @property
     def nbytes(self) -> int:
         """The memory that the trees and bins take."""
-        return 8 * (CODES * len(self.bins) + 3 * sum(len(tree.rule) for tree in self.trees))
+        leaves = sum(len(tree.values) for tree in self.trees)
+        return 8 * (CODES * len(self.bins) + (len(Fork._fields) + 1) * leaves)
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the total gain, from the largest down, ties by name."""
@@ -274,9 +143,9 @@ class TreeModel:
     def predict(self, values: np.ndarray) -> np.ndarray:
         """Predict for a matrix with one column per input and NaN for a missing value."""
         codes = np.array([bins.encode(column) for bins, column in zip(self.bins, values.T)])
-        rows, total = CodedRows(codes, self._rules), np.zeros(len(values))
+        total = np.zeros(len(values))
         for tree in self.trees:
-            total += tree.value.take(rows.descend(tree))
+            total += Leaves(codes).descend(tree.levels).values(tree)
         return self.base + self.unit * total
 
     def to_json(self) -> dict:
@@ -286,7 +155,7 @@ class TreeModel:
             "bins": [asdict(bins) for bins in self.bins],
             "base": self.base,
             "unit": self.unit,
-            "trees": [[t.depth, *(nodes.tolist() for nodes in t[1:])] for t in self.trees],
+            "trees": [[[f.tolist() for f in t.levels], t.values.tolist()] for t in self.trees],
             "gains": list(self.gains),
         }
 
@@ -298,10 +167,6 @@ class TreeModel:
             [InputBins(**bins) for bins in saved["bins"]],
             saved["base"],
             saved["unit"],
-            [Tree(depth, *map(np.array, nodes)) for depth, *nodes in saved["trees"]],
+            [Tree([*map(np.array, levels)], np.array(values)) for levels, values in saved["trees"]],
             saved["gains"],
         )
-
-    @cached_property
-    def _rules(self) -> Rules:
-        return Rules(self.bins)

@@ -45,8 +45,8 @@ def add_previous_days(
     over = previous_days(series, date, days)
     values = with_expressions(rows, {"_value": f"IF({none_null(keys)}, {present(source)}, NULL)"})
     splitter = Splitter(rows)
-    if splitter.plan(series):
-        values = salted_join(values, _through_days(values, keys, over), splitter.plan(keys))
+    if splitter.crowded(series):
+        values = salted_join(values, _through_days(values, keys, over), splitter.crowded(keys))
         results = {name: f"_{name}" for name in _STATISTICS} | {"count": "coalesce(_count, 0)"}
     else:
         results = {name: f"{call} {over}" for name, call in _STATISTICS.items()}

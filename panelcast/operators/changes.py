@@ -61,8 +61,8 @@ def relabelled_rows(panel: DataFrame, labels: DataFrame, roles: Roles) -> DataFr
 def unusable_labels(panel: DataFrame, labels: DataFrame, roles: Roles) -> DataFrame:
     """The labels that have no finite value or no row, each once and with that ``problem``."""
     known = panel.selectExpr(quote(roles.key), "true AS _known")
-    split = Splitter(labels).plan([roles.key])
-    matched = salted_join(labels.dropDuplicates(["label_id"]), known, split)
+    crowded = Splitter(labels).crowded([roles.key])
+    matched = salted_join(labels.dropDuplicates(["label_id"]), known, crowded)
     problem = (
         f"CASE WHEN {present(roles.target)} IS NULL THEN 'no_value' "
         "WHEN _known IS NULL THEN 'unknown_row' END"

@@ -8,18 +8,20 @@ exact wherever the cuts fall.
 
 import json
 import math
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalar import (
+    constant,
     named,
     quoted,
     sort_key,
+    to_exact_json,
     with_count_at_or_below,
     with_expressions,
 )
@@ -27,80 +29,96 @@ from panelcast.settings import CHUNK_ROWS
 from panelcast.sources.records import records_frame
 
 CHUNK = "_chunk"
+BORROWED = "_borrowed"
 
 # A group is crowded once it would fill this many chunks, which is one task's share of the rows.
 CHUNKS_PER_TASK = 4
 MIN_TASKS = 8
-MIN_CHUNK_ROWS = 256
 SAMPLES_PER_CHUNK = 32
 
-# Chunks grow beyond their usual size rather than let the cuts or the sample outgrow these.
-MAX_CHUNKS = 2**15
-MAX_SAMPLE_ROWS = 2**22
+# Chunks are meant to be at least this many times longer than their overlap, and than their sample.
+SPARSENESS = 8
 
-# Cuts travel as JSON, whose default formats would drop microseconds.
-_EXACT_JSON = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+# Chunks grow beyond their usual size rather than let the cuts or the sample outgrow these.
+MAX_CHUNKS = 2**14
+MAX_SAMPLE_ROWS = 2**24
 
 # Where a cut lies relative to the rows of its group, or to the rows tied at its place.
 _BEFORE, _AMONG, _AFTER = -1, 0, 1
 
 
+@dataclass(frozen=True)
+class CrowdedGroups:
+    """The groups that are too large for one task. False if there are none."""
+
+    partition: Sequence[str]
+    hashes: Sequence[int] = ()
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    @property
+    def test(self) -> str:
+        """A cheap condition that holds for all their rows, and for hardly any other."""
+        if not self or not self.partition:
+            return str(bool(self))
+        return f"{_group_hash(self.partition)} IN ({', '.join(f'{h}L' for h in self.hashes)})"
+
+
 @dataclass
 class Split:
     """The cuts through the crowded groups of a table. False if no group is crowded.
 
-    A row's chunk is the number of cuts at or before it. Each crowded group is fenced in by a cut
-    on either side, so its chunks are consecutive and hold no other group's rows.
+    A row's zone is the number of cuts at or before it. Each crowded group is fenced in by a cut on
+    either side, so its zones hold no other group's rows. A chunk is a run of zones and takes the
+    number of its first one; the others are where it overlaps with its neighbours.
 
     Attributes:
+        zones: Per zone, the chunk that owns its rows, followed by those that borrow them.
         spans: The chunks of each crowded group.
         tied: Chunks whose rows are all equal in the order, and too many for one task.
     """
 
-    partition: Sequence[str]
+    groups: CrowdedGroups
     order: Sequence[str]
     cuts: list[str] = field(default_factory=list)
-    group_hashes: list[int] = field(default_factory=list)
-    spans: list[range] = field(default_factory=list)
+    zones: list[list[int]] = field(default_factory=lambda: [[0]])
+    spans: list[list[int]] = field(default_factory=list)
     tied: list[int] = field(default_factory=list)
 
     def __bool__(self) -> bool:
         return bool(self.spans)
 
-    @property
-    def crowded(self) -> str:
-        """A cheap test that holds for every row of a crowded group, and for hardly any other."""
-        hashes = ", ".join(f"{value}L" for value in self.group_hashes)
-        return f"xxhash64({sort_key(self.partition)}) IN ({hashes})" if self else "false"
-
     def partition_clause(self, *more: str) -> str:
         """The ``PARTITION BY`` of a window that sees a whole ordinary group or one chunk."""
-        columns = quoted([*self.partition, *([CHUNK] if self else []), *more])
+        columns = quoted([*([CHUNK] if self else []), *self.groups.partition, *more])
         return f"PARTITION BY {', '.join(columns)}" if columns else ""
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``_chunk``. It depends on the row alone, so retried tasks agree."""
-        place = (
-            f"named_struct('group', {sort_key(self.partition)}, 'side', {_AMONG}, "
-            f"'place', {sort_key(self.order)}, 'tie_side', {_AMONG})"
+        """Add each row's ``_chunk``. It depends on the row alone, so retried tasks agree.
+
+        Where chunks overlap, a row is repeated for each further chunk with ``_borrowed`` above 0.
+        """
+        place = _place(self.groups.partition, self.order)
+        kind = rows.selectExpr(place).dtypes[0][1]
+        located = rows.selectExpr(
+            "*",
+            f"CAST(IF({self.groups.test}, {place}, NULL) AS {kind}) AS _place",
+            f"{constant('[' + ','.join(self.cuts) + ']', f'array<{kind}>')} AS _cuts",
         )
-        rows = with_expressions(rows, {"_place": f"IF({self.crowded}, {place}, NULL)"})
-        cut_list = f"array<{rows.schema['_place'].dataType.simpleString()}>"
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_list, _EXACT_JSON)
-        rows = rows.withColumn("_cuts", cuts)
-        rows = with_count_at_or_below(rows, CHUNK, "_cuts", len(self.cuts), "_place")
-        return rows.drop("_cuts", "_place")
+        located = with_count_at_or_below(located, "_zone", "_cuts", len(self.cuts), "_place")
+        chunks = [f"0 AS {BORROWED}", f"_zone AS {CHUNK}"]
+        if any(zone != [number] for number, zone in enumerate(self.zones)):
+            zones = constant(json.dumps(self.zones), "array<array<int>>")
+            chunks = [f"posexplode_outer({zones}[_zone]) AS ({BORROWED}, {CHUNK})"]
+        return located.selectExpr(*quoted(rows.columns), *chunks)
 
     def chunk_sizes(self, rows: DataFrame) -> DataFrame:
         """Exact row counts for the crowded groups: one row per chunk, so safe to broadcast.
 
         ``_rows_before`` counts the rows of the group's earlier chunks.
         """
-        counts = dict(self.assign(rows.where(self.crowded)).groupBy(CHUNK).count().collect())
+        counts = dict(self.assign(rows.where(self.groups.test)).groupBy(CHUNK).count().collect())
         records = []
         for span in self.spans:
             before, total = 0, sum(counts.get(chunk, 0) for chunk in span)
@@ -112,96 +130,154 @@ class Split:
         schema = f"{CHUNK} int, _rows_before bigint, _chunk_rows bigint, _group_rows bigint"
         return records_frame(rows.sparkSession, records, schema)
 
-    def add_group(self, marks: Sequence[Row], reach: int) -> None:
-        """Cut one more group at its sampled marks. Groups must be added in ascending order."""
-        self.group_hashes.append(marks[0].group_hash)
-        first = self._add_cut(marks[0], _BEFORE, _AMONG)
-        places_before = 0
+    def add_group(self, marks: Sequence[Row], behind: int, ahead: int) -> None:
+        """Cut one more group at its sampled marks. Groups must be added in ascending order.
+
+        Positions count the group's different sampled places. A chunk borrows back to the position
+        ``behind`` before its start, which proves that it gets at least that many rows.
+        """
+        starts, cuts = [-1], {-1: _cut(marks[0].place, side=_BEFORE)}
         for mark in marks:
+            starts.append(mark.position)
+            for shift, place in ((-behind, mark.earlier), (0, mark.place), (ahead, mark.later)):
+                if place:
+                    cuts[mark.position + shift] = _cut(place, tie_side=_BEFORE)
             if mark.is_crowded_tie:
-                self.tied.append(self._add_cut(mark, _AMONG, _BEFORE))
-                self._add_cut(mark, _AMONG, _AFTER)
-            elif mark.places_before - places_before >= reach:
-                self._add_cut(mark, _AMONG, _BEFORE)
-                places_before = mark.places_before
-        self.spans.append(range(first, self._add_cut(marks[0], _AFTER, _AMONG)))
+                starts.append(mark.position + 0.5)
+                cuts[starts[-1]] = _cut(mark.place, tie_side=_AFTER)
 
-    def _add_cut(self, mark: Row, side: int, tie_side: int) -> int:
-        """Append a cut and return the chunk that starts at it."""
-        fields = {"group": mark.group, "side": side, "place": mark.place, "tie_side": tie_side}
-        self.cuts.append("{" + ",".join(f"{json.dumps(k)}:{v}" for k, v in fields.items()) + "}")
-        return len(self.cuts)
+        zone_at = {position: zone for zone, position in enumerate(sorted(cuts), len(self.zones))}
+        chunks = [zone_at[start] for start in starts]
+        for position in zone_at:
+            first, owner, last = (
+                max(bisect_right(starts, position + shift) - 1, 0) for shift in (-ahead, 0, behind)
+            )
+            self.cuts.append(cuts[position])
+            self.zones.append([chunks[owner], *chunks[first:owner], *chunks[owner + 1 : last + 1]])
+        self.cuts.append(_cut(marks[0].place, side=_AFTER))
+        self.zones.append([len(self.zones)])
+        self.spans.append(chunks)
+        self.tied += [zone_at[mark.position] for mark in marks if mark.is_crowded_tie]
 
 
 class Splitter:
     """Plans splits of one table. It scans the table, so that should be cheap to compute."""
 
-    def __init__(self, rows: DataFrame):
-        self._rows = rows
+    def __init__(self, rows: DataFrame, row_count: int | None = None):
+        self.rows = rows
+        self.row_count = rows.count() if row_count is None else row_count
 
-    @cached_property
-    def row_count(self) -> int:
-        """The table's rows, counted once."""
-        return self._rows.count()
+    def with_columns(self, expressions: Mapping[str, str]) -> "Splitter":
+        """A splitter for the same rows with further columns to cut along."""
+        return Splitter(with_expressions(self.rows, expressions), self.row_count)
+
+    def crowded(self, partition: Sequence[str], reach: int = 0) -> CrowdedGroups:
+        """The groups that are worth cutting for windows that read ``reach`` rows around a row."""
+        size = self._chunk_size(reach)
+        if self.row_count <= CHUNKS_PER_TASK * size:
+            return CrowdedGroups(partition)
+        if not partition:
+            return CrowdedGroups(partition, [0])
+        share = min(SAMPLES_PER_CHUNK / size, 1.0)
+        sample = self.rows.selectExpr(f"{_group_hash(partition)} AS hash").sample(False, share, 1)
+        counts = sample.groupBy("hash").count().where(f"count >= {CHUNKS_PER_TASK * size * share}")
+        return CrowdedGroups(partition, [row.hash for row in counts.collect()])
 
     def plan(
         self,
         partition: Sequence[str],
-        order: Sequence[str] = (),
-        reach: int = 0,
+        order: Sequence[str],
+        behind: int = 0,
+        ahead: int = 0,
+        distinct: bool = False,
+    ) -> Split:
+        """Find the crowded groups and ``cut`` them."""
+        return self.cut(self.crowded(partition, behind + ahead), order, behind, ahead, distinct)
+
+    def cut(
+        self,
+        groups: CrowdedGroups,
+        order: Sequence[str],
+        behind: int = 0,
+        ahead: int = 0,
         distinct: bool = False,
     ) -> Split:
-        """Find the crowded groups and cut them along ``order``.
+        """Cut crowded groups along ``order``, nulls last.
 
         Args:
-            reach: The rows that every inner chunk must have at least, unless it is tied. That
-                many different sampled rows lie between its cuts, which proves it.
+            behind: The rows before its first one that each chunk must borrow.
+            ahead: The rows after its last one that each chunk must borrow.
             distinct: Count rows that tie in the order once, for a table that is yet to be
-                deduplicated.
+                deduplicated. The overlaps are long enough either way.
         """
-        split = Split(partition, order)
-        samples = max(SAMPLES_PER_CHUNK, 2 * reach)
-        size = self._chunk_size(samples, reach)
-        if self.row_count > CHUNKS_PER_TASK * size:
-            marks = self._sample_marks(split, size, min(samples, size), distinct)
+        split = Split(groups, order)
+        if groups:
+            marks = self._sample_marks(split, behind, ahead, distinct)
             for _, group_marks in groupby(marks, lambda mark: mark.group):
-                split.add_group(list(group_marks), reach)
+                split.add_group(list(group_marks), behind, ahead)
         return split
 
-    def _chunk_size(self, samples: int, reach: int) -> int:
-        spark = self._rows.sparkSession
+    def _chunk_size(self, reach: int) -> int:
+        spark = self.rows.sparkSession
         tasks = max(spark.sparkContext.defaultParallelism, MIN_TASKS)
-        fair = max(self.row_count / (tasks * CHUNKS_PER_TASK), MIN_CHUNK_ROWS)
-        most_chunks = min(MAX_CHUNKS, MAX_SAMPLE_ROWS / samples)
-        smallest = max(4 * reach, self.row_count / most_chunks)
+        fair = max(self.row_count / (tasks * CHUNKS_PER_TASK), SPARSENESS * _samples(reach))
+        most_chunks = min(MAX_CHUNKS, MAX_SAMPLE_ROWS / max(2 * reach, 1))
+        smallest = max(2 * reach, self.row_count / most_chunks, 1)
         return math.ceil(max(min(fair, CHUNK_ROWS.get(spark)), smallest))
 
-    def _sample_marks(self, split: Split, size: int, samples: int, distinct: bool) -> list[Row]:
-        """Every ``samples``-th sampled place of each crowded group, in ascending order."""
-        keys = named({"group": sort_key(split.partition), "place": sort_key(split.order)})
-        sample = self._rows.select(*keys).sample(samples / size, seed=0).repartition(1)
-        ties = sample.groupBy("group", "place").agg(
-            F.expr("1L AS ties" if distinct else "count(*) AS ties")
-        )
-        along = "OVER (PARTITION BY group ORDER BY place)"
-        counted = with_expressions(
-            ties,
-            {
-                "places_before": f"row_number() {along} - 1",
-                "upto": f"sum(ties) {along}",
-                "total": "sum(ties) OVER (PARTITION BY group)",
-            },
-        )
-        return (
-            counted.where(f"total >= {CHUNKS_PER_TASK * samples}")
-            .where(f"upto DIV {samples} > (upto - ties) DIV {samples}")
-            .sortWithinPartitions("group", "place")
-            .select(
-                F.to_json("group", _EXACT_JSON).alias("group"),
-                F.to_json("place", _EXACT_JSON).alias("place"),
-                F.expr("xxhash64(group) AS group_hash"),
-                F.expr(f"ties >= {2 * samples} AS is_crowded_tie"),
-                "places_before",
-            )
-            .collect()
+    def _sample_marks(self, split: Split, behind: int, ahead: int, distinct: bool) -> list[Row]:
+        """The sampled places that end a chunk's worth of each crowded group, in ascending order.
+
+        The sample has a fixed upper size, and is numbered within one task.
+        """
+        size = self._chunk_size(behind + ahead)
+        samples = min(_samples(behind + ahead), size, MAX_SAMPLE_ROWS * size // self.row_count)
+        partition, order = split.groups.partition, split.order
+        columns = quoted(dict.fromkeys([*partition, *order]))
+        sample = self.rows.where(split.groups.test).select(*columns)
+        places = (
+            sample.sample(False, samples / size, 1)
+            .repartition(1)
+            .groupBy(*columns)
+            .agg(F.expr("1L AS _ties" if distinct else "count(*) AS _ties"))
         )
+        ascending = [f"{name} NULLS LAST" for name in quoted(order)]
+        along = f"OVER (PARTITION BY _task, _group ORDER BY {', '.join(ascending)})"
+        marks = {
+            "group": to_exact_json("_group"),
+            "place": to_exact_json("_place"),
+            "earlier": to_exact_json(f"lag(_place, {behind}) {along}"),
+            "later": to_exact_json(f"lead(_place, {ahead}) {along}"),
+            "position": f"row_number() {along} - 1",
+            "is_crowded_tie": f"_ties >= {2 * samples}",
+            "is_mark": f"sum(_ties) {along} % {samples} < _ties",
+        }
+        keys = {"_group": sort_key(partition), "_place": _place(partition, order)}
+        places = with_expressions(places, {**keys, "_task": "spark_partition_id()"})
+        found = places.select("_place", *named(marks)).where("is_mark")
+        return found.sortWithinPartitions("_place").drop("_place").collect()
+
+
+def _samples(reach: int) -> int:
+    """The sampled rows per chunk, of which ``reach`` span its overlap."""
+    return max(SAMPLES_PER_CHUNK, SPARSENESS * reach)
+
+
+def _group_hash(partition: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(quoted(partition))})"
+
+
+def _place(partition: Sequence[str], order: Sequence[str]) -> str:
+    """A flat struct that compares rows and cuts by group and then by order, nulls last."""
+    fields = [f"{name} AS group{index}" for index, name in enumerate(quoted(partition))]
+    fields.append(f"{_AMONG} AS side")
+    for index, name in enumerate(quoted(order)):
+        fields += [f"{name} IS NULL AS null{index}", f"{name} AS value{index}"]
+    return f"struct({', '.join(fields)}, {_AMONG} AS tie_side)"
+
+
+def _cut(place: str, **sides: int) -> str:
+    """A cut next to a place, both as JSON. The values stay as Spark wrote them, digit for digit."""
+    for name, side in sides.items():
+        place = place.replace(f'"{name}":{_AMONG}', f'"{name}":{side}')
+    return place

@@ -28,6 +28,7 @@ from panelcast.functions.scalar import (
 from panelcast.operators.lookup import Lookup
 from panelcast.operators.statistics import Moments, describe
 from panelcast.roles import Roles, require_columns, require_numeric
+from panelcast.settings import keep_generated_code_compilable
 from panelcast.sources.files import Journal
 from panelcast.sources.scratch import materialize
 from panelcast.sources.table import Table
@@ -285,6 +286,7 @@ def mark_anomalies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _narrow_and_log(rows: DataFrame, steps: Cleaning) -> DataFrame:
     """Run the steps that need no statistics, and check the columns of the others."""
+    keep_generated_code_compilable(rows.sparkSession)
     rows = log_smooth(narrow_numeric(rows, steps.spare) if steps.narrow else rows, steps.log)
     require_numeric(rows, steps.measured)
     require_columns(rows, steps.groups)

@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalar import named, none_null, present, quoted, with_expressions
-from panelcast.operators.chunks import CHUNK, Split, Splitter
+from panelcast.operators.chunks import BORROWED, CHUNK, CrowdedGroups, Split, Splitter
+
+RANK = "grouped_rank"
 
 # Feature types and the suffixes of the columns that they add.
 SUFFIXES = {
-    "grouped_rank": "rank",
+    RANK: "rank",
     "grouped_zscore": "zscore",
     "grouped_correlation_weighted": "corr_weighted",
 }
 
 # Each feature in terms of the row's value, its rank and the aggregates below.
 _FORMULAS = {
-    "grouped_rank": "{rank}",
+    RANK: "{rank}",
     "grouped_zscore": "IF({low} < {high}, try_divide({value} - {mean}, {stddev}), NULL)",
     "grouped_correlation_weighted": "IF({rows} > 1, ({total} - {value}) / ({rows} - 1), {value})",
 }
@@ -33,14 +35,15 @@ _AGGREGATES = {
     "high": "max({})",
 }
 
-_VALUE = "_peer_value"
+# Scatters the rows that need no window over as many tasks as the input has partitions.
 _SPREAD = "_spread"
 
+# Features by name, each as its type and source column.
+Requested = Mapping[str, tuple[str, str]]
 
-def in_whole_sections(
-    rows: DataFrame, section: Sequence[str], features: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    """Add features, given as ``name: (type, source)``, in one shuffle. For uncrowded sections."""
+
+def in_whole_sections(rows: DataFrame, section: Sequence[str], features: Requested) -> DataFrame:
+    """Add features in one shuffle, for a table without crowded sections."""
     partition = f"PARTITION BY {', '.join(quoted(section))}"
     added = {
         name: _feature(kind, section, _window_terms(present(source), partition))
@@ -49,25 +52,30 @@ def in_whole_sections(
     return with_expressions(rows, added)
 
 
-def in_split_sections(
-    rows: DataFrame, section: Sequence[str], features: Mapping[str, tuple[str, str]]
+def in_crowded_sections(
+    rows: DataFrame, stored: Splitter, crowded: CrowdedGroups, features: Requested
 ) -> DataFrame:
     """Add the same features where some sections are too large for one task.
 
-    Such a section is cut into ranges of the source value. A rank is the rank within the range
-    plus the rows of lower ranges, and the section's aggregates are computed apart and broadcast.
+    For a rank such a section is cut into ranges of the source value, which takes one shuffle per
+    ranked column. The other features need only the section's aggregates.
+
+    Args:
+        stored: Scans a frame with the same sections and source values as ``rows``.
     """
-    result = rows
-    for source in dict.fromkeys(source for _, source in features.values()):
-        value = {_VALUE: present(source)}
-        values = with_expressions(rows, value)
-        split = Splitter(values).plan(section, [_VALUE])
-        kinds = {name: kind for name, (kind, read) in features.items() if read == source}
-        columns = [*result.columns, *kinds]
-        result, terms = _split_terms(with_expressions(result, value), values, split, kinds)
-        added = {name: _feature(kind, section, terms) for name, kind in kinds.items()}
-        result = with_expressions(result, added).select(*quoted(columns))
-    return result
+    columns = [*rows.columns, *features]
+    rows = with_expressions(rows, {_SPREAD: f"IF({crowded.test}, spark_partition_id(), 0)"})
+    partition = f"PARTITION BY {', '.join(quoted([*crowded.partition, _SPREAD]))}"
+    for name, (kind, source) in features.items():
+        if kind == RANK:
+            value = {"_ranked": present(source)}
+            values = stored.with_columns(value)
+            split = values.cut(crowded, ["_ranked"])
+            partition = split.partition_clause(_SPREAD)
+            rows = _with_rank(with_expressions(rows.drop(CHUNK), value), values.rows, split, name)
+    if others := {name: own for name, own in features.items() if own[0] != RANK}:
+        rows = _with_aggregates(rows, stored.rows, crowded, partition, others)
+    return rows.select(*quoted(columns))
 
 
 def _feature(kind: str, section: Sequence[str], terms: Mapping[str, str]) -> str:
@@ -79,30 +87,32 @@ def _window_terms(value: str, partition: str) -> dict[str, str]:
     """The terms of the formulas over a window. Ties get the mean of their first and last place."""
     terms = {name: f"{call.format(value)} OVER ({partition})" for name, call in _AGGREGATES.items()}
     ascending = f"OVER ({partition} ORDER BY {value} NULLS LAST)"
-    return {**terms, "value": value, "rank": f"(rank() {ascending} + count(*) {ascending}) / 2D"}
-
+    return {**terms, "value": value, "rank": f"(count(*) {ascending} + rank() {ascending}) / 2D"}
 
-def _split_terms(
-    rows: DataFrame, values: DataFrame, split: Split, kinds: Mapping[str, str]
-) -> tuple[DataFrame, dict[str, str]]:
-    """Attach what crowded sections need to know beyond their chunk, and the terms that use it.
 
-    Both broadcasts have at most one row per chunk. They are computed from ``values``, which
-    holds the same sections and values as ``rows`` but is cheap to scan.
-    """
-    if not split:
-        return rows, _window_terms(_VALUE, split.partition_clause())
-    # A tied chunk needs no window, so its rows may be spread over any number of tasks.
+def _with_rank(rows: DataFrame, stored: DataFrame, split: Split, name: str) -> DataFrame:
+    """A rank is the rank within the chunk plus the rows of the section's lower chunks."""
     tied = f"{CHUNK} IN ({', '.join(map(str, split.tied))})" if split.tied else "false"
-    rows = with_expressions(split.assign(rows), {_SPREAD: f"IF({tied}, spark_partition_id(), 0)"})
-    terms = _window_terms(_VALUE, split.partition_clause(_SPREAD))
-    if "grouped_rank" in kinds.values():
-        rows = rows.join(F.broadcast(split.chunk_sizes(values)), CHUNK, "left")
+    terms = _window_terms("_ranked", split.partition_clause(_SPREAD))
+    if split:
+        rows = split.assign(rows).join(F.broadcast(split.chunk_sizes(stored)), CHUNK, "left")
         within = f"IF({tied}, (_chunk_rows + 1) / 2D, {terms['rank']})"
         terms["rank"] = f"coalesce(_rows_before, 0) + {within}"
-    if set(kinds.values()) != {"grouped_rank"}:
-        whole = {f"_section_{name}": call.format(_VALUE) for name, call in _AGGREGATES.items()}
-        sections = values.where(split.crowded).groupBy(*quoted(split.partition)).agg(*named(whole))
-        rows = rows.join(F.broadcast(sections), list(split.partition), "left")
-        terms.update({name: f"coalesce(_section_{name}, {terms[name]})" for name in _AGGREGATES})
-    return rows, terms
+    rows = with_expressions(rows, {_SPREAD: f"IF({tied}, spark_partition_id(), 0)"})
+    rows = with_expressions(rows, {name: _feature(RANK, split.groups.partition, terms)})
+    return rows.drop(BORROWED, "_rows_before", "_chunk_rows", "_group_rows")
+
+
+def _with_aggregates(
+    rows: DataFrame, stored: DataFrame, crowded: CrowdedGroups, partition: str, features: Requested
+) -> DataFrame:
+    """Ordinary sections use a window. The few crowded ones are aggregated apart and broadcast."""
+    whole, added = {}, {}
+    for index, (name, (kind, source)) in enumerate(features.items()):
+        terms = _window_terms(present(source), partition)
+        for term, call in _AGGREGATES.items():
+            whole[f"_{term}_{index}"] = call.format(present(source))
+            terms[term] = f"coalesce(_{term}_{index}, {terms[term]})"
+        added[name] = _feature(kind, crowded.partition, terms)
+    sections = stored.where(crowded.test).groupBy(*quoted(crowded.partition)).agg(*named(whole))
+    return with_expressions(rows.join(F.broadcast(sections), [*crowded.partition], "left"), added)

@@ -89,19 +89,34 @@ def add_features(
         distinct: Keep one row per key. Otherwise copies stay, as neighbours, and all count.
     """
     check_features(rows, features, time, key)
+    if not features:
+        return rows.dropDuplicates([key]) if distinct else rows
     separate = with_own_columns(features)
     stages = _stages(separate, time)
-    order = [time, key]
-    splits = _plan_splits(rows, stages, order, distinct)
-    if any(split.tied for stage, split in zip(stages, splits) if stage.runs_along_time):
+    splitter = Splitter(rows)
+    splits = _plan_series(splitter, stages, [time, key], distinct)
+    if any(split.tied for split in splits.values()):
         rows = tell_copies_apart(rows)
-        splits = _plan_splits(rows, stages, [*order, COPY], distinct)
-    if distinct:
-        rows = rows.dropDuplicates([key])
-    for index, (stage, split) in enumerate(zip(stages, splits)):
-        if split and (distinct or index > 0):
-            rows = materialize(rows)
-        rows = stage.run(rows, split, order)
+        splitter = Splitter(rows, splitter.row_count)
+        splits = _plan_series(splitter, stages, [time, key, COPY], distinct)
+    sections = {stage.scope for stage in stages if not stage.runs_along_time}
+    crowded = {section: splitter.crowded(section) for section in sections}
+
+    stored = None if distinct else splitter
+    rows = rows.dropDuplicates([key]) if distinct else rows
+    for stage in stages:
+        if stage.runs_along_time:
+            tie_breakers = [COPY] if COPY in rows.columns else []
+            rows = over_chunks(rows, splits[stage.scope], stage.in_window, tie_breakers)
+        elif not crowded[stage.scope]:
+            rows = cross_section.in_whole_sections(rows, stage.scope, stage.among_peers)
+        else:
+            if not stored or not stage.reads_only(stored.rows.columns):
+                rows = materialize(rows)
+                stored = Splitter(rows)
+            rows = cross_section.in_crowded_sections(
+                rows, stored, crowded[stage.scope], stage.among_peers
+            )
     results = {feature.name: quote(own.name) for feature, own in zip(features, separate)}
     return with_expressions(rows, results).drop(COPY, *(own.name for own in separate))
 
@@ -161,14 +176,14 @@ class _Stage:
     def reach(self) -> tuple[int, int]:
         return total_reach(feature for layer in self.layers for feature in layer)
 
-    def run(self, rows: DataFrame, split: Split, order: list[str]) -> DataFrame:
-        if self.runs_along_time:
-            order = [*order, COPY] if COPY in rows.columns else order
-            return over_chunks(rows, split, order, *self.reach, self._in_window)
-        add = cross_section.in_split_sections if split else cross_section.in_whole_sections
-        return add(rows, self.scope, {f.name: (f.kind, f.source) for f in self.layers[0]})
+    @property
+    def among_peers(self) -> cross_section.Requested:
+        return {feature.name: (feature.kind, feature.source) for feature in self.layers[0]}
+
+    def reads_only(self, columns: Sequence[str]) -> bool:
+        return all(feature.source in columns for feature in self.layers[0])
 
-    def _in_window(self, rows: DataFrame, window: str) -> DataFrame:
+    def in_window(self, rows: DataFrame, window: str) -> DataFrame:
         if COPY not in rows.columns:
             # Copies get different results here, so later windows must meet them in this order.
             copy = f"row_number() OVER ({window}) - rank() OVER ({window})"
@@ -201,20 +216,12 @@ def _stages(features: Sequence[Feature], time: str) -> list[_Stage]:
     return stages
 
 
-def _plan_splits(
-    rows: DataFrame, stages: Sequence[_Stage], order: Sequence[str], distinct: bool
-) -> list[Split]:
-    """One split per stage, all planned on the input, whose keys no feature changes."""
+def _plan_series(
+    splitter: Splitter, stages: Sequence[_Stage], order: Sequence[str], distinct: bool
+) -> dict[tuple[str, ...], Split]:
+    """One split per kind of series, planned on the input because no feature changes its keys."""
     reaches = {}
     for stage in stages:
-        reach = max(stage.reach) if stage.runs_along_time else 0
-        layout = (stage.scope, stage.runs_along_time)
-        reaches[layout] = max(reach, reaches.get(layout, 0))
-    splitter = Splitter(rows)
-    splits = {
-        (scope, along_time): (
-            splitter.plan(scope, order, reach, distinct) if along_time else splitter.plan(scope)
-        )
-        for (scope, along_time), reach in reaches.items()
-    }
-    return [splits[stage.scope, stage.runs_along_time] for stage in stages]
+        if stage.runs_along_time:
+            reaches[stage.scope] = tuple(map(max, stage.reach, reaches.get(stage.scope, (0, 0))))
+    return {scope: splitter.plan(scope, order, *own, distinct) for scope, own in reaches.items()}

@@ -16,8 +16,9 @@ from panelcast.functions.scalar import (
     sort_key,
     with_expressions,
 )
+from panelcast.operators.chunks import Splitter
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.ordering import number_rows, over_distinct_rows
+from panelcast.operators.ordering import number_rows, over_chunks
 from panelcast.roles import Roles, require_numeric
 from panelcast.sources.scratch import materialize
 
@@ -91,7 +92,8 @@ def look_back(rows: DataFrame, roles: Roles, columns: Sequence[str], steps: int)
 
     require_numeric(rows, columns)
     dated = rows.where(none_null([*roles.series, roles.time]))
-    runs = over_distinct_rows(dated, roles.series, roles.order, steps - 1, gather)
+    split = Splitter(dated).plan(roles.series, roles.order, behind=steps - 1, distinct=True)
+    runs = over_chunks(dated.dropDuplicates([roles.key]), split, gather)
     return runs.where("first_time IS NOT NULL")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from panelcast.functions.scalar import quote, quoted, with_expressions
-from panelcast.operators.chunks import Split, Splitter
+from panelcast.operators.chunks import CrowdedGroups, Splitter
 from panelcast.settings import BROADCAST_BYTES
 from panelcast.sources.scratch import materialize
 
@@ -45,24 +45,24 @@ class Lookup:
             return _join(rows, F.broadcast(self.table), self.keys, how)
         if rows.isStreaming:
             return _join(rows, self.table.hint("merge"), self.keys, how)
-        return salted_join(rows, self.table, Splitter(rows).plan(self.keys), how)
+        return salted_join(rows, self.table, Splitter(rows).crowded(self.keys), how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, split: Split, how: str = "left") -> DataFrame:
-    """Shuffle-join on the split's partition columns, spreading each crowded key over tasks.
+def salted_join(
+    rows: DataFrame, table: DataFrame, crowded: CrowdedGroups, how: str = "left"
+) -> DataFrame:
+    """Shuffle-join on the groups' columns, spreading each crowded group of ``rows`` over tasks.
 
     The salt is the input partition, which spreads exact copies too and does not depend on the
     order in which a retried task meets its rows.
     """
-    keys = list(split.partition)
-    if not split:
+    keys = list(crowded.partition)
+    if not crowded:
         return _join(rows, table.hint("merge"), keys, how)
     salts = min(MAX_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    rows = with_expressions(
-        rows, {_SALT: f"IF({split.crowded}, spark_partition_id() % {salts}, 0)"}
-    )
+    rows = with_expressions(rows, {_SALT: f"IF({crowded.test}, spark_partition_id() % {salts}, 0)"})
     table = with_expressions(
-        table, {_SALT: f"explode(sequence(0, IF({split.crowded}, {salts - 1}, 0)))"}
+        table, {_SALT: f"explode(sequence(0, IF({crowded.test}, {salts - 1}, 0)))"}
     )
     return _join(rows, table.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalar import quoted, with_expressions
-from panelcast.operators.chunks import CHUNK, Split, Splitter
+from panelcast.operators.chunks import BORROWED, CHUNK, Split, Splitter
 from panelcast.sources.scratch import materialize
 
 COPY = "_copy"
-_BORROWED = "_borrowed"
 
 
 def order_clause(order: Sequence[str], descending: bool = False) -> str:
@@ -67,43 +66,22 @@ def sort_rows(rows: DataFrame, order: Sequence[str], position: str = "row_pos")
     return number_rows(rows, order, position=position).orderBy(*quoted([position]))
 
 
-def over_distinct_rows(
-    rows: DataFrame,
-    partition: Sequence[str],
-    order: Sequence[str],
-    behind: int,
-    compute: Callable[[DataFrame, str], DataFrame],
-) -> DataFrame:
-    """Run ``over_chunks`` on one row per key, the key being the last column of ``order``."""
-    split = Splitter(rows).plan(partition, order, behind, distinct=True)
-    return over_chunks(rows.dropDuplicates([order[-1]]), split, order, behind, 0, compute)
-
-
 def over_chunks(
     rows: DataFrame,
     split: Split,
-    order: Sequence[str],
-    behind: int,
-    ahead: int,
     compute: Callable[[DataFrame, str], DataFrame],
+    tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
-    """Compute windows of bounded reach as if every group were in one piece.
+    """Compute windows as if every group were in one piece, with one scan and one shuffle.
 
-    Each chunk of a crowded group borrows the last ``behind`` rows of the chunk before it and the
-    first ``ahead`` rows of the chunk after it. The table itself is shuffled once.
+    The split's chunks must overlap by as many rows as the windows reach.
 
     Args:
-        order: The split's order, optionally followed by columns that break its ties.
         compute: Adds columns to a frame, given the ``PARTITION BY ... ORDER BY ...`` to use.
+        tie_breakers: Columns that order the rows which tie in the split's order.
     """
+    order = list(dict.fromkeys([*split.order, *tie_breakers]))
     window = f"{split.partition_clause()} {order_clause(order)}"
     if not split:
         return compute(rows, window)
-    widened = split.assign(rows).withColumn(_BORROWED, F.lit(False))
-    crowded = split.assign(rows.where(split.crowded))
-    for count, step in ((behind, 1), (ahead, -1)):
-        if count:
-            edge = edge_rows(crowded, [*split.partition, CHUNK], order, count, last=step > 0)
-            lent = with_expressions(edge, {CHUNK: f"{CHUNK} + ({step})", _BORROWED: "true"})
-            widened = widened.union(lent.drop("_from_edge"))
-    return compute(widened, window).where(f"NOT {_BORROWED}").drop(CHUNK, _BORROWED)
+    return compute(split.assign(rows), window).where(f"{BORROWED} = 0").drop(CHUNK, BORROWED)

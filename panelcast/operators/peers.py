@@ -15,6 +15,7 @@ from panelcast.operators.calendar_windows import previous_days
 from panelcast.operators.chunks import Splitter
 from panelcast.operators.lookup import salted_join
 from panelcast.roles import require_numeric
+from panelcast.settings import keep_generated_code_compilable
 from panelcast.sources.scratch import materialize
 
 # Total weights below this are rounding noise: every peer is a mirror image.
@@ -40,6 +41,7 @@ def add_correlated_peer_mean(
     where a key is null or the series has no value on that date.
     """
     require_numeric(rows, [source])
+    keep_generated_code_compilable(rows.sparkSession)
     member = list(dict.fromkeys([*series, *groups]))
     section = [*groups, date]
     lags = range(1, days + 1)
@@ -67,9 +69,9 @@ def add_correlated_peer_mean(
             f"WHEN {weight} > {_NO_WEIGHT}D THEN _pull / {weight} END"
         ),
     }
-    joined = salted_join(histories, sections, Splitter(histories).plan(section))
+    joined = salted_join(histories, sections, Splitter(histories).crowded(section))
     daily = with_expressions(joined, others).select(*quoted([*member, date]), *named(results))
-    return salted_join(rows, daily, Splitter(rows).plan([*member, date]))
+    return salted_join(rows, daily, Splitter(rows).crowded([*member, date]))
 
 
 def _unit_histories(

@@ -55,7 +55,7 @@ def merge_panel_changes(
 def attach_late_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write late and revised targets into the stored panel, and set aside labels of no use."""
     out_dir = output_folder(spark, out_dir)
-    panel = labelled_panel(spark, data_dir, out_dir)
+    panel = labelled_panel(PANEL_TRAIN.read(spark, data_dir), out_dir)
     stored, labels = panel.read(), LATE_LABELS.read(spark, data_dir)
     unusable = changes.unusable_labels(stored, labels, FUND_ROLES)
     Table(spark, f"{out_dir}/unusable_labels").replace(unusable)
@@ -91,10 +91,9 @@ def refresh_features_after_changes(
     return table.read().select(*KEY, *(feature.name for feature in REFRESHED_FEATURES))
 
 
-def labelled_panel(spark: SparkSession, data_dir: str, out_dir: str) -> Table:
+def labelled_panel(export: DataFrame, out_dir: str) -> Table:
     """The stored panel that records where each target came from. The first call creates it."""
-    panel = Table(spark, f"{out_dir}/panel", KEY)
+    panel = Table(export.sparkSession, f"{out_dir}/panel", KEY)
     if not panel.exists():
-        distinct = PANEL_TRAIN.read(spark, data_dir).distinct()
-        panel.replace(changes.with_label_source(distinct, FUND_ROLES))
+        panel.replace(changes.with_label_source(export.distinct(), FUND_ROLES))
     return panel

@@ -102,7 +102,7 @@ def retrain_on_late_labels(
 ) -> DataFrame:
     """Publish predictions from the stored labels, attach late ones, and refresh what changed."""
     out_dir = output_folder(spark, out_dir)
-    panel = labelled_panel(spark, data_dir, out_dir)
+    panel = labelled_panel(PANEL_TRAIN.read(spark, data_dir), out_dir)
     store = ModelStore(spark, f"{out_dir}/models")
     predictions = Table(spark, f"{out_dir}/predictions", ["row_id"])
     test = PANEL_TEST.read(spark, data_dir).dropDuplicates(["row_id"])

@@ -1,4 +1,4 @@
-"""Size limits that a Spark session can override, for example with ``--conf``."""
+"""Session settings that the library reads. Override them, for example, with ``--conf``."""
 
 from dataclasses import dataclass
 
@@ -25,3 +25,14 @@ BROADCAST_BYTES = Limit("spark.panelcast.broadcastBytes", 64 * 2**20)
 
 # Values (rows times columns) in one block of training data.
 BLOCK_VALUES = Limit("spark.panelcast.blockValues", 2**22)
+
+
+def keep_generated_code_compilable(spark: SparkSession) -> None:
+    """Have Spark split the code for wide rows, unless the session has a limit of its own.
+
+    The JVM never compiles a method of more than 8000 bytes. By default Spark generates larger ones
+    for a few dozen columns, and they then run about ten times slower.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, "8000")

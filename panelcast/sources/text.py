@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.scalar import finite, named, quote, quoted, text
+from panelcast.settings import keep_generated_code_compilable
 from panelcast.sources.catalog import BYTES_PER_TRIGGER
 
 # What exporters write in place of a number or date.
@@ -33,6 +34,7 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], key: str) -> DataFra
     and ``ok``. The typed columns are null unless it is ``ok``. Text is kept as it is; other
     fields may be padded with spaces.
     """
+    keep_generated_code_compilable(lines.sparkSession)
     kept, names = quoted(lines.columns), list(types)
     tab = text("\t")
     fields = lines.selectExpr(*kept, f"split(line_text, {tab}, -1) AS _fields")
