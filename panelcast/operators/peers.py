@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from panelcast.functions import aggregates
 from panelcast.functions.scalar import named, none_null, present, quote, quoted, with_expressions
 from panelcast.operators.calendar_windows import previous_days
 from panelcast.operators.chunks import Splitter
@@ -82,7 +83,7 @@ def _unit_histories(
     daily = (
         rows.where(f"{none_null(keys)} AND {present(source)} IS NOT NULL")
         .groupBy(*quoted(keys))
-        .agg(*named({"_value": f"avg({present(source)})"}))
+        .agg(*named({"_value": aggregates.mean(present(source))}))
     )
     day, over = f"unix_date({quote(date)})", previous_days(member, date, days)
     length = f"sqrt(var_pop(_value) {over} * count(*) {over})"

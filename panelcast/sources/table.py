@@ -25,6 +25,7 @@ class _Commit:
 
     number: int = 0
     schema: dict = field(default_factory=dict)
+    key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     rows: Sequence[str] = ()
     upserts: Sequence[str] = ()
@@ -63,14 +64,13 @@ class Table:
         rows = self._scan(commit.rows, StructType.fromJson(commit.schema)).drop(_WRITE_ID)
         if not commit.upserts:
             return rows
-        self._require_key()
         changes = self._scan(
             commit.upserts, StructType.fromJson(commit.schema).add(DELETED, "boolean")
         )
-        untouched = rows.join(changes, self.key, "left_anti").select(*quoted(rows.columns))
+        untouched = rows.join(changes, commit.key, "left_anti").select(*quoted(rows.columns))
         if len(commit.upserts) > 1:
             latest = F.max_by(F.struct(*quoted(changes.columns)), _WRITE_ID).alias("_latest")
-            changes = changes.groupBy(*quoted(self.key)).agg(latest).select("_latest.*")
+            changes = changes.groupBy(*quoted(commit.key)).agg(latest).select("_latest.*")
         return untouched.union(changes.where(~F.col(DELETED)).select(*quoted(rows.columns)))
 
     def replace(
@@ -100,16 +100,17 @@ class Table:
 
         Where an optional ``_deleted`` column is true, the key is removed instead.
         """
-        self._require_key()
+        if not self.key:
+            raise ValueError(f"upserts need the key of {self.path}")
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if not self.exists():
             return self.replace(rows.where(~F.col(DELETED)).drop(DELETED), batch)
         if commit := self._next_commit(rows, batch):
             rows = rows.to(StructType.fromJson(commit.schema).add(DELETED, "boolean").toNullable())
-            commit = replace(commit, upserts=[*commit.upserts, self._write(rows, commit)])
-            self._publish(commit)
-            if len(commit.upserts) > MAX_PENDING_UPSERTS:
+            upserts = [*commit.upserts, self._write(rows, commit)]
+            self._publish(replace(commit, key=self.key, upserts=upserts))
+            if len(upserts) > MAX_PENDING_UPSERTS:
                 self.compact()
         return self
 
@@ -127,10 +128,6 @@ class Table:
             if _WRITE_ID < name < in_progress and name not in (*commit.rows, *commit.upserts)
         ]
 
-    def _require_key(self) -> None:
-        if not self.key:
-            raise ValueError(f"upserts need the key of {self.path}")
-
     def _current(self) -> _Commit:
         entry = self._journal.latest()
         return _Commit(**json.loads(entry)) if entry else _Commit()
