@@ -89,10 +89,10 @@ class Split:
     def __bool__(self) -> bool:
         return bool(self.spans)
 
-    def partition_clause(self, *more: str) -> str:
-        """The ``PARTITION BY`` of a window that sees a whole ordinary group or one chunk."""
-        columns = quoted([*([CHUNK] if self else []), *self.groups.partition, *more])
-        return f"PARTITION BY {', '.join(columns)}" if columns else ""
+    @property
+    def partition(self) -> list[str]:
+        """The partition columns of a window that sees a whole ordinary group or one chunk."""
+        return [CHUNK, *self.groups.partition] if self else [*self.groups.partition]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``_chunk``. It depends on the row alone, so retried tasks agree.

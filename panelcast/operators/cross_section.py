@@ -44,9 +44,8 @@ Requested = Mapping[str, tuple[str, str]]
 
 def in_whole_sections(rows: DataFrame, section: Sequence[str], features: Requested) -> DataFrame:
     """Add features in one shuffle, for a table without crowded sections."""
-    partition = f"PARTITION BY {', '.join(quoted(section))}"
     added = {
-        name: _feature(kind, section, _window_terms(present(source), partition))
+        name: _feature(kind, section, _window_terms(present(source), section))
         for name, (kind, source) in features.items()
     }
     return with_expressions(rows, added)
@@ -65,13 +64,13 @@ def in_crowded_sections(
     """
     columns = [*rows.columns, *features]
     rows = with_expressions(rows, {_SPREAD: f"IF({crowded.test}, spark_partition_id(), 0)"})
-    partition = f"PARTITION BY {', '.join(quoted([*crowded.partition, _SPREAD]))}"
+    partition = [*crowded.partition, _SPREAD]
     for name, (kind, source) in features.items():
         if kind == RANK:
             value = {"_ranked": present(source)}
             values = stored.with_columns(value)
             split = values.cut(crowded, ["_ranked"])
-            partition = split.partition_clause(_SPREAD)
+            partition = [*split.partition, _SPREAD]
             rows = _with_rank(with_expressions(rows.drop(CHUNK), value), values.rows, split, name)
     if others := {name: own for name, own in features.items() if own[0] != RANK}:
         rows = _with_aggregates(rows, stored.rows, crowded, partition, others)
@@ -83,17 +82,18 @@ def _feature(kind: str, section: Sequence[str], terms: Mapping[str, str]) -> str
     return f"IF({usable}, {_FORMULAS[kind].format(**terms)}, NULL)"
 
 
-def _window_terms(value: str, partition: str) -> dict[str, str]:
+def _window_terms(value: str, partition: Sequence[str]) -> dict[str, str]:
     """The terms of the formulas over a window. Ties get the mean of their first and last place."""
-    terms = {name: f"{call.format(value)} OVER ({partition})" for name, call in _AGGREGATES.items()}
-    ascending = f"OVER ({partition} ORDER BY {value} NULLS LAST)"
+    peers = f"PARTITION BY {', '.join(quoted(partition))}"
+    terms = {name: f"{call.format(value)} OVER ({peers})" for name, call in _AGGREGATES.items()}
+    ascending = f"OVER ({peers} ORDER BY {value} NULLS LAST)"
     return {**terms, "value": value, "rank": f"(count(*) {ascending} + rank() {ascending}) / 2D"}
 
 
 def _with_rank(rows: DataFrame, stored: DataFrame, split: Split, name: str) -> DataFrame:
     """A rank is the rank within the chunk plus the rows of the section's lower chunks."""
     tied = f"{CHUNK} IN ({', '.join(map(str, split.tied))})" if split.tied else "false"
-    terms = _window_terms("_ranked", split.partition_clause(_SPREAD))
+    terms = _window_terms("_ranked", [*split.partition, _SPREAD])
     if split:
         rows = split.assign(rows).join(F.broadcast(split.chunk_sizes(stored)), CHUNK, "left")
         within = f"IF({tied}, (_chunk_rows + 1) / 2D, {terms['rank']})"
@@ -104,7 +104,11 @@ def _with_rank(rows: DataFrame, stored: DataFrame, split: Split, name: str) -> D
 
 
 def _with_aggregates(
-    rows: DataFrame, stored: DataFrame, crowded: CrowdedGroups, partition: str, features: Requested
+    rows: DataFrame,
+    stored: DataFrame,
+    crowded: CrowdedGroups,
+    partition: Sequence[str],
+    features: Requested,
 ) -> DataFrame:
     """Ordinary sections use a window. The few crowded ones are aggregated apart and broadcast."""
     whole, added = {}, {}

@@ -5,10 +5,11 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+from panelcast.concurrency import concurrently, for_each
 from panelcast.functions.scalar import quote, with_expressions
 from panelcast.operators import cross_section, rolling
 from panelcast.operators.chunks import Split, Splitter
-from panelcast.operators.ordering import COPY, over_chunks, tell_copies_apart
+from panelcast.operators.ordering import COPY, OrderedRows, over_chunks, tell_copies_apart
 from panelcast.roles import require_columns, require_numeric
 from panelcast.sources.scratch import materialize
 
@@ -94,13 +95,16 @@ def add_features(
     separate = with_own_columns(features)
     stages = _stages(separate, time)
     splitter = Splitter(rows)
-    splits = _plan_series(splitter, stages, [time, key], distinct)
+    sections = [stage.scope for stage in stages if not stage.runs_along_time]
+    splits, crowded = concurrently(
+        rows.sparkSession,
+        lambda: _plan_series(splitter, stages, [time, key], distinct),
+        lambda: for_each(rows.sparkSession, splitter.crowded, sections),
+    )
     if any(split.tied for split in splits.values()):
         rows = tell_copies_apart(rows)
         splitter = Splitter(rows, splitter.row_count)
         splits = _plan_series(splitter, stages, [time, key, COPY], distinct)
-    sections = {stage.scope for stage in stages if not stage.runs_along_time}
-    crowded = {section: splitter.crowded(section) for section in sections}
 
     stored = None if distinct else splitter
     rows = rows.dropDuplicates([key]) if distinct else rows
@@ -183,10 +187,10 @@ class _Stage:
     def reads_only(self, columns: Sequence[str]) -> bool:
         return all(feature.source in columns for feature in self.layers[0])
 
-    def in_window(self, rows: DataFrame, window: str) -> DataFrame:
+    def in_window(self, rows: DataFrame, window: OrderedRows) -> DataFrame:
         if COPY not in rows.columns:
             # Copies get different results here, so later windows must meet them in this order.
-            copy = f"row_number() OVER ({window}) - rank() OVER ({window})"
+            copy = f"row_number() {window.over()} - rank() {window.over()}"
             rows = with_expressions(rows, {COPY: copy})
         for layer in self.layers:
             features = {f.name: (f.kind, f.source, f.length) for f in layer}
@@ -224,4 +228,5 @@ def _plan_series(
     for stage in stages:
         if stage.runs_along_time:
             reaches[stage.scope] = tuple(map(max, stage.reach, reaches.get(stage.scope, (0, 0))))
-    return {scope: splitter.plan(scope, order, *own, distinct) for scope, own in reaches.items()}
+    spark = splitter.rows.sparkSession
+    return for_each(spark, lambda own: splitter.plan(own, order, *reaches[own], distinct), reaches)

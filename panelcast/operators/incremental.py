@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import for_each
 from panelcast.functions.scalar import named, quote, quoted, sort_key, with_expressions
 from panelcast.operators.features import (
     Feature,
@@ -86,9 +87,13 @@ def refresh_features(
     rows = stored.join(changes, key, "left_anti").withColumn(IS_NEW, F.lit(False))
     rows = rows.unionByName(incoming.withColumn(IS_NEW, F.lit(True)), allowMissingColumns=True)
     touched = {scope: f"_touched_{index}" for index, scope in enumerate(scopes)}
-    for scope, flag in touched.items():
-        groups = incoming.union(outgoing).selectExpr(*quoted(scope), f"true AS {flag}").distinct()
-        rows = Lookup.compute(groups, scope).attach(rows)
+
+    def touched_groups(scope: Sequence[str]) -> Lookup:
+        groups = incoming.union(outgoing).selectExpr(*quoted(scope), f"true AS {touched[scope]}")
+        return Lookup.compute(groups.distinct(), scope)
+
+    for groups in for_each(stored.sparkSession, touched_groups, scopes).values():
+        rows = groups.attach(rows)
     rows = materialize(rows.where(" OR ".join([IS_NEW, *touched.values()])))
 
     fresh = with_own_columns(features, prefix="_fresh_")

@@ -18,7 +18,7 @@ from panelcast.functions.scalar import (
 )
 from panelcast.operators.chunks import Splitter
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.ordering import number_rows, over_chunks
+from panelcast.operators.ordering import OrderedRows, number_rows, over_chunks
 from panelcast.roles import Roles, require_numeric
 from panelcast.sources.scratch import materialize
 
@@ -82,12 +82,12 @@ def look_back(rows: DataFrame, roles: Roles, columns: Sequence[str], steps: int)
     ``first_time``, the time of the oldest.
     """
 
-    def gather(frame: DataFrame, window: str) -> DataFrame:
+    def gather(frame: DataFrame, window: OrderedRows) -> DataFrame:
         lags = (
-            array(f"lag({present(name)}, {back}) OVER ({window})" for name in columns)
+            array(f"lag({present(name)}, {back}) {window.over()}" for name in columns)
             for back in reversed(range(steps))
         )
-        first_time = f"lag({quote(roles.time)}, {steps - 1}) OVER ({window})"
+        first_time = f"lag({quote(roles.time)}, {steps - 1}) {window.over()}"
         return with_expressions(frame, {"step_values": array(lags), "first_time": first_time})
 
     require_numeric(rows, columns)

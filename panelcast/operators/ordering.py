@@ -1,6 +1,7 @@
 """Row numbers and row windows over groups of any size, up to the whole table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,23 @@ from panelcast.sources.scratch import materialize
 COPY = "_copy"
 
 
-def order_clause(order: Sequence[str], descending: bool = False) -> str:
-    """``ORDER BY`` with nulls last, or its exact reverse."""
-    direction = "DESC NULLS FIRST" if descending else "ASC NULLS LAST"
-    return "ORDER BY " + ", ".join(f"{name} {direction}" for name in quoted(order))
+@dataclass(frozen=True)
+class OrderedRows:
+    """The partition and order columns of a window. Nulls go last, or first if ``reverse``."""
+
+    partition: Sequence[str]
+    order: Sequence[str] = ()
+    reverse: bool = False
+
+    def over(self, frame: str = "") -> str:
+        """The ``OVER`` clause."""
+        direction = "DESC NULLS FIRST" if self.reverse else "ASC NULLS LAST"
+        clauses = {
+            "PARTITION BY": quoted(self.partition),
+            "ORDER BY": [f"{name} {direction}" for name in quoted(self.order)],
+        }
+        listed = [f"{clause} {', '.join(items)}" for clause, items in clauses.items() if items]
+        return f"OVER ({' '.join(listed)} {frame})"
 
 
 def tell_copies_apart(rows: DataFrame) -> DataFrame:
@@ -30,8 +44,8 @@ def edge_rows(
 
     Spark trims each group to that many rows before it shuffles them.
     """
-    window = f"PARTITION BY {', '.join(quoted(partition))} {order_clause(order, descending=last)}"
-    numbered = with_expressions(rows, {"_from_edge": f"row_number() OVER ({window})"})
+    window = OrderedRows(partition, order, reverse=last)
+    numbered = with_expressions(rows, {"_from_edge": f"row_number() {window.over()}"})
     return numbered.where(f"_from_edge <= {count}")
 
 
@@ -51,9 +65,9 @@ def number_rows(
     if split.tied:
         rows = tell_copies_apart(rows)
         split = Splitter(rows).plan(partition, [*order, COPY])
-    within = f"{split.partition_clause()} {order_clause(split.order)}"
-    place = f"CAST(row_number() OVER ({within}) - 1 AS BIGINT)"
-    total = f"count(*) OVER ({within} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    within = OrderedRows(split.partition, split.order)
+    place = f"CAST(row_number() {within.over()} - 1 AS BIGINT)"
+    total = f"count(*) {within.over('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
     if split:
         rows = split.assign(rows).join(F.broadcast(split.chunk_sizes(rows)), CHUNK, "left")
         place, total = f"coalesce(_rows_before, 0) + {place}", f"coalesce(_group_rows, {total})"
@@ -69,7 +83,7 @@ def sort_rows(rows: DataFrame, order: Sequence[str], position: str = "row_pos")
 def over_chunks(
     rows: DataFrame,
     split: Split,
-    compute: Callable[[DataFrame, str], DataFrame],
+    compute: Callable[[DataFrame, OrderedRows], DataFrame],
     tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
     """Compute windows as if every group were in one piece, with one scan and one shuffle.
@@ -77,11 +91,10 @@ def over_chunks(
     The split's chunks must overlap by as many rows as the windows reach.
 
     Args:
-        compute: Adds columns to a frame, given the ``PARTITION BY ... ORDER BY ...`` to use.
+        compute: Adds columns to a frame, given the window to use.
         tie_breakers: Columns that order the rows which tie in the split's order.
     """
-    order = list(dict.fromkeys([*split.order, *tie_breakers]))
-    window = f"{split.partition_clause()} {order_clause(order)}"
+    window = OrderedRows(split.partition, list(dict.fromkeys([*split.order, *tie_breakers])))
     if not split:
         return compute(rows, window)
     return compute(split.assign(rows), window).where(f"{BORROWED} = 0").drop(CHUNK, BORROWED)

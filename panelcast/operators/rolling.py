@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.scalar import none_null, present, with_expressions
+from panelcast.functions.scalar import named, none_null, present, quoted, with_expressions
+from panelcast.operators.ordering import OrderedRows
 
 # Feature types and the suffixes of the columns that they add, ahead of the length.
 SUFFIXES = {
@@ -21,15 +22,40 @@ SUFFIXES = {
     "negative_cumulative": "neg_cum",
 }
 
+# Spark aggregates a sliding window afresh for every row. From this length on, two more sorts
+# within the same tasks are cheaper.
+LONG_WINDOW = 100
+
 _AGGREGATES = {
-    "rolling_mean": "avg({})",
-    "rolling_std": "stddev_samp({})",
-    "rolling_max": "max({})",
-    "rolling_min": "min({})",
-    "positive_cumulative": "sum(greatest({}, 0D))",
-    "negative_cumulative": "sum(least({}, 0D))",
+    "count": "count({})",
+    "mean": "avg({})",
+    "stddev": "stddev_samp({})",
+    "variance": "var_pop({})",
+    "high": "max({})",
+    "low": "min({})",
+    "gains": "sum(greatest({}, 0D))",
+    "losses": "sum(least({}, 0D))",
+}
+
+# Each rolling feature as an aggregate, and in terms of the aggregates of two parts, ``a`` and ``b``.
+_STATISTICS = {
+    "rolling_mean": ("mean", "{a}mean + ({b}mean - {a}mean) * {b}count / {n}"),
+    "rolling_std": (
+        "stddev",
+        """IF(least({a}low, {b}low) = greatest({a}high, {b}high), 0D, sqrt(
+            ({a}variance * {a}count + {b}variance * {b}count
+                + pow({a}mean - {b}mean, 2) * {a}count * {b}count / {n}) / ({n} - 1)
+        ))""",
+    ),
+    "rolling_max": ("high", "greatest({a}high, {b}high)"),
+    "rolling_min": ("low", "least({a}low, {b}low)"),
+    "positive_cumulative": ("gains", "{a}gains + {b}gains"),
+    "negative_cumulative": ("losses", "{a}losses + {b}losses"),
 }
 
+# Features by name, each as its type, source column and length.
+Requested = Mapping[str, tuple[str, str, int]]
+
 
 def reach(kind: str, length: int) -> tuple[int, int]:
     """How many rows behind and ahead of a row its feature reads."""
@@ -39,24 +65,58 @@ def reach(kind: str, length: int) -> tuple[int, int]:
 
 
 def in_window(
-    rows: DataFrame,
-    window: str,
-    series: Sequence[str],
-    features: Mapping[str, tuple[str, str, int]],
+    rows: DataFrame, window: OrderedRows, series: Sequence[str], features: Requested
 ) -> DataFrame:
-    """Add features, given as ``name: (type, source, length)``, over an ordered window.
-
-    Rows with a null in one of the ``series`` columns belong to no series and get nulls.
-    """
-    added = {
-        name: f"IF({none_null(series)}, {_feature(kind, present(source), length, window)}, NULL)"
-        for name, (kind, source, length) in features.items()
-    }
-    return with_expressions(rows, added)
+    """Add features. A row with a null in a ``series`` column is in no series and gets nulls."""
+    short, long = {}, {}
+    for name, (kind, source, length) in features.items():
+        if kind in _STATISTICS and length >= LONG_WINDOW:
+            long.setdefault(length, {})[name] = (kind, source, length)
+        else:
+            short[name] = f"IF({none_null(series)}, {_sliding(kind, source, length, window)}, NULL)"
+    rows = with_expressions(rows, short)
+    if long:
+        rows = with_expressions(rows, {"_position": f"row_number() {window.over()} - 1"})
+    for length, own in long.items():
+        rows = _from_two_parts(rows, window, series, own, length)
+    return rows.drop("_position")
 
 
-def _feature(kind: str, value: str, length: int, window: str) -> str:
+def _sliding(kind: str, source: str, length: int, window: OrderedRows) -> str:
+    value = present(source)
     if kind == "differencing":
-        return f"{value} - lag({value}, {length}) OVER ({window})"
-    over = f"OVER ({window} ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW)"
-    return f"IF(count({value}) {over} = {length}, {_AGGREGATES[kind].format(value)} {over}, NULL)"
+        return f"{value} - lag({value}, {length}) {window.over()}"
+    over = window.over(f"ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW")
+    aggregate = _AGGREGATES[_STATISTICS[kind][0]].format(value)
+    return f"IF(count({value}) {over} = {length}, {aggregate} {over}, NULL)"
+
+
+def _from_two_parts(
+    rows: DataFrame, window: OrderedRows, series: Sequence[str], features: Requested, length: int
+) -> DataFrame:
+    """Rolling statistics at a cost per row that does not grow with the window.
+
+    With a series cut into tiles of the window's length, each window is the start of one tile
+    (part ``a``) and the end of the tile before (part ``b``). Both are running aggregates, so
+    nothing is ever subtracted and a giant value leaves no rounding error behind (van Herk 1992).
+    """
+    tile = f"PARTITION BY {', '.join(quoted([*window.partition, '_tile']))} ORDER BY _position"
+    so_far = f"OVER ({tile} NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    still_to_come = f"OVER ({tile} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    along = OrderedRows(window.partition, ["_tile", "_position"]).over()
+    sources = list(dict.fromkeys(source for _, source, _ in features.values()))
+    rests, parts, added = {}, {}, {}
+    for index, source in enumerate(sources):
+        for name, call in _AGGREGATES.items():
+            rests[f"_rest{index}_{name}"] = f"{call.format(present(source))} {still_to_come}"
+            parts[f"_a{index}_{name}"] = f"{call.format(present(source))} {so_far}"
+            parts[f"_b{index}_{name}"] = f"lag(_rest{index}_{name}, {length}) {along}"
+    for name, (kind, source, _) in features.items():
+        a, b = (f"_{part}{sources.index(source)}_" for part in "ab")
+        alone, combined = _STATISTICS[kind]
+        added[name] = f"""CASE WHEN NOT {none_null(series)} THEN NULL
+            WHEN {a}count = {length} THEN {a}{alone}
+            WHEN {a}count + {b}count = {length} THEN {combined.format(a=a, b=b, n=length)} END"""
+    tiled = with_expressions(rows, {"_tile": f"_position DIV {length}"})
+    both = with_expressions(with_expressions(tiled, rests), parts)
+    return both.select(*quoted(rows.columns), *named(added))

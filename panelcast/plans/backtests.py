@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.concurrency import concurrently, for_each
 from panelcast.functions.scalar import array, with_expressions
 from panelcast.models.boosting import FitRequest, TreeTrainer
 from panelcast.models.networks import CELL_GATES, NetworkSettings
@@ -85,8 +86,13 @@ def select_model_per_horizon(
     panel = PANEL_TRAIN.read(spark, data_dir)
     split = horizon_sets(panel, FUND_ROLES, held_out=FUND_HOLDOUT).with_rows_on_both_sides(2)
     earlier = split.without_holdout()
-    candidates = _tree_candidates(earlier) | _network_candidates(earlier)
-    predictions = _held_out_predictions(panel, candidates)
+    trees, networks, all_rows = concurrently(
+        spark,
+        lambda: _tree_candidates(earlier),
+        lambda: _network_candidates(earlier),
+        lambda: horizon_sets(panel, FUND_ROLES),
+    )
+    predictions = _held_out_predictions(panel, trees | networks)
     scores = score_predictions(predictions, "target_value", "prediction", ["horizon", "model_type"])
     report = materialize(
         scores.selectExpr(
@@ -100,10 +106,12 @@ def select_model_per_horizon(
 
     winners = dict(report.where("is_best").selectExpr(set_name("horizon"), "model_type").collect())
     store = ModelStore(spark, f"{output_folder(spark, out_dir)}/models")
-    all_rows = horizon_sets(panel, FUND_ROLES)
-    for choice in sorted(set(winners.values())):
+
+    def refit(choice: str) -> None:
         won = all_rows.only([name for name, winner in winners.items() if winner == choice])
         store.save_all(fit_models(won, model_settings(choice)))
+
+    for_each(spark, refit, winners.values())
     return report
 
 
@@ -118,7 +126,7 @@ def _tree_candidates(sets: TrainingSets) -> Candidates:
 
 def _network_candidates(sets: TrainingSets) -> Candidates:
     with NetworkTrainer(sets, find_scalings(sets, NetworkSettings())) as trainer:
-        return {cell: trainer.fit(NetworkSettings(cell)) for cell in CELL_GATES}
+        return for_each(sets.spark, lambda cell: trainer.fit(NetworkSettings(cell)), CELL_GATES)
 
 
 def _held_out_predictions(panel: DataFrame, candidates: Candidates) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.concurrency import for_each
 from panelcast.functions.scalar import quote, text
 from panelcast.operators import cleaning
 from panelcast.operators.cleaning import Cleaner, Cleaning, clean, fit_cleaner
@@ -75,13 +76,16 @@ def clean_train_and_test(
 ) -> DataFrame:
     """Run all five steps on both fund panels, each with its own statistics, and store them."""
     out_dir = output_folder(spark, out_dir)
-    reports = []
-    for origin, source in (("train", PANEL_TRAIN), ("test", PANEL_TEST)):
-        cleaned = clean(source.read(spark, data_dir), ALL_FUND_STEPS)
+    sources = {"train": PANEL_TRAIN, "test": PANEL_TEST}
+
+    def report(origin: str) -> DataFrame:
+        cleaned = clean(sources[origin].read(spark, data_dir), ALL_FUND_STEPS)
         stored = Table(spark, f"{out_dir}/{origin}").replace(cleaned).read()
         columns = [*FUND_FEATURES, "volume_log", *fund_flags(stored.columns)]
-        reports.append(stored.selectExpr(f"'{origin}' AS origin", "row_id", *columns))
-    return reports[0].union(reports[1])
+        return stored.selectExpr(f"'{origin}' AS origin", "row_id", *columns)
+
+    train, test = for_each(spark, report, sources).values()
+    return train.union(test)
 
 
 def clean_test_with_train_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.concurrency import concurrently
 from panelcast.forecasting import Recipe
 from panelcast.functions.scalar import present
 from panelcast.operators import inputs
-from panelcast.operators.cleaning import FLAG_ZERO, Cleaner
+from panelcast.operators.cleaning import FLAG_ZERO, Cleaner, narrow_numeric
 from panelcast.operators.features import Feature
 from panelcast.plans.cleaning import ALL_FUND_STEPS, fund_flags
 from panelcast.sources.catalog import (
@@ -45,8 +46,11 @@ def prepare_model_inputs(
     Unusable rows are dropped last, because they still count as neighbours and peers.
     """
     out_dir = output_folder(spark, out_dir)
-    prepared = STANDARD_RECIPE.prepare(
-        PANEL_TRAIN.read(spark, data_dir), PANEL_TEST.read(spark, data_dir)
+    panel = PANEL_TRAIN.read(spark, data_dir)
+    prepared, horizons = concurrently(
+        spark,
+        lambda: STANDARD_RECIPE.prepare(panel, PANEL_TEST.read(spark, data_dir)),
+        lambda: inputs.trained_horizons(narrow_numeric(panel, FUND_ROLES.labels), FUND_ROLES),
     )
 
     def store(origin: str, rows: DataFrame) -> DataFrame:
@@ -64,8 +68,11 @@ def prepare_model_inputs(
             f"CAST({target} AS DOUBLE) AS target_value",
         )
 
-    train = store("train", inputs.labelled(prepared.train, FUND_ROLES))
-    test = store("test", inputs.trained_horizons(train, FUND_ROLES).attach(prepared.test, "semi"))
+    train, test = concurrently(
+        spark,
+        lambda: store("train", inputs.labelled(prepared.train, FUND_ROLES)),
+        lambda: store("test", horizons.attach(prepared.test, "semi")),
+    )
     return report("train", train, prepared.train_cleaner, "target_value").union(
         report("test", test, prepared.test_cleaner, "NULL")
     )

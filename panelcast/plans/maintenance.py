@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.concurrency import concurrently
 from panelcast.operators import changes, incremental
 from panelcast.operators.features import Feature, add_features, needed_columns
 from panelcast.operators.ticks import align_targets, daily_bars
@@ -48,8 +49,12 @@ def merge_panel_changes(
     if not panel.exists():
         panel.replace(PANEL_TRAIN.read(spark, data_dir).distinct())
     feed = PANEL_CHANGES.read(spark, data_dir)
-    Table(spark, f"{out_dir}/quarantine").replace(changes.unknown_changes(feed))
-    return panel.upsert(changes.winning_changes(feed, *KEY, list(PANEL_TRAIN.types))).read()
+    concurrently(
+        spark,
+        lambda: Table(spark, f"{out_dir}/quarantine").replace(changes.unknown_changes(feed)),
+        lambda: panel.upsert(changes.winning_changes(feed, *KEY, list(PANEL_TRAIN.types))),
+    )
+    return panel.read()
 
 
 def attach_late_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,9 +62,12 @@ def attach_late_labels(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = output_folder(spark, out_dir)
     panel = labelled_panel(PANEL_TRAIN.read(spark, data_dir), out_dir)
     stored, labels = panel.read(), LATE_LABELS.read(spark, data_dir)
-    unusable = changes.unusable_labels(stored, labels, FUND_ROLES)
-    Table(spark, f"{out_dir}/unusable_labels").replace(unusable)
-    panel.upsert(changes.relabelled_rows(stored, labels, FUND_ROLES))
+    unusable = Table(spark, f"{out_dir}/unusable_labels")
+    concurrently(
+        spark,
+        lambda: unusable.replace(changes.unusable_labels(stored, labels, FUND_ROLES)),
+        lambda: panel.upsert(changes.relabelled_rows(stored, labels, FUND_ROLES)),
+    )
     return panel.read().select("row_id", "horizon", "target_value", "label_source")
 
 

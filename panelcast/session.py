@@ -1,6 +1,7 @@
 """Starting Spark, and making this package importable in its Python workers."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Mapping
 from importlib import resources
@@ -22,6 +23,7 @@ DEFAULT_CONFIG = {
 }
 
 _applications_with_package: set[str] = set()
+_shipping = threading.Lock()
 
 
 def build_session(
@@ -37,15 +39,16 @@ def build_session(
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so they need not install it."""
     context = spark.sparkContext
-    if context.applicationId in _applications_with_package:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        _add_sources(archive, resources.files(__package__), __package__)
-    folder = Folder(spark, application_folder(spark))
-    folder.write("panelcast-workers.zip", content.getvalue())
-    context.addPyFile(f"{folder.uri}/panelcast-workers.zip")
-    _applications_with_package.add(context.applicationId)
+    with _shipping:
+        if context.applicationId in _applications_with_package:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            _add_sources(archive, resources.files(__package__), __package__)
+        folder = Folder(spark, application_folder(spark))
+        folder.write("panelcast-workers.zip", content.getvalue())
+        context.addPyFile(f"{folder.uri}/panelcast-workers.zip")
+        _applications_with_package.add(context.applicationId)
 
 
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:

@@ -102,13 +102,13 @@ def test_chunks_from_a_sparse_sample_overlap_enough(spark):
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_long_windows_match_brute_force(spark, set_limit, by):
     set_limit(CHUNK_ROWS, CHUNKED)
-    rows = messy_rows(1500, seed=2)
+    rows = messy_rows(2500, seed=2)
     for row in rows:
-        if row["id"] % 7 and brute_force.finite(row["x"]) is None:
+        if row["id"] % 20 and brute_force.finite(row["x"]) is None:
             row["x"] = 0.1
         if row["t"] == 2 and brute_force.finite(row["x"]) is not None:
             row["x"] = 1e7 + 0.1
-    features = [Feature(kind, "x", length, by) for kind in brute_force.ROLLING for length in (50, 70)]
+    features = [Feature(kind, "x", length, by) for kind in brute_force.ROLLING for length in (60, 100, 130)]
     assert_matches_brute_force(spark, rows, [*features, Feature("rolling_mean", "x", 5000, ["level"])])
 
 
