@@ -24,6 +24,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all the files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of that name."""
         return self._system.exists(self._new_path(self._path, name))

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +15,28 @@ from panelcast.sources.files import Folder, Journal
 DELETED = "_deleted"
 _WRITE_ID = "write_id"
 
-# Upserts that may pile up before they are folded into the table's rows.
-MAX_PENDING_UPSERTS = 16
+# Appends or upserts that may pile up before the newest of them are merged.
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """Which folders make up a table."""
+    """Which folders make up a table, oldest first and each with its size in bytes."""
 
     number: int = 0
     schema: dict = field(default_factory=dict)
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    rows: Sequence[str] = ()
-    upserts: Sequence[str] = ()
+    rows: Mapping[str, int] = field(default_factory=dict)
+    upserts: Mapping[str, int] = field(default_factory=dict)
     last_batch: int = -1
 
+    def row_schema(self) -> StructType:
+        return StructType.fromJson(self.schema).toNullable()
+
+    def upsert_schema(self) -> StructType:
+        return self.row_schema().add(DELETED, "boolean")
+
 
 class Table:
     """A folder of Parquet writes and a journal that says which of them count.
@@ -61,17 +67,12 @@ class Table:
         commit = self._current()
         if not commit.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        rows = self._scan(commit.rows, StructType.fromJson(commit.schema)).drop(_WRITE_ID)
+        rows = self._scan(commit.rows, commit.row_schema()).drop(_WRITE_ID)
         if not commit.upserts:
             return rows
-        changes = self._scan(
-            commit.upserts, StructType.fromJson(commit.schema).add(DELETED, "boolean")
-        )
+        changes = self._latest_changes(commit, list(commit.upserts))
         untouched = rows.join(changes, commit.key, "left_anti").select(*quoted(rows.columns))
-        if len(commit.upserts) > 1:
-            latest = F.max_by(F.struct(*quoted(changes.columns)), _WRITE_ID).alias("_latest")
-            changes = changes.groupBy(*quoted(commit.key)).agg(latest).select("_latest.*")
-        return untouched.union(changes.where(~F.col(DELETED)).select(*quoted(rows.columns)))
+        return untouched.union(changes.where(f"NOT {DELETED}").drop(DELETED))
 
     def replace(
         self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()
@@ -79,20 +80,21 @@ class Table:
         """Make ``rows`` the whole table."""
         if commit := self._next_commit(rows, batch):
             commit = replace(commit, schema=rows.schema.jsonValue(), partition_by=partition_by)
-            self._publish(replace(commit, rows=[self._write(rows, commit)], upserts=[]))
+            self._publish(replace(commit, rows=self._write(rows, commit), upserts={}))
         return self
 
     def append(
         self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()
     ) -> "Table":
-        """Add rows to a table without a key. The first write fixes the folder layout."""
-        if self.key:
-            raise ValueError("a table with a key takes upserts, not appends")
+        """Add rows to a table that takes no upserts. The first write fixes the folder layout."""
         if not self.exists():
             return self.replace(rows, batch, partition_by)
         if commit := self._next_commit(rows, batch):
-            rows = rows.to(StructType.fromJson(commit.schema).toNullable())
-            self._publish(replace(commit, rows=[*commit.rows, self._write(rows, commit)]))
+            if commit.key:
+                raise ValueError(f"{self.path} takes upserts, not appends")
+            written = self._write(rows.to(commit.row_schema()), commit)
+            self._publish(replace(commit, rows={**commit.rows, **written}))
+            self._merge_small_writes()
         return self
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> "Table":
@@ -105,13 +107,11 @@ class Table:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if not self.exists():
-            return self.replace(rows.where(~F.col(DELETED)).drop(DELETED), batch)
+            return self.replace(rows.where(f"NOT {DELETED}").drop(DELETED), batch)
         if commit := self._next_commit(rows, batch):
-            rows = rows.to(StructType.fromJson(commit.schema).add(DELETED, "boolean").toNullable())
-            upserts = [*commit.upserts, self._write(rows, commit)]
-            self._publish(replace(commit, key=self.key, upserts=upserts))
-            if len(upserts) > MAX_PENDING_UPSERTS:
-                self.compact()
+            written = self._write(rows.to(commit.upsert_schema()), commit)
+            self._publish(replace(commit, key=self.key, upserts={**commit.upserts, **written}))
+            self._merge_small_writes()
         return self
 
     def compact(self) -> "Table":
@@ -128,6 +128,36 @@ class Table:
             if _WRITE_ID < name < in_progress and name not in (*commit.rows, *commit.upserts)
         ]
 
+    def _merge_small_writes(self) -> None:
+        """Keep the folders few. One is only rewritten along with at least as many newer bytes."""
+        commit = self._current()
+        sizes = {**commit.rows, **commit.upserts}
+        if len(sizes) <= MAX_FOLDERS:
+            return
+        older = list(sizes)
+        newest = [older.pop(), older.pop()]
+        while older and sizes[older[-1]] <= sum(sizes[name] for name in newest):
+            newest.append(older.pop())
+        commit = replace(commit, number=commit.number + 1)
+        if not commit.upserts:
+            merged = self._write(self._scan(newest, commit.row_schema()).drop(_WRITE_ID), commit)
+            self._publish(replace(commit, rows={name: sizes[name] for name in older} | merged))
+        elif newest[-1] in commit.upserts:
+            merged = self._write(self._latest_changes(commit, newest), commit)
+            kept = {name: sizes[name] for name in older if name in commit.upserts}
+            self._publish(replace(commit, upserts=kept | merged))
+        else:
+            self.compact()
+
+    def _latest_changes(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+        changes = self._scan(folders, commit.upsert_schema())
+        if len(folders) == 1:
+            return changes.drop(_WRITE_ID)
+        columns = commit.upsert_schema().names
+        values = F.struct(*quoted(name for name in columns if name not in commit.key))
+        latest = changes.groupBy(*quoted(commit.key)).agg(F.max_by(values, _WRITE_ID).alias("_row"))
+        return latest.select(*quoted(commit.key), "_row.*").select(*quoted(columns))
+
     def _current(self) -> _Commit:
         entry = self._journal.latest()
         return _Commit(**json.loads(entry)) if entry else _Commit()
@@ -142,15 +172,15 @@ class Table:
         rows.write.format("noop").mode("append").save()
         return None
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> str:
+    def _write(self, rows: DataFrame, commit: _Commit) -> dict[str, int]:
         name = f"{_WRITE_ID}={commit.number:08d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(list(commit.partition_by)).parquet(f"{self.path}/{name}")
-        return name
+        return {name: Folder(self.spark, f"{self.path}/{name}").size()}
 
     def _publish(self, commit: _Commit) -> None:
         self._journal.add(json.dumps(asdict(commit)).encode(), commit.number)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         schema = schema.add(_WRITE_ID, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.operators.changes import unknown_changes, winning_changes
+from panelcast.operators.changes import KNOWN_CHANGE, winning_changes
 from panelcast.sources.table import Table
-from panelcast.streaming.runner import for_each_batch
+from panelcast.streaming.runner import append_once, for_each_batch
 
 LAST_CHANGE = "last_change_id"
 
@@ -24,4 +24,4 @@ def merge_changes(feed: DataFrame, panel: Table, checkpoint: str) -> DataStreamW
 
 def quarantine_changes(feed: DataFrame, quarantine: Table, checkpoint: str) -> DataStreamWriter:
     """Append each message of an unknown type to a table, once."""
-    return for_each_batch(unknown_changes(feed), checkpoint, quarantine.append)
+    return append_once(feed.where(f"NOT {KNOWN_CHANGE}"), ["change_id"], quarantine, checkpoint)

@@ -15,7 +15,7 @@ from panelcast.operators.features import Feature, add_features, needed_columns
 from panelcast.operators.incremental import IS_NEW, extend_series, refresh_features
 from panelcast.sources.scratch import materialize
 from panelcast.sources.table import DELETED, Table
-from panelcast.streaming.runner import for_each_batch
+from panelcast.streaming.runner import for_each_batch, within_range_of
 
 
 def maintain_series_features(
@@ -58,7 +58,8 @@ def maintain_peer_features(
             table.upsert(add_features(rows, features, time, key, distinct=True), batch)
         elif not table.has_batch(batch):
             arrivals = rows.dropDuplicates([key]).withColumn(DELETED, F.lit(False))
-            table.upsert(refresh_features(table.read(), arrivals, features, time, key), batch)
+            same_times = within_range_of(rows, table.read(), time)
+            table.upsert(refresh_features(same_times, arrivals, features, time, key), batch)
 
     narrow = stream.select(*quoted(needed_columns(features, time, key)))
     return for_each_batch(narrow, checkpoint, update)

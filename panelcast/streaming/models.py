@@ -17,7 +17,7 @@ from panelcast.operators.inputs import labelled
 from panelcast.roles import Roles
 from panelcast.sources.scratch import materialize
 from panelcast.sources.table import Table
-from panelcast.streaming.runner import for_each_batch
+from panelcast.streaming.runner import for_each_batch, not_in
 
 
 def score_arrivals(
@@ -32,13 +32,15 @@ def score_arrivals(
     uses_batch_statistics = recipe.cleaning.measured and not recipe.train_statistics
     if recipe.features or uses_batch_statistics:
         raise ValueError("only a recipe that treats every row by itself can score a stream")
+    keys, horizon = [recipe.roles.key], recipe.roles.horizon
 
     def score(rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
-        predictions.append(forecaster.predict(rows), batch)
-        unscored.append(without_model(rows, forecaster.models, recipe.roles.horizon), batch)
+        rows = materialize(rows.dropDuplicates(keys))
+        strays = without_model(rows, forecaster.models, horizon)
+        predictions.append(forecaster.predict(not_in(predictions, rows, keys)), batch)
+        unscored.append(not_in(unscored, strays, keys), batch)
 
-    return for_each_batch(stream.dropDuplicates([recipe.roles.key]), checkpoint, score)
+    return for_each_batch(stream, checkpoint, score)
 
 
 def learn_from_arrivals(
@@ -64,7 +66,9 @@ def learn_from_arrivals(
     name = set_name(roles.horizon, "_period")
 
     def learn(rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
+        rows = materialize(rows.dropDuplicates([roles.key]))
+        if predictions.exists():
+            rows = materialize(not_in(predictions, rows, [roles.key], where=f"batch < {batch}"))
         sets, saved = TrainingSets.of(rows, name, roles.features, roles.target), store.load()
         lessons = defaultdict(list)
         for lesson in sets.names:
@@ -83,14 +87,14 @@ def learn_from_arrivals(
 
         scored = predict(rows, before, roles.horizon, "_period")
         scored = with_set_numbers(scored, name, rows_learned=learned_before)
-        predictions.append(scored.select(*kept, "rows_learned", "prediction"), batch)
+        columns = [*kept, f"{batch}L AS batch", "rows_learned", "prediction"]
+        predictions.append(scored.selectExpr(*columns), batch)
         for horizon, network in after.items():
             store.save(horizon, network, batch=batch, rows_learned=learned[horizon])
 
     arrivals = labelled(stream, roles).select(*kept, *quoted(roles.features))
     period_name = {"_period": f"coalesce(CAST({quote(period)} AS STRING), 'undated')"}
-    arrivals = with_expressions(arrivals.dropDuplicates([roles.key]), period_name)
-    return for_each_batch(arrivals, checkpoint, learn)
+    return for_each_batch(with_expressions(arrivals, period_name), checkpoint, learn)
 
 
 def _take_lessons(

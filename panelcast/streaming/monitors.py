@@ -19,16 +19,13 @@ from panelcast.operators.metrics import score_predictions
 from panelcast.operators.statistics import Moments, feature_name, stack_values, summarise_values
 from panelcast.roles import Roles
 from panelcast.sources.table import Table
-from panelcast.streaming.runner import for_each_batch
+from panelcast.streaming.runner import append_once, for_each_batch
 
 
 def raise_alerts(
     stream: DataFrame, key: str, normal: Mapping[str, Moments], alerts: Table, checkpoint: str
 ) -> DataStreamWriter:
-    """Append one alert per key and column whose value is anomalous by the ``normal`` moments.
-
-    Repeats are dropped after the filter, so the stream's state holds the alerts only.
-    """
+    """Append one alert per key and column whose value is anomalous by the ``normal`` moments."""
     mean = f"{array(number(moments.mean) for moments in normal.values())}[feature]"
     stddev = f"{array(number(moments.stddev or None) for moments in normal.values())}[feature]"
     anomalies = (
@@ -40,9 +37,8 @@ def raise_alerts(
             "value AS feature_value",
             f"(value - {mean}) / {stddev} AS zscore",
         )
-        .dropDuplicates([key, "feature_name"])
     )
-    return for_each_batch(anomalies, checkpoint, alerts.append)
+    return append_once(anomalies, [key, "feature_name"], alerts, checkpoint)
 
 
 def publish_statistics(

@@ -1,11 +1,14 @@
 """Connecting streams to their batch handlers, and running them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.sources.scratch import scratch_scope
+from panelcast.functions.scalar import quote, quoted
+from panelcast.sources.scratch import materialize, scratch_scope
+from panelcast.sources.table import Table
 
 
 def for_each_batch(
@@ -28,6 +31,36 @@ def for_each_batch(
     return writer.foreachBatch(handle_batch)
 
 
+def append_once(
+    stream: DataFrame, keys: Sequence[str], table: Table, checkpoint: str
+) -> DataStreamWriter:
+    """A writer that appends the first row of each key to a table."""
+
+    def append(rows: DataFrame, batch: int) -> None:
+        table.append(not_in(table, materialize(rows.dropDuplicates(keys)), keys), batch)
+
+    return for_each_batch(stream, checkpoint, append)
+
+
+def not_in(table: Table, rows: DataFrame, keys: Sequence[str], where: str = "true") -> DataFrame:
+    """The rows of a stored batch whose keys are not among the table's rows ``where`` picks.
+
+    Asking the table replaces a streaming ``dropDuplicates``, whose state would grow forever and
+    which would send all the copies of a row to one task.
+    """
+    if not table.exists():
+        return rows
+    stored = within_range_of(rows, table.read().where(where), keys[0])
+    return rows.join(stored, list(keys), "left_anti").select(*quoted(rows.columns))
+
+
+def within_range_of(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """The stored rows within a batch's range of a column, which lets Parquet skip the others."""
+    name = F.col(quote(column))
+    low, high = (own[0].as_py() for own in rows.select(F.min(name), F.max(name)).toArrow())
+    return stored.where(name.between(F.lit(low), F.lit(high)))
+
+
 def catch_up(*writers: DataStreamWriter) -> None:
     """Run streams side by side until they have processed everything that has arrived."""
     queries = [writer.trigger(availableNow=True).start() for writer in writers]

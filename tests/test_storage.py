@@ -43,18 +43,30 @@ def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_path, m
     assert contents(table.upsert(frame(spark, SCHEMA, [(2, "new")]))) == [(1, "old"), (2, "new")]
 
 
-def test_later_upserts_win_and_are_eventually_folded_in(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
+def test_later_upserts_win_and_merging_them_leaves_the_large_part_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
     table, changes = Table(spark, str(tmp_path), ["id"]), f"{SCHEMA}, _deleted boolean"
-    table.upsert(frame(spark, changes, [(1, "a", False), (2, "b", False), (9, None, True)]))
+    table.upsert(spark.range(20_000).selectExpr("id", "string(id) AS name", "id = 0 AS _deleted"))
+    large_part = set(table.read().inputFiles())
     table.upsert(frame(spark, changes, [(1, None, True), (3, "c", False)]))
     table.upsert(frame(spark, changes, [(1, "back", False), (3, None, True)]))
-    assert contents(table) == [(1, "back"), (2, "b")]
+    assert contents(table)[:3] == [(1, "back"), (2, "2"), (4, "4")]
     table.upsert(frame(spark, "name string, id bigint", [(None, 2)]))
-    assert contents(table) == [(1, "back"), (2, None)]
+    assert contents(Table(spark, str(tmp_path)))[:3] == [(1, "back"), (2, None), (4, "4")]
+    assert large_part < set(table.read().inputFiles()) and len(table.unused_folders()) == 3
+    assert contents(table.compact())[:3] == [(1, "back"), (2, None), (4, "4")]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_many_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
+    table = Table(spark, str(tmp_path))
+    for batch in range(5):
+        table.append(frame(spark, SCHEMA, [(batch, "a")]), batch)
+    assert contents(table) == [(batch, "a") for batch in range(5)] and table.has_batch(4)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+
+
 def test_a_replayed_batch_is_not_appended_twice(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for batch, rows in [(0, []), (1, [(1, "a"), (None, "b")]), (1, [(1, "a")]), (2, [(1, "c")])]:
