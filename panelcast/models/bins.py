@@ -66,19 +66,23 @@ class Rules:
     A histogram has a cell per code of each input that can be split, or of one if none can.
 
     Attributes:
-        spans: Per rule, its input and the first and last code that it sends left.
+        sides: Per rule, the ``input``, ``first`` and ``width`` of a fork that moves its left side,
+            and of one that moves its right side.
         counted: The inputs that histograms cover.
-        first_cell: Where each of those starts in a histogram.
+        first_cell: Where each of those starts in a histogram, and where the last one ends.
+        usual_cell: The cell of each one's median, or of its gaps if they have a bin.
     """
 
     def __init__(self, inputs: Sequence[InputBins]):
         self.input_count = len(inputs)
-        self.spans = [(i, *span) for i, bins in enumerate(inputs) for span in bins.left_ranges]
-        self.counted = sorted({index for index, _, _ in self.spans}) or [0]
-        sizes = [inputs[index].code_count for index in self.counted]
-        self.spans.append((self.counted[0], 0, sizes[0] - 1))
-        self.cell_count, self.first_cell = sum(sizes), np.cumsum([0, *sizes[:-1]])
-        index, first, last = np.array(self.spans).T
+        spans = [(index, *span) for index, bins in enumerate(inputs) for span in bins.left_ranges]
+        self.counted = sorted({index for index, _, _ in spans}) or [0]
+        self.first_cell = np.cumsum([0, *(inputs[index].code_count for index in self.counted)])
+        self.usual_cell = self.first_cell[:-1] + [inputs[index].gap_code for index in self.counted]
+        self.cell_count = int(self.first_cell[-1])
+        index, first, last = np.array([*spans, (self.counted[0], 0, self.first_cell[1] - 1)]).T
+        left, right = (index, first, last - first), (index, last + 1, 254 - (last - first))
+        self.sides = np.array([left, right]).transpose(2, 0, 1)
         first_cell = self.first_cell[np.searchsorted(self.counted, index)]
         self._start, self._stop = first_cell + first, first_cell + last + 1
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 
 from panelcast.models.bins import CODES, InputBins, Rules
-from panelcast.models.growing import Grower, Grown, Tally
+from panelcast.models.growing import CACHED_VALUES, Grower, Grown, Tally
 from panelcast.models.sets import (
     Block,
     Targets,
@@ -32,7 +32,7 @@ from panelcast.models.sets import (
     in_batches,
     sum_over_blocks,
 )
-from panelcast.models.trees import Fork, Leaves, Tree, TreeModel, TreeSettings
+from panelcast.models.trees import Leaves, Tree, TreeModel, TreeSettings
 from panelcast.sources.scratch import Checkpoints
 
 # About this many rows of a set place the edges of its bins. All its rows then train the trees.
@@ -47,7 +47,10 @@ HISTOGRAM_BYTES = 256 * 2**20
 RESIDUAL_BYTES_PER_CORE = 2**30
 
 TREES_PER_CHECKPOINT = 20
-TASKS_PER_CORE = 12
+
+# Sets of one block: the fits of one job, and the tasks per core that keep its load even.
+FITS_PER_JOB = 512
+TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
@@ -108,10 +111,13 @@ class TreeTrainer:
     def fit(self, requests: Sequence[FitRequest]) -> list[Fit]:
         """Fit all the requested models, and return them in the same order."""
         runs = [self._start(index, request) for index, request in enumerate(requests)]
+        runs.sort(key=_Run.work)
         in_one_block = [run for run in runs if self._block_counts[run.name] == 1]
         in_many = [run for run in runs if self._block_counts[run.name] > 1]
-        fits = self._fit_side_by_side(in_one_block) if in_one_block else {}
-        for batch in in_batches(sorted(in_many, key=_Run.work), self._share_of_budgets):
+        fits = {}
+        for batch in in_batches(in_one_block, lambda _: 1 / FITS_PER_JOB):
+            fits |= self._fit_side_by_side(batch)
+        for batch in in_batches(in_many, self._share_of_budgets):
             fits |= self._fit_level_by_level(batch)
         return [fits[index] for index in range(len(runs))]
 
@@ -128,11 +134,17 @@ class TreeTrainer:
         return max(histograms / HISTOGRAM_BYTES, residuals / RESIDUAL_BYTES_PER_CORE)
 
     def _fit_side_by_side(self, runs: Sequence["_Run"]) -> dict[int, Fit]:
-        """Copy each set's only block to several tasks, which share its fits, longest first."""
-        by_set = _by_set(sorted(runs, key=_Run.work, reverse=True))
-        most = math.ceil(TASKS_PER_CORE * self._context.defaultParallelism / len(by_set))
-        loads = [own[i::most] for own in by_set.values() for i in range(min(most, len(own)))]
+        """Copy each set's only block to several tasks, each of which fits a few of its models."""
+        kinds = defaultdict(list)
+        for run in runs:
+            kinds[run.name, run.columns, run.request.settings.growth].append(run)
+        per_task = len(runs) // (TASKS_PER_CORE * self._context.defaultParallelism)
+        loads = []
+        for (name, _, _), alike in kinds.items():
+            together = max(min(per_task, CACHED_VALUES // self.sets.rows(name)), 1)
+            loads += [alike[start : start + together] for start in range(0, len(alike), together)]
         loads.sort(key=lambda load: sum(map(_Run.work, load)), reverse=True)
+
         tasks_of_set = defaultdict(list)
         for task, load in enumerate(loads):
             tasks_of_set[load[0].name].append(task)
@@ -229,7 +241,7 @@ class _Question(NamedTuple):
 
     columns: tuple[int, ...]
     rules: Rules
-    levels: Sequence[Sequence[Fork]] = ()
+    levels: Sequence[np.ndarray] = ()
     leaves: range = range(1)
 
 
@@ -240,22 +252,27 @@ _State = tuple[Block, dict[int, np.ndarray]]
 _PerModel = dict[int, np.ndarray]
 
 
-def _boost_block(block: Block, runs: Sequence[_Run]) -> Iterator[tuple[int, Fit]]:
-    """Fit models to a set whose rows all lie in this block."""
-    for run in runs:
-        rules, codes = Rules(run.bins), _codes(block, run.columns)
-        tally = Tally(codes[:, : block.train_rows], rules)
-        residual = _residuals(block.labels, run.base, run.unit)
-        while not run.is_finished:
-            grower, leaves = Grower(rules, run.request.settings, run.unit), Leaves(codes)
-            while grower.wanted:
-                depth = len(grower.levels)
-                grower.advance(tally.histograms(residual, leaves.of_row, grower.wanted))
-                leaves.descend(grower.levels[depth:])
-            grown = grower.finish()
-            residual -= leaves.values(grown.tree)
-            run.record(grown, _squared_errors(residual, block.train_rows))
-        yield run.index, run.result()
+def _boost_block(block: Block, runs: Sequence[_Run]) -> list[tuple[int, Fit]]:
+    """Fit models of the same inputs and growth to a set whose rows all lie in this block."""
+    rules, codes, unit = Rules(runs[0].bins), _codes(block, runs[0].columns), runs[0].unit
+    tally = Tally(codes[:, : block.train_rows], rules)
+    active = runs
+    residuals = np.array([_residuals(block.labels, run.base, unit) for run in runs])
+    while active:
+        grower = Grower(rules, [run.request.settings for run in active], unit)
+        leaves = Leaves(codes, len(active))
+        while grower.wanted:
+            depth = len(grower.levels)
+            grower.advance(tally.histograms(residuals, leaves.of_row, grower.wanted))
+            leaves.descend(grower.levels[depth:])
+        grown, values = grower.finish()
+        residuals -= leaves.values(values)
+        for run, tree, residual in zip(active, grown, residuals):
+            run.record(tree, _squared_errors(residual, block.train_rows))
+        if any(run.is_finished for run in active):
+            residuals = residuals[[not run.is_finished for run in active]]
+            active = [run for run in active if not run.is_finished]
+    return [(run.index, run.result()) for run in runs]
 
 
 def _first_states(blocks: "RDD[Block]", runs: Sequence[_Run]) -> "RDD[_State]":
@@ -265,7 +282,9 @@ def _first_states(blocks: "RDD[Block]", runs: Sequence[_Run]) -> "RDD[_State]":
     }
 
     def start(block: Block) -> _State:
-        return block, {i: _residuals(block.labels, *own) for i, own in scales[block.name].items()}
+        own = scales[block.name].items()
+        residuals = {index: _compact(_residuals(block.labels, *scale)) for index, scale in own}
+        return block._replace(labels=None), residuals
 
     wanted = blocks.filter(lambda block: block.name in scales)
     return wanted.map(start).persist(StorageLevel.MEMORY_AND_DISK)
@@ -284,7 +303,7 @@ def _grow_together(
     states: "RDD[_State]", runs: Sequence[_Run], rules: Mapping[int, Rules], roots: _PerModel
 ) -> dict[int, Grown]:
     """The next tree of each model, with one pass over the blocks per level below the root."""
-    growers = {r.index: Grower(rules[r.index], r.request.settings, r.unit) for r in runs}
+    growers = {r.index: Grower(rules[r.index], [r.request.settings], r.unit) for r in runs}
     columns = {run.index: run.columns for run in runs}
     for index, grower in growers.items():
         grower.advance(roots[index])
@@ -295,7 +314,7 @@ def _grow_together(
     }:
         for (index, _), histograms in _ask(states, questions).items():
             growers[index].advance(histograms)
-    return {index: grower.finish() for index, grower in growers.items()}
+    return {index: grower.finish()[0][0] for index, grower in growers.items()}
 
 
 def _ask(states: "RDD[_State]", questions: Mapping[int, _Question]) -> dict[tuple, np.ndarray]:
@@ -313,7 +332,7 @@ def _answer(state: _State, questions: Mapping[int, _Question]) -> Iterator[tuple
             prepared[columns] = codes, Tally(codes[:, : block.train_rows], rules)
         codes, tally = prepared[columns]
         leaf_of_row = Leaves(codes).descend(levels).of_row
-        yield (index, "histograms"), tally.histograms(residuals[index], leaf_of_row, leaves)
+        yield (index, "histograms"), tally.histograms(residuals[index][None], leaf_of_row, leaves)
         if not levels:
             yield (index, "errors"), _squared_errors(residuals[index], block.train_rows)
 
@@ -327,7 +346,7 @@ def _after_trees(states: "RDD[_State]", trees: Mapping[int, tuple]) -> "RDD[_Sta
         for index in residuals.keys() & trees.keys():
             columns, tree = trees[index]
             leaves = Leaves(_codes(block, columns)).descend(tree.levels)
-            updated[index] = residuals[index] - leaves.values(tree)
+            updated[index] = _compact(residuals[index] - leaves.values(tree.values)[0])
         return block, updated
 
     return states.map(update).filter(lambda state: state[1]).persist(StorageLevel.MEMORY_AND_DISK)
@@ -342,7 +361,13 @@ def _residuals(labels: np.ndarray, base: float, unit: float) -> np.ndarray:
     return np.rint((labels - base) / unit)
 
 
+def _compact(residual: np.ndarray) -> np.ndarray:
+    """Residuals in half the bytes, unless an outlier needs them all."""
+    return residual.astype(np.int32) if np.abs(residual).max() < 2**31 else residual
+
+
 def _squared_errors(residual: np.ndarray, train_rows: int) -> np.ndarray:
+    residual = residual.astype(float, copy=False)
     return np.array([side @ side for side in (residual[:train_rows], residual[train_rows:])])
 
 

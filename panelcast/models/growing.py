@@ -1,7 +1,8 @@
-"""Growing a tree from histograms, one level at a time.
+"""Growing trees from histograms, one level at a time.
 
 A ``Grower`` never sees a row. It makes no difference to it whether its histograms come from one
-block of rows or are summed over a million.
+block of rows or are summed over a million. It can grow the next tree of several models at once;
+their leaves then share one numbering, which starts with the roots.
 """
 
 import math
@@ -11,7 +12,10 @@ from typing import NamedTuple
 import numpy as np
 
 from panelcast.models.bins import Rules
-from panelcast.models.trees import Fork, Tree, TreeSettings
+from panelcast.models.trees import Tree, TreeSettings
+
+# Work is done on about this many values at a time, which keeps it in the processor's cache.
+CACHED_VALUES = 2**16
 
 # A split must improve its node's score by more than rounding could.
 _MIN_RELATIVE_GAIN = 1e-12
@@ -19,8 +23,10 @@ _MIN_RELATIVE_GAIN = 1e-12
 # Stands in for a zero L2 penalty, so that the score of an empty side is 0 and not undefined.
 _EMPTY_SIDE_GUARD = 1e-100
 
-# Histograms are filled this many values at a time, which keeps the work in the processor's cache.
-_CACHED_VALUES = 2**16
+# Of an input that leaves its usual code in fewer rows than this, only those rows are read.
+_RARE_SHARE = 0.05
+
+_NEVER = np.iinfo(np.intp).max
 
 
 class Tally:
@@ -29,34 +35,65 @@ class Tally:
     def __init__(self, codes: np.ndarray, rules: Rules):
         self._cell_count = rules.cell_count
         first_cell = rules.first_cell.astype(np.min_scalar_type(rules.cell_count))
-        self._cells = codes[rules.counted] + first_cell[:, None]
+        cells = codes[rules.counted] + first_cell[:-1, None]
+        unusual = cells != rules.usual_cell.astype(cells.dtype)[:, None]
+        is_flag = np.array([np.count_nonzero(own) < _RARE_SHARE * len(own) for own in unusual])
+        # The first input is always read in full, as its cells add up to a leaf's totals.
+        is_flag[0], self._first_cells = False, slice(first_cell[1])
+        self._cells, self._usual_cells = cells[~is_flag], rules.usual_cell[is_flag]
+        flag, self._raised_rows = np.divmod(np.flatnonzero(unusual[is_flag]), cells.shape[1])
+        self._raised_cells = cells[is_flag][flag, self._raised_rows], self._usual_cells[flag]
 
     def histograms(self, residual: np.ndarray, leaf_of_row: np.ndarray, leaves: range) -> np.ndarray:
-        """Sums and counts of whole-number residuals in the newest leaves: (2, leaves, cells).
+        """Sums and counts of the training residuals in the newest leaves: (2, leaves, cells).
 
-        Adding a large constant to every residual lets one sum carry both totals. Rows are taken
-        in portions that are small enough for that sum to stay exact.
+        The residuals are whole numbers. Both matrices have one line per model.
+        """
+        totals = self._add_up(residual, leaf_of_row, leaves)
+        histograms = totals.reshape(2, len(leaves), -1)
+        if len(self._usual_cells):
+            leaf_totals = histograms[:, :, self._first_cells].sum(axis=2, keepdims=True)
+            histograms[:, :, self._usual_cells] = leaf_totals
+            place = leaf_of_row.take(self._raised_rows, 1).astype(np.intp) - leaves.start
+            model, raised = (place >= 0).nonzero()
+            first_cell = place[model, raised] * self._cell_count
+            weights = residual[model, self._raised_rows[raised]]
+            for move, cells in zip((np.add, np.subtract), self._raised_cells):
+                move.at(totals[0], first_cell + cells[raised], weights)
+                move.at(totals[1], first_cell + cells[raised], 1.0)
+        return histograms
+
+    def _add_up(self, residual: np.ndarray, leaf_of_row: np.ndarray, leaves: range) -> np.ndarray:
+        """Adding a large constant to every residual lets one sum carry the count as well.
+
+        Rows are taken in portions that are small enough for that sum to stay exact.
         """
-        cells, size = self._cells, len(leaves) * self._cell_count
-        inputs, train_rows = cells.shape
-        residual = residual[:train_rows]
-        if leaves.start:
-            rows = (leaf_of_row[:train_rows] >= leaves.start).nonzero()[0]
-            place = leaf_of_row.take(rows, mode="wrap") - leaves.start
+        (inputs, train_rows), size = self._cells.shape, len(leaves) * self._cell_count
+        rows, weights = None, residual[0, :train_rows]
+        if leaves.stop > 1:
+            is_wanted = leaf_of_row >= leaves.start
+            is_wanted[:, train_rows:] = False
+            picked = np.flatnonzero(is_wanted)
+            rows = picked if len(residual) == 1 else picked % residual.shape[1]
+            place = leaf_of_row.take(picked, mode="wrap") - leaves.start
             first_cell = place.astype(np.min_scalar_type(size)) * self._cell_count
-            cells, residual = cells.take(rows, 1) + first_cell, residual.take(rows, mode="wrap")
+            weights = residual.take(picked, mode="wrap")
 
-        largest = np.abs(residual).max(initial=1)
-        portion = min(int(math.sqrt(2**50 / largest)), max(_CACHED_VALUES, size) // inputs)
+        largest = float(np.abs(weights).max(initial=1))
+        portion = min(int(math.sqrt(2**50 / largest)), max(CACHED_VALUES, 4 * size) // inputs)
         one_row = 2.0 ** math.frexp(2 * portion * largest)[1]
         totals = np.zeros((2, size))
-        for start in range(0, len(residual), portion):
-            weights = (residual[None, start : start + portion] + one_row).repeat(inputs, axis=0)
-            both = np.bincount(cells[:, start : start + portion].ravel(), weights.ravel(), size)
+        for some in (slice(start, start + portion) for start in range(0, len(weights), portion)):
+            if rows is None:
+                cells = self._cells[:, some]
+            else:
+                cells = self._cells.take(rows[some], 1) + first_cell[some]
+            repeated = (weights[None, some] + one_row).repeat(inputs, axis=0)
+            both = np.bincount(cells.ravel(), repeated.ravel(), size)
             counts = np.rint(both * (1 / one_row))
-            totals[0] += both - counts * one_row
             totals[1] += counts
-        return totals.reshape(2, len(leaves), -1)
+            totals[0] += both - counts * one_row
+        return totals
 
 
 class Grown(NamedTuple):
@@ -67,142 +104,146 @@ class Grown(NamedTuple):
     smallest_leaf: float
 
 
-class _Node(NamedTuple):
-    """A leaf's number, residual sum and rows, and its parent's turn in best-first growth."""
-
-    leaf: int
-    total: float
-    rows: float
-    turn: tuple = ()
-
-
-class _Split(NamedTuple):
-    """The best split of the open node at ``place``."""
-
-    turn: tuple
-    place: int
-    rule: int
-    gain: float
-    node: _Node
-
-
 class Grower:
-    """One tree under construction.
+    """One tree under construction for each of some settings, which all have the same ``growth``.
 
     Only the smaller side of each split is ever asked for; the larger is the parent minus it.
 
     Attributes:
-        levels: The forks so far.
-        wanted: The leaves whose histograms ``advance`` needs next; none once the tree is complete.
+        levels: The forks so far, in the form that a ``Tree`` has them.
+        wanted: The leaves whose histograms ``advance`` needs next; none once all is complete.
     """
 
-    def __init__(self, rules: Rules, settings: TreeSettings, unit: float):
-        self._rules = rules
-        self._settings = settings
-        self._l1 = settings.l1_penalty / unit
-        self._l2 = settings.l2_penalty or _EMPTY_SIDE_GUARD
-        self.levels: list[list[Fork]] = []
-        self.wanted = range(1)
-        self._leaves: list[_Node] = []
-        self._open: list[_Node] = []
-        self._splits: list[_Split] = []
-        self._earliest: list[_Split] = []
-        self._parents = self._carried = None
+    def __init__(self, rules: Rules, settings: Sequence[TreeSettings], unit: float):
+        self._rules, self._growth = rules, settings[0].growth
+        numbers = [
+            (s.l1_penalty / unit, s.l2_penalty or _EMPTY_SIDE_GUARD, s.learning_rate)
+            + (s.min_leaf_rows, s.max_depth, s.max_leaves - 1)
+            for s in settings
+        ]
+        self._l1, self._l2, self._rate, *limits = np.array(numbers).T
+        self._min_rows, self._max_depth, self._max_splits = limits
+        self.levels: list[np.ndarray] = []
+        self.wanted = range(len(settings))
+        # Per leaf: its tree and totals, and the gain and best-first turn of the split that made it.
+        self._tree = self._open = self._made_with = np.arange(len(settings))
+        self._gain, self._turn = np.zeros(len(settings)), np.full(len(settings), -1)
+        self._totals = self._parents = self._spared = None
 
     def advance(self, histograms: np.ndarray) -> None:
         """Add a level, given the histograms of the wanted leaves."""
-        settings, left = self._settings, self._rules.left_totals(histograms)
+        left = self._rules.left_totals(histograms)
         if self.levels:
-            left = np.concatenate([left, self._parents - left, *self._carried], axis=1)
+            left = np.concatenate([left, self._parents - left, self._spared], axis=1)
+        else:
+            self._totals = left[:, :, -1].copy()
+        rule, gain, turn = self._choose(left)
+        split = np.flatnonzero(turn < _NEVER)
+        leaf, rule, first_new = self._open[split], rule[split], len(self._tree)
+
+        side, whole = left[:, split, rule], self._totals[:, leaf]
+        right_is_smaller = 2 * side[1] > whole[1]
+        smaller = np.where(right_is_smaller, whole - side, side)
+        self._totals[:, leaf] = whole - smaller
+        self._totals = np.concatenate([self._totals, smaller], axis=1)
+        self._tree = np.concatenate([self._tree, self._tree[leaf]])
+        self._gain = np.concatenate([self._gain, gain[split]])
+        self._turn = np.concatenate([self._turn, turn[split]])
+        if len(split):
+            moved = self._rules.sides[rule, right_is_smaller.view(np.uint8)]
+            self.levels.append(np.concatenate([leaf[:, None], moved], axis=1))
+
+        self.wanted = range(0)
+        if self._growth == "leafwise" or len(self.levels) < self._max_depth.max():
+            # A symmetric tree's next rule also applies to the nodes that this one spared.
+            spared = np.flatnonzero(turn == _NEVER) if self._growth == "symmetric" else split[:0]
+            self.wanted = range(first_new, len(self._tree))
+            new = np.arange(first_new, len(self._tree))
+            self._open = np.concatenate([new, leaf, self._open[spared]])
+            self._made_with = np.concatenate([new, new])
+            self._parents = left if len(split) == len(turn) else left.take(split, 1)
+            self._spared = left.take(spared, 1)
+
+    def finish(self) -> tuple[list[Grown], np.ndarray]:
+        """The trees, and the value in whole units of each leaf in the shared numbering.
+
+        Splits that were explored but then lost their turn are undone. Rows may already lie below
+        them, and get the value of the leaf that they came from.
+        """
+        roots, kept = len(self._rate), self._turn < _NEVER
+        forks = np.concatenate([np.zeros((roots, 4), np.intp), *self.levels])
+        final = np.where(kept, np.arange(len(kept)), forks[:, 0])
+        while not kept[final].all():
+            final = final[final]
+        totals, rows = (np.bincount(final, own)[final] for own in self._totals)
+        step = _shrunk(totals, self._l1[self._tree]) / (rows + self._l2[self._tree])
+        values = np.rint(self._rate[self._tree] * step)
+
+        grown, level_starts = [], np.cumsum([roots, *map(len, self.levels)])
+        for tree in range(roots):
+            leaves = np.flatnonzero(kept & (self._tree == tree))
+            own = forks[leaves]
+            own[:, 0] = leaves.searchsorted(own[:, 0])
+            ends = leaves.searchsorted(level_starts).tolist()
+            levels = [own[start:stop] for start, stop in zip(ends, ends[1:]) if start < stop]
+            gains = np.bincount(own[:, 1], self._gain[leaves], self._rules.input_count)
+            grown.append(Grown(Tree(levels, values[leaves]), gains, rows[leaves].min()))
+        return grown, values
+
+    def _choose(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per open node a rule, its gain, and a turn that is ``_NEVER`` if it is not to be split."""
+        tree, node = self._tree[self._open], np.arange(len(self._open))
+        step = max(CACHED_VALUES // (4 * left.shape[2]), 1)
+        gains = np.concatenate(
+            [self._gains(left[:, i : i + step], tree[i : i + step, None]) for i in node[::step]]
+        )
+        if self._growth == "symmetric":
+            gains = np.maximum(gains, 0)
+            level = np.array([gains[tree == own].sum(axis=0) for own in range(len(self._rate))])
+            rule = level.argmax(axis=1)[tree]
+            fewest = np.minimum(left[1, node, rule], left[1, :, -1] - left[1, node, rule])
+            is_split = (level[tree, rule] > 0) & (fewest >= self._min_rows[tree])
         else:
-            self._leaves.append(_Node(0, *left[:, 0, -1].tolist()))
-            self._open = self._leaves[:]
-        splits, first_new = self._choose(left), len(self._leaves)
-        places = [split.place for split in splits]
-        sides = left[:, places, [split.rule for split in splits]].tolist()
-        if splits:
-            self.levels.append(list(map(self._fork, splits, *sides)))
-        if settings.growth != "leafwise" and len(self.levels) == settings.max_depth:
-            self.wanted = range(0)
-            return
-
-        # A symmetric tree's next rule also applies to the nodes that this one spared.
-        spared = sorted({*range(len(self._open))} - {*places}) * (settings.growth == "symmetric")
-        larger = [self._leaves[split.node.leaf] for split in splits]
-        self._open = [*self._leaves[first_new:], *larger, *(self._open[place] for place in spared)]
-        self._parents = left if len(places) == left.shape[1] else left.take(places, axis=1)
-        self._carried = [left.take(spared, axis=1)] if spared else []
-        self.wanted = range(first_new, len(self._leaves))
-
-    def finish(self) -> Grown:
-        """The tree, with its values in whole units."""
-        levels, splits, undone = self.levels, self._splits, {}
-        if self._settings.growth == "leafwise":
-            # Explored splits that lost their turn are undone. Rows may already lie below them.
-            splits = self._earliest
-            undone = {new: own for new, own in enumerate(self._splits, 1) if own > splits[-1]}
-            levels = [[fork for fork in forks if fork.new_leaf not in undone] for forks in levels]
-            for split in reversed(undone.values()):
-                self._leaves[split.node.leaf] = split.node
-        totals, rows = np.array([(leaf.total, leaf.rows) for leaf in self._leaves]).T
-        values = np.rint(self._settings.learning_rate * self._shrunk(totals) / (rows + self._l2))
-        for new_leaf, split in undone.items():
-            values[new_leaf], rows[new_leaf] = values[split.node.leaf], rows[split.node.leaf]
-        inputs = [self._rules.spans[split.rule][0] for split in splits]
-        gains = np.bincount(inputs, [split.gain for split in splits], self._rules.input_count)
-        return Grown(Tree([np.array(forks) for forks in levels if forks], values), gains, rows.min())
-
-    def _shrunk(self, totals: np.ndarray) -> np.ndarray:
-        return totals - np.minimum(np.maximum(totals, -self._l1), self._l1) if self._l1 else totals
-
-    def _score(self, side: np.ndarray) -> np.ndarray:
-        """How much a leaf with these residual sums and row counts lowers the penalised error."""
-        score = np.square(self._shrunk(side[0]))
-        score /= side[1] + self._l2
-        return score
-
-    def _choose(self, left: np.ndarray) -> list[_Split]:
-        """The splits of the next level, given what each rule sends left in each open node."""
-        right = left[:, :, -1:] - left
-        gain = self._score(left)
+            rule = gains.argmax(axis=1)
+            is_split = gains[node, rule] > 0
+        gain, turn = gains[node, rule], np.full(len(node), _NEVER)
+        if self._growth == "leafwise":
+            turn[is_split] = self._take_turns(self._made_with[is_split], gain[is_split])
+        else:
+            turn[is_split & (len(self.levels) < self._max_depth[tree])] = 0
+        return rule, gain, turn
+
+    def _gains(self, left: np.ndarray, tree: np.ndarray) -> np.ndarray:
+        """How much each rule lowers each node's penalised error; 0 if it leaves too few rows."""
+        right, l1, l2 = left[:, :, -1:] - left, self._l1[tree], self._l2[tree]
+        gain, right_score = (np.square(_shrunk(own[0], l1)) / (own[1] + l2) for own in (left, right))
         unsplit = gain[:, -1:] * (1 + _MIN_RELATIVE_GAIN)
-        gain += self._score(right)
+        gain += right_score
         gain -= unsplit
-        allowed = np.minimum(left[1], right[1]) >= self._settings.min_leaf_rows
-        gain *= allowed
-        if self._settings.growth == "symmetric":
-            gain = np.maximum(gain, 0)
-            rule = int(gain.sum(axis=0).argmax())
-            places = allowed[:, rule].nonzero()[0].tolist() if gain[:, rule].any() else []
-            return [_Split((), i, rule, gain.item(i, rule), self._open[i]) for i in places]
-        best = [(i, rule, gain.item(i, rule)) for i, rule in enumerate(gain.argmax(1).tolist())]
-        if self._settings.growth == "depthwise":
-            return [_Split((), i, rule, own, self._open[i]) for i, rule, own in best if own > 0]
-        return self._within_leaf_limit([found for found in best if found[2] > 0])
-
-    def _within_leaf_limit(self, best: Sequence[tuple[int, int, float]]) -> list[_Split]:
-        """The splits that always splitting the best leaf would reach, as far as is known yet.
-
-        In that order a split has to wait for the weakest one on its path, and among those that
-        wait for the same one, for the weakest after that. So its turn is the list of those.
-        Exploring further only pushes splits back, and making all that are still in the running at
-        once ends in the same tree as making them one by one, in far fewer passes.
+        gain *= np.minimum(left[1], right[1]) >= self._min_rows[tree]
+        return gain
+
+    def _take_turns(self, parent: np.ndarray, gain: np.ndarray) -> np.ndarray:
+        """Fit new splits into the order in which always splitting the best leaf would reach them.
+
+        A split comes right before the first weaker one that follows its parent. Exploring further
+        only pushes splits back, so making all that are still within the limit at once ends in the
+        same tree as making them one by one, in far fewer passes.
         """
-        splits = []
-        for place, rule, gain in best:
-            node, own = self._open[place], (-gain, len(self.levels), place)
-            turn = (*(weakest for weakest in node.turn if weakest > own), own)
-            splits.append(_Split(turn, place, rule, gain, node))
-        self._earliest = sorted(self._earliest + splits)[: self._settings.max_leaves - 1]
-        return [split for split in splits if split.turn <= self._earliest[-1].turn]
-
-    def _fork(self, split: _Split, total: float, rows: float) -> Fork:
-        """Move the smaller side of a split to a new leaf, given the totals of its left side."""
-        node, new_leaf = split.node, len(self._leaves)
-        column, first, last = self._rules.spans[split.rule]
-        if 2 * rows > node.rows:
-            total, rows, first, last = node.total - total, node.rows - rows, last + 1, first + 255
-        self._leaves[node.leaf] = _Node(node.leaf, node.total - total, node.rows - rows, split.turn)
-        self._leaves.append(_Node(new_leaf, total, rows, split.turn))
-        self._splits.append(split)
-        return Fork(node.leaf, new_leaf, column, first, last - first)
+        made = np.flatnonzero((self._turn >= 0) & (self._turn < _NEVER))
+        queue = np.zeros((len(self._rate), int(self._max_splits.max()) + 1))
+        queue[self._tree[made], self._turn[made]] = self._gain[made]
+        follows = np.arange(queue.shape[1]) > self._turn[parent, None]
+        before = (follows & (queue[self._tree[parent]] < gain[:, None])).argmax(axis=1)
+
+        tree = self._tree[np.concatenate([made, parent])]
+        gains, places = np.append(self._gain[made], gain), np.append(self._turn[made], before)
+        order = np.lexsort((-gains, places, tree))
+        turn = order.argsort() - tree[order].searchsorted(tree)
+        turn[turn >= self._max_splits[tree]] = _NEVER
+        self._turn[made] = turn[: len(made)]
+        return turn[len(made) :]
+
+
+def _shrunk(totals: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    return totals - np.minimum(np.maximum(totals, -l1), l1) if l1.any() else totals

@@ -22,7 +22,7 @@ from panelcast.sources.records import records_frame
 MAX_SETS = 10_000
 
 # Blocks that one task works through, once there are more blocks than cores.
-BLOCKS_PER_TASK = 32
+BLOCKS_PER_TASK = 16
 
 # Tasks' partial sums are merged by Spark, this many into one, until they are small to collect.
 MERGE_FAN_IN = 64

@@ -10,8 +10,9 @@ from panelcast.models.bins import CODES, InputBins
 
 GROWTHS = ("depthwise", "leafwise", "symmetric")
 
-# Up to this many forks in a level, comparing all rows per fork is faster than a table lookup.
-_FEW_FORKS = 12
+# Comparing costs a fork one unit per row plus a fixed amount; a table lookup for all the forks of a
+# level costs more per row. Each level is done the cheaper way.
+_FORK_COST, _LOOKUP_ROW_COST = 40_000, 20
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,10 @@ class TreeSettings:
     """
 
     growth: str = "depthwise"
-    trees: int = 60
+    trees: int = 40
     max_depth: int = 4
     max_leaves: int = 15
-    learning_rate: float = 0.15
+    learning_rate: float = 0.2
     min_leaf_rows: int = 10
     l1_penalty: float = 0.0
     l2_penalty: float = 1.0
@@ -49,67 +50,65 @@ class TreeSettings:
         return self.max_leaves if self.growth == "leafwise" else 2**self.max_depth
 
 
-class Fork(NamedTuple):
-    """A split, which moves the smaller part of a leaf to a new leaf with a higher number.
+class Tree(NamedTuple):
+    """A matrix of forks per level, and the value of each leaf.
 
-    A row moves if its code of ``input`` is at most ``width`` above ``first``. Codes wrap around
-    like bytes, so that range may also be everything outside another one.
+    A fork is ``(leaf, input, first, width)``. It makes the next new leaf from those rows of ``leaf``
+    whose code of ``input`` is at most ``width`` above ``first``. Codes wrap around like bytes, so
+    that range may also be everything outside another one.
     """
 
-    leaf: int
-    new_leaf: int
-    input: int
-    first: int
-    width: int
-
-
-class Tree(NamedTuple):
-    """Per level a matrix with one ``Fork`` in each row, and the value of each leaf."""
-
     levels: Sequence[np.ndarray]
     values: np.ndarray
 
 
 class Leaves:
-    """The leaf of each of some binned rows, which are given as one array of codes per input."""
+    """Where binned rows, given as one array of codes per input, lie in each of some trees."""
 
-    def __init__(self, codes: np.ndarray):
+    def __init__(self, codes: np.ndarray, trees: int = 1):
         self._codes = codes
-        self.of_row = np.zeros(codes.shape[1], np.uint8)
+        self._tree = np.arange(trees)
+        self.of_row = self._tree.astype(np.min_scalar_type(trees))[:, None].repeat(len(codes[0]), 1)
 
-    def descend(self, levels: Iterable[Sequence[Fork] | np.ndarray]) -> "Leaves":
-        """Move the rows down through some levels of a tree."""
+    def descend(self, levels: Iterable[np.ndarray]) -> "Leaves":
+        """Move the rows down through some levels of forks."""
         for forks in levels:
-            if forks[-1][1] > 255:
-                self.of_row = self.of_row.astype(np.intp, copy=False)
-            if len(forks) > _FEW_FORKS:
-                self._look_up(np.asarray(forks))
+            first_new = len(self._tree)
+            self._tree = np.concatenate([self._tree, self._tree[forks[:, 0]]])
+            self.of_row = self.of_row.astype(np.min_scalar_type(len(self._tree)), copy=False)
+            comparing = (len(forks) - 3) * (self._codes.shape[1] + _FORK_COST)
+            if comparing < _LOOKUP_ROW_COST * self.of_row.size:
+                self._compare(forks, first_new)
             else:
-                self._compare(forks.tolist() if isinstance(forks, np.ndarray) else forks)
+                self._look_up(forks, first_new)
         return self
 
-    def values(self, tree: Tree) -> np.ndarray:
-        """The value of each row's leaf."""
-        return tree.values.take(self.of_row, mode="wrap")
+    def values(self, of_leaves: np.ndarray) -> np.ndarray:
+        """Per tree, the value of each row's leaf."""
+        return of_leaves.take(self.of_row, mode="wrap")
 
-    def _compare(self, forks: Iterable[Sequence[int]]) -> None:
+    def _compare(self, forks: np.ndarray, first_new: int) -> None:
         number = self.of_row.dtype.type
-        for leaf, new_leaf, column, first, width in forks:
+        for new_leaf, (leaf, column, first, width) in enumerate(forks.tolist(), first_new):
+            of_row = self.of_row[self._tree[leaf]]
             moves = self._codes[column] - first <= width
-            moves &= self.of_row == leaf
-            np.maximum(self.of_row, moves.view(np.uint8) * number(new_leaf), out=self.of_row)
+            moves &= of_row == leaf
+            np.maximum(of_row, moves.view(np.uint8) * number(new_leaf), out=of_row)
 
-    def _look_up(self, forks: np.ndarray) -> None:
-        leaf, new_leaf, column, first, width = forks.T[:, :, None]
-        rows, leaves = len(self.of_row), np.arange(new_leaf.item(-1), dtype=self.of_row.dtype)
-        first_code = np.zeros(len(leaves), np.intp)
+    def _look_up(self, forks: np.ndarray, first_new: int) -> None:
+        leaf, column, first, width = forks.T[:, :, None]
+        rows, leaves = self._codes.shape[1], np.arange(len(self._tree), dtype=self.of_row.dtype)
+        first_code = np.zeros(first_new, np.intp)
         first_code[leaf] = column * rows
-        target = leaves.repeat(CODES)
+        target = leaves[:first_new, None].repeat(CODES, 1)
         moves = (np.arange(CODES) - first) & 255 <= width
-        target.reshape(-1, CODES)[leaf[:, 0]] = np.where(moves, new_leaf, leaf)
+        target[leaf[:, 0]] = np.where(moves, leaves[first_new:, None], leaf)
         own = self.of_row.astype(np.intp)
-        code = self._codes.take(first_code.take(own, mode="wrap") + np.arange(rows), mode="wrap")
-        self.of_row = target.take(own * CODES + code, mode="wrap")
+        position = first_code.take(own, mode="wrap")
+        position += np.arange(rows)
+        own *= CODES
+        own += self._codes.take(position, mode="wrap")
+        self.of_row = target.take(own, mode="wrap")
 
 
 @dataclass(frozen=True)
@@ -132,7 +131,7 @@ class TreeModel:
     def nbytes(self) -> int:
         """The memory that the trees and bins take."""
         leaves = sum(len(tree.values) for tree in self.trees)
-        return 8 * (CODES * len(self.bins) + (len(Fork._fields) + 1) * leaves)
+        return 8 * (CODES * len(self.bins) + 5 * leaves)
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the total gain, from the largest down, ties by name."""
@@ -145,7 +144,7 @@ class TreeModel:
         codes = np.array([bins.encode(column) for bins, column in zip(self.bins, values.T)])
         total = np.zeros(len(values))
         for tree in self.trees:
-            total += Leaves(codes).descend(tree.levels).values(tree)
+            total += Leaves(codes).descend(tree.levels).values(tree.values)[0]
         return self.base + self.unit * total
 
     def to_json(self) -> dict:

@@ -1,7 +1,7 @@
 """What the scoring jobs that need no model return, in DuckDB SQL."""
 
 from panelcast.plans.inputs_sql import FOLDED_ROWS
-from panelcast.plans.shared_sql import scores
+from panelcast.plans.shared_sql import mean, scores
 
 CONSENSUS_SCORES_SQL = f"""
 SELECT horizon, {scores("target_value", "consensus")}
@@ -16,8 +16,10 @@ others AS (
     SELECT horizon, market, sector, scored.fold, target_value
     FROM folded JOIN (VALUES (0), (1), (2)) AS scored(fold) ON scored.fold != folded.fold
 ),
-own AS (SELECT horizon, market, sector, fold, avg(target_value) AS own FROM others GROUP BY ALL),
-fallback AS (SELECT horizon, fold, avg(target_value) AS fallback FROM others GROUP BY ALL)
+own AS (
+    SELECT horizon, market, sector, fold, {mean("target_value")} AS own FROM others GROUP BY ALL
+),
+fallback AS (SELECT horizon, fold, {mean("target_value")} AS fallback FROM others GROUP BY ALL)
 SELECT horizon, fold, {scores("target_value", "coalesce(own.own, fallback.fallback)")}
 FROM folded
 JOIN fallback USING (horizon, fold)

@@ -30,6 +30,11 @@ def finite(column: str) -> str:
     return f"(CASE WHEN isfinite({column}::DOUBLE) THEN {column}::DOUBLE END)"
 
 
+def mean(value: str) -> str:
+    """The mean, exact for equal values."""
+    return f"(CASE WHEN min({value}) = max({value}) THEN min({value}) ELSE avg({value}) END)"
+
+
 def stddev(value: str) -> str:
     """The sample standard deviation, exactly 0 for equal values."""
     equal = f"count({value}) > 1 AND min({value}) = max({value})"

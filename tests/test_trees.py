@@ -66,32 +66,39 @@ def exhaustive_tree(codes, bins, residual, chosen):
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
 @given(
     seed=st.integers(0, 1000),
-    chosen=st.builds(
-        TreeSettings,
-        growth=st.sampled_from(GROWTHS),
-        max_depth=st.integers(1, 7),
-        max_leaves=st.integers(2, 14),
-        min_leaf_rows=st.integers(1, 12),
-        l1_penalty=st.sampled_from([0.0, 2e6]),
-        l2_penalty=st.sampled_from([0.0, 3.0]),
+    growth=st.sampled_from(GROWTHS),
+    variants=st.lists(
+        st.builds(
+            TreeSettings,
+            max_depth=st.integers(1, 7),
+            max_leaves=st.integers(2, 14),
+            min_leaf_rows=st.integers(1, 12),
+            l1_penalty=st.sampled_from([0.0, 2e6]),
+            l2_penalty=st.sampled_from([0.0, 3.0]),
+        ),
+        min_size=1,
+        max_size=3,
     ),
 )
-def test_a_tree_from_histograms_is_the_one_an_exhaustive_search_finds(seed, chosen):
+def test_trees_from_histograms_are_those_an_exhaustive_search_finds(seed, growth, variants):
     random, count = np.random.default_rng(seed), 400
-    values = random.integers(0, [[9], [2], [6], [1]], (4, count)).astype(float)
+    chosen = [replace(own, growth=growth) for own in variants]
+    values = random.integers(0, [[9], [2], [6], [1], [1]], (5, count)).astype(float)
     values[2, random.random(count) < 0.2] = np.nan
-    residual = np.rint(1e6 * (random.normal(size=count) + np.isnan(values[2]) * values[1]))
+    values[4, random.random(count) < 0.03] = 1
+    signal = np.isnan(values[2]) * values[1] + 2 * values[4]
+    residuals = np.rint(1e6 * (random.normal(size=(len(chosen), count)) + signal))
     bins = [InputBins.from_values("x", own) for own in values]
     codes, rules = np.array([one.encode(own) for one, own in zip(bins, values)]), Rules(bins)
 
-    grower = Grower(rules, chosen, unit=1.0)
+    grower, leaves = Grower(rules, chosen, unit=1.0), Leaves(codes, len(chosen))
     while grower.wanted:
-        leaf_of_row = Leaves(codes).descend(grower.levels).of_row
-        grower.advance(Tally(codes, rules).histograms(residual, leaf_of_row, grower.wanted))
-    explored, tree = grower.levels, grower.finish().tree
-    expected = exhaustive_tree(codes, bins, residual, chosen)
-    for levels in (tree.levels, explored):
-        assert Leaves(codes).descend(levels).values(tree) == pytest.approx(expected, abs=0.51)
+        grower.advance(Tally(codes, rules).histograms(residuals, leaves.of_row, grower.wanted))
+        leaves = Leaves(codes, len(chosen)).descend(grower.levels)
+    grown, shared = grower.finish()
+    for own, residual, (tree, _, _), found in zip(chosen, residuals, grown, leaves.values(shared)):
+        assert found == pytest.approx(exhaustive_tree(codes, bins, residual, own), abs=0.51)
+        assert (Leaves(codes).descend(tree.levels).values(tree.values) == found).all()
 
 
 def test_histograms_stay_exact_next_to_a_giant_residual():
@@ -100,7 +107,7 @@ def test_histograms_stay_exact_next_to_a_giant_residual():
     residual = random.integers(-(2**22), 2**22, 50_000)
     residual[7] = -(2**40)
     tally = Tally(codes, Rules([InputBins("x", [1, 2, 3], gap_code=0)]))
-    (sums,), (counts,) = tally.histograms(residual.astype(float), Leaves(codes).of_row, range(1))
+    (sums,), (counts,) = tally.histograms(1.0 * residual[None], Leaves(codes).of_row, range(1))
     assert sums.tolist() == [residual[codes[0] == code].sum() for code in range(5)]
     assert counts.tolist() == np.bincount(codes[0]).tolist()
 
