@@ -42,13 +42,13 @@ def array(items: Iterable[object]) -> str:
 
 
 def to_exact_json(expression: str) -> str:
-    """A struct or array as JSON that ``constant`` reads back as exactly the same value."""
+    """A struct or array as JSON that ``from_exact_json`` reads back unchanged."""
     return f"to_json({expression}, {_EXACT_JSON})"
 
 
-def constant(json: str, kind: str) -> str:
-    """A struct or array literal of any size. Spark parses the JSON once, while it plans."""
-    return f"from_json({text(json)}, {text(kind)}, {_EXACT_JSON})"
+def from_exact_json(expression: str, kind: str) -> str:
+    """JSON as a value of the given type."""
+    return f"from_json({expression}, {text(kind)}, {_EXACT_JSON})"
 
 
 def finite(expression: str) -> str:

@@ -275,7 +275,7 @@ def _boost_block(block: Block, runs: Sequence[_Run]) -> list[tuple[int, Fit]]:
     return [(run.index, run.result()) for run in runs]
 
 
-def _first_states(blocks: "RDD[Block]", runs: Sequence[_Run]) -> "RDD[_State]":
+def _first_states(blocks: RDD[Block], runs: Sequence[_Run]) -> RDD[_State]:
     scales = {
         name: {run.index: (run.base, run.unit) for run in own}
         for name, own in _by_set(runs).items()
@@ -291,7 +291,7 @@ def _first_states(blocks: "RDD[Block]", runs: Sequence[_Run]) -> "RDD[_State]":
 
 
 def _survey(
-    states: "RDD[_State]", runs: Sequence[_Run], rules: Mapping[int, Rules]
+    states: RDD[_State], runs: Sequence[_Run], rules: Mapping[int, Rules]
 ) -> tuple[_PerModel, _PerModel]:
     """The pass between two trees: each model's next root histogram, and its squared errors."""
     totals = _ask(states, {run.index: _Question(run.columns, rules[run.index]) for run in runs})
@@ -300,7 +300,7 @@ def _survey(
 
 
 def _grow_together(
-    states: "RDD[_State]", runs: Sequence[_Run], rules: Mapping[int, Rules], roots: _PerModel
+    states: RDD[_State], runs: Sequence[_Run], rules: Mapping[int, Rules], roots: _PerModel
 ) -> dict[int, Grown]:
     """The next tree of each model, with one pass over the blocks per level below the root."""
     growers = {r.index: Grower(rules[r.index], [r.request.settings], r.unit) for r in runs}
@@ -317,7 +317,7 @@ def _grow_together(
     return {index: grower.finish()[0][0] for index, grower in growers.items()}
 
 
-def _ask(states: "RDD[_State]", questions: Mapping[int, _Question]) -> dict[tuple, np.ndarray]:
+def _ask(states: RDD[_State], questions: Mapping[int, _Question]) -> dict[tuple, np.ndarray]:
     size = sum(16 * len(own.leaves) * own.rules.cell_count for own in questions.values())
     return sum_over_blocks(states, _answer, questions, size)
 
@@ -337,7 +337,7 @@ def _answer(state: _State, questions: Mapping[int, _Question]) -> Iterator[tuple
             yield (index, "errors"), _squared_errors(residuals[index], block.train_rows)
 
 
-def _after_trees(states: "RDD[_State]", trees: Mapping[int, tuple]) -> "RDD[_State]":
+def _after_trees(states: RDD[_State], trees: Mapping[int, tuple]) -> RDD[_State]:
     """Subtract each model's newest tree from its residuals, and forget finished models."""
 
     def update(state: _State) -> _State:

@@ -44,7 +44,9 @@ class Tally:
         flag, self._raised_rows = np.divmod(np.flatnonzero(unusual[is_flag]), cells.shape[1])
         self._raised_cells = cells[is_flag][flag, self._raised_rows], self._usual_cells[flag]
 
-    def histograms(self, residual: np.ndarray, leaf_of_row: np.ndarray, leaves: range) -> np.ndarray:
+    def histograms(
+        self, residual: np.ndarray, leaf_of_row: np.ndarray, leaves: range
+    ) -> np.ndarray:
         """Sums and counts of the training residuals in the newest leaves: (2, leaves, cells).
 
         The residuals are whole numbers. Both matrices have one line per model.
@@ -191,7 +193,7 @@ class Grower:
         return grown, values
 
     def _choose(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per open node a rule, its gain, and a turn that is ``_NEVER`` if it is not to be split."""
+        """Per open node a rule, its gain, and its turn: ``_NEVER`` if it stays a leaf."""
         tree, node = self._tree[self._open], np.arange(len(self._open))
         step = max(CACHED_VALUES // (4 * left.shape[2]), 1)
         gains = np.concatenate(
@@ -216,9 +218,9 @@ class Grower:
     def _gains(self, left: np.ndarray, tree: np.ndarray) -> np.ndarray:
         """How much each rule lowers each node's penalised error; 0 if it leaves too few rows."""
         right, l1, l2 = left[:, :, -1:] - left, self._l1[tree], self._l2[tree]
-        gain, right_score = (np.square(_shrunk(own[0], l1)) / (own[1] + l2) for own in (left, right))
+        gain = np.square(_shrunk(left[0], l1)) / (left[1] + l2)
         unsplit = gain[:, -1:] * (1 + _MIN_RELATIVE_GAIN)
-        gain += right_score
+        gain += np.square(_shrunk(right[0], l1)) / (right[1] + l2)
         gain -= unsplit
         gain *= np.minimum(left[1], right[1]) >= self._min_rows[tree]
         return gain

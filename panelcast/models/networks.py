@@ -124,9 +124,14 @@ class Network:
         return np.concatenate([hidden @ weights.output for hidden in last]) + weights.output_bias
 
     def add_gradient(
-        self, total: Layers, weights: Layers, inputs: np.ndarray, labels: np.ndarray, keep: np.ndarray
+        self,
+        total: Layers,
+        weights: Layers,
+        inputs: np.ndarray,
+        labels: np.ndarray,
+        keep: np.ndarray,
     ) -> None:
-        """Add the gradient of a batch's penalised loss to ``total``. ``keep`` is the dropout mask."""
+        """Add the gradient of a batch's penalised loss to ``total``, given its dropout mask."""
         hidden, steps = self._unroll(weights, inputs)
         kept = hidden * keep
         error = (kept @ weights.output + weights.output_bias - labels) * (2 / len(labels))

@@ -168,7 +168,7 @@ class TrainingSets:
 
     def pack(
         self, block_counts: Mapping[str, int], encode: Callable[[str, np.ndarray], np.ndarray]
-    ) -> "RDD[Block]":
+    ) -> RDD[Block]:
         """Deal each set's rows into so many blocks, encode their inputs, and cache the blocks.
 
         A block's rows and their order depend on the set's content alone. So a block that is lost

@@ -53,7 +53,7 @@ class TreeSettings:
 class Tree(NamedTuple):
     """A matrix of forks per level, and the value of each leaf.
 
-    A fork is ``(leaf, input, first, width)``. It makes the next new leaf from those rows of ``leaf``
+    A fork is ``(leaf, input, first, width)``. It makes the next leaf from those rows of ``leaf``
     whose code of ``input`` is at most ``width`` above ``first``. Codes wrap around like bytes, so
     that range may also be everything outside another one.
     """

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,9 @@ from panelcast.models.training import ModelSettings, fit_models
 from panelcast.operators.inputs import labelled
 from panelcast.roles import Roles
 
+# Periods whose models train in the same passes. A row is held once for each of them.
+PERIODS_AT_ONCE = 6
+
 
 def walk_forward(
     panel: DataFrame, roles: Roles, inputs: Sequence[str], period: str, settings: ModelSettings
@@ -19,18 +23,22 @@ def walk_forward(
     """Predict each ``period`` of each horizon with a model fitted to all its earlier periods.
 
     Returns the labelled rows that have earlier ones, with ``train_rows`` and ``prediction``. The
-    models do not depend on each other, so they are trained together instead of period by period.
+    models do not depend on each other, so those of several periods are trained together.
     """
     spark, horizon = panel.sparkSession, quote(roles.horizon)
     rows = labelled(panel, roles).where(f"{quote(period)} IS NOT NULL")
-    periods = rows.selectExpr(horizon, f"{quote(period)} AS _predicted").distinct()
-    periods = periods.coalesce(1).limit(MAX_SETS + 1).toArrow()
-    if len(periods) > MAX_SETS:
+    pairs = rows.selectExpr(horizon, f"{quote(period)} AS _predicted").distinct()
+    pairs = pairs.coalesce(1).limit(MAX_SETS + 1).toArrow()
+    if len(pairs) > MAX_SETS:
         raise ValueError(f"more than {MAX_SETS} models to train; choose longer periods")
 
-    lessons = rows.join(F.broadcast(spark.createDataFrame(periods)), roles.horizon)
-    lessons = lessons.where(f"{quote(period)} < _predicted")
-    sets = TrainingSets.of(lessons, set_name(roles.horizon, "_predicted"), inputs, roles.target)
-    scored = predict(rows, fit_models(sets, settings), roles.horizon, period)
-    sizes = {name: side.rows for name, side in sets.train.items()}
+    periods, models, sizes = pairs["_predicted"].unique(), {}, {}
+    for start in range(0, len(periods), PERIODS_AT_ONCE):
+        due = pairs.filter(pc.field("_predicted").isin(periods[start : start + PERIODS_AT_ONCE]))
+        earlier = rows.join(F.broadcast(spark.createDataFrame(due)), roles.horizon)
+        earlier = earlier.where(f"{quote(period)} < _predicted")
+        sets = TrainingSets.of(earlier, set_name(roles.horizon, "_predicted"), inputs, roles.target)
+        models |= fit_models(sets, settings)
+        sizes |= {name: side.rows for name, side in sets.train.items()}
+    scored = predict(rows, models, roles.horizon, period)
     return with_set_numbers(scored, set_name(roles.horizon, period), train_rows=sizes)

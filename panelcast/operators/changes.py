@@ -26,7 +26,7 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
 
 def winning_changes(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The upsert or delete that decides each key: ``columns``, its place in the feed, ``_deleted``."""
+    """The change that decides each key, as ``columns``, its time and id, and ``_deleted``."""
     known = changes.where(KNOWN_CHANGE).selectExpr(
         *quoted([*columns, *CHANGE_ORDER]), f"change_type = 'delete' AS {DELETED}"
     )
@@ -67,4 +67,5 @@ def unusable_labels(panel: DataFrame, labels: DataFrame, roles: Roles) -> DataFr
         f"CASE WHEN {present(roles.target)} IS NULL THEN 'no_value' "
         "WHEN _known IS NULL THEN 'unknown_row' END"
     )
-    return with_expressions(matched, {"problem": problem}).where("problem IS NOT NULL").drop("_known")
+    judged = with_expressions(matched, {"problem": problem})
+    return judged.where("problem IS NOT NULL").drop("_known")

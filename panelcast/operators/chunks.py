@@ -9,15 +9,15 @@ exact wherever the cuts fall.
 import json
 import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalar import (
-    constant,
     named,
     quoted,
     sort_key,
@@ -26,7 +26,7 @@ from panelcast.functions.scalar import (
     with_expressions,
 )
 from panelcast.settings import CHUNK_ROWS
-from panelcast.sources.records import records_frame
+from panelcast.sources.records import constant
 
 CHUNK = "_chunk"
 BORROWED = "_borrowed"
@@ -70,8 +70,8 @@ class Split:
     """The cuts through the crowded groups of a table. False if no group is crowded.
 
     A row's zone is the number of cuts at or before it. Each crowded group is fenced in by a cut on
-    either side, so its zones hold no other group's rows. A chunk is a run of zones and takes the
-    number of its first one; the others are where it overlaps with its neighbours.
+    either side, so its zones hold no other group's rows. A chunk is one zone, plus those in
+    which it overlaps with its neighbours.
 
     Attributes:
         zones: Per zone, the chunk that owns its rows, followed by those that borrow them.
@@ -83,12 +83,17 @@ class Split:
     order: Sequence[str]
     cuts: list[str] = field(default_factory=list)
     zones: list[list[int]] = field(default_factory=lambda: [[0]])
-    spans: list[list[int]] = field(default_factory=list)
+    spans: list[range] = field(default_factory=list)
     tied: list[int] = field(default_factory=list)
 
     def __bool__(self) -> bool:
         return bool(self.spans)
 
+    @property
+    def chunk_count(self) -> int:
+        """How many chunks there are, counting those between the crowded groups."""
+        return self.zones[-1][0] + 1
+
     @property
     def partition(self) -> list[str]:
         """The partition columns of a window that sees a whole ordinary group or one chunk."""
@@ -101,34 +106,35 @@ class Split:
         """
         place = _place(self.groups.partition, self.order)
         kind = rows.selectExpr(place).dtypes[0][1]
-        located = rows.selectExpr(
-            "*",
-            f"CAST(IF({self.groups.test}, {place}, NULL) AS {kind}) AS _place",
-            f"{constant('[' + ','.join(self.cuts) + ']', f'array<{kind}>')} AS _cuts",
+        layout = constant(
+            rows.sparkSession,
+            f'{{"cuts": [{",".join(self.cuts)}], "zones": {json.dumps(self.zones)}}}',
+            f"cuts array<{kind}>, zones array<array<int>>",
         )
-        located = with_count_at_or_below(located, "_zone", "_cuts", len(self.cuts), "_place")
+        own = F.expr(f"CAST(IF({self.groups.test}, {place}, NULL) AS {kind})")
+        located = rows.withColumns({"_place": own, "_layout": layout})
+        located = with_count_at_or_below(located, "_zone", "_layout.cuts", len(self.cuts), "_place")
         chunks = [f"0 AS {BORROWED}", f"_zone AS {CHUNK}"]
         if any(zone != [number] for number, zone in enumerate(self.zones)):
-            zones = constant(json.dumps(self.zones), "array<array<int>>")
-            chunks = [f"posexplode_outer({zones}[_zone]) AS ({BORROWED}, {CHUNK})"]
+            chunks = [f"posexplode_outer(_layout.zones[_zone]) AS ({BORROWED}, {CHUNK})"]
         return located.selectExpr(*quoted(rows.columns), *chunks)
 
-    def chunk_sizes(self, rows: DataFrame) -> DataFrame:
-        """Exact row counts for the crowded groups: one row per chunk, so safe to broadcast.
+    def chunk_sizes(self, rows: DataFrame) -> Column:
+        """Count the crowded groups' rows exactly, and give the counts for a row's ``_chunk``.
 
-        ``_rows_before`` counts the rows of the group's earlier chunks.
+        The struct has the rows of the group's earlier chunks as ``before``, and those of the
+        ``chunk`` and the ``whole`` group. It is null in an ordinary group.
         """
-        counts = dict(self.assign(rows.where(self.groups.test)).groupBy(CHUNK).count().collect())
-        records = []
+        per_chunk = self.assign(rows.where(self.groups.test)).groupBy(CHUNK).count()
+        counts = Counter(dict(per_chunk.collect()))
+        sizes = [None] * len(self.zones)
         for span in self.spans:
-            before, total = 0, sum(counts.get(chunk, 0) for chunk in span)
+            before, whole = 0, sum(counts[chunk] for chunk in span)
             for chunk in span:
-                size = counts.get(chunk, 0)
-                sizes = {"_rows_before": before, "_chunk_rows": size, "_group_rows": total}
-                records.append({CHUNK: chunk, **sizes})
-                before += size
-        schema = f"{CHUNK} int, _rows_before bigint, _chunk_rows bigint, _group_rows bigint"
-        return records_frame(rows.sparkSession, records, schema)
+                sizes[chunk] = {"before": before, "chunk": counts[chunk], "whole": whole}
+                before += counts[chunk]
+        kind = "array<struct<before: bigint, chunk: bigint, whole: bigint>>"
+        return constant(rows.sparkSession, json.dumps(sizes), kind)[F.col(CHUNK)]
 
     def add_group(self, marks: Sequence[Row], behind: int, ahead: int) -> None:
         """Cut one more group at its sampled marks. Groups must be added in ascending order.
@@ -143,21 +149,20 @@ class Split:
                 if place:
                     cuts[mark.position + shift] = _cut(place, tie_side=_BEFORE)
             if mark.is_crowded_tie:
+                self.tied.append(self.chunk_count + len(starts) - 1)
                 starts.append(mark.position + 0.5)
                 cuts[starts[-1]] = _cut(mark.place, tie_side=_AFTER)
 
-        zone_at = {position: zone for zone, position in enumerate(sorted(cuts), len(self.zones))}
-        chunks = [zone_at[start] for start in starts]
-        for position in zone_at:
+        chunks = range(self.chunk_count, self.chunk_count + len(starts))
+        for position in sorted(cuts):
             first, owner, last = (
                 max(bisect_right(starts, position + shift) - 1, 0) for shift in (-ahead, 0, behind)
             )
             self.cuts.append(cuts[position])
             self.zones.append([chunks[owner], *chunks[first:owner], *chunks[owner + 1 : last + 1]])
         self.cuts.append(_cut(marks[0].place, side=_AFTER))
-        self.zones.append([len(self.zones)])
+        self.zones.append([chunks.stop])
         self.spans.append(chunks)
-        self.tied += [zone_at[mark.position] for mark in marks if mark.is_crowded_tie]
 
 
 class Splitter:

@@ -93,14 +93,15 @@ def _window_terms(value: str, partition: Sequence[str]) -> dict[str, str]:
 def _with_rank(rows: DataFrame, stored: DataFrame, split: Split, name: str) -> DataFrame:
     """A rank is the rank within the chunk plus the rows of the section's lower chunks."""
     tied = f"{CHUNK} IN ({', '.join(map(str, split.tied))})" if split.tied else "false"
+    rows = split.assign(rows) if split else rows
+    rows = with_expressions(rows, {_SPREAD: f"IF({tied}, spark_partition_id(), 0)"})
     terms = _window_terms("_ranked", [*split.partition, _SPREAD])
     if split:
-        rows = split.assign(rows).join(F.broadcast(split.chunk_sizes(stored)), CHUNK, "left")
-        within = f"IF({tied}, (_chunk_rows + 1) / 2D, {terms['rank']})"
-        terms["rank"] = f"coalesce(_rows_before, 0) + {within}"
-    rows = with_expressions(rows, {_SPREAD: f"IF({tied}, spark_partition_id(), 0)"})
+        rows = with_expressions(rows, {"_rank": terms["rank"]})
+        rows = rows.withColumn("_sizes", split.chunk_sizes(stored))
+        terms["rank"] = f"coalesce(_sizes.before, 0) + IF({tied}, (_sizes.chunk + 1) / 2D, _rank)"
     rows = with_expressions(rows, {name: _feature(RANK, split.groups.partition, terms)})
-    return rows.drop(BORROWED, "_rows_before", "_chunk_rows", "_group_rows")
+    return rows.drop(BORROWED, "_rank", "_sizes")
 
 
 def _with_aggregates(

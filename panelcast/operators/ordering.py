@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.scalar import quoted, with_expressions
+from panelcast.functions.scalar import named, quoted, with_expressions
 from panelcast.operators.chunks import BORROWED, CHUNK, Split, Splitter
 from panelcast.sources.scratch import materialize
 
@@ -68,16 +68,18 @@ def number_rows(
     within = OrderedRows(split.partition, split.order)
     place = f"CAST(row_number() {within.over()} - 1 AS BIGINT)"
     total = f"count(*) {within.over('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
+    numbered = with_expressions(_in_chunks(rows, split), {"_place": place, "_total": total})
+    place, total = "_place", "_total"
     if split:
-        rows = split.assign(rows).join(F.broadcast(split.chunk_sizes(rows)), CHUNK, "left")
-        place, total = f"coalesce(_rows_before, 0) + {place}", f"coalesce(_group_rows, {total})"
+        numbered = numbered.withColumn("_sizes", split.chunk_sizes(rows))
+        place, total = "coalesce(_sizes.before, 0) + _place", "coalesce(_sizes.whole, _total)"
     added = {position: place, size: total} if size else {position: place}
-    return with_expressions(rows, added).select(*quoted([*columns, *added]))
+    return numbered.select(*quoted(columns), *named(added))
 
 
 def sort_rows(rows: DataFrame, order: Sequence[str], position: str = "row_pos") -> DataFrame:
-    """Sort a whole table, nulls last, and number its rows from 0."""
-    return number_rows(rows, order, position=position).orderBy(*quoted([position]))
+    """Sort a whole table, nulls last, and number its rows from 0, with a single shuffle."""
+    return number_rows(rows, order, position=position).sortWithinPartitions(*quoted([position]))
 
 
 def over_chunks(
@@ -95,6 +97,13 @@ def over_chunks(
         tie_breakers: Columns that order the rows which tie in the split's order.
     """
     window = OrderedRows(split.partition, list(dict.fromkeys([*split.order, *tie_breakers])))
+    computed = compute(_in_chunks(rows, split), window)
+    return computed.where(f"{BORROWED} = 0").drop(CHUNK, BORROWED) if split else computed
+
+
+def _in_chunks(rows: DataFrame, split: Split) -> DataFrame:
+    """Assign chunks, if there are any. Those of a whole table become its partitions, in order."""
     if not split:
-        return compute(rows, window)
-    return compute(split.assign(rows), window).where(f"{BORROWED} = 0").drop(CHUNK, BORROWED)
+        return rows
+    chunked = split.assign(rows)
+    return chunked if split.groups.partition else chunked.repartitionById(split.chunk_count, CHUNK)

@@ -10,14 +10,13 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.functions import aggregates
 from panelcast.functions.scalar import named, with_count_at_or_below
 from panelcast.operators.cleaning import DEFAULT_DEVIATIONS
 from panelcast.operators.statistics import stack_values
 from panelcast.roles import require_numeric
-from panelcast.sources.records import records_frame
+from panelcast.sources.records import constant, records_frame
 
 SUBDIVISIONS = 64
 
@@ -57,7 +56,7 @@ def _summarise_ranges(rows: DataFrame, edges: Mapping[str, np.ndarray]) -> dict[
     values = (
         stack_values(rows, list(edges))
         .where("value IS NOT NULL")
-        .withColumn("edges", F.from_json(F.lit(all_edges), "array<array<double>>"))
+        .withColumn("edges", constant(rows.sparkSession, all_edges, "array<array<double>>"))
     )
     longest = max(map(len, edges.values()))
     values = with_count_at_or_below(values, "place", "edges[feature]", longest, "value")
@@ -69,7 +68,7 @@ def _summarise_ranges(rows: DataFrame, edges: Mapping[str, np.ndarray]) -> dict[
         "high": "max(value)",
     }
     summary = values.groupBy("feature", "place").agg(*named(moments)).toArrow().sort_by("place")
-    ranges = np.rec.fromarrays([column.to_numpy() for column in summary], names=summary.column_names)
+    ranges = np.rec.fromarrays([own.to_numpy() for own in summary], names=summary.column_names)
     return {name: ranges[ranges.feature == index] for index, name in enumerate(edges)}
 
 

@@ -37,7 +37,7 @@ _AGGREGATES = {
     "losses": "sum(least({}, 0D))",
 }
 
-# Each rolling feature as an aggregate, and in terms of the aggregates of two parts, ``a`` and ``b``.
+# Each rolling feature as one aggregate, and from the aggregates of two parts, ``a`` and ``b``.
 _STATISTICS = {
     "rolling_mean": ("mean", "{a}mean + ({b}mean - {a}mean) * {b}count / {n}"),
     "rolling_std": (

@@ -8,7 +8,7 @@ from panelcast.functions.scalar import array, named, present, utc_date
 
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
-    """The last ``price`` and traded ``volume`` per series and UTC day. Repeated ticks count once."""
+    """The last ``price`` and traded ``volume`` per series and UTC day. Repeats count once."""
     usable = ticks.where(f"tick_time IS NOT NULL AND {present('price')} IS NOT NULL")
     bar = {
         "price": "max_by(price, struct(tick_time, tick_id))",

@@ -130,7 +130,7 @@ def iterated_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_flags(available: Sequence[str], features: Sequence[str]) -> list[str]:
-    """One missing flag per feature, null where the data called for none, to fix a report's shape."""
+    """A missing flag per feature, null if the data called for none, so reports keep one shape."""
     flags = (f"{name}_missing" for name in features)
     return [flag if flag in available else f"CAST(NULL AS INT) AS {flag}" for flag in flags]
 

@@ -82,7 +82,8 @@ FROM panel_train
 
 def _capped(column: str, deviations: int) -> str:
     x = finite(column)
-    low, high = (f"avg({x}) OVER () {sign} {deviations} * stddev_samp({x}) OVER ()" for sign in "-+")
+    centre, margin = f"avg({x}) OVER ()", f"{deviations} * stddev_samp({x}) OVER ()"
+    low, high = f"{centre} - {margin}", f"{centre} + {margin}"
     return f"CASE WHEN {x} < {low} THEN {low} WHEN {x} > {high} THEN {high} ELSE {x} END"
 
 

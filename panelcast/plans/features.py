@@ -115,7 +115,8 @@ def previous_days_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of each fund's returns in the two calendar weeks before a row."""
     panel = PANEL_TRAIN.read(spark, data_dir).select("row_id", *SERIES, "obs_date", "ret")
     featured = add_previous_days(panel, "ret", SERIES, "obs_date", days=14)
-    return featured.drop(*SERIES, "obs_date", "ret").withColumnRenamed("ret_count_14d", "value_count")
+    featured = featured.withColumnRenamed("ret_count_14d", "value_count")
+    return featured.drop(*SERIES, "obs_date", "ret")
 
 
 def grouped_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,15 @@
 """Starting Spark, and making this package importable in its Python workers."""
 
-import io
 import threading
 import zipfile
 from collections.abc import Mapping
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from panelcast.sources.files import Folder
-from panelcast.sources.scratch import application_folder
-
 DEFAULT_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -42,12 +40,12 @@ def ship_package(spark: SparkSession) -> None:
     with _shipping:
         if context.applicationId in _applications_with_package:
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        # Spark hands added files to executors itself, and clears their folder when it stops.
+        path = Path(SparkFiles.getRootDirectory(), "outgoing", "panelcast-workers.zip")
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        folder = Folder(spark, application_folder(spark))
-        folder.write("panelcast-workers.zip", content.getvalue())
-        context.addPyFile(f"{folder.uri}/panelcast-workers.zip")
+        context.addPyFile(str(path))
         _applications_with_package.add(context.applicationId)
 
 

@@ -3,10 +3,12 @@
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelcast.functions.scalar import from_exact_json
+
 
 def records_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A frame with the schema's fields of each record.
@@ -17,3 +19,13 @@ def records_frame(spark: SparkSession, records: Iterable[Mapping], schema: str)
     return spark.createDataFrame(
         pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields
     )
+
+
+def constant(spark: SparkSession, json: str, kind: str) -> Column:
+    """A large array or struct, given as JSON, that is the same in every row.
+
+    As a literal it would be copied into each expression that reads it, and Spark would spend
+    longer on printing and comparing the plan than on running it.
+    """
+    one_row = spark.createDataFrame(pa.table({"json": [json]}))
+    return one_row.selectExpr(from_exact_json("json", kind)).scalar()

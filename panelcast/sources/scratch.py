@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def application_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
     """A folder that this application makes for itself, and removes when it ends."""
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
@@ -44,7 +44,7 @@ def application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path for data that is needed until the application or a ``scratch_scope`` ends."""
-    return f"{_scope.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager

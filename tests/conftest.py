@@ -1,10 +1,13 @@
 """One local Spark session for all tests, and the folders of sample tables."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast import build_session
 from panelcast.settings import Limit
@@ -12,6 +15,11 @@ from panelcast.settings import Limit
 pytest.register_assert_rewrite("tests.comparing")
 
 
+class JobRun(NamedTuple):
+    result: Callable[[], DataFrame]
+    out_dir: str
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     config = {
@@ -52,3 +60,22 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def run_together(spark, tmp_path_factory) -> Callable[[Iterable[Callable], str], dict]:
+    """Runs independent jobs side by side, since each alone leaves most cores idle.
+
+    Gives each job's ``JobRun``. A job that failed raises only when its result is asked for.
+    """
+
+    def run(jobs: Iterable[Callable], data_dir: str) -> dict[Callable, JobRun]:
+        runs = {}
+        with ThreadPoolExecutor(4) as pool:
+            for job in jobs:
+                out_dir = str(tmp_path_factory.mktemp(job.__name__))
+                stores = {"out_dir": out_dir} if "out_dir" in signature(job).parameters else {}
+                runs[job] = JobRun(pool.submit(job, spark, data_dir, **stores).result, out_dir)
+        return runs
+
+    return run

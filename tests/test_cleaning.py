@@ -36,10 +36,9 @@ def test_narrowing_blanks_and_counts_what_does_not_fit(spark):
     table = frame(spark, "id bigint, n bigint, x double", rows)
     narrowed = cleaning.narrow_numeric(table, spare=["id"], overflow_column="lost")
     assert [kind for _, kind in narrowed.dtypes] == ["bigint", "int", "float", "int"]
-    assert_same_rows(
-        narrowed.collect(),
-        [(2**40, None, None, 2), (2**41, -(2**31), 0.1, 0), (2**42, None, None, 0), (2**43, 1, None, 0)],
-    )
+    assert column(narrowed, "n") == [None, -(2**31), None, 1]
+    assert is_close(column(narrowed, "x"), [None, 0.1, None, None])
+    assert column(narrowed, "lost") == [2, 0, 0, 0]
 
 
 def test_log_is_null_from_minus_one_down(spark):

@@ -34,7 +34,8 @@ def along_time(by):
 
 
 def among_peers(by):
-    return [Feature(kind, source, by=by) for kind in cross_section.SUFFIXES for source in ("x", "level")]
+    sources = ("x", "level")
+    return [Feature(kind, source, by=by) for kind in cross_section.SUFFIXES for source in sources]
 
 
 def assert_matches_brute_force(spark, rows, features, schema=MESSY_SCHEMA, distinct=False):
@@ -65,7 +66,8 @@ def test_one_gap_blanks_every_window_that_holds_it(spark, gap):
         "x_pos_cum_2": [None, 3, 4, 6, None, None, 0, 9],
         "x_neg_cum_2": [None, -1, -1, 0, None, None, -7, -2],
     }
-    assert_same_rows(result.select("id", *expected).collect(), zip(range(8), *expected.values()), 1e-6)
+    found = result.select("id", *expected).collect()
+    assert_same_rows(found, zip(range(8), *expected.values()), 1e-6)
 
 
 def test_peers_with_a_tie_a_gap_a_loner_equal_values_and_no_group(spark):
@@ -108,8 +110,9 @@ def test_long_windows_match_brute_force(spark, set_limit, by):
             row["x"] = 0.1
         if row["t"] == 2 and brute_force.finite(row["x"]) is not None:
             row["x"] = 1e7 + 0.1
-    features = [Feature(kind, "x", length, by) for kind in brute_force.ROLLING for length in (60, 100, 130)]
-    assert_matches_brute_force(spark, rows, [*features, Feature("rolling_mean", "x", 5000, ["level"])])
+    features = [Feature(kind, "x", n, by) for kind in brute_force.ROLLING for n in (60, 100, 130)]
+    longer_than_any_series = Feature("rolling_mean", "x", 5000, ["level"])
+    assert_matches_brute_force(spark, rows, [*features, longer_than_any_series])
 
 
 CHAIN = [
@@ -132,7 +135,7 @@ def test_chained_features_keep_copies_in_one_order(spark, set_limit, chunk_rows,
     set_limit(CHUNK_ROWS, chunk_rows)
     rows = messy_rows(500, seed=3, copies=copies)
     # Whole numbers add up exactly, so sums that tie here also tie in the brute-force version.
-    rows = [row | {"x": round(row["x"]) * 1.0} if brute_force.finite(row["x"]) else row for row in rows]
+    rows = [row | {"x": row["x"] // 1} if brute_force.finite(row["x"]) else row for row in rows]
     assert_matches_brute_force(spark, rows, CHAIN, distinct=distinct)
 
 

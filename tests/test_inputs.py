@@ -24,7 +24,7 @@ def test_every_column_without_a_role_is_an_input_and_must_be_numeric(spark):
 
 
 def test_horizons_are_numbered_by_first_appearance(spark):
-    rows = [(1, None, 7, "g", 1.0), (3, 5, 9, "g", NAN), (2, 5, 8, "g", 2.0), (4, 1, None, "g", 1.0)]
+    rows = [(1, None, 7, "g", 1), (3, 5, 9, "g", NAN), (2, 5, 8, "g", 2), (4, 1, None, "g", 1)]
     result = inputs.list_horizons(frame(spark, SCHEMA, rows), ROLES)
     assert_same_rows(result.collect(), [(8, 1, 1, 1), (9, 2, 1, 0), (7, 3, 1, 1)])
 
@@ -32,7 +32,7 @@ def test_horizons_are_numbered_by_first_appearance(spark):
 def test_scaling_uses_the_population_deviation_and_survives_constants(spark):
     schema = "id bigint, h bigint, x double, flat double, empty double"
     train = frame(spark, schema, [(n, 1, float(n), 0.1, None) for n in (1, 2, 3)])
-    test = frame(spark, schema, [(4, 1, 3.0, 2.1, 1.0), (5, 1, INF, 0.1, 1.0), (6, 2, 1.0, 1.0, 1.0)])
+    test = frame(spark, schema, [(4, 1, 3, 2.1, 1), (5, 1, INF, 0.1, 1), (6, 2, 1, 1, 1)])
     scaled = inputs.HorizonScaler.fit(train, "h", ["x", "flat", "empty"]).apply(test)
     assert_same_rows(scaled.collect(), [(4, 1, 1.224745, 2.0, None), (5, 1, None, 0.0, None)], 1e-6)
 
@@ -60,7 +60,8 @@ def test_r_squared_and_its_edge_cases(spark):
         "constant, missed": [(0.1, 0.1), (0.1, 0.1), (0.1, 3.1)],
     }
     rows = [(name, *pair) for name, pairs in cases.items() for pair in pairs]
-    scores = score_predictions(frame(spark, "name string, y double, p double", rows), "y", "p", ["name"])
+    table = frame(spark, "name string, y double, p double", rows)
+    scores = score_predictions(table, "y", "p", ["name"])
     expected = [(3, 1 / 3, 0.5), (2, 4.0, -3.0), (1, 4.0, None), (3, 0.0, 1.0), (3, 3.0, 0.0)]
     assert_same_rows(scores.collect(), [(name, *own) for name, own in zip(cases, expected)])
 
@@ -68,7 +69,8 @@ def test_r_squared_and_its_edge_cases(spark):
 def test_group_mean_baseline_falls_back_and_skips_tiny_horizons(spark):
     mixed = zip(["a", "b", "a", None, "a", "c"], [1.0, 2.0, 3.0, 4.0, 5.0, 9.0])
     rows = [(n, n, 1, group, y) for n, (group, y) in enumerate(mixed)]
-    rows += [(n, n, 2, "a", 0.1) for n in range(10, 19)] + [(n, n, 3, "a", 1.0) for n in range(20, 25)]
+    rows += [(n, n, 2, "a", 0.1) for n in range(10, 19)]
+    rows += [(n, n, 3, "a", 1.0) for n in range(20, 25)]
     assert_same_rows(
         cross_validate_group_means(frame(spark, SCHEMA, rows), ROLES).collect(),
         [

@@ -9,7 +9,6 @@ from panelcast.plans import (
     cleaning_sql,
     features,
     features_sql,
-    forecasts,
     inputs,
     inputs_sql,
     maintenance,
@@ -75,6 +74,11 @@ JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def runs(run_together, small_data):
+    return run_together([job for job, _ in JOBS], small_data)
+
+
 @pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
-def test_job_matches_its_sql(spark, small_data, job, sql):
-    assert_matches_sql(job(spark, small_data), sql, small_data)
+def test_job_matches_its_sql(runs, small_data, job, sql):
+    assert_matches_sql(runs[job].result(), sql, small_data)

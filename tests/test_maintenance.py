@@ -66,15 +66,16 @@ def test_a_moved_row_changes_its_old_and_new_neighbours_and_nothing_else(spark,
 
 
 def test_extending_series_corrects_windows_that_look_both_ways(spark):
-    features = [Feature("differencing", "x", -2, ["g"]), Feature("rolling_max", "x_diff_-2", 3, ["g"])]
+    lead = Feature("differencing", "x", -2, ["g"])
+    features = [lead, Feature("rolling_max", lead.name, 3, ["g"])]
     rows = list({row["id"]: row for row in messy_rows(400)}.values())
     history, arrivals = rows[12:], rows[:15]
     changed = extend_series(
         *(frame(spark, MESSY_SCHEMA, own) for own in (history, arrivals)), features, "t", "id"
     )
     name = features[-1].name
-    stored = {row["id"]: row[name] for row in brute_force.with_features(history, features, "t", "id")}
-    stored |= {row["id"]: row[name] for row in changed.collect()}
+    before = brute_force.with_features(history, features, "t", "id")
+    stored = {row["id"]: row[name] for row in [*before, *changed.collect()]}
     afresh = brute_force.with_features(rows, features, "t", "id")
     assert_same_rows(stored.items(), [(row["id"], row[name]) for row in afresh])
 
@@ -83,7 +84,7 @@ def test_ticks_fall_on_their_utc_day_in_any_session_time_zone(spark, tmp_path):
     midnight = 24 * 3600
     ticks = [(1, midnight - 1, 5.0, -2), (2, midnight - 1, 6.0, None), (3, midnight, 8.0, 3)]
     ticks += [(4, 5 * midnight, NAN, 1), (5, None, 1.0, 1), ticks[0]]
-    rows = [(n, 1, t and instant(t), instant(0), price, quantity) for n, t, price, quantity in ticks]
+    rows = [(n, 1, t and instant(t), instant(0), *trade) for n, t, *trade in ticks]
     deliver(spark, tmp_path, PRICE_TICKS, rows)
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:

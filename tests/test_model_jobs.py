@@ -32,6 +32,16 @@ SHORT_SEARCH = SearchSpace(
     ranges={"trees": (20, 40), "max_depth": (3, 5), "learning_rate": (0.1, 0.3)},
 )
 
+FUND_FORECASTS = [
+    forecasts.forecast_depthwise_trees,
+    forecasts.forecast_leafwise_trees,
+    forecasts.forecast_symmetric_trees,
+    forecasts.forecast_gru,
+    forecasts.forecast_with_series_history,
+    training.predict_per_horizon,
+]
+FACTOR_FORECASTS = [forecasts.forecast_lstm, forecasts.forecast_wide_top_features]
+
 
 def labelled_by_horizon(data_dir, source=PANEL_TRAIN):
     rows = [row for row in stored_rows(data_dir, source) if finite(row["target_value"]) is not None]
@@ -64,26 +74,30 @@ def stop_at_call(monkeypatch, owner, method, number):
     return calls
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        forecasts.forecast_depthwise_trees,
-        forecasts.forecast_leafwise_trees,
-        forecasts.forecast_symmetric_trees,
-        forecasts.forecast_gru,
-        forecasts.forecast_with_series_history,
-        training.predict_per_horizon,
-    ],
-)
-def test_fund_forecasts_cover_trained_horizons_and_follow_the_analysts(
-    spark, medium_data, monkeypatch, job
-):
-    for growth in SEARCH_SPACES:
-        monkeypatch.setitem(SEARCH_SPACES, growth, SHORT_SEARCH)
+@pytest.fixture(scope="module")
+def runs(run_together, medium_data):
+    others = [
+        backtests.backtest_tree_models,
+        backtests.backtest_recurrent_models,
+        backtests.backtest_lookback_network,
+        backtests.walk_forward_backtest,
+        backtests.select_model_per_horizon,
+        tuning.boosting_early_stopping,
+        tuning.top_n_features,
+        tuning.recursive_feature_elimination,
+    ]
+    with pytest.MonkeyPatch.context() as patch:
+        for growth in SEARCH_SPACES:
+            patch.setitem(SEARCH_SPACES, growth, SHORT_SEARCH)
+        return run_together([*FUND_FORECASTS, *FACTOR_FORECASTS, *others], medium_data)
+
+
+@pytest.mark.parametrize("job", FUND_FORECASTS)
+def test_fund_forecasts_cover_trained_horizons_and_follow_the_analysts(runs, medium_data, job):
     trained = labelled_by_horizon(medium_data)
     rows = [row for row in stored_rows(medium_data, PANEL_TEST) if row["horizon"] in trained]
     keys = [row["row_id"] for row in rows]
-    result = [(row.row_id, row.prediction) for row in job(spark, medium_data).collect()]
+    result = [(row.row_id, row.prediction) for row in runs[job].result().collect()]
     once = job is forecasts.forecast_with_series_history
     assert Counter(key for key, _ in result) == Counter(set(keys) if once else keys)
     predictions = dict(result)
@@ -96,8 +110,9 @@ def test_fund_forecasts_cover_trained_horizons_and_follow_the_analysts(
 
 
 @pytest.mark.parametrize("job", [forecasts.forecast_lstm, forecasts.forecast_wide_top_features])
-def test_factor_forecasts_agree_with_a_linear_fit(spark, medium_data, tmp_path, job):
-    predictions = dict(job(spark, medium_data, str(tmp_path)).collect())
+def test_factor_forecasts_agree_with_a_linear_fit(spark, runs, medium_data, job):
+    run = runs[job]
+    predictions = dict(run.result().collect())
     trained = labelled_by_horizon(medium_data, FACTOR_TRAIN)
     rows = [row for row in stored_rows(medium_data, FACTOR_TEST) if row["lead_steps"] in trained]
     assert set(predictions) == {row["sample_key"] for row in rows}
@@ -109,7 +124,7 @@ def test_factor_forecasts_agree_with_a_linear_fit(spark, medium_data, tmp_path,
         known, new = (((side - known.mean(0)) / known.std(0)).filled(0) for side in (known, new))
         weights = np.linalg.lstsq(known, [row["target_value"] for row in trained[horizon]])[0]
         assert correlation([predictions[row["sample_key"]] for row in own], new @ weights) > 0.7
-    saved = FittedForecaster.load(spark, f"{tmp_path}/forecaster").models
+    saved = FittedForecaster.load(spark, f"{run.out_dir}/forecaster").models
     assert len(saved["1"].inputs) == (40 if job is forecasts.forecast_lstm else 10)
 
 
@@ -117,22 +132,23 @@ def test_factor_forecasts_agree_with_a_linear_fit(spark, medium_data, tmp_path,
     ("job", "choices"),
     [(backtests.backtest_tree_models, 3), (backtests.backtest_recurrent_models, 2)],
 )
-def test_backtests_predict_every_held_out_row_well(spark, medium_data, job, choices):
-    results, trained = by(job(spark, medium_data), "horizon", "model_type"), labelled_by_horizon(medium_data)
+def test_backtests_predict_every_held_out_row_well(runs, medium_data, job, choices):
+    results = by(runs[job].result(), "horizon", "model_type")
+    trained = labelled_by_horizon(medium_data)
     assert len(results) == choices * len(trained)
     for (horizon, _), own in results.items():
         assert len(own) == len(held_out(trained[horizon]))
         assert 0.5 < accuracy(own) < 0.9
 
 
-def test_the_lookback_network_learns_from_sequences_alone(spark, medium_data):
-    results = by(backtests.backtest_lookback_network(spark, medium_data), "horizon")
+def test_the_lookback_network_learns_from_sequences_alone(runs):
+    results = by(runs[backtests.backtest_lookback_network].result(), "horizon")
     assert len(results) == 3 and all(0.25 < accuracy(own) < 0.9 for own in results.values())
 
 
-def test_walking_forward_trains_on_exactly_the_earlier_months(spark, medium_data):
+def test_walking_forward_trains_on_exactly_the_earlier_months(runs, medium_data):
     trained = labelled_by_horizon(medium_data)
-    results = by(backtests.walk_forward_backtest(spark, medium_data), "horizon", "month_start")
+    results = by(runs[backtests.walk_forward_backtest].result(), "horizon", "month_start")
     assert {month.month for _, month in results} == {2, 3, 4, 5, 6}
     for (horizon, month), own in results.items():
         dates = [row["obs_date"] for row in trained[horizon] if row["obs_date"]]
@@ -141,9 +157,10 @@ def test_walking_forward_trains_on_exactly_the_earlier_months(spark, medium_data
         assert len(own) < 200 or 0.4 < accuracy(own) < 0.9
 
 
-def test_the_best_of_five_choices_is_saved_per_horizon(spark, medium_data, tmp_path):
-    results = by(backtests.select_model_per_horizon(spark, medium_data, str(tmp_path)), "horizon")
-    saved = ModelStore(spark, f"{tmp_path}/models").models()
+def test_the_best_of_five_choices_is_saved_per_horizon(spark, runs):
+    run = runs[backtests.select_model_per_horizon]
+    results = by(run.result(), "horizon")
+    saved = ModelStore(spark, f"{run.out_dir}/models").models()
     for (horizon,), own in results.items():
         assert len(own) == 5 and all(0.5 < row["holdout_r2"] < 0.9 for row in own)
         best = max(own, key=lambda row: row["holdout_r2"])
@@ -157,7 +174,8 @@ def test_the_best_of_five_choices_is_saved_per_horizon(spark, medium_data, tmp_p
 )
 def test_searches_save_their_one_best_trial(spark, small_data, tmp_path, job, trials, score):
     results = by(job(spark, small_data, str(tmp_path), SHORT_SEARCH), "horizon")
-    saved, trained = ModelStore(spark, f"{tmp_path}/models").models(), labelled_by_horizon(small_data)
+    saved = ModelStore(spark, f"{tmp_path}/models").models()
+    trained = labelled_by_horizon(small_data)
     assert len(results) == len(trained)
     for (horizon,), own in results.items():
         (best,) = [row for row in own if row["is_best"]]
@@ -166,7 +184,7 @@ def test_searches_save_their_one_best_trial(spark, small_data, tmp_path, job, tr
         assert len(saved[str(horizon)].trees) == best["trees"]
 
 
-def test_a_stopped_search_goes_on_from_its_recorded_trials(spark, small_data, tmp_path, monkeypatch):
+def test_a_stopped_search_goes_on_from_its_records(spark, small_data, tmp_path, monkeypatch):
     def search(folder):
         return tuning.validated_search_resume(spark, small_data, folder, SHORT_SEARCH).collect()
 
@@ -178,9 +196,9 @@ def test_a_stopped_search_goes_on_from_its_recorded_trials(spark, small_data, tm
     assert Table(spark, f"{tmp_path}/trials").read().count() == len(unbroken) == 30
 
 
-def test_boosting_stops_ten_trees_after_its_best(spark, medium_data):
+def test_boosting_stops_ten_trees_after_its_best(runs, medium_data):
     trained = labelled_by_horizon(medium_data)
-    for row in tuning.boosting_early_stopping(spark, medium_data).collect():
+    for row in runs[tuning.boosting_early_stopping].result().collect():
         targets = [own["target_value"] for own in held_out(trained.pop(row.horizon))]
         errors = row.holdout_errors
         assert len(errors) == min(row.best_trees + 10, 300) and row.holdout_rows == len(targets)
@@ -188,9 +206,10 @@ def test_boosting_stops_ten_trees_after_its_best(spark, medium_data):
     assert not trained
 
 
-def test_the_top_factors_include_those_that_follow_the_target(spark, medium_data, tmp_path):
-    results = by(tuning.top_n_features(spark, medium_data, str(tmp_path)), "lead_steps")
-    saved = ModelStore(spark, f"{tmp_path}/models").models()
+def test_the_top_factors_include_those_that_follow_the_target(spark, runs, medium_data):
+    run = runs[tuning.top_n_features]
+    results = by(run.result(), "lead_steps")
+    saved = ModelStore(spark, f"{run.out_dir}/models").models()
     for horizon, rows in labelled_by_horizon(medium_data, FACTOR_TRAIN).items():
         ranked = sorted(results[horizon,], key=lambda row: -row["importance"])
         names = [row["feature_name"] for row in ranked]
@@ -202,8 +221,8 @@ def test_the_top_factors_include_those_that_follow_the_target(spark, medium_data
                 assert name in names[:5]
 
 
-def test_eliminating_factors_keeps_nested_lists_and_the_accuracy(spark, medium_data):
-    results = by(tuning.recursive_feature_elimination(spark, medium_data), "lead_steps")
+def test_eliminating_factors_keeps_nested_lists_and_the_accuracy(runs):
+    results = by(runs[tuning.recursive_feature_elimination].result(), "lead_steps")
     for own in (results[1,], results[3,]):
         kept = sorted((set(row["feature_names"]) for row in own), key=len)
         assert list(map(len, kept)) == [5, 10, 20, 40] and kept[0] < kept[1] < kept[2] < kept[3]
@@ -221,13 +240,15 @@ def test_a_restart_trains_only_unsaved_horizons(spark, small_data, tmp_path, mon
     assert len(saves) == 4 and len(result) == 3
     for row in result:
         targets = [own["target_value"] for own in trained[row.horizon]]
-        assert (row.train_rows, row.target_variance) == pytest.approx((len(targets), pvariance(targets)))
+        assert row.train_rows == len(targets)
+        assert row.target_variance == pytest.approx(pvariance(targets))
         assert 0 < row.train_mse < row.target_variance / 2
     with pytest.raises(ValueError, match="unknown model"):
         training.train_per_horizon(spark, small_data, model="forest")
 
     inbox = tmp_path / "without training rows"
-    deliver(spark, inbox, PANEL_TEST, [{"row_id": n, "horizon": h} for n, h in enumerate([5, 60, None])])
+    arrivals = [{"row_id": key, "horizon": horizon} for key, horizon in enumerate([5, 60, None])]
+    deliver(spark, inbox, PANEL_TEST, arrivals)
     assert training.score_with_saved_models(spark, str(inbox), str(tmp_path)).count() == 1
     assert Table(spark, f"{tmp_path}/unscored").read().count() == 2
 

@@ -58,7 +58,9 @@ def test_cardinality_job_counts_small_panels_exactly(spark, small_data):
 
 def test_large_cardinalities_are_close_and_unmoved_by_repeats(spark):
     roles = Roles("id", "t", "h", "y", groups=["g"], ids=["s"])
-    rows = spark.range(200_000).selectExpr("id", "id % 70000 AS s", "1 AS h", "id AS t", "NULL AS g")
+    rows = spark.range(200_000).selectExpr(
+        "id", "id % 70000 AS s", "1 AS h", "id AS t", "NULL AS g"
+    )
     once = sketch_cardinality(rows, roles).first()
     assert once[2:] == pytest.approx((200_000, 70_000, 0), rel=0.03)
     assert sketch_cardinality(rows.union(rows).repartition(3), roles).first()[2:] == once[2:]

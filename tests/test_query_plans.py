@@ -20,12 +20,12 @@ def plan_of(result, capsys):
         (features.differencing, 1),
         (features.series_window_features, 1),
         (features.grouped_rank, 1),
-        (features.sort_by_time, 2),
+        (features.sort_by_time, 1),
         (features.long_window_tick_features, 2),
         (features.chained_features, 4),
     ],
 )
-def test_jobs_scan_once_shuffle_little_and_stay_in_the_jvm(spark, medium_data, capsys, job, shuffles):
+def test_one_scan_few_shuffles_and_no_python(spark, medium_data, capsys, job, shuffles):
     plan = plan_of(job(spark, medium_data), capsys)
     assert len(re.findall(r"- Exchange ", plan)) == shuffles
     assert len(re.findall(r"FileScan parquet \[(row_id|tick_id)", plan)) == 1

@@ -43,7 +43,7 @@ def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_path, m
     assert contents(table.upsert(frame(spark, SCHEMA, [(2, "new")]))) == [(1, "old"), (2, "new")]
 
 
-def test_later_upserts_win_and_merging_them_leaves_the_large_part_alone(spark, tmp_path, monkeypatch):
+def test_later_upserts_win_and_merging_spares_the_large_part(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
     table, changes = Table(spark, str(tmp_path), ["id"]), f"{SCHEMA}, _deleted boolean"
     table.upsert(spark.range(20_000).selectExpr("id", "string(id) AS name", "id = 0 AS _deleted"))

@@ -68,7 +68,7 @@ def test_the_final_table_is_that_of_one_batch(
 
 def test_a_late_tick_rewrites_only_the_ticks_within_its_reach(spark, tmp_path):
     def tick(number, seconds):
-        return (number, 1, seconds and instant(seconds), instant(0), float(number % 7), number % 5 - 2)
+        return number, 1, seconds and instant(seconds), instant(0), number % 7, number % 5 - 2
 
     data, out = tmp_path / "data", tmp_path / "out"
     for ticks in ([tick(n, n) for n in range(1, 100)], [tick(500, 40.5), tick(501, None)] * 2):
@@ -109,7 +109,7 @@ def test_streamed_forecasts_equal_scoring_the_whole_table(spark, small_data, tmp
     assert 0 < Table(spark, f"{tmp_path}/out/unscored").read().count() == test.count() - len(result)
 
 
-def test_networks_predict_each_row_once_before_learning_it(spark, small_data, tmp_path, monkeypatch):
+def test_each_row_is_predicted_once_and_then_learned(spark, small_data, tmp_path, monkeypatch):
     data, out = tmp_path / "data", tmp_path / "out"
     rows = stored_rows(small_data, PANEL_TRAIN)
     deliver(spark, data, PANEL_TRAIN, rows[: len(rows) - 300])
@@ -124,7 +124,8 @@ def test_networks_predict_each_row_once_before_learning_it(spark, small_data, tm
     forget_last_commit(out)
     result = jobs.stream_model_updates(spark, str(data), str(out)).collect()
 
-    keys = {row["row_id"] for row in rows if row["horizon"] and finite(row["target_value"]) is not None}
+    labelled = [row for row in rows if finite(row["target_value"]) is not None]
+    keys = {row["row_id"] for row in labelled if row["horizon"] is not None}
     assert sorted(row.row_id for row in result) == sorted(keys)
     assert len(list(out.glob("models/*/*.json.gz"))) == 6
     untrained, trained = (

@@ -13,7 +13,7 @@ from panelcast.models.bins import InputBins, Rules
 from panelcast.models.boosting import FitRequest, TreeTrainer
 from panelcast.models.growing import Grower, Tally
 from panelcast.models.scoring import predict, without_model
-from panelcast.models.training import fit_models, horizon_sets, train_horizons
+from panelcast.models.training import horizon_sets, train_horizons
 from panelcast.models.trees import GROWTHS, Leaves, TreeModel
 from panelcast.settings import BLOCK_VALUES, BROADCAST_BYTES
 from tests.brute_force import r_squared
@@ -182,9 +182,9 @@ def test_copies_of_one_row_are_spread_over_the_blocks(spark, set_limit):
 
 def test_each_horizon_learns_its_own_signal_and_no_other(spark, set_limit):
     rows = signal_rows(1200)
-    models = fit_models(horizon_sets(frame(spark, SIGNAL_SCHEMA, rows), SIGNAL_ROLES), TreeSettings())
+    models = train_horizons(frame(spark, SIGNAL_SCHEMA, rows), SIGNAL_ROLES, TreeSettings())
     alone = frame(spark, SIGNAL_SCHEMA, [row for row in rows[::-1] if row["lead"] == 1])
-    alone_model = fit_models(horizon_sets(alone, SIGNAL_ROLES), TreeSettings())["1"]
+    alone_model = train_horizons(alone, SIGNAL_ROLES, TreeSettings())["1"]
     assert TreeModel.from_json(models["1"].to_json()).to_json() == alone_model.to_json()
 
     test = frame(spark, SIGNAL_SCHEMA, signal_rows(400, seed=1, leads=[1, 2, 3, None]))
