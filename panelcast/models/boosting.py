@@ -157,7 +157,7 @@ class TreeTrainer:
         shared_rules = {(run.name, run.columns): Rules(run.bins) for run in runs}
         rules = {run.index: shared_rules[run.name, run.columns] for run in runs}
         states = _first_states(self._blocks, runs)
-        roots, _ = _survey(states, runs, rules)
+        roots, _ = _between_trees(states, runs, rules)
         with Checkpoints(self.sets.spark) as checkpoints:
             while active := [run for run in runs if not run.is_finished]:
                 grown = _grow_together(states, active, rules, roots)
@@ -165,7 +165,7 @@ class TreeTrainer:
                 previous, states = states, _after_trees(states, trees)
                 if (len(active[0].train_errors) + 1) % TREES_PER_CHECKPOINT == 0:
                     checkpoints.add(states)
-                roots, errors = _survey(states, active, rules)
+                roots, errors = _between_trees(states, active, rules)
                 previous.unpersist()
                 for run in active:
                     run.record(grown[run.index], errors[run.index])
@@ -290,7 +290,7 @@ def _first_states(blocks: RDD[Block], runs: Sequence[_Run]) -> RDD[_State]:
     return wanted.map(start).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _survey(
+def _between_trees(
     states: RDD[_State], runs: Sequence[_Run], rules: Mapping[int, Rules]
 ) -> tuple[_PerModel, _PerModel]:
     """The pass between two trees: each model's next root histogram, and its squared errors."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -93,34 +94,7 @@ def add_features(
     if not features:
         return rows.dropDuplicates([key]) if distinct else rows
     separate = with_own_columns(features)
-    stages = _stages(separate, time)
-    splitter = Splitter(rows)
-    sections = [stage.scope for stage in stages if not stage.runs_along_time]
-    splits, crowded = concurrently(
-        rows.sparkSession,
-        lambda: _plan_series(splitter, stages, [time, key], distinct),
-        lambda: for_each(rows.sparkSession, splitter.crowded, sections),
-    )
-    if any(split.tied for split in splits.values()):
-        rows = tell_copies_apart(rows)
-        splitter = Splitter(rows, splitter.row_count)
-        splits = _plan_series(splitter, stages, [time, key, COPY], distinct)
-
-    stored = None if distinct else splitter
-    rows = rows.dropDuplicates([key]) if distinct else rows
-    for stage in stages:
-        if stage.runs_along_time:
-            tie_breakers = [COPY] if COPY in rows.columns else []
-            rows = over_chunks(rows, splits[stage.scope], stage.in_window, tie_breakers)
-        elif not crowded[stage.scope]:
-            rows = cross_section.in_whole_sections(rows, stage.scope, stage.among_peers)
-        else:
-            if not stored or not stage.reads_only(stored.rows.columns):
-                rows = materialize(rows)
-                stored = Splitter(rows)
-            rows = cross_section.in_crowded_sections(
-                rows, stored, crowded[stage.scope], stage.among_peers
-            )
+    rows = _run_stages(rows, _stages(separate, time), time, key, distinct)
     results = {feature.name: quote(own.name) for feature, own in zip(features, separate)}
     return with_expressions(rows, results).drop(COPY, *(own.name for own in separate))
 
@@ -148,12 +122,12 @@ def needed_columns(features: Sequence[Feature], time: str, key: str) -> list[str
 
 
 def with_own_columns(features: Iterable[Feature], prefix: str = "_feature_") -> list[Feature]:
-    """Give each feature a numbered column, so that reusing a name loses no result."""
-    latest, separate = {}, []
-    for index, feature in enumerate(features):
-        source = latest.get(feature.source, feature.source)
-        separate.append(replace(feature, source=source, alias=f"{prefix}{index}"))
-        latest[feature.name] = separate[-1].name
+    """Give each different feature a numbered column, so that reusing a name loses no result."""
+    latest, columns, separate = {}, {}, []
+    for feature in features:
+        meaning = replace(feature, source=latest.get(feature.source, feature.source), alias=None)
+        latest[feature.name] = columns.setdefault(meaning, f"{prefix}{len(columns)}")
+        separate.append(replace(meaning, alias=latest[feature.name]))
     return separate
 
 
@@ -187,8 +161,8 @@ class _Stage:
     def reads_only(self, columns: Sequence[str]) -> bool:
         return all(feature.source in columns for feature in self.layers[0])
 
-    def in_window(self, rows: DataFrame, window: OrderedRows) -> DataFrame:
-        if COPY not in rows.columns:
+    def in_window(self, rows: DataFrame, window: OrderedRows, number_copies: bool) -> DataFrame:
+        if number_copies:
             # Copies get different results here, so later windows must meet them in this order.
             copy = f"row_number() {window.over()} - rank() {window.over()}"
             rows = with_expressions(rows, {COPY: copy})
@@ -200,7 +174,7 @@ class _Stage:
 
 def _stages(features: Sequence[Feature], time: str) -> list[_Stage]:
     """Gather features by scope, staying in a scope for as long as it has any that are ready."""
-    pending, stages = list(features), []
+    pending, stages = list(dict.fromkeys(features)), []
     while pending:
         stage = _Stage(pending[0].runs_along_time, pending[0].scope(time))
         while stage.runs_along_time or not stage.layers:
@@ -220,8 +194,49 @@ def _stages(features: Sequence[Feature], time: str) -> list[_Stage]:
     return stages
 
 
+def _run_stages(
+    rows: DataFrame, stages: Sequence[_Stage], time: str, key: str, distinct: bool
+) -> DataFrame:
+    splitter = Splitter(rows)
+    sections = [stage.scope for stage in stages if not stage.runs_along_time]
+    splits, crowded = concurrently(
+        rows.sparkSession,
+        lambda: _plan_series(splitter, stages, [time, key]),
+        lambda: for_each(rows.sparkSession, splitter.crowded, sections),
+    )
+    # Copies too numerous for one task are dropped, or else told apart, before any window.
+    has_crowded_copies = any(split.tied for split in splits.values())
+    if has_crowded_copies and distinct:
+        splits = _plan_series(splitter, stages, [time, key], distinct=True)
+    elif has_crowded_copies:
+        rows = tell_copies_apart(rows)
+        splitter = Splitter(rows, splitter.row_count)
+        splits = _plan_series(splitter, stages, [time, key, COPY])
+    first_window_drops_copies = distinct and stages[0].runs_along_time and not has_crowded_copies
+    if distinct and not first_window_drops_copies:
+        rows = rows.dropDuplicates([key])
+
+    stored = None if distinct else splitter
+    for stage in stages:
+        if stage.runs_along_time:
+            tie_breakers = [COPY] if COPY in rows.columns else []
+            drops_copies = first_window_drops_copies and stage is stages[0]
+            compute = partial(stage.in_window, number_copies=not (distinct or tie_breakers))
+            rows = over_chunks(rows, splits[stage.scope], compute, tie_breakers, drops_copies)
+        elif not crowded[stage.scope]:
+            rows = cross_section.in_whole_sections(rows, stage.scope, stage.among_peers)
+        else:
+            if not stored or not stage.reads_only(stored.rows.columns):
+                rows = materialize(rows)
+                stored = Splitter(rows)
+            rows = cross_section.in_crowded_sections(
+                rows, stored, crowded[stage.scope], stage.among_peers
+            )
+    return rows
+
+
 def _plan_series(
-    splitter: Splitter, stages: Sequence[_Stage], order: Sequence[str], distinct: bool
+    splitter: Splitter, stages: Sequence[_Stage], order: Sequence[str], distinct: bool = False
 ) -> dict[tuple[str, ...], Split]:
     """One split per kind of series, planned on the input because no feature changes its keys."""
     reaches = {}

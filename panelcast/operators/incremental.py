@@ -5,11 +5,20 @@ Both operators take a stored table with one row per key and return the rows to u
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import for_each
-from panelcast.functions.scalar import named, quote, quoted, sort_key, with_expressions
+from panelcast.functions.scalar import (
+    from_exact_json,
+    named,
+    quote,
+    quoted,
+    sort_key,
+    text,
+    to_exact_json,
+    with_expressions,
+)
 from panelcast.operators.features import (
     Feature,
     add_features,
@@ -31,8 +40,8 @@ def extend_series(
 ) -> DataFrame:
     """Compute series features for new rows, continuing from the history instead of starting cold.
 
-    Only a few rows around each series' arrivals are taken from the history. An arrival replaces
-    a stored copy of itself. A late one also changes the stored rows that follow it, and those
+    Only a few rows around each series' arrivals are taken from the history. An arrival may be an
+    exact copy of a stored row. A late one also changes the stored rows that follow it, and those
     are returned too; ``_is_new`` tells the two apart.
     """
     series = _shared_series(features)
@@ -43,18 +52,21 @@ def extend_series(
     spans = arrivals.groupBy(*quoted(series)).agg(
         *named({"_first": f"min({place})", "_last": f"max({place})"})
     )
-    stored = history.select(*columns).join(arrivals.select(quote(key)), key, "left_anti")
-    stored = Lookup.compute(spans, series).attach(stored, "inner")
+    stored = Lookup.compute(spans, series).attach(history.select(*columns), "inner")
+    # A plain comparison with a constant lets Parquet skip the older files.
+    earliest, own_time = value_range(arrivals, time)[0], F.col(quote(time))
+    recent = stored.where((own_time >= earliest) | own_time.isNull())
 
     def flagged(rows: DataFrame, is_new: bool, is_affected: str) -> DataFrame:
         return rows.selectExpr(*columns, f"{is_new} AS {IS_NEW}", f"{is_affected} AS _affected")
 
     # Rows within reach of an arrival change, and computing them takes as many rows again.
     before = edge_rows(stored.where(f"{place} < _first"), series, order, behind + ahead, last=True)
-    after = edge_rows(stored.where(f"{place} > _last"), series, order, behind + ahead, last=False)
+    after = edge_rows(recent.where(f"{place} > _last"), series, order, behind + ahead, last=False)
+    among = recent.where(f"{place} > _first AND {place} < _last").join(arrivals, key, "left_anti")
     needed = (
         flagged(arrivals, True, "true")
-        .union(flagged(stored.where(f"{place} > _first AND {place} < _last"), False, "true"))
+        .union(flagged(among, False, "true"))
         .union(flagged(before, False, f"_from_edge <= {ahead}"))
         .union(flagged(after, False, f"_from_edge <= {behind}"))
     )
@@ -83,18 +95,21 @@ def refresh_features(
     changes = materialize(changes.select(*quoted(sources), DELETED))
     incoming = changes.where(f"NOT {DELETED}").drop(DELETED)
     outgoing = stored.join(changes, key, "left_semi").select(*quoted(sources))
+    old_and_new = materialize(incoming.union(outgoing))
 
-    rows = stored.join(changes, key, "left_anti").withColumn(IS_NEW, F.lit(False))
+    rows = stored.withColumn(IS_NEW, F.lit(False))
     rows = rows.unionByName(incoming.withColumn(IS_NEW, F.lit(True)), allowMissingColumns=True)
     touched = {scope: f"_touched_{index}" for index, scope in enumerate(scopes)}
 
     def touched_groups(scope: Sequence[str]) -> Lookup:
-        groups = incoming.union(outgoing).selectExpr(*quoted(scope), f"true AS {touched[scope]}")
+        groups = old_and_new.selectExpr(*quoted(scope), f"true AS {touched[scope]}")
         return Lookup.compute(groups.distinct(), scope)
 
     for groups in for_each(stored.sparkSession, touched_groups, scopes).values():
         rows = groups.attach(rows)
+    superseded = changes.selectExpr(quote(key), f"false AS {IS_NEW}")
     rows = materialize(rows.where(" OR ".join([IS_NEW, *touched.values()])))
+    rows = rows.join(superseded, [key, IS_NEW], "left_anti")
 
     fresh = with_own_columns(features, prefix="_fresh_")
     updates = {
@@ -110,6 +125,14 @@ def refresh_features(
     )
 
 
+def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """A column's lowest and highest value as literals; null if it has no values."""
+    name, kind = quote(column), rows.schema[column].dataType.simpleString()
+    both = rows.selectExpr(to_exact_json(f"array(min({name}), max({name}))")).first()[0]
+    ends = F.expr(from_exact_json(text(both), f"array<{kind}>"))
+    return ends[0], ends[1]
+
+
 def _shared_series(features: Sequence[Feature]) -> list[str]:
     series = {feature.by if feature.runs_along_time else () for feature in features}
     if len(series) != 1 or not all(series):

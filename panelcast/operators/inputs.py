@@ -92,9 +92,12 @@ def look_back(rows: DataFrame, roles: Roles, columns: Sequence[str], steps: int)
 
     require_numeric(rows, columns)
     dated = rows.where(none_null([*roles.series, roles.time]))
-    split = Splitter(dated).plan(roles.series, roles.order, behind=steps - 1, distinct=True)
-    runs = over_chunks(dated.dropDuplicates([roles.key]), split, gather)
-    return runs.where("first_time IS NOT NULL")
+    splitter = Splitter(dated)
+    split = splitter.plan(roles.series, roles.order, behind=steps - 1)
+    if split.tied:
+        dated = dated.dropDuplicates([roles.key])
+        split = splitter.cut(split.groups, roles.order, behind=steps - 1, distinct=True)
+    return over_chunks(dated, split, gather, distinct=True).where("first_time IS NOT NULL")
 
 
 def assign_folds(rows: DataFrame, roles: Roles, folds: int = DEFAULT_FOLDS) -> DataFrame:

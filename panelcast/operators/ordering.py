@@ -87,6 +87,7 @@ def over_chunks(
     split: Split,
     compute: Callable[[DataFrame, OrderedRows], DataFrame],
     tie_breakers: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """Compute windows as if every group were in one piece, with one scan and one shuffle.
 
@@ -95,9 +96,14 @@ def over_chunks(
     Args:
         compute: Adds columns to a frame, given the window to use.
         tie_breakers: Columns that order the rows which tie in the split's order.
+        distinct: Keep only the first of such rows. That needs no shuffle of its own.
     """
     window = OrderedRows(split.partition, list(dict.fromkeys([*split.order, *tie_breakers])))
-    computed = compute(_in_chunks(rows, split), window)
+    rows = _in_chunks(rows, split)
+    if distinct:
+        is_first = f"row_number() {window.over()} = rank() {window.over()}"
+        rows = with_expressions(rows, {"_is_first": is_first}).where("_is_first").drop("_is_first")
+    computed = compute(rows, window)
     return computed.where(f"{BORROWED} = 0").drop(CHUNK, BORROWED) if split else computed
 
 

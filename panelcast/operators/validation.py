@@ -4,15 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from panelcast.functions.scalar import (
-    array,
-    named,
-    none_null,
-    present,
-    quote,
-    quoted,
-    with_expressions,
-)
+from panelcast.functions.scalar import array, named, none_null, present, quote, quoted
 from panelcast.operators.cleaning import fits_int32
 from panelcast.operators.inputs import labelled
 from panelcast.operators.lookup import Lookup
@@ -55,9 +47,9 @@ def find_offences(train: DataFrame, test: DataFrame, roles: Roles) -> DataFrame:
     keys = keys.withColumn("_train_end", train.select(F.max(time)).scalar())
     failed = {
         "repeated_key": "_copies > 1",
-        "key_in_both": "_tables > 1",
+        "key_in_both": "_in_both",
         "null_time": f"{time} IS NULL",
-        "null_group": f"NOT {none_null(roles.groups)}",
+        "null_group": "_no_group",
         "null_horizon": f"{horizon} IS NULL",
         "integer_overflow": "_overflows",
         "restated": f"{none_null(observation)} AND _restatement > 0",
@@ -95,11 +87,22 @@ def _one_row_per_key(train: DataFrame, test: DataFrame, roles: Roles) -> DataFra
     def facts(rows: DataFrame, origin: str, unlabelled: str) -> DataFrame:
         longs = [name for name in roles.features if rows.schema[name].dataType == LongType()]
         overflows = " OR ".join(["false", *(f"NOT {fits_int32(name)}" for name in quoted(longs))])
-        flags = {"origin": f"'{origin}'", "_overflows": overflows, "_unlabelled": unlabelled}
-        return rows.select(*quoted(roles.labels), *named(flags))
+        flags = {
+            "_no_group": f"NOT {none_null(roles.groups)}",
+            "_overflows": overflows,
+            "_unlabelled": unlabelled,
+        }
+        own = dict.fromkeys([roles.key, *roles.series, roles.time])
+        return rows.select(F.lit(origin).alias("origin"), *quoted(own), *named(flags))
 
     both = facts(train, "train", f"{present(roles.target)} IS NULL")
     both = both.union(facts(test, "test", "false"))
-    keys = both.groupBy(*quoted(both.columns)).agg(F.count("*").alias("_copies"))
-    tables = f"size(collect_set(origin) OVER (PARTITION BY {quote(roles.key)}))"
-    return with_expressions(keys, {"_tables": tables})
+
+    def side(origin: str) -> str:
+        only = f"FILTER (WHERE origin = '{origin}')"
+        shared = (f"any_value({name}) {only} AS {name}" for name in quoted(both.columns[2:]))
+        return f"struct('{origin}' AS origin, count(*) {only} AS _copies, {', '.join(shared)})"
+
+    keys = both.groupBy(quote(roles.key)).agg(*named({"_sides": array(map(side, CHECKS))}))
+    in_both = "_sides[0]._copies > 0 AND _sides[1]._copies > 0 AS _in_both"
+    return keys.selectExpr(quote(roles.key), in_both, "inline(_sides)").where("_copies > 0")

@@ -186,10 +186,16 @@ def features_from_specs(
 
     separate = with_own_columns(applied.values(), prefix="_spec_")
     columns = [feature.name for feature in separate]
-    panel = PANEL_TRAIN.read(spark, data_dir)
-    featured = materialize(add_features(panel, separate, *FUND_ROLES.order))
     latest = {feature.name: column for feature, column in zip(applied.values(), columns)}
-    Table(spark, f"{out_dir}/features").replace(with_expressions(featured, latest).drop(*columns))
+    featured = add_features(PANEL_TRAIN.read(spark, data_dir), separate, *FUND_ROLES.order)
+    table = Table(spark, f"{out_dir}/features")
+    if set(columns) == set(latest.values()):
+        stored = table.replace(with_expressions(featured, latest).drop(*columns)).read()
+        featured = with_expressions(stored, {own: quote(name) for name, own in latest.items()})
+    else:
+        # A later spec took over a name, so the stored table lacks the earlier spec's values.
+        featured = materialize(featured)
+        table.replace(with_expressions(featured, latest).drop(*columns))
 
     values = array(
         f"struct({spec_id}L AS id, {text(feature.name)} AS name, {quote(column)} AS value)"

@@ -14,7 +14,7 @@ from panelcast.sources.catalog import (
     PANEL_TRAIN,
     PRICE_TICKS,
 )
-from panelcast.sources.scratch import output_folder
+from panelcast.sources.scratch import materialize, output_folder
 from panelcast.sources.table import Table
 
 KEY = [FUND_ROLES.key]
@@ -78,6 +78,7 @@ def append_features_with_history(
     columns = needed_columns(HISTORY_FEATURES, *FUND_ROLES.order)
     history = PANEL_TRAIN.read(spark, data_dir).select(*columns).dropDuplicates(KEY)
     arrivals = PANEL_TEST.read(spark, data_dir)
+    history = materialize(history.join(arrivals.select(*KEY).distinct(), KEY, "left_anti"))
     extended = incremental.extend_series(history, arrivals, HISTORY_FEATURES, *FUND_ROLES.order)
     new_rows = extended.where(incremental.IS_NEW).select(*KEY, *(f.name for f in HISTORY_FEATURES))
     return Table(spark, f"{output_folder(spark, out_dir)}/features", KEY).upsert(new_rows).read()

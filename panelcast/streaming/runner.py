@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.functions.scalar import quote, quoted
+from panelcast.operators.incremental import value_range
 from panelcast.sources.scratch import materialize, scratch_scope
 from panelcast.sources.table import Table
 
@@ -56,9 +57,7 @@ def not_in(table: Table, rows: DataFrame, keys: Sequence[str], where: str = "tru
 
 def within_range_of(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     """The stored rows within a batch's range of a column, which lets Parquet skip the others."""
-    name = F.col(quote(column))
-    low, high = (own[0].as_py() for own in rows.select(F.min(name), F.max(name)).toArrow())
-    return stored.where(name.between(F.lit(low), F.lit(high)))
+    return stored.where(F.col(quote(column)).between(*value_range(rows, column)))
 
 
 def catch_up(*writers: DataStreamWriter) -> None:

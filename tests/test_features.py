@@ -16,6 +16,7 @@ from tests.building import (
     MESSY_SCHEMA,
     NAN,
     column,
+    day,
     deliver,
     frame,
     instant,
@@ -129,7 +130,13 @@ CHAIN = [
 
 @pytest.mark.parametrize(
     ("chunk_rows", "copies", "distinct"),
-    [(WHOLE, 5, False), (CHUNKED, 5, False), (CHUNKED, 250, False), (CHUNKED, 250, True)],
+    [
+        (WHOLE, 5, False),
+        (CHUNKED, 5, False),
+        (CHUNKED, 5, True),
+        (CHUNKED, 250, False),
+        (CHUNKED, 250, True),
+    ],
 )
 def test_chained_features_keep_copies_in_one_order(spark, set_limit, chunk_rows, copies, distinct):
     set_limit(CHUNK_ROWS, chunk_rows)
@@ -245,3 +252,14 @@ def test_a_spec_table_without_a_usable_spec_gives_no_rows(spark, tmp_path):
     deliver(spark, tmp_path, FEATURE_SPECS, [{"spec_id": 1}])
     deliver(spark, tmp_path, PANEL_TRAIN, [{"row_id": 1}])
     assert features_from_specs(spark, str(tmp_path)).count() == 0
+
+
+def test_a_reused_name_keeps_both_results_and_stores_the_later(spark, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    specs = [(1, "grouped_rank", "ret", None, []), (2, "grouped_rank", "ret", None, ["market"])]
+    deliver(spark, data, FEATURE_SPECS, specs)
+    rows = [{"row_id": n, "obs_date": day(0), "market": str(n), "ret": n} for n in (1, 2)]
+    deliver(spark, data, PANEL_TRAIN, rows)
+    result = features_from_specs(spark, str(data), str(out)).drop("feature_name")
+    assert_same_rows(result.collect(), [(1, 1, 1.0), (1, 2, 2.0), (2, 1, 1.0), (2, 2, 1.0)])
+    assert column(Table(spark, f"{out}/features").read(), "ret_rank", by="row_id") == [1, 1]

@@ -21,8 +21,8 @@ def plan_of(result, capsys):
         (features.series_window_features, 1),
         (features.grouped_rank, 1),
         (features.sort_by_time, 1),
-        (features.long_window_tick_features, 2),
-        (features.chained_features, 4),
+        (features.long_window_tick_features, 1),
+        (features.chained_features, 3),
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(spark, medium_data, capsys, job, shuffles):
