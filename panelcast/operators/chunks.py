@@ -178,7 +178,7 @@ class Splitter:
 
     def crowded(self, partition: Sequence[str], reach: int = 0) -> CrowdedGroups:
         """The groups that are worth cutting for windows that read ``reach`` rows around a row."""
-        size = self._chunk_size(reach)
+        size = self._chunk_size(partition, reach)
         if self.row_count <= CHUNKS_PER_TASK * size:
             return CrowdedGroups(partition)
         if not partition:
@@ -222,10 +222,14 @@ class Splitter:
                 split.add_group(list(group_marks), behind, ahead)
         return split
 
-    def _chunk_size(self, reach: int) -> int:
+    def _chunk_size(self, partition: Sequence[str], reach: int) -> int:
+        """The rows per chunk. A whole table is divided even if that means more overlap."""
         spark = self.rows.sparkSession
         tasks = max(spark.sparkContext.defaultParallelism, MIN_TASKS)
-        fair = max(self.row_count / (tasks * CHUNKS_PER_TASK), SPARSENESS * _samples(reach))
+        worthwhile = SPARSENESS * _samples(reach)
+        if not partition:
+            worthwhile = max(min(worthwhile, self.row_count / MIN_TASKS), SPARSENESS * _samples(0))
+        fair = max(self.row_count / (tasks * CHUNKS_PER_TASK), worthwhile)
         most_chunks = min(MAX_CHUNKS, MAX_SAMPLE_ROWS / max(2 * reach, 1))
         smallest = max(2 * reach, self.row_count / most_chunks, 1)
         return math.ceil(max(min(fair, CHUNK_ROWS.get(spark)), smallest))
@@ -235,9 +239,9 @@ class Splitter:
 
         The sample has a fixed upper size, and is numbered within one task.
         """
-        size = self._chunk_size(behind + ahead)
-        samples = min(_samples(behind + ahead), size, MAX_SAMPLE_ROWS * size // self.row_count)
         partition, order = split.groups.partition, split.order
+        size = self._chunk_size(partition, behind + ahead)
+        samples = min(_samples(behind + ahead), size, MAX_SAMPLE_ROWS * size // self.row_count)
         columns = quoted(dict.fromkeys([*partition, *order]))
         sample = self.rows.where(split.groups.test).select(*columns)
         places = (

@@ -100,18 +100,22 @@ def look_back(rows: DataFrame, roles: Roles, columns: Sequence[str], steps: int)
     return over_chunks(dated, split, gather, distinct=True).where("first_time IS NOT NULL")
 
 
-def assign_folds(rows: DataFrame, roles: Roles, folds: int = DEFAULT_FOLDS) -> DataFrame:
+def assign_folds(
+    rows: DataFrame, roles: Roles, folds: int = DEFAULT_FOLDS, min_rows: int = 0
+) -> DataFrame:
     """Cut each horizon's rows, in time order, into consecutive folds of nearly equal size.
 
-    Adds ``row_pos``, ``horizon_rows`` and ``fold``. Earlier folds take the remainder.
+    Adds ``_row_pos`` and ``_fold``, both from 0. Earlier folds take the remainder. Horizons with
+    fewer than ``min_rows`` rows are left out.
     """
-    numbered = number_rows(rows, roles.order, [roles.horizon], size="horizon_rows")
+    numbered = number_rows(rows, roles.order, [roles.horizon], "_row_pos", "_horizon_rows")
     starts = (
-        f"{fold} * (horizon_rows DIV {folds}) + least({fold}, horizon_rows % {folds})"
+        f"{fold} * (_horizon_rows DIV {folds}) + least({fold}, _horizon_rows % {folds})"
         for fold in range(1, folds)
     )
-    passed = ["0", *(f"IF(row_pos >= {start}, 1, 0)" for start in starts)]
-    return with_expressions(numbered, {"fold": " + ".join(passed)})
+    passed = ["0", *(f"IF(_row_pos >= {start}, 1, 0)" for start in starts)]
+    folded = with_expressions(numbered, {"_fold": " + ".join(passed)})
+    return folded.where(f"_horizon_rows >= {min_rows}").drop("_horizon_rows")
 
 
 @dataclass(frozen=True)

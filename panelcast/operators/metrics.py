@@ -35,8 +35,9 @@ def cross_validate_group_means(
     rows per fold. All rows of a group and fold get the same forecast, so their error follows
     from their moments and nothing is joined back to the rows.
     """
-    horizon, groups = quote(roles.horizon), quoted(roles.groups)
-    folded = assign_folds(labelled(rows, roles), roles, folds).where(f"horizon_rows >= {2 * folds}")
+    horizon = quote(roles.horizon)
+    groups = quoted(name for name in roles.groups if name != roles.horizon)
+    folded = assign_folds(labelled(rows, roles), roles, folds, min_rows=2 * folds)
     moments = {
         "_rows": "count(*)",
         "_total": "sum(_y)",
@@ -44,7 +45,7 @@ def cross_validate_group_means(
         "_high": "max(_y)",
         "_squares": f"{aggregates.population_variance('_y')} * count(*)",
     }
-    targets = with_expressions(folded, {"_y": present(roles.target)})
+    targets = with_expressions(folded, {"_y": present(roles.target), "fold": "_fold"})
     cells = materialize(targets.groupBy(horizon, *groups, "fold").agg(*named(moments)))
 
     pooled = {name: f"{pool}({name})" for name, pool in _POOLING.items()}

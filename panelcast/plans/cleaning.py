@@ -62,7 +62,8 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the three patchy fund features, each by the rule that its missing rate calls for."""
     patchy = ["spread", "consensus", "rating"]
     filled = cleaning.fill_missing(PANEL_TRAIN.read(spark, data_dir), patchy, FUND_ROLES.groups)
-    return filled.selectExpr("row_id", *patchy, *missing_flags(filled.columns, patchy))
+    flags = _or_null(filled.columns, [f"{name}_missing" for name in patchy], "INT")
+    return filled.selectExpr("row_id", *patchy, *flags)
 
 
 def mark_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,17 +73,21 @@ def mark_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_train_and_test(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: Cleaning = ALL_FUND_STEPS
 ) -> DataFrame:
-    """Run all five steps on both fund panels, each with its own statistics, and store them."""
+    """Clean both fund panels, each with its own statistics, and store them.
+
+    All five steps run by default. A column that the steps did not make is reported as null.
+    """
     out_dir = output_folder(spark, out_dir)
     sources = {"train": PANEL_TRAIN, "test": PANEL_TEST}
 
     def report(origin: str) -> DataFrame:
         cleaned = clean(sources[origin].read(spark, data_dir), ALL_FUND_STEPS)
         stored = Table(spark, f"{out_dir}/{origin}").replace(cleaned).read()
-        columns = [*FUND_FEATURES, "volume_log", *fund_flags(stored.columns)]
-        return stored.selectExpr(f"'{origin}' AS origin", "row_id", *columns)
+        values = _or_null(stored.columns, [*FUND_FEATURES, "volume_log"], "DOUBLE")
+        flags = fund_flags(stored.columns)
+        return stored.selectExpr(f"'{origin}' AS origin", "row_id", *values, *flags)
 
     train, test = for_each(spark, report, sources).values()
     return train.union(test)
@@ -129,13 +134,12 @@ def iterated_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle_bounds(PANEL_TRAIN.read(spark, data_dir), FUND_FEATURES)
 
 
-def missing_flags(available: Sequence[str], features: Sequence[str]) -> list[str]:
-    """A missing flag per feature, null if the data called for none, so reports keep one shape."""
-    flags = (f"{name}_missing" for name in features)
-    return [flag if flag in available else f"CAST(NULL AS INT) AS {flag}" for flag in flags]
+def fund_flags(available: Sequence[str]) -> list[str]:
+    """Expressions for the missing and anomaly flags of all fund features; null if unavailable."""
+    flags = [f"{name}_{flag}" for flag in ("missing", "anomaly") for name in FUND_FEATURES]
+    return _or_null(available, flags, "INT")
 
 
-def fund_flags(available: Sequence[str]) -> list[str]:
-    """The missing and anomaly flags of all the fund features."""
-    anomalies = [f"{name}_anomaly" for name in FUND_FEATURES]
-    return missing_flags(available, FUND_FEATURES) + anomalies
+def _or_null(available: Sequence[str], columns: Sequence[str], kind: str) -> list[str]:
+    """Which columns cleaning adds depends on the data, but a report always has the same ones."""
+    return [f"CAST({own if own in available else 'NULL'} AS {kind}) AS {own}" for own in columns]

@@ -6,7 +6,7 @@ from panelcast.concurrency import concurrently
 from panelcast.forecasting import Recipe
 from panelcast.functions.scalar import present
 from panelcast.operators import inputs
-from panelcast.operators.cleaning import FLAG_ZERO, Cleaner, narrow_numeric
+from panelcast.operators.cleaning import GROUP_MEAN, Cleaner, narrow_numeric
 from panelcast.operators.features import Feature
 from panelcast.plans.cleaning import ALL_FUND_STEPS, fund_flags
 from panelcast.sources.catalog import (
@@ -57,13 +57,14 @@ def prepare_model_inputs(
         return Table(spark, f"{out_dir}/{origin}").replace(rows, partition_by=["horizon"]).read()
 
     def report(origin: str, rows: DataFrame, cleaner: Cleaner, target: str) -> DataFrame:
+        borrowed_flags = [f"{name}_missing" for name in cleaner.filled_by(GROUP_MEAN)]
         return rows.selectExpr(
             f"'{origin}' AS origin",
             "row_id",
             "horizon",
             *FUND_FEATURES,
             "volume_log",
-            *fund_flags([f"{name}_missing" for name in cleaner.filled_by(FLAG_ZERO)]),
+            *fund_flags(rows.drop(*borrowed_flags).columns),
             *(feature.name for feature in STANDARD_RECIPE.features),
             f"CAST({target} AS DOUBLE) AS target_value",
         )
@@ -105,9 +106,9 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.HorizonScaler.fit(train, "horizon", FUND_FEATURES).apply(train.union(test))
 
 
-def sequence_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each row's forty factors into five steps of eight."""
-    steps = inputs.cut_into_steps(FACTOR_TRAIN.read(spark, data_dir), FACTORS, steps=5)
+def sequence_reshape(spark: SparkSession, data_dir: str, seq_length: int = 5) -> DataFrame:
+    """Cut each row's forty factors into equal steps, by default five of eight."""
+    steps = inputs.cut_into_steps(FACTOR_TRAIN.read(spark, data_dir), FACTORS, seq_length)
     return steps.select("sample_key", "step_values")
 
 
@@ -126,4 +127,4 @@ def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each horizon's labelled rows to three folds that follow time."""
     rows = inputs.labelled(PANEL_TRAIN.read(spark, data_dir), FUND_ROLES)
     folded = inputs.assign_folds(rows.select("horizon", *FUND_ROLES.order), FUND_ROLES)
-    return folded.select("horizon", "row_pos", "row_id", "fold")
+    return folded.selectExpr("horizon", "_row_pos AS row_pos", "row_id", "_fold AS fold")

@@ -1,4 +1,8 @@
-"""Jobs that build stored panels and feature tables and keep them up to date."""
+"""Jobs that build stored panels and feature tables and keep them up to date.
+
+The jobs that read a feed expect all of its messages so far, since a late one may be older than
+one that has been applied. To apply a feed piece by piece, use the streaming jobs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BooleanType, NumericType
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,12 @@ class Roles:
     @property
     def labels(self) -> tuple[str, ...]:
         """The columns that say which row this is. Cleaning never changes them."""
-        return (self.key, *self.ids, self.time, *self.groups, self.horizon)
+        return tuple(dict.fromkeys([self.key, *self.ids, self.time, *self.groups, self.horizon]))
+
+    @property
+    def for_training(self) -> tuple[str, ...]:
+        """The role columns that training and cross-validation read."""
+        return tuple(dict.fromkeys([*self.order, self.horizon, self.target]))
 
     def check(self, panel: DataFrame, needs_target: bool = True) -> DataFrame:
         """Return the panel if it has every role column and numeric features, else raise."""
@@ -74,9 +79,10 @@ def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
 
 
 def require_numeric(rows: DataFrame, columns: Iterable[str]) -> None:
-    """Raise unless the frame has all the columns and they hold numbers."""
+    """Raise unless the frame has all the columns and they hold numbers or truth values."""
     columns = list(columns)
     require_columns(rows, columns)
-    others = [name for name in columns if not isinstance(rows.schema[name].dataType, NumericType)]
+    numeric = NumericType | BooleanType
+    others = [name for name in columns if not isinstance(rows.schema[name].dataType, numeric)]
     if others:
         raise ValueError(f"columns are not numeric: {others}")

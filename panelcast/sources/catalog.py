@@ -1,7 +1,7 @@
 """The input tables of the fund forecasting jobs, with their declared schemas and roles."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +46,11 @@ class Source:
         """The declared schema as DDL."""
         return ", ".join(f"{quote(name)} {kind}" for name, kind in self.types.items())
 
+    def with_horizon(self, column: str) -> "Source":
+        """The same panel for files in which the horizon column has another name."""
+        types = {column if n == self.roles.horizon else n: kind for n, kind in self.types.items()}
+        return Source(self.name, types, replace(self.roles, horizon=column))
+
     def read(self, spark: SparkSession, data_dir: str, undeclared: bool = False) -> DataFrame:
         """Read the table, refusing one that lacks a column rather than reading it as nulls.
 
