@@ -2,7 +2,7 @@
 
 Spark finds each set's bins and packs its rows into blocks. A tree level then takes one pass: every
 block builds histograms, Spark adds them up, and the sums decide the splits. All the requested
-models advance together, so a grid over all horizons and folds takes as many passes as one model.
+models advance together, so the horizons, folds and settings of a search share their passes.
 
 If a set's rows fit in a single block there is nothing to add up, and passes would be pure
 overhead. Its models are then spread over tasks instead, each growing its trees without a pause.

@@ -132,25 +132,26 @@ class Network:
         keep: np.ndarray,
     ) -> None:
         """Add the gradient of a batch's penalised loss to ``total``, given its dropout mask."""
+        d_kernel, d_recurrent, d_bias, d_reset_bias, d_output, d_output_bias = total
         hidden, steps = self._unroll(weights, inputs)
         kept = hidden * keep
         error = (kept @ weights.output + weights.output_bias - labels) * (2 / len(labels))
-        total.output[:] += error @ kept
-        total.output_bias[:] += error.sum()
+        d_output += error @ kept
+        d_output_bias += error.sum()
         d_hidden, d_carry = error[:, None] * weights.output * keep, 0
         step_back = _lstm_back if self._is_lstm else _gru_back
         for values, previous, memory in reversed(steps):
             d_direct, d_fed_back, d_carry = step_back(memory, d_hidden, d_carry)
-            total.kernel[:] += values.T @ d_direct
-            total.bias[:] += d_direct.sum(axis=1, keepdims=True)
+            d_kernel += values.T @ d_direct
+            d_bias += d_direct.sum(axis=1, keepdims=True)
             if not self._is_lstm:
-                total.reset_bias[:] += d_fed_back[2].sum(axis=0)
+                d_reset_bias += d_fed_back[2].sum(axis=0)
             if previous is not None:
-                total.recurrent[:] += previous.T @ d_fed_back
+                d_recurrent += previous.T @ d_fed_back
                 d_hidden = (d_fed_back @ weights.recurrent.transpose(0, 2, 1)).sum(axis=0)
         l1, l2 = self.settings.l1, self.settings.l2
         if l1 or l2:
-            total.kernel[:] += l1 * np.sign(weights.kernel) + 2 * l2 * weights.kernel
+            d_kernel += l1 * np.sign(weights.kernel) + 2 * l2 * weights.kernel
 
     def _unroll(self, weights: Layers, inputs: np.ndarray) -> tuple[np.ndarray, list]:
         """The last hidden state, and what the backward pass needs of each step."""

@@ -178,8 +178,6 @@ class TrainingSets:
         then stay NumPy arrays and need no query planning per pass.
         """
         counts = [block_counts[name] for name in self.train]
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(min(sum(counts), cores), math.ceil(sum(counts) / BLOCKS_PER_TASK), 1)
         full = self.block_rows
         rows = self.counted(
             blocks=block_counts,
@@ -188,9 +186,10 @@ class TrainingSets:
         )
         shares = rows.selectExpr("*", "explode(sequence(0, least(copies, ways) - 1)) AS share")
         number = "(pmod(digest, blocks) + share) % blocks"
+        tasks, task = self._tasks(sum(counts), f"(first_block + {number})")
         dealt = {
             "number": number,
-            "task": f"CAST((first_block + {number}) * {tasks} DIV {max(sum(counts), 1)} AS INT)",
+            "task": f"CAST({task} AS INT)",
             "copies": "copies DIV ways + IF(share < copies % ways, 1, 0)",
         }
         columns = self.value_columns
@@ -207,6 +206,17 @@ class TrainingSets:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
 
+    def _tasks(self, blocks: int, block: str) -> tuple[int, str]:
+        """How many tasks share the blocks, and an expression for the task of a block.
+
+        While there is one task per core, each gets an equal part of every set. With more, a task
+        gets neighbouring blocks, whose results it can add up before they are shuffled.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if blocks <= cores * BLOCKS_PER_TASK:
+            return max(min(blocks, cores), 1), f"{block} % {cores}"
+        return math.ceil(blocks / BLOCKS_PER_TASK), f"{block} DIV {BLOCKS_PER_TASK}"
+
 
 def model_input(column: str) -> str:
     """A column as the models take it: a double, with NaN for every kind of missing value.

@@ -35,8 +35,9 @@ _AGGREGATES = {
     "high": "max({})",
 }
 
-# Scatters the rows that need no window over as many tasks as the input has partitions.
+# Scatters the rows that need no window over about this many small windows.
 _SPREAD = "_spread"
+_SPREAD_WIDTH = 2**12
 
 # Features by name, each as its type and source column.
 Requested = Mapping[str, tuple[str, str]]
@@ -52,7 +53,11 @@ def in_whole_sections(rows: DataFrame, section: Sequence[str], features: Request
 
 
 def in_crowded_sections(
-    rows: DataFrame, stored: Splitter, crowded: CrowdedGroups, features: Requested
+    rows: DataFrame,
+    stored: Splitter,
+    crowded: CrowdedGroups,
+    features: Requested,
+    identity: Sequence[str],
 ) -> DataFrame:
     """Add the same features where some sections are too large for one task.
 
@@ -61,9 +66,12 @@ def in_crowded_sections(
 
     Args:
         stored: Scans a frame with the same sections and source values as ``rows``.
+        identity: Columns that tell rows apart. Exact copies are spread by their input partition.
     """
     columns = [*rows.columns, *features]
-    rows = with_expressions(rows, {_SPREAD: f"IF({crowded.test}, spark_partition_id(), 0)"})
+    salt = f"pmod(hash(spark_partition_id(), {', '.join(quoted(identity))}), {_SPREAD_WIDTH})"
+    rows = with_expressions(rows, {"_salt": salt})
+    rows = with_expressions(rows, {_SPREAD: f"IF({crowded.test}, _salt, 0)"})
     partition = [*crowded.partition, _SPREAD]
     for name, (kind, source) in features.items():
         if kind == RANK:
@@ -94,7 +102,7 @@ def _with_rank(rows: DataFrame, stored: DataFrame, split: Split, name: str) -> D
     """A rank is the rank within the chunk plus the rows of the section's lower chunks."""
     tied = f"{CHUNK} IN ({', '.join(map(str, split.tied))})" if split.tied else "false"
     rows = split.assign(rows) if split else rows
-    rows = with_expressions(rows, {_SPREAD: f"IF({tied}, spark_partition_id(), 0)"})
+    rows = with_expressions(rows, {_SPREAD: f"IF({tied}, _salt, 0)"})
     terms = _window_terms("_ranked", [*split.partition, _SPREAD])
     if split:
         rows = with_expressions(rows, {"_rank": terms["rank"]})

@@ -218,8 +218,8 @@ def _run_stages(
 
     stored = None if distinct else splitter
     for stage in stages:
+        tie_breakers = [COPY] if COPY in rows.columns else []
         if stage.runs_along_time:
-            tie_breakers = [COPY] if COPY in rows.columns else []
             drops_copies = first_window_drops_copies and stage is stages[0]
             compute = partial(stage.in_window, number_copies=not (distinct or tie_breakers))
             rows = over_chunks(rows, splits[stage.scope], compute, tie_breakers, drops_copies)
@@ -230,7 +230,7 @@ def _run_stages(
                 rows = materialize(rows)
                 stored = Splitter(rows)
             rows = cross_section.in_crowded_sections(
-                rows, stored, crowded[stage.scope], stage.among_peers
+                rows, stored, crowded[stage.scope], stage.among_peers, [key, *tie_breakers]
             )
     return rows
 

@@ -32,6 +32,9 @@ PERCENTILE_STEPS = 255
 # A distinct-count sketch is exact up to two to this power, and within about 1% beyond.
 COUNT_SKETCH_BITS = 14
 
+# Every input partition makes such a sketch, so a horizon's are first merged in this many tasks.
+MERGE_TASKS = 256
+
 
 def compare_columns(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's missing rate, mean and standard deviation in both tables.
@@ -151,10 +154,13 @@ def sketch_cardinality(rows: DataFrame, roles: Roles) -> DataFrame:
         "series_count": roles.series,
         "cross_section_count": [*roles.groups, roles.time],
     }
-    estimates = {"row_count": "count(*)"}
+    parts, estimates = {"row_count": "count(*)"}, {"row_count": "sum(row_count)"}
     for name, columns in counted.items():
         identity = f"IF({none_null(columns)}, xxhash64({', '.join(quoted(columns))}), NULL)"
-        sketch = f"theta_sketch_agg({identity}, {COUNT_SKETCH_BITS})"
-        estimates[name] = f"theta_sketch_estimate({sketch})"
+        parts[name] = f"theta_sketch_agg({identity}, {COUNT_SKETCH_BITS})"
+        estimates[name] = f"theta_sketch_estimate(theta_union_agg({name}, {COUNT_SKETCH_BITS}))"
     horizon = quote(roles.horizon)
-    return rows.where(f"{horizon} IS NOT NULL").groupBy(horizon).agg(*named(estimates))
+    rows = with_expressions(
+        rows.where(f"{horizon} IS NOT NULL"), {"_part": f"spark_partition_id() % {MERGE_TASKS}"}
+    )
+    return rows.groupBy(horizon, "_part").agg(*named(parts)).groupBy(horizon).agg(*named(estimates))

@@ -20,10 +20,10 @@ _SPELLINGS = {
 }
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
     """``file_name`` and ``line_text`` of the text files below a folder, as they arrive."""
     reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
-    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = reader.text(folder, lineSep=line_end, recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
 
 

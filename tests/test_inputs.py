@@ -48,7 +48,7 @@ def test_a_row_is_cut_into_equal_steps_or_refused(spark):
 def test_earlier_folds_take_the_remainder(spark):
     rows = [(n, n, 1, "g", 0.0) for n in range(8)] + [(n, n, 2, "g", 0.0) for n in (8, 9)]
     folded = inputs.assign_folds(frame(spark, SCHEMA, rows), ROLES)
-    assert column(folded, "fold") == [0, 0, 0, 1, 1, 1, 2, 2, 0, 1]
+    assert column(folded, "_fold") == [0, 0, 0, 1, 1, 1, 2, 2, 0, 1]
 
 
 def test_r_squared_and_its_edge_cases(spark):

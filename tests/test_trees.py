@@ -180,6 +180,16 @@ def test_copies_of_one_row_are_spread_over_the_blocks(spark, set_limit):
     assert sum(sizes) == 1200 and max(sizes) < 130
 
 
+def test_a_large_horizon_is_spread_over_all_tasks(spark):
+    rows = signal_rows(4000, leads=[1]) + signal_rows(400, seed=1, leads=[2, 3])
+    examples = horizon_sets(frame(spark, SIGNAL_SCHEMA, rows), SIGNAL_ROLES)
+    per_set = dict.fromkeys("123", 2 * spark.sparkContext.defaultParallelism)
+    blocks = examples.pack(per_set, lambda name, values: values)
+    loads = [sum(block.train_rows for block in task) for task in blocks.glom().collect()]
+    blocks.unpersist()
+    assert max(loads) < 1.5 * len(rows) / len(loads)
+
+
 def test_each_horizon_learns_its_own_signal_and_no_other(spark, set_limit):
     rows = signal_rows(1200)
     models = train_horizons(frame(spark, SIGNAL_SCHEMA, rows), SIGNAL_ROLES, TreeSettings())
