@@ -10,9 +10,10 @@ import json
 import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -39,14 +40,26 @@ SAMPLES_PER_CHUNK = 32
 # Chunks are meant to be at least this many times longer than their overlap, and than their sample.
 SPARSENESS = 8
 
-# Chunks grow beyond their usual size rather than let the cuts or the sample outgrow these.
-MAX_CHUNKS = 2**14
-MAX_SAMPLE_ROWS = 2**24
+# The sample is sorted by as many tasks as it takes to give each about this many of its rows.
+SAMPLE_ROWS_PER_TASK = 2**18
+
+# The cuts are part of the plan. More chunks than this are refused, rather than silently enlarged.
+MAX_CHUNKS = 2**20
 
 # Where a cut lies relative to the rows of its group, or to the rows tied at its place.
 _BEFORE, _AMONG, _AFTER = -1, 0, 1
 
 
+class _Mark(NamedTuple):
+    """A sampled place at which a chunk starts, and those that end its overlaps, as JSON."""
+
+    position: int
+    place: str
+    earlier: str | None
+    later: str | None
+    is_crowded_tie: bool
+
+
 @dataclass(frozen=True)
 class CrowdedGroups:
     """The groups that are too large for one task. False if there are none."""
@@ -136,7 +149,7 @@ class Split:
         kind = "array<struct<before: bigint, chunk: bigint, whole: bigint>>"
         return constant(rows.sparkSession, json.dumps(sizes), kind)[F.col(CHUNK)]
 
-    def add_group(self, marks: Sequence[Row], behind: int, ahead: int) -> None:
+    def add_group(self, marks: Sequence[_Mark], behind: int, ahead: int) -> None:
         """Cut one more group at its sampled marks. Groups must be added in ascending order.
 
         Positions count the group's different sampled places. A chunk borrows back to the position
@@ -217,9 +230,10 @@ class Splitter:
         """
         split = Split(groups, order)
         if groups:
-            marks = self._sample_marks(split, behind, ahead, distinct)
-            for _, group_marks in groupby(marks, lambda mark: mark.group):
-                split.add_group(list(group_marks), behind, ahead)
+            places = self._sample_marks(split, behind, ahead, distinct)
+            for _, own in groupby(places, lambda row: row.group):
+                if marks := _joined_marks(own, behind, ahead):
+                    split.add_group(marks, behind, ahead)
         return split
 
     def _chunk_size(self, partition: Sequence[str], reach: int) -> int:
@@ -230,29 +244,33 @@ class Splitter:
         if not partition:
             worthwhile = max(min(worthwhile, self.row_count / MIN_TASKS), SPARSENESS * _samples(0))
         fair = max(self.row_count / (tasks * CHUNKS_PER_TASK), worthwhile)
-        most_chunks = min(MAX_CHUNKS, MAX_SAMPLE_ROWS / max(2 * reach, 1))
-        smallest = max(2 * reach, self.row_count / most_chunks, 1)
-        return math.ceil(max(min(fair, CHUNK_ROWS.get(spark)), smallest))
+        size = math.ceil(max(min(fair, CHUNK_ROWS.get(spark)), 2 * reach, 1))
+        if self.row_count > size * MAX_CHUNKS:
+            enough = math.ceil(self.row_count / MAX_CHUNKS)
+            raise ValueError(f"{self.row_count} rows need a {CHUNK_ROWS.key} of {enough} or more")
+        return size
 
     def _sample_marks(self, split: Split, behind: int, ahead: int, distinct: bool) -> list[Row]:
-        """The sampled places that end a chunk's worth of each crowded group, in ascending order.
+        """The sampled places that end a chunk's worth of a crowded group, in ascending order.
 
-        The sample has a fixed upper size, and is numbered within one task.
+        Each task numbers one range of the sample. The places at the ends of the ranges are returned
+        too, because the overlap of a mark may reach into the next range.
         """
         partition, order = split.groups.partition, split.order
         size = self._chunk_size(partition, behind + ahead)
-        samples = min(_samples(behind + ahead), size, MAX_SAMPLE_ROWS * size // self.row_count)
+        samples = min(_samples(behind + ahead), size)
+        tasks = math.ceil(self.row_count * samples / size / SAMPLE_ROWS_PER_TASK)
         columns = quoted(dict.fromkeys([*partition, *order]))
         sample = self.rows.where(split.groups.test).select(*columns)
-        places = (
-            sample.sample(False, samples / size, 1)
-            .repartition(1)
-            .groupBy(*columns)
-            .agg(F.expr("1L AS _ties" if distinct else "count(*) AS _ties"))
-        )
-        ascending = [f"{name} NULLS LAST" for name in quoted(order)]
-        along = f"OVER (PARTITION BY _task, _group ORDER BY {', '.join(ascending)})"
+        sample = sample.sample(False, samples / size, 1)
+        ties = F.expr("1L AS _ties" if distinct else "count(*) AS _ties")
+        keys = {"_group": sort_key(partition), "_place": _place(partition, order)}
+        places = with_expressions(sample.groupBy(*columns).agg(ties), keys)
+        places = places.repartitionByRange(tasks, "_place")
+        places = places.withColumn("_task", F.spark_partition_id())
+        along = "OVER (PARTITION BY _task, _group ORDER BY _place)"
         marks = {
+            "task": "_task",
             "group": to_exact_json("_group"),
             "place": to_exact_json("_place"),
             "earlier": to_exact_json(f"lag(_place, {behind}) {along}"),
@@ -260,11 +278,32 @@ class Splitter:
             "position": f"row_number() {along} - 1",
             "is_crowded_tie": f"_ties >= {2 * samples}",
             "is_mark": f"sum(_ties) {along} % {samples} < _ties",
+            "is_at_end": f"lead(_ties, {behind + 1}) {along} IS NULL",
         }
-        keys = {"_group": sort_key(partition), "_place": _place(partition, order)}
-        places = with_expressions(places, {**keys, "_task": "spark_partition_id()"})
-        found = places.select("_place", *named(marks)).where("is_mark")
-        return found.sortWithinPartitions("_place").drop("_place").collect()
+        found = places.select("_place", *named(marks))
+        found = found.where(f"is_mark OR is_at_end OR position < {ahead}")
+        return found.orderBy("_place").drop("_place").collect()
+
+
+def _joined_marks(places: Iterable[Row], behind: int, ahead: int) -> list[_Mark]:
+    """One group's marks, with positions and overlaps that continue from range to range."""
+    known, marks, offset = {}, [], 0
+    for _, own in groupby(places, lambda row: row.task):
+        for row in own:
+            known[offset + row.position] = row.place
+            if row.is_mark:
+                marks.append((offset + row.position, row))
+        offset += row.position + 1
+    return [
+        _Mark(
+            at,
+            row.place,
+            row.earlier or known.get(at - behind),
+            row.later or known.get(at + ahead),
+            row.is_crowded_tie,
+        )
+        for at, row in marks
+    ]
 
 
 def _samples(reach: int) -> int:

@@ -20,19 +20,29 @@ SUFFIXES = {
     "grouped_correlation_weighted": "corr_weighted",
 }
 
+# Values are summed in bands of magnitude, and a row's own value leaves only its own band. Taken off
+# one total, a giant value would cancel the digits of all the others.
+_BANDS = {
+    "small": "abs({value}) < 1e6",
+    "large": "abs({value}) >= 1e6 AND abs({value}) < 1e12",
+    "giant": "abs({value}) >= 1e12",
+}
+_IN_BAND = {name: f"IF({test}, {{value}}, 0D)" for name, test in _BANDS.items()}
+_OTHERS = " + ".join(f"({{{name}}} - {own})" for name, own in _IN_BAND.items())
+
 # Each feature in terms of the row's value, its rank and the aggregates below.
 _FORMULAS = {
     RANK: "{rank}",
     "grouped_zscore": "IF({low} < {high}, try_divide({value} - {mean}, {stddev}), NULL)",
-    "grouped_correlation_weighted": "IF({rows} > 1, ({total} - {value}) / ({rows} - 1), {value})",
+    "grouped_correlation_weighted": "IF({rows} > 1, (" + _OTHERS + ") / ({rows} - 1), {value})",
 }
 _AGGREGATES = {
     "rows": "count(*)",
-    "total": "sum({})",
-    "mean": "avg({})",
-    "stddev": "stddev_samp({})",
-    "low": "min({})",
-    "high": "max({})",
+    "mean": "avg({value})",
+    "stddev": "stddev_samp({value})",
+    "low": "min({value})",
+    "high": "max({value})",
+    **{name: f"sum({own})" for name, own in _IN_BAND.items()},
 }
 
 # Scatters the rows that need no window over about this many small windows.
@@ -93,7 +103,7 @@ def _feature(kind: str, section: Sequence[str], terms: Mapping[str, str]) -> str
 def _window_terms(value: str, partition: Sequence[str]) -> dict[str, str]:
     """The terms of the formulas over a window. Ties get the mean of their first and last place."""
     peers = f"PARTITION BY {', '.join(quoted(partition))}"
-    terms = {name: f"{call.format(value)} OVER ({peers})" for name, call in _AGGREGATES.items()}
+    terms = {n: f"{call.format(value=value)} OVER ({peers})" for n, call in _AGGREGATES.items()}
     ascending = f"OVER ({peers} ORDER BY {value} NULLS LAST)"
     return {**terms, "value": value, "rank": f"(count(*) {ascending} + rank() {ascending}) / 2D"}
 
@@ -124,7 +134,7 @@ def _with_aggregates(
     for index, (name, (kind, source)) in enumerate(features.items()):
         terms = _window_terms(present(source), partition)
         for term, call in _AGGREGATES.items():
-            whole[f"_{term}_{index}"] = call.format(present(source))
+            whole[f"_{term}_{index}"] = call.format(value=present(source))
             terms[term] = f"coalesce(_{term}_{index}, {terms[term]})"
         added[name] = _feature(kind, crowded.partition, terms)
     sections = stored.where(crowded.test).groupBy(*quoted(crowded.partition)).agg(*named(whole))

@@ -50,13 +50,17 @@ class Feature:
     def from_options(cls, options: Mapping, groups: Sequence[str]) -> "Feature":
         """Read a feature as it stands in a configuration file.
 
-        It has ``type`` and ``col``. Along time it may have ``n`` or ``order``, and
-        ``partition_by``. Across peers it may have ``group_cols`` in place of the panel's groups.
+        It has ``type`` and ``col``. Along time it may have ``partition_by``, and ``n`` or, for a
+        difference, ``order``. Across peers it may have ``group_cols`` in place of the panel's
+        groups. Any other key is refused, since ignoring it would compute something else.
         """
         kind, source = options.get("type"), options.get("col")
+        length = "order" if kind == "differencing" else "n"
+        known = [length, "partition_by"] if kind in rolling.SUFFIXES else ["group_cols"]
+        if kind in FEATURE_TYPES and (unused := sorted(set(options) - {"type", "col", *known})):
+            raise ValueError(f"{kind} takes {known}, not {unused}")
         if kind in rolling.SUFFIXES:
-            length = options.get("order" if kind == "differencing" else "n")
-            return cls(kind, source, length, options.get("partition_by") or ())
+            return cls(kind, source, options.get(length), options.get("partition_by") or ())
         own_groups = options.get("group_cols")
         return cls(kind, source, by=groups if own_groups is None else own_groups)
 

@@ -40,7 +40,8 @@ def compare_columns(train: DataFrame, test: DataFrame, columns: Sequence[str]) -
     """Each column's missing rate, mean and standard deviation in both tables.
 
     ``mean_shift`` is in training deviations. ``rule_differs`` warns that the tables, each
-    cleaned by its own statistics, would fill the column in different ways.
+    cleaned by its own statistics, would fill the column in different ways. An empty table's
+    figures are null.
     """
     tables = {"train": train, "test": test}
     train_values, test_values = (
@@ -58,8 +59,10 @@ def compare_columns(train: DataFrame, test: DataFrame, columns: Sequence[str]) -
         for origin in tables
     }
     flagged = [f"coalesce({origin}_missing_rate, 0) >= {number(FLAG_RATE)}" for origin in tables]
+    every_column = train.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS feature")
     return (
         summarise_values(train_values.union(test_values), ["origin"])
+        .unionByName(every_column, allowMissingColumns=True)
         .groupBy("feature")
         .agg(*named(side_by_side))
         .selectExpr(

@@ -83,7 +83,7 @@ def clean_train_and_test(
     sources = {"train": PANEL_TRAIN, "test": PANEL_TEST}
 
     def report(origin: str) -> DataFrame:
-        cleaned = clean(sources[origin].read(spark, data_dir), ALL_FUND_STEPS)
+        cleaned = clean(sources[origin].read(spark, data_dir), steps)
         stored = Table(spark, f"{out_dir}/{origin}").replace(cleaned).read()
         values = _or_null(stored.columns, [*FUND_FEATURES, "volume_log"], "DOUBLE")
         flags = fund_flags(stored.columns)

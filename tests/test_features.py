@@ -5,7 +5,7 @@ import random
 import pytest
 
 from panelcast import Feature, Table, add_features
-from panelcast.operators import cross_section
+from panelcast.operators import chunks, cross_section
 from panelcast.operators.chunks import Splitter
 from panelcast.operators.ordering import number_rows, sort_rows
 from panelcast.plans.features import features_from_specs, read_specs
@@ -96,6 +96,29 @@ def test_features_match_brute_force(spark, set_limit, features, by, chunk_rows):
     assert_matches_brute_force(spark, messy_rows(600), features(by))
 
 
+def test_a_giant_value_does_not_cancel_its_peers(spark):
+    rows = frame(
+        spark, "id bigint, t int, x double", [(1, 0, 1e13), (2, 0, 0.1234567), (3, 0, 0.2)]
+    )
+    result = add_features(rows, [Feature("grouped_correlation_weighted", "x")], "t", "id")
+    assert column(result, "x_corr_weighted") == pytest.approx([0.16172835, 5e12, 5e12], rel=1e-12)
+
+
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_a_sample_that_is_sorted_by_many_tasks_gives_exact_windows(
+    spark, set_limit, monkeypatch, by
+):
+    set_limit(CHUNK_ROWS, CHUNKED)
+    monkeypatch.setattr(chunks, "SAMPLE_ROWS_PER_TASK", 17)
+    assert_matches_brute_force(spark, messy_rows(400), along_time(by))
+
+
+def test_the_chunk_size_holds_for_huge_tables_or_is_refused(spark):
+    assert Splitter(spark.range(0), 10**12)._chunk_size([], 19) == CHUNK_ROWS.default
+    with pytest.raises(ValueError, match="chunkRows of 9536744 or more"):
+        Splitter(spark.range(0), 10**13).crowded([])
+
+
 def test_chunks_from_a_sparse_sample_overlap_enough(spark):
     rows = messy_rows(4000, seed=1)
     assert len(Splitter(frame(spark, MESSY_SCHEMA, rows)).plan([], ["t", "id"], 5, 3).spans[0]) > 3

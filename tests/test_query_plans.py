@@ -5,6 +5,8 @@ import re
 import pytest
 
 from panelcast.plans import cleaning, features
+from panelcast.sources.catalog import PANEL_TRAIN
+from tests.measuring import counting_rows_read
 
 
 def plan_of(result, capsys):
@@ -35,3 +37,15 @@ def test_one_scan_few_shuffles_and_no_python(spark, medium_data, capsys, job, sh
 def test_a_window_reads_only_its_columns(spark, medium_data, capsys):
     plan = plan_of(features.rolling_mean(spark, medium_data), capsys)
     assert "ReadSchema: struct<row_id:bigint,obs_date:date,ret:double>" in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [(features.rolling_mean, 3), (features.grouped_rank, 3), (features.sort_by_time, 4)],
+)
+def test_all_passes_over_the_input_with_those_that_plan(spark, medium_data, job, passes):
+    """A count, a narrow sample and the work itself. A sort also counts the rows of each chunk."""
+    rows = PANEL_TRAIN.read(spark, medium_data).count()
+    with counting_rows_read(spark) as read:
+        job(spark, medium_data).write.format("noop").mode("append").save()
+    assert sum(read) == passes * rows
