@@ -2,7 +2,8 @@
 
 from panelcast.forecasting import FittedForecaster, Forecaster, Recipe, forecast
 from panelcast.models.networks import NetworkSettings
-from panelcast.models.training import Tuning
+from panelcast.models.scoring import Predictor
+from panelcast.models.training import Tuning, train_horizon, train_horizons
 from panelcast.models.trees import TreeSettings
 from panelcast.operators.cleaning import Cleaner, Cleaning, clean, fit_cleaner
 from panelcast.operators.features import Feature, add_features
@@ -17,6 +18,7 @@ __all__ = [
     "FittedForecaster",
     "Forecaster",
     "NetworkSettings",
+    "Predictor",
     "Recipe",
     "Roles",
     "Table",
@@ -27,4 +29,6 @@ __all__ = [
     "clean",
     "fit_cleaner",
     "forecast",
+    "train_horizon",
+    "train_horizons",
 ]

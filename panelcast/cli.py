@@ -13,6 +13,7 @@ from panelcast.plans import (
     backtests,
     cleaning,
     features,
+    feeds,
     forecasts,
     inputs,
     maintenance,
@@ -27,6 +28,7 @@ from panelcast.streaming import jobs as streams
 
 _JOB_MODULES = (
     forecasts,
+    feeds,
     cleaning,
     features,
     inputs,

@@ -5,10 +5,81 @@ from dataclasses import dataclass
 
 import numpy as np
 
-VALUE_BINS = 63
+DEFAULT_BINS = 63
 
-# Code 0 stands for a missing value; the value bins follow in ascending order.
-CODES = VALUE_BINS + 1
+# A code is one byte. Code 0 stands for a missing value; the value bins follow in ascending order.
+MAX_BINS = 254
+
+_SUMMARY_RANGES = 4096
+
+
+@dataclass(frozen=True)
+class ValueCounts:
+    """How many values lie in each of some ascending ranges, and how many are missing.
+
+    A range runs from the least to the greatest of the values that agree in their leading bits. A
+    summary keeps as many bits as leave it a few thousand ranges, so fewer values than that are
+    counted one by one. Summaries of parts merge into exactly the summary of the whole.
+    """
+
+    lows: np.ndarray
+    highs: np.ndarray
+    counts: np.ndarray
+    gaps: float = 0
+
+    def __len__(self) -> int:
+        return len(self.counts)
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> "ValueCounts":
+        """The summary of some values, in which NaN is a gap."""
+        present = np.sort(values[~np.isnan(values)]) + 0.0
+        return cls(present, present, np.ones(len(present)), len(values) - len(present))._coarsened()
+
+    def merged(self, other: "ValueCounts") -> "ValueCounts":
+        """The summary of the values of both."""
+        return self._beside(other)._coarsened()
+
+    def crowded(self, bins: int) -> list[tuple[float, float]]:
+        """The ends of the ranges of several values that hold more than one bin's share."""
+        found = self._only((self.lows < self.highs) & (self.counts * bins > self.counts.sum()))
+        return list(zip(found.lows.tolist(), found.highs.tolist()))
+
+    def refined(self, closer: "ValueCounts") -> "ValueCounts":
+        """This summary with one of its ranges replaced by a summary of that range's values."""
+        return self._only(self.lows != closer.lows[0])._beside(closer)
+
+    def thinned(self, parts: int) -> "ValueCounts":
+        """Neighbours joined into about ``parts`` ranges of equal counts.
+
+        A range that holds a part or more stays by itself, and the others share the remaining parts.
+        """
+        if len(self) <= parts:
+            return self
+        lighter = np.cumsum(np.sort(self.counts))[::-1][:parts]
+        share = (lighter / np.arange(parts, 0, -1)).min()
+        weights, alone = np.minimum(self.counts, share), self.counts >= share
+        part = (np.cumsum(weights) - weights / 2) // share
+        return self._joined((np.diff(part) > 0) | alone[1:] | alone[:-1])
+
+    def _coarsened(self) -> "ValueCounts":
+        lows, highs = self.lows.view(np.uint64), self.highs.view(np.uint64)
+        steps = lows[1:] ^ lows[:-1]
+        surplus = np.sort(steps)[: 1 - _SUMMARY_RANGES]
+        dropped = int(max(surplus.max(initial=0), (lows ^ highs).max(initial=0))).bit_length()
+        return self._joined(steps >> dropped > 0)
+
+    def _joined(self, cuts: np.ndarray) -> "ValueCounts":
+        starts = np.flatnonzero(np.append(len(self) > 0, cuts))
+        lows, highs = self.lows[starts], np.maximum.reduceat(self.highs, starts)
+        return ValueCounts(lows, highs, np.add.reduceat(self.counts, starts), self.gaps)
+
+    def _beside(self, other: "ValueCounts") -> "ValueCounts":
+        columns = np.hstack([[own.lows, own.highs, own.counts] for own in (self, other)])
+        return ValueCounts(*columns, self.gaps + other.gaps)._only(columns[0].argsort())
+
+    def _only(self, picked: np.ndarray) -> "ValueCounts":
+        return ValueCounts(self.lows[picked], self.highs[picked], self.counts[picked], self.gaps)
 
 
 @dataclass(frozen=True)
@@ -17,8 +88,8 @@ class InputBins:
 
     Attributes:
         edges: The ascending upper ends of all value bins but the last.
-        gap_code: The code of a missing value. It is 0 if training met enough gaps to fill a bin,
-            so that each split learns where to send them, and otherwise the bin of the median.
+        gap_code: The code of a missing value. It is 0 if training met any gap, so that each split
+            learns where to send them, and otherwise the bin of the median.
     """
 
     name: str
@@ -26,19 +97,22 @@ class InputBins:
     gap_code: int
 
     @classmethod
-    def from_values(cls, name: str, values: np.ndarray) -> "InputBins":
-        """Bins of about equal counts, or one per value if there are few. NaN is a gap."""
-        present = np.sort(values[~np.isnan(values)])
-        levels = np.unique(present)
-        last_in_bin = levels[:-1]
-        if len(levels) > VALUE_BINS:
-            quantiles = present[np.arange(1, VALUE_BINS) * len(present) // VALUE_BINS]
-            last_in_bin = np.unique(np.minimum(quantiles, levels[-2]))
-        first_in_next = levels[np.searchsorted(levels, last_in_bin, side="right")]
-        edges = last_in_bin / 2 + first_in_next / 2
-        if (len(values) - len(present)) * CODES >= len(values):
-            return cls(name, edges.tolist(), 0)
-        return cls(name, edges.tolist(), 1 + int(edges.searchsorted(present[len(present) // 2])))
+    def of(cls, name: str, values: ValueCounts, count: int = DEFAULT_BINS) -> "InputBins":
+        """Up to ``count`` bins of about equal counts, or one per value if there are that few.
+
+        An input that varies at all, however rarely, gets at least one edge.
+        """
+        bins = next(own for own in map(values.thinned, range(count, 0, -1)) if len(own) <= count)
+        below, above = bins.highs[:-1], bins.lows[1:]
+        middle = below / 2 + above / 2
+        edges = np.where((below <= middle) & (middle < above), middle, below)
+        median = 1 + np.cumsum(bins.counts).searchsorted(bins.counts.sum() // 2, "right")
+        return cls(name, edges.tolist(), 0 if values.gaps else int(median))
+
+    @classmethod
+    def from_values(cls, name: str, values: np.ndarray, count: int = DEFAULT_BINS) -> "InputBins":
+        """The bins of values that are at hand. NaN is a gap."""
+        return cls.of(name, ValueCounts.of(values), count)
 
     def encode(self, values: np.ndarray) -> np.ndarray:
         """The code of each value."""

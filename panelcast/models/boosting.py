@@ -4,40 +4,33 @@ Spark finds each set's bins and packs its rows into blocks. A tree level then ta
 block builds histograms, Spark adds them up, and the sums decide the splits. All the requested
 models advance together, so the horizons, folds and settings of a search share their passes.
 
-If a set's rows fit in a single block there is nothing to add up, and passes would be pure
-overhead. Its models are then spread over tasks instead, each growing its trees without a pause.
+The binned rows are cached once. Only the residuals beside them change, and are checkpointed.
+
+A search needs thousands of levels. It may ask for ``side_by_side`` fitting, which spreads the
+models of a set that fits in one block over tasks instead of its rows. Larger sets take passes
+regardless.
 
 Residuals are whole multiples of a small unit, so their sums do not depend on the order of
 addition. Both ways give the same trees, however the rows are divided and whichever tasks rerun.
 """
 
-import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 
-from panelcast.models.bins import CODES, InputBins, Rules
+from panelcast.models.binning import find_bins
+from panelcast.models.bins import DEFAULT_BINS, InputBins, Rules
 from panelcast.models.growing import CACHED_VALUES, Grower, Grown, Tally
-from panelcast.models.sets import (
-    Block,
-    Targets,
-    TrainingSets,
-    as_matrix,
-    in_batches,
-    sum_over_blocks,
-)
+from panelcast.models.sets import Block, Targets, TrainingSets, cached, in_batches, sum_over_blocks
 from panelcast.models.trees import Leaves, Tree, TreeModel, TreeSettings
+from panelcast.settings import SIDE_BY_SIDE
 from panelcast.sources.scratch import Checkpoints
 
-# About this many rows of a set place the edges of its bins. All its rows then train the trees.
-EDGE_SAMPLE_ROWS = 20_000
-
 # The unit is about the targets' standard deviation divided by two to this power.
 RESIDUAL_BITS = 20
 
@@ -48,7 +41,11 @@ RESIDUAL_BYTES_PER_CORE = 2**30
 
 TREES_PER_CHECKPOINT = 20
 
-# Sets of one block: the fits of one job, and the tasks per core that keep its load even.
+# Every set is divided. Further tasks join in once each has enough to do to pay for its start.
+MIN_BLOCKS = 2
+MIN_VALUES_PER_TASK = 2**19
+
+# Side by side: the fits of one job, and the tasks per core that keep its load even.
 FITS_PER_JOB = 512
 TASKS_PER_CORE = 3
 
@@ -90,17 +87,29 @@ class Fit:
 class TreeTrainer:
     """Holds the binned blocks of some sets for any number of fits. Use it in a ``with`` block."""
 
-    def __init__(self, sets: TrainingSets):
+    def __init__(
+        self, sets: TrainingSets, bin_count: int = DEFAULT_BINS, side_by_side: bool = False
+    ):
         self.sets = sets
         self._context = sets.spark.sparkContext
-        self._bins = bins = _find_bins(sets)
-        full = sets.block_rows
-        self._block_counts = {name: math.ceil(sets.rows(name) / full) for name in sets.names}
+        self._bin_count = bin_count
+        self._bins = bins = find_bins(sets, bin_count)
+        side_by_side = side_by_side or SIDE_BY_SIDE.get(sets.spark)
+        full, all_rows = sets.block_rows, sum(map(sets.rows, sets.names))
+        worthwhile = max(all_rows * len(sets.inputs) // MIN_VALUES_PER_TASK, MIN_BLOCKS)
+        cores = min(self._context.defaultParallelism, worthwhile)
+
+        def block_count(rows: int) -> int:
+            if side_by_side and rows <= full:
+                return 1
+            return max(math.ceil(rows / full), cores * rows // all_rows, MIN_BLOCKS)
+
+        self._block_counts = {name: block_count(sets.rows(name)) for name in sets.names}
 
         def encode(name: str, values: np.ndarray) -> np.ndarray:
             return np.array([one.encode(column) for one, column in zip(bins[name], values.T)]).T
 
-        self._blocks = sets.pack(self._block_counts, encode)
+        self._blocks = sets.pack(self._block_counts, encode, cores)
 
     def __enter__(self) -> "TreeTrainer":
         return self
@@ -122,6 +131,8 @@ class TreeTrainer:
         return [fits[index] for index in range(len(runs))]
 
     def _start(self, index: int, request: FitRequest) -> "_Run":
+        if request.settings.bins != self._bin_count:
+            raise ValueError(f"the rows have {self._bin_count} bins, not {request.settings.bins}")
         usable = self.sets.inputs if request.inputs is None else request.inputs
         columns = tuple(place for place, name in enumerate(self.sets.inputs) if name in usable)
         bins = [self._bins[request.name][place] for place in columns]
@@ -129,7 +140,7 @@ class TreeTrainer:
         return _Run(index, request, columns, bins, *sides)
 
     def _share_of_budgets(self, run: "_Run") -> float:
-        histograms = 8 * run.request.settings.most_leaves * len(run.bins) * CODES
+        histograms = 8 * run.request.settings.most_leaves * sum(b.code_count for b in run.bins)
         residuals = 8 * self.sets.rows(run.name) / self._context.defaultParallelism
         return max(histograms / HISTOGRAM_BYTES, residuals / RESIDUAL_BYTES_PER_CORE)
 
@@ -156,20 +167,22 @@ class TreeTrainer:
         """Grow one tree of every model at a time, keeping the residuals beside the blocks."""
         shared_rules = {(run.name, run.columns): Rules(run.bins) for run in runs}
         rules = {run.index: shared_rules[run.name, run.columns] for run in runs}
-        states = _first_states(self._blocks, runs)
+        residuals = _first_residuals(self._blocks, runs)
+        states = self._blocks.zip(residuals)
         roots, _ = _between_trees(states, runs, rules)
         with Checkpoints(self.sets.spark) as checkpoints:
             while active := [run for run in runs if not run.is_finished]:
                 grown = _grow_together(states, active, rules, roots)
                 trees = {run.index: (run.columns, grown[run.index].tree) for run in active}
-                previous, states = states, _after_trees(states, trees)
+                previous, residuals = residuals, _after_trees(states, trees)
                 if (len(active[0].train_errors) + 1) % TREES_PER_CHECKPOINT == 0:
-                    checkpoints.add(states)
+                    checkpoints.add(residuals)
+                states = self._blocks.zip(residuals)
                 roots, errors = _between_trees(states, active, rules)
                 previous.unpersist()
                 for run in active:
                     run.record(grown[run.index], errors[run.index])
-            states.unpersist()
+            residuals.unpersist()
         return {run.index: run.result() for run in runs}
 
 
@@ -275,19 +288,16 @@ def _boost_block(block: Block, runs: Sequence[_Run]) -> list[tuple[int, Fit]]:
     return [(run.index, run.result()) for run in runs]
 
 
-def _first_states(blocks: RDD[Block], runs: Sequence[_Run]) -> RDD[_State]:
-    scales = {
-        name: {run.index: (run.base, run.unit) for run in own}
-        for name, own in _by_set(runs).items()
-    }
+def _first_residuals(blocks: RDD[Block], runs: Sequence[_Run]) -> RDD[_PerModel]:
+    scales = defaultdict(dict)
+    for run in runs:
+        scales[run.name][run.index] = run.base, run.unit
 
-    def start(block: Block) -> _State:
+    def start(block: Block) -> _PerModel:
         own = scales[block.name].items()
-        residuals = {index: _compact(_residuals(block.labels, *scale)) for index, scale in own}
-        return block._replace(labels=None), residuals
+        return {index: _compact(_residuals(block.labels, *scale)) for index, scale in own}
 
-    wanted = blocks.filter(lambda block: block.name in scales)
-    return wanted.map(start).persist(StorageLevel.MEMORY_AND_DISK)
+    return cached(blocks.map(start))
 
 
 def _between_trees(
@@ -337,19 +347,19 @@ def _answer(state: _State, questions: Mapping[int, _Question]) -> Iterator[tuple
             yield (index, "errors"), _squared_errors(residuals[index], block.train_rows)
 
 
-def _after_trees(states: RDD[_State], trees: Mapping[int, tuple]) -> RDD[_State]:
+def _after_trees(states: RDD[_State], trees: Mapping[int, tuple]) -> RDD[_PerModel]:
     """Subtract each model's newest tree from its residuals, and forget finished models."""
 
-    def update(state: _State) -> _State:
+    def update(state: _State) -> _PerModel:
         block, residuals = state
         updated = {}
         for index in residuals.keys() & trees.keys():
             columns, tree = trees[index]
             leaves = Leaves(_codes(block, columns)).descend(tree.levels)
             updated[index] = _compact(residuals[index] - leaves.values(tree.values)[0])
-        return block, updated
+        return updated
 
-    return states.map(update).filter(lambda state: state[1]).persist(StorageLevel.MEMORY_AND_DISK)
+    return cached(states.map(update))
 
 
 def _codes(block: Block, columns: Sequence[int]) -> np.ndarray:
@@ -369,26 +379,3 @@ def _compact(residual: np.ndarray) -> np.ndarray:
 def _squared_errors(residual: np.ndarray, train_rows: int) -> np.ndarray:
     residual = residual.astype(float, copy=False)
     return np.array([side @ side for side in (residual[:train_rows], residual[train_rows:])])
-
-
-def _by_set(runs: Sequence[_Run]) -> dict[str, list[_Run]]:
-    by_set = defaultdict(list)
-    for run in runs:
-        by_set[run.name].append(run)
-    return by_set
-
-
-def _find_bins(sets: TrainingSets) -> dict[str, list[InputBins]]:
-    """Each set's bins, from training rows picked by their content so that reruns agree."""
-    distinct = {name: max(side.estimated_distinct_rows, 1) for name, side in sets.train.items()}
-    sample = sets.without_holdout().counted(distinct_rows=distinct)
-    sample = sample.where(f"pmod(digest, distinct_rows) < {EDGE_SAMPLE_ROWS}")
-    inputs, columns = sets.inputs, sets.value_columns
-
-    def place_edges(rows: pa.Table) -> pa.Table:
-        rows = rows.take(np.unique(rows["digest"].to_numpy(), return_index=True)[1])
-        found = map(InputBins.from_values, inputs, as_matrix(rows.select(columns).columns).T)
-        return pa.table({"name": rows["name"][:1], "bins": [json.dumps(list(map(asdict, found)))]})
-
-    placed = sample.groupBy("name").applyInArrow(place_edges, "name string, bins string")
-    return {name: [InputBins(**one) for one in json.loads(bins)] for name, bins in placed.collect()}

@@ -189,7 +189,8 @@ class Grower:
             ends = leaves.searchsorted(level_starts).tolist()
             levels = [own[start:stop] for start, stop in zip(ends, ends[1:]) if start < stop]
             gains = np.bincount(own[:, 1], self._gain[leaves], self._rules.input_count)
-            grown.append(Grown(Tree(levels, values[leaves]), gains, rows[leaves].min()))
+            sizes = rows[leaves]
+            grown.append(Grown(Tree(levels, values[leaves], sizes), gains, sizes.min()))
         return grown, values
 
     def _choose(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

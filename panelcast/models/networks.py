@@ -30,6 +30,9 @@ class NetworkSettings:
         l1: Penalty on the absolute input weights.
         l2: Penalty on the squared input weights.
         repeated_steps: Whether all steps hold the same quantities, which then share a scaling.
+        workers: The copies of a network that train in parallel, each on its own share of the rows.
+            There are more where a share would not fit in a block.
+        rounds: How often per epoch the copies are averaged.
     """
 
     cell: str = "lstm"
@@ -43,11 +46,14 @@ class NetworkSettings:
     epochs: int = 10
     repeated_steps: bool = False
     seed: int = 0
+    workers: int = 4
+    rounds: int = 4
 
     def __post_init__(self) -> None:
         if self.cell not in CELL_GATES:
             raise ValueError(f"unknown recurrent cell: {self.cell!r}")
-        if min(self.seq_length, self.batch_size, self.units, self.epochs, self.learning_rate) <= 0:
+        sizes = self.seq_length, self.batch_size, self.units, self.epochs, self.workers, self.rounds
+        if min(*sizes, self.learning_rate) <= 0:
             raise ValueError(f"sizes and the learning rate must be positive: {self}")
         if not 0 <= self.dropout_rate < 1 or min(self.l1, self.l2) < 0:
             raise ValueError(f"dropout must lie in [0, 1) and no penalty be negative: {self}")
@@ -255,16 +261,15 @@ class NetworkModel:
         return output.astype(np.float32).astype(float)
 
     def trained_state(
-        self, inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator
+        self, inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator, stride: float
     ) -> np.ndarray:
-        """The state after one pass of Adam over scaled rows, in shuffled mini-batches."""
+        """The state after Adam has seen scaled rows in order, in steps lengthened by ``stride``."""
         settings, state = self.settings, self.state.copy()
         flat, first, second = state
         gradient = np.zeros_like(flat)
         network = Network(settings, len(self.inputs))
         weights, total = network.layers(flat), network.layers(gradient)
-        order = random.permutation(len(labels))
-        inputs, labels = inputs[order], labels[order].astype(np.float32)
+        labels = labels.astype(np.float32)
         survivor = np.float32(1 / (1 - settings.dropout_rate))
         starts = range(0, len(labels), settings.batch_size)
         for update, start in enumerate(starts, self.updates + 1):
@@ -276,7 +281,7 @@ class NetworkModel:
             first += (1 - _BETA_1) * (gradient - first)
             second += (1 - _BETA_2) * (gradient * gradient - second)
             rate = settings.learning_rate * (1 - _BETA_2**update) ** 0.5 / (1 - _BETA_1**update)
-            flat -= rate * first / (np.sqrt(second) + _EPSILON)
+            flat -= stride * rate * first / (np.sqrt(second) + _EPSILON)
         return state
 
     def to_json(self) -> dict:

@@ -1,13 +1,17 @@
-"""Training recurrent networks as Spark jobs, by averaging weights after every epoch.
+"""Training recurrent networks as Spark jobs, by one rule at every size.
 
-In an epoch each block runs mini-batch Adam over its own rows from the current weights, and the
-results are averaged by row count (McDonald et al. 2010). Every row is seen once per epoch, and
-one pass serves the networks of all sets.
+A set's rows are dealt to ``workers`` blocks, and an epoch has ``rounds`` passes. In each, every
+block runs mini-batch Adam over its next rows from the shared weights, and the results are averaged
+by row count (McDonald et al. 2010). Every row is seen once per epoch, and one pass serves all sets.
+
+Averaging divides each step by the number of workers, so a worker lengthens its steps by that
+number. Every mini-batch then moves the shared weights as far as it would without any workers.
 """
 
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 
@@ -19,10 +23,10 @@ from panelcast.operators.inputs import step_width
 from panelcast.operators.statistics import stack_values
 from panelcast.settings import BROADCAST_BYTES
 
-# An epoch moves the weights as far as one block takes them. So a set is divided only while its
-# blocks keep this many rows, and into more than the usual number only once they are full.
-MIN_BLOCK_ROWS = 4000
-USUAL_BLOCKS = 16
+# Copies can only be averaged while they stay alike. So steps are lengthened by at most this factor,
+# and only as far as a weight cannot then travel further than this within a round.
+MAX_STRIDE = 16
+MAX_TRAVEL = 1.0
 
 # Networks by the name of the set that they learn from.
 Networks = Mapping[str, NetworkModel]
@@ -31,13 +35,12 @@ Networks = Mapping[str, NetworkModel]
 class NetworkTrainer:
     """Holds the scaled blocks of some sets' training rows. Use it in a ``with`` block."""
 
-    def __init__(self, sets: TrainingSets, scalings: Mapping[str, Scaling]):
+    def __init__(self, sets: TrainingSets, scalings: Mapping[str, Scaling], workers: int):
         self.sets = sets = sets.without_holdout()
         self._scalings = scalings
         full = sets.block_rows
         self._block_counts = {
-            name: max(min(side.rows // MIN_BLOCK_ROWS, USUAL_BLOCKS), math.ceil(side.rows / full))
-            for name, side in sets.train.items()
+            name: max(workers, math.ceil(side.rows / full)) for name, side in sets.train.items()
         }
         self._blocks = sets.pack(self._block_counts, lambda name, x: scalings[name].apply(x))
 
@@ -61,31 +64,46 @@ class NetworkTrainer:
 
     def train_epoch(self, models: Networks) -> dict[str, NetworkModel]:
         """Train each network for one more epoch."""
-        trained = {}
-        for name, state in self._mean_over_rows(_weighted_state, models).items():
-            if not np.isfinite(state).all():
-                raise FloatingPointError(f"the network for {name} diverged; scale its targets")
-            model, block_rows = models[name], self.sets.train[name].rows / self._block_counts[name]
-            trained[name] = replace(
-                model,
-                state=state.astype(np.float32),
-                updates=model.updates + math.ceil(block_rows / model.settings.batch_size),
-                epochs=model.epochs + 1,
-            )
-        return trained
+        models = dict(models)
+        for turn in range(max((model.settings.rounds for model in models.values()), default=0)):
+            due = {name: model for name, model in models.items() if turn < model.settings.rounds}
+            strides = {name: self._stride(name, model.settings) for name, model in due.items()}
+            states = self._mean_over_rows(partial(_train_round, turn, strides), due)
+            for name, state in states.items():
+                if not np.isfinite(state).all():
+                    raise FloatingPointError(f"the network for {name} diverged; scale its targets")
+                updates = due[name].updates + self._steps(name, due[name].settings)
+                models[name] = replace(due[name], state=state.astype(np.float32), updates=updates)
+        return {name: replace(model, epochs=model.epochs + 1) for name, model in models.items()}
 
     def train_mse(self, models: Networks) -> dict[str, float]:
         """Each network's mean squared error on its training rows, without dropout."""
         errors = self._mean_over_rows(_squared_error, models)
         return {name: float(error) for name, error in errors.items()}
 
+    def _steps(self, name: str, settings: NetworkSettings) -> int:
+        """The mini-batches of one worker in one round."""
+        rows = self.sets.train[name].rows / self._block_counts[name] / settings.rounds
+        return math.ceil(rows / settings.batch_size)
+
+    def _stride(self, name: str, settings: NetworkSettings) -> float:
+        travel = settings.learning_rate * self._steps(name, settings)
+        return min(self._block_counts[name], MAX_STRIDE, max(MAX_TRAVEL / travel, 1))
+
     def _mean_over_rows(self, measure: Callable, models: Networks) -> dict[str, np.ndarray]:
-        limit, totals = BROADCAST_BYTES.get(self.sets.spark), {}
+        """``measure(block, network)`` gives a sum over some rows of a block, and their number."""
+
+        def totals_of(block: Block, batch: Networks) -> Iterator[tuple]:
+            if block.name in batch:
+                total, rows = measure(block, batch[block.name])
+                yield from (((block.name, "total"), total), ((block.name, "rows"), rows))
+
+        limit, sums = BROADCAST_BYTES.get(self.sets.spark), {}
         for names in in_batches(models, lambda name: models[name].nbytes / limit):
             batch = {name: models[name] for name in names}
             size = 2 * sum(model.nbytes for model in batch.values())
-            totals |= sum_over_blocks(self._blocks, measure, batch, size)
-        return {name: totals[name] / self.sets.train[name].rows for name in models}
+            sums |= sum_over_blocks(self._blocks, totals_of, batch, size)
+        return {n: sums[n, "total"] / sums[n, "rows"] for n in models if sums[n, "rows"]}
 
 
 def find_scalings(sets: TrainingSets, settings: NetworkSettings) -> dict[str, Scaling]:
@@ -112,17 +130,21 @@ def find_scalings(sets: TrainingSets, settings: NetworkSettings) -> dict[str, Sc
 
 def fit_networks(sets: TrainingSets, settings: NetworkSettings) -> dict[str, NetworkModel]:
     """Scale each set and train a network on it."""
-    with NetworkTrainer(sets, find_scalings(sets, settings)) as trainer:
+    with NetworkTrainer(sets, find_scalings(sets, settings), settings.workers) as trainer:
         return trainer.fit(settings)
 
 
-def _weighted_state(block: Block, models: Networks) -> Iterator[tuple[str, np.ndarray]]:
-    if model := models.get(block.name):
-        random = np.random.default_rng([model.settings.seed, model.epochs, block.number])
-        state = model.trained_state(block.inputs, block.labels, random)
-        yield block.name, state.astype(float) * block.train_rows
+def _train_round(
+    turn: int, strides: Mapping[str, float], block: Block, model: NetworkModel
+) -> tuple[np.ndarray, int]:
+    seed = [model.settings.seed, model.epochs, block.number]
+    rows = np.random.default_rng(seed).permutation(block.train_rows)[turn :: model.settings.rounds]
+    dropout = np.random.default_rng([*seed, turn + 1])
+    state = model.trained_state(
+        block.inputs[rows], block.labels[rows], dropout, strides[block.name]
+    )
+    return state.astype(float) * len(rows), len(rows)
 
 
-def _squared_error(block: Block, models: Networks) -> Iterator[tuple[str, np.ndarray]]:
-    if model := models.get(block.name):
-        yield block.name, np.square(model.predict_scaled(block.inputs) - block.labels).sum()
+def _squared_error(block: Block, model: NetworkModel) -> tuple[float, int]:
+    return np.square(model.predict_scaled(block.inputs) - block.labels).sum(), block.train_rows

@@ -1,17 +1,73 @@
 """Applying models to tables and streams, without a shuffle."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.models.sets import as_matrix, in_batches, model_input, set_name
 from panelcast.models.training import Model
+from panelcast.models.trees import TreeModel
 from panelcast.roles import require_columns, require_numeric
 from panelcast.session import ship_package
 from panelcast.settings import BROADCAST_BYTES
+from panelcast.sources.scratch import materialize
+
+_EXPLANATION = "prediction double, base_value double, contributions array<double>"
+
+
+class Predictor:
+    """Models by name, for any number of tables or micro-batches.
+
+    If all models together fit the broadcast limit, they are broadcast once. Otherwise they take
+    turns: a batch of them is broadcast, its rows are scored and stored, and the batch is released.
+    """
+
+    def __init__(self, models: Mapping[str, Model]):
+        self.models = dict(models)
+        self.inputs = list(dict.fromkeys(name for own in models.values() for name in own.inputs))
+        self._shared: Broadcast | None = None
+
+    def predict(self, rows: DataFrame, *by: str, output: str = "prediction") -> DataFrame:
+        """Score each row with the model named after its ``by`` columns; drop rows without one."""
+        return self._apply(rows, by, output, _predictions)
+
+    def explain(self, rows: DataFrame, *by: str, output: str = "explanation") -> DataFrame:
+        """The same for trees: ``prediction``, ``base_value`` and ``contributions`` by ``inputs``.
+
+        See ``TreeModel.explain`` for the rule.
+        """
+        if not all(isinstance(model, TreeModel) for model in self.models.values()):
+            raise ValueError("only the predictions of trees can be explained")
+        return self._apply(rows, by, output, _explanations)
+
+    def _apply(self, rows: DataFrame, by: tuple[str, ...], output: str, udf: Callable) -> DataFrame:
+        require_columns(rows, by)
+        require_numeric(rows, sorted(self.inputs))
+        spark = rows.sparkSession
+        ship_package(spark)
+        arguments = [F.expr(set_name(*by)), *(F.expr(model_input(name)) for name in self.inputs)]
+
+        def scored(models: Mapping[str, Model], shared: Broadcast) -> DataFrame:
+            own = rows.where(_has_model(models, by))
+            return own.withColumn(output, udf(shared, self.inputs)(*arguments))
+
+        limit = BROADCAST_BYTES.get(spark)
+        batches = in_batches(self.models, lambda name: self.models[name].nbytes / limit)
+        if len(batches) <= 1:
+            self._shared = self._shared or spark.sparkContext.broadcast(self.models)
+            return scored(self.models, self._shared)
+        parts = []
+        for names in batches:
+            models = {name: self.models[name] for name in names}
+            shared = spark.sparkContext.broadcast(models)
+            parts.append(materialize(scored(models, shared)))
+            shared.destroy()
+        return reduce(DataFrame.union, parts)
 
 
 def predict(
@@ -19,18 +75,9 @@ def predict(
 ) -> DataFrame:
     """Score each row with the model named after its ``by`` columns, such as its horizon.
 
-    Rows without a model are dropped; ``without_model`` returns them. A model's size is bounded
-    by its settings, not by the data, and models are broadcast in batches of a checked size.
+    Rows without a model are dropped; ``without_model`` returns them.
     """
-    require_columns(rows, by)
-    require_numeric(rows, sorted({name for model in models.values() for name in model.inputs}))
-    spark = rows.sparkSession
-    ship_package(spark)
-    limit = BROADCAST_BYTES.get(spark)
-    batches = in_batches(models, lambda name: models[name].nbytes / limit)
-    scores = [_score(rows, {name: models[name] for name in batch}, by) for batch in batches]
-    prediction = F.coalesce(*scores, F.lit(None).cast("double"))
-    return rows.where(_has_model(models, by)).withColumn(output, prediction)
+    return Predictor(models).predict(rows, *by, output=output)
 
 
 def without_model(rows: DataFrame, models: Mapping[str, Model], *by: str) -> DataFrame:
@@ -42,21 +89,38 @@ def _has_model(models: Mapping[str, Model], by: tuple[str, ...]) -> Column:
     return F.expr(set_name(*by)).isin(list(models))
 
 
-def _score(rows: DataFrame, models: Mapping[str, Model], by: tuple[str, ...]) -> Column:
-    """The prediction of these models; null for a row that is not theirs."""
-    inputs = list(dict.fromkeys(name for model in models.values() for name in model.inputs))
-    shared = rows.sparkSession.sparkContext.broadcast(dict(models))
-
+def _predictions(shared: Broadcast, inputs: list[str]) -> Callable[..., Column]:
     @F.arrow_udf("double")
     def score(names: pa.Array, *columns: pa.Array) -> pa.Array:
-        values, routes = as_matrix(columns), names.dictionary_encode()
-        route = routes.indices.fill_null(-1).to_numpy()
-        predictions, unscored = np.zeros(len(names)), np.ones(len(names), bool)
-        for code, name in enumerate(routes.dictionary.to_pylist()):
-            if model := shared.value.get(name):
-                own = np.flatnonzero(route == code)
-                places = [inputs.index(column) for column in model.inputs]
-                predictions[own], unscored[own] = model.predict(values[np.ix_(own, places)]), False
-        return pa.array(predictions, mask=unscored)
-
-    return score(F.expr(set_name(*by)), *(F.expr(model_input(name)) for name in inputs))
+        values, predictions = as_matrix(columns), np.zeros(len(names))
+        for model, rows, cells in _routes(shared.value, inputs, names):
+            predictions[rows] = model.predict(values[cells])
+        return pa.array(predictions)
+
+    return score
+
+
+def _explanations(shared: Broadcast, inputs: list[str]) -> Callable[..., Column]:
+    @F.arrow_udf(_EXPLANATION)
+    def explain(names: pa.Array, *columns: pa.Array) -> pa.Array:
+        values = as_matrix(columns)
+        (predictions, bases), parts = np.zeros((2, len(names))), np.zeros(values.shape)
+        for model, rows, cells in _routes(shared.value, inputs, names):
+            predictions[rows] = model.predict(values[cells])
+            bases[rows], parts[cells] = model.explain(values[cells])
+        lists = pa.ListArray.from_arrays(np.arange(len(names) + 1) * len(inputs), parts.ravel())
+        return pa.StructArray.from_arrays(
+            [predictions, bases, lists], ["prediction", "base_value", "contributions"]
+        )
+
+    return explain
+
+
+def _routes(models: Mapping[str, Model], inputs: list[str], names: pa.Array) -> Iterator[tuple]:
+    """Each model that some rows name, with those rows and the cells of its own inputs in them."""
+    routes = names.dictionary_encode()
+    route = routes.indices.fill_null(-1).to_numpy()
+    for code, name in enumerate(routes.dictionary.to_pylist()):
+        if model := models.get(name):
+            rows = np.flatnonzero(route == code)
+            yield model, rows, np.ix_(rows, [inputs.index(column) for column in model.inputs])

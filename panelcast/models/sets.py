@@ -1,13 +1,16 @@
 """Labelled rows divided into named training sets, and packed into blocks of bounded size."""
 
+import gc
 import math
 from collections.abc import Callable, Collection, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +53,6 @@ class Targets:
     """The size of one side of a set, and the mean and population variance of its targets."""
 
     rows: int = 0
-    estimated_distinct_rows: int = 0
     mean: float | None = None
     variance: float | None = None
 
@@ -167,10 +169,15 @@ class TrainingSets:
         return with_set_numbers(rows, "name", **per_set)
 
     def pack(
-        self, block_counts: Mapping[str, int], encode: Callable[[str, np.ndarray], np.ndarray]
+        self,
+        block_counts: Mapping[str, int],
+        encode: Callable[[str, np.ndarray], np.ndarray],
+        cores: int | None = None,
     ) -> RDD[Block]:
         """Deal each set's rows into so many blocks, encode their inputs, and cache the blocks.
 
+        ``cores`` says how many are worth keeping busy, if not all of the cluster's.
+
         A block's rows and their order depend on the set's content alone. So a block that is lost
         with its executor is rebuilt exactly, and the layout of the input changes no model.
 
@@ -186,7 +193,8 @@ class TrainingSets:
         )
         shares = rows.selectExpr("*", "explode(sequence(0, least(copies, ways) - 1)) AS share")
         number = "(pmod(digest, blocks) + share) % blocks"
-        tasks, task = self._tasks(sum(counts), f"(first_block + {number})")
+        cores = cores or self.spark.sparkContext.defaultParallelism
+        tasks, task = _tasks(sum(counts), f"(first_block + {number})", cores)
         dealt = {
             "number": number,
             "task": f"CAST({task} AS INT)",
@@ -197,25 +205,24 @@ class TrainingSets:
         def pack_block(rows: pa.Table) -> pa.Table:
             return _packed(rows, columns, encode)
 
-        return (
+        return cached(
             shares.select(*self.examples.columns, *named(dealt))
             .repartitionById(tasks, "task")
             .groupBy("task", "name", "number")
             .applyInArrow(pack_block, _PACKED_SCHEMA)
             .rdd.map(_unpacked)
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
 
-    def _tasks(self, blocks: int, block: str) -> tuple[int, str]:
-        """How many tasks share the blocks, and an expression for the task of a block.
 
-        While there is one task per core, each gets an equal part of every set. With more, a task
-        gets neighbouring blocks, whose results it can add up before they are shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if blocks <= cores * BLOCKS_PER_TASK:
-            return max(min(blocks, cores), 1), f"{block} % {cores}"
-        return math.ceil(blocks / BLOCKS_PER_TASK), f"{block} DIV {BLOCKS_PER_TASK}"
+def _tasks(blocks: int, block: str, cores: int) -> tuple[int, str]:
+    """How many tasks share the blocks, and an expression for the task of a block.
+
+    While there is one task per core, each gets an equal part of every set. With more, a task
+    gets neighbouring blocks, whose results it can add up before they are shuffled.
+    """
+    if blocks <= cores * BLOCKS_PER_TASK:
+        return max(min(blocks, cores), 1), f"{block} % {cores}"
+    return math.ceil(blocks / BLOCKS_PER_TASK), f"{block} DIV {BLOCKS_PER_TASK}"
 
 
 def model_input(column: str) -> str:
@@ -231,6 +238,12 @@ def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns]).T
 
 
+def cached(items: RDD) -> RDD:
+    """Cache items one by one, which lets two such RDDs be zipped without being copied first."""
+    singly = items._reserialize(BatchedSerializer(CPickleSerializer(), 1))
+    return singly.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def sum_over_blocks(
     blocks: RDD,
     measure: Callable[[Any, Any], Iterable[tuple[Hashable, np.ndarray]]],
@@ -240,13 +253,14 @@ def sum_over_blocks(
     """One pass of training: add up, by key, the arrays that ``measure(block, shared)`` yields.
 
     Args:
-        shared: What the pass needs to know of the models. Callers bound its size.
+        shared: What the pass needs to know of the models. It travels with the tasks' code, and
+            callers bound its size.
         result_bytes: The size of all the sums together.
     """
-    broadcast = blocks.context.broadcast(shared)
 
     def sum_task(task: int, items: Iterable) -> Iterable:
-        parts = (part for item in items for part in measure(item, broadcast.value))
+        _settle_worker()
+        parts = (part for item in items for part in measure(item, shared))
         return (((key, task), total) for key, total in _sum_by_key(parts).items())
 
     partials, width = blocks.mapPartitionsWithIndex(sum_task), blocks.getNumPartitions()
@@ -255,7 +269,6 @@ def sum_over_blocks(
         merged = partials.map(lambda part: ((part[0][0], part[0][1] // MERGE_FAN_IN), part[1]))
         partials = merged.reduceByKey(np.add, min(blocks.getNumPartitions(), 8 * width))
     collected = sorted(partials.collect(), key=lambda part: part[0][1])
-    broadcast.destroy()
     return _sum_by_key((key, total) for (key, _), total in collected)
 
 
@@ -276,6 +289,15 @@ _PACKED_SCHEMA = (
 )
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt a worker's loaded modules from the garbage collection that follows each of its tasks.
+
+    Going through them takes several times as long as a pass over a small block.
+    """
+    gc.freeze()
+
+
 def _packed(rows: pa.Table, columns: Sequence[str], encode: Callable) -> pa.Table:
     rows = rows.sort_by([("held_out", "ascending"), ("digest", "ascending")])
     name, copies = rows["name"][0].as_py(), rows["copies"].to_numpy()
@@ -300,7 +322,6 @@ def _unpacked(row: Row) -> Block:
 def _summarise(examples: DataFrame) -> dict[tuple[str, bool], Targets]:
     fields = {
         "rows": "count(*)",
-        "estimated_distinct_rows": "approx_count_distinct(digest, 0.1)",
         "mean": aggregates.mean("label"),
         "variance": aggregates.population_variance("label"),
     }

@@ -1,27 +1,30 @@
 """From a prepared panel and a model choice to one model per horizon."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from panelcast.functions.scalar import quote
 from panelcast.models.boosting import Fit, FitRequest, TreeTrainer
 from panelcast.models.networks import CELL_GATES, NetworkModel, NetworkSettings
 from panelcast.models.recurrent import fit_networks
 from panelcast.models.search_space import SEARCH_SPACES, SearchSpace
 from panelcast.models.sets import TrainingSets, set_name
-from panelcast.models.trees import GROWTHS, TreeModel, TreeSettings
+from panelcast.models.trees import FAMILY_DEFAULTS, GROWTHS, TreeModel, TreeSettings
 from panelcast.models.tuning import (
     DEFAULT_TRIALS,
     CrossValidationScorer,
     TrainingScorer,
+    Trial,
     best_trials,
     fold_sets,
     search_grid,
     search_ranges,
 )
 from panelcast.operators.inputs import DEFAULT_FOLDS
-from panelcast.roles import Roles
+from panelcast.roles import Roles, require_columns
 
 Model = TreeModel | NetworkModel
 ModelSettings = TreeSettings | NetworkSettings
@@ -53,18 +56,38 @@ class Tuning:
             raise ValueError("tuning needs at least one trial and two folds")
 
 
-def model_settings(choice: str | ModelSettings, network: Mapping | None = None) -> ModelSettings:
-    """The settings for a named model choice. ``network`` adjusts a network's; trees ignore it."""
+@dataclass(frozen=True)
+class Trained:
+    """A horizon's model and rows, and the best R² of its grid and trials if it was tuned."""
+
+    name: str
+    model: Model
+    train_rows: int
+    grid_r2: float | None = None
+    trial_r2: float | None = None
+
+    @property
+    def notes(self) -> dict:
+        """The figures, as a ``ModelStore`` keeps them beside a model."""
+        return {"train_rows": self.train_rows, "grid_r2": self.grid_r2, "trial_r2": self.trial_r2}
+
+
+def model_settings(
+    choice: str | ModelSettings, network: Mapping | None = None, trees: Mapping | None = None
+) -> ModelSettings:
+    """The settings for a named model choice, adjusted by ``network`` or ``trees``, as it may be."""
     if isinstance(choice, ModelSettings):
         return choice
     if choice in GROWTHS or choice in _LIBRARY_NAMES:
-        return TreeSettings(growth=_LIBRARY_NAMES.get(choice, choice))
-    if choice not in CELL_GATES:
+        kind, base, changes = "tree", TreeSettings(_LIBRARY_NAMES.get(choice, choice)), trees or {}
+    elif choice in CELL_GATES:
+        kind, base, changes = "network", NetworkSettings(choice), network or {}
+    else:
         raise ValueError(f"unknown model {choice!r}; choose one of {[*GROWTHS, *CELL_GATES]}")
-    adjustable = {setting.name for setting in fields(NetworkSettings)} - {"cell"}
-    if unknown := sorted(set(network or {}) - adjustable):
-        raise ValueError(f"unknown network settings: {unknown}")
-    return NetworkSettings(cell=choice, **(network or {}))
+    adjustable = {setting.name for setting in fields(base)} - {"cell", "growth"}
+    if unknown := sorted(set(changes) - adjustable):
+        raise ValueError(f"unknown {kind} settings: {unknown}")
+    return replace(base, **changes)
 
 
 def horizon_sets(
@@ -79,7 +102,7 @@ def fit_models(sets: TrainingSets, settings: ModelSettings) -> dict[str, Model]:
     """Fit one untuned model to each set."""
     if isinstance(settings, NetworkSettings):
         return fit_networks(sets, settings)
-    with TreeTrainer(sets) as trainer:
+    with TreeTrainer(sets, settings.bins) as trainer:
         return fit_trees(trainer, dict.fromkeys(sets.names, settings))
 
 
@@ -89,27 +112,73 @@ def train_horizons(
     settings: ModelSettings,
     tuning: Tuning | None = None,
     top_n: int | None = None,
+    inputs: Sequence[str] | None = None,
 ) -> dict[str, Model]:
     """Train an independent model on the labelled rows of each horizon.
 
     Args:
         tuning: Tune the trees of every horizon that has two rows per fold.
         top_n: Refit the trees on their so many most important inputs.
+        inputs: The columns to learn from, if not all that have no role.
 
     Networks are neither tuned nor narrowed.
     """
-    sets = horizon_sets(rows, roles)
+    trained = train_and_report(rows, roles, settings, tuning, top_n, inputs)
+    return {name: own.model for name, own in trained.items()}
+
+
+def train_horizon(
+    rows: DataFrame,
+    roles: Roles,
+    horizon: object,
+    inputs: Sequence[str] | None = None,
+    model: str | ModelSettings = "depthwise",
+    tune: bool | Tuning = True,
+    top_n: int | None = None,
+    side_by_side: bool = False,
+) -> Trained | None:
+    """Train one horizon on chosen inputs; None if it has no labelled row.
+
+    Untuned trees that are chosen by name get their ``FAMILY_DEFAULTS``. An unknown model or input
+    is refused before any row is read. For ``side_by_side``, see ``models.boosting``.
+    """
+    settings = model_settings(model)
+    if isinstance(model, str) and isinstance(settings, TreeSettings):
+        settings = FAMILY_DEFAULTS[settings.growth]
+    require_columns(rows, [roles.horizon])
+    own = rows.where(F.col(quote(roles.horizon)) == horizon)
+    tuning = Tuning() if tune is True else tune or None
+    trained = train_and_report(own, roles, settings, tuning, top_n, inputs, side_by_side)
+    return next(iter(trained.values()), None)
+
+
+def train_and_report(
+    rows: DataFrame,
+    roles: Roles,
+    settings: ModelSettings,
+    tuning: Tuning | None = None,
+    top_n: int | None = None,
+    inputs: Sequence[str] | None = None,
+    side_by_side: bool = False,
+) -> dict[str, Trained]:
+    """``train_horizons``, with what was measured on the way. Tuning implies ``side_by_side``."""
+    sets, grid, trials = horizon_sets(rows, roles, inputs), {}, {}
     if isinstance(settings, NetworkSettings):
-        return fit_networks(sets, settings)
-    with TreeTrainer(sets) as trainer:
-        chosen, models = dict.fromkeys(sets.names, settings), {}
-        if tuning:
-            winners, models = _tune(trainer, rows, roles, settings, tuning)
-            chosen |= winners
-        models |= fit_trees(trainer, {n: own for n, own in chosen.items() if n not in models})
-        if top_n and top_n < len(sets.inputs):
-            return {name: fit.model for name, fit in refit_on_top(trainer, models, top_n).items()}
-        return models
+        models = fit_networks(sets, settings)
+    else:
+        with TreeTrainer(sets, settings.bins, side_by_side or bool(tuning)) as trainer:
+            chosen, models = dict.fromkeys(sets.names, settings), {}
+            if tuning:
+                grid, trials, models = _tune(trainer, rows, roles, settings, tuning)
+                chosen |= {name: trial.settings for name, trial in trials.items()}
+            models |= fit_trees(trainer, {n: own for n, own in chosen.items() if n not in models})
+            if top_n and top_n < len(sets.inputs):
+                models = {n: fit.model for n, fit in refit_on_top(trainer, models, top_n).items()}
+    scores = {name: (grid[name].score, trial.score) for name, trial in trials.items()}
+    return {
+        name: Trained(name, model, sets.train[name].rows, *scores.get(name, ()))
+        for name, model in models.items()
+    }
 
 
 def fit_trees(trainer: TreeTrainer, chosen: Mapping[str, TreeSettings]) -> dict[str, TreeModel]:
@@ -131,11 +200,12 @@ def refit_on_top(
 
 def _tune(
     trainer: TreeTrainer, rows: DataFrame, roles: Roles, base: TreeSettings, tuning: Tuning
-) -> tuple[dict[str, TreeSettings], dict[str, TreeModel]]:
-    """The winning settings, and those winners' models that the search fitted to all rows."""
+) -> tuple[dict[str, Trial], dict[str, Trial], dict[str, TreeModel]]:
+    """The winners of the grid and of the trials, and any that the search fitted to all rows."""
     space = tuning.space or SEARCH_SPACES[base.growth]
     on_training_rows = TrainingScorer(trainer)
-    with TreeTrainer(fold_sets(rows, roles, trainer.sets.inputs, tuning.folds)) as fold_trainer:
+    folds = fold_sets(rows, roles, trainer.sets.inputs, tuning.folds)
+    with TreeTrainer(folds, base.bins, side_by_side=True) as fold_trainer:
         on_folds = CrossValidationScorer(fold_trainer)
         grid = best_trials(search_grid(on_folds, on_folds.names, base, space))
         trials = search_ranges(
@@ -147,5 +217,4 @@ def _tune(
             starts={name: trial.settings for name, trial in grid.items()},
             seed=tuning.seed,
         )
-    winners = {name: trial.settings for name, trial in best_trials(trials).items()}
-    return winners, on_training_rows.best_models
+    return grid, best_trials(trials), on_training_rows.best_models

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from panelcast.models.bins import CODES, InputBins
+from panelcast.models.bins import DEFAULT_BINS, MAX_BINS, InputBins
 
 GROWTHS = ("depthwise", "leafwise", "symmetric")
 
@@ -25,6 +26,8 @@ class TreeSettings:
             level, down to ``max_depth``, sparing the nodes that it would split too unevenly.
         l1_penalty: Taken off the size of a leaf's residual sum.
         l2_penalty: Added to a leaf's row count.
+        bins: The most ranges, from 4 to 254, into which an input's values are divided. More bins
+            allow finer thresholds and make every level's histograms larger.
     """
 
     growth: str = "depthwise"
@@ -35,6 +38,7 @@ class TreeSettings:
     min_leaf_rows: int = 10
     l1_penalty: float = 0.0
     l2_penalty: float = 1.0
+    bins: int = DEFAULT_BINS
 
     def __post_init__(self) -> None:
         if self.growth not in GROWTHS:
@@ -43,6 +47,8 @@ class TreeSettings:
             raise ValueError(f"trees, depth, splits and leaf rows must be positive: {self}")
         if self.learning_rate <= 0 or min(self.l1_penalty, self.l2_penalty) < 0:
             raise ValueError(f"the learning rate must be positive and no penalty negative: {self}")
+        if not 4 <= self.bins <= MAX_BINS:
+            raise ValueError(f"bins must lie between 4 and {MAX_BINS}, not {self.bins}")
 
     @property
     def most_leaves(self) -> int:
@@ -50,8 +56,22 @@ class TreeSettings:
         return self.max_leaves if self.growth == "leafwise" else 2**self.max_depth
 
 
+# The customary untuned settings of each way of growing trees.
+FAMILY_DEFAULTS = {
+    "depthwise": TreeSettings(
+        "depthwise", trees=100, max_depth=6, learning_rate=0.3, min_leaf_rows=1, l2_penalty=1.0
+    ),
+    "leafwise": TreeSettings(
+        "leafwise", trees=100, max_leaves=31, learning_rate=0.1, min_leaf_rows=20, l2_penalty=0.0
+    ),
+    "symmetric": TreeSettings(
+        "symmetric", trees=1000, max_depth=6, learning_rate=0.03, min_leaf_rows=1, l2_penalty=3.0
+    ),
+}
+
+
 class Tree(NamedTuple):
-    """A matrix of forks per level, and the value of each leaf.
+    """A matrix of forks per level, and the value and the training rows of each leaf.
 
     A fork is ``(leaf, input, first, width)``. It makes the next leaf from those rows of ``leaf``
     whose code of ``input`` is at most ``width`` above ``first``. Codes wrap around like bytes, so
@@ -60,6 +80,30 @@ class Tree(NamedTuple):
 
     levels: Sequence[np.ndarray]
     values: np.ndarray
+    rows: np.ndarray | None = None
+
+    def expected_values(self) -> list[np.ndarray]:
+        """Before the first level and after each: the mean value of every leaf's training rows."""
+        if self.rows is None:
+            raise ValueError("this tree was saved without its leaves' row counts; train it again")
+        totals, rows, means = self.values * self.rows, self.rows.astype(float), [self.values]
+        for forks in reversed(self.levels):
+            parents = len(rows) - len(forks)
+            for sums in (totals, rows):
+                np.add.at(sums, forks[:, 0], sums[parents:].copy())
+            totals, rows = totals[:parents], rows[:parents]
+            means.append(totals / rows)
+        return means[::-1]
+
+    def to_json(self) -> list:
+        """The tree as plain values."""
+        of_leaves = (own.tolist() for own in (self.values, self.rows) if own is not None)
+        return [[forks.tolist() for forks in self.levels], *of_leaves]
+
+    @classmethod
+    def from_json(cls, saved: list) -> "Tree":
+        """The inverse of ``to_json``."""
+        return cls([*map(np.array, saved[0])], *map(np.array, saved[1:]))
 
 
 class Leaves:
@@ -87,6 +131,10 @@ class Leaves:
         """Per tree, the value of each row's leaf."""
         return of_leaves.take(self.of_row, mode="wrap")
 
+    @cached_property
+    def _code_count(self) -> int:
+        return int(self._codes.max(initial=0)) + 1
+
     def _compare(self, forks: np.ndarray, first_new: int) -> None:
         number = self.of_row.dtype.type
         for new_leaf, (leaf, column, first, width) in enumerate(forks.tolist(), first_new):
@@ -100,13 +148,13 @@ class Leaves:
         rows, leaves = self._codes.shape[1], np.arange(len(self._tree), dtype=self.of_row.dtype)
         first_code = np.zeros(first_new, np.intp)
         first_code[leaf] = column * rows
-        target = leaves[:first_new, None].repeat(CODES, 1)
-        moves = (np.arange(CODES) - first) & 255 <= width
+        target = leaves[:first_new, None].repeat(self._code_count, 1)
+        moves = (np.arange(self._code_count) - first) & 255 <= width
         target[leaf[:, 0]] = np.where(moves, leaves[first_new:, None], leaf)
         own = self.of_row.astype(np.intp)
         position = first_code.take(own, mode="wrap")
         position += np.arange(rows)
-        own *= CODES
+        own *= self._code_count
         own += self._codes.take(position, mode="wrap")
         self.of_row = target.take(own, mode="wrap")
 
@@ -131,7 +179,7 @@ class TreeModel:
     def nbytes(self) -> int:
         """The memory that the trees and bins take."""
         leaves = sum(len(tree.values) for tree in self.trees)
-        return 8 * (CODES * len(self.bins) + 5 * leaves)
+        return 8 * (sum(bins.code_count for bins in self.bins) + 6 * leaves)
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the total gain, from the largest down, ties by name."""
@@ -141,12 +189,33 @@ class TreeModel:
 
     def predict(self, values: np.ndarray) -> np.ndarray:
         """Predict for a matrix with one column per input and NaN for a missing value."""
-        codes = np.array([bins.encode(column) for bins, column in zip(self.bins, values.T)])
-        total = np.zeros(len(values))
+        codes, total = self._encode(values), np.zeros(len(values))
         for tree in self.trees:
             total += Leaves(codes).descend(tree.levels).values(tree.values)[0]
         return self.base + self.unit * total
 
+    def explain(self, values: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean prediction on the training rows, and per row and input what is added to that.
+
+        Each split on a row's path credits its input with the change in the mean value of the
+        training rows that are still on that path.
+        """
+        codes, mean, parts = self._encode(values), 0.0, np.zeros(values.shape)
+        for tree in self.trees:
+            leaves, expected = Leaves(codes), tree.expected_values()
+            mean += expected[0][0]
+            for forks, before, after in zip(tree.levels, expected, expected[1:]):
+                split_on = np.full(len(before), -1)
+                split_on[forks[:, 0]] = forks[:, 1]
+                parent = leaves.of_row[0].copy()
+                child = leaves.descend([forks]).of_row[0]
+                rows = np.flatnonzero(split_on[parent] >= 0)
+                parts[rows, split_on[parent[rows]]] += after[child[rows]] - before[parent[rows]]
+        return self.base + self.unit * mean, self.unit * parts
+
+    def _encode(self, values: np.ndarray) -> np.ndarray:
+        return np.array([bins.encode(column) for bins, column in zip(self.bins, values.T)])
+
     def to_json(self) -> dict:
         """The model as plain values."""
         return {
@@ -154,7 +223,7 @@ class TreeModel:
             "bins": [asdict(bins) for bins in self.bins],
             "base": self.base,
             "unit": self.unit,
-            "trees": [[[f.tolist() for f in t.levels], t.values.tolist()] for t in self.trees],
+            "trees": [tree.to_json() for tree in self.trees],
             "gains": list(self.gains),
         }
 
@@ -166,6 +235,6 @@ class TreeModel:
             [InputBins(**bins) for bins in saved["bins"]],
             saved["base"],
             saved["unit"],
-            [Tree([*map(np.array, levels)], np.array(values)) for levels, values in saved["trees"]],
+            [Tree.from_json(tree) for tree in saved["trees"]],
             saved["gains"],
         )

@@ -125,7 +125,8 @@ def _tree_candidates(sets: TrainingSets) -> Candidates:
 
 
 def _network_candidates(sets: TrainingSets) -> Candidates:
-    with NetworkTrainer(sets, find_scalings(sets, NetworkSettings())) as trainer:
+    usual = NetworkSettings()
+    with NetworkTrainer(sets, find_scalings(sets, usual), usual.workers) as trainer:
         return for_each(sets.spark, lambda cell: trainer.fit(NetworkSettings(cell)), CELL_GATES)
 
 

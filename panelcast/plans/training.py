@@ -1,23 +1,38 @@
 """Jobs that train, save, resume and apply per-horizon models."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import for_each
 from panelcast.functions import aggregates
 from panelcast.functions.scalar import named
 from panelcast.models.networks import NetworkSettings
 from panelcast.models.recurrent import NetworkTrainer, find_scalings
-from panelcast.models.scoring import predict, without_model
+from panelcast.models.scoring import Predictor, predict, without_model
 from panelcast.models.sets import set_name
 from panelcast.models.store import ModelStore
-from panelcast.models.training import ModelSettings, fit_models, horizon_sets, model_settings
-from panelcast.models.trees import TreeSettings
+from panelcast.models.training import (
+    ModelSettings,
+    fit_models,
+    horizon_sets,
+    model_settings,
+    train_horizon,
+    train_horizons,
+)
+from panelcast.models.trees import GROWTHS, TreeSettings
 from panelcast.operators.changes import relabelled_rows
 from panelcast.operators.inputs import labelled
+from panelcast.operators.statistics import feature_name
 from panelcast.plans.maintenance import labelled_panel
-from panelcast.plans.reports import horizon_report
+from panelcast.plans.reports import horizon_report, with_horizon_notes
 from panelcast.roles import Roles
 from panelcast.sources.catalog import (
+    FACTOR_ROLES,
+    FACTOR_TEST,
+    FACTOR_TRAIN,
     FUND_FEATURES,
     FUND_ROLES,
     LATE_LABELS,
@@ -30,6 +45,8 @@ from panelcast.sources.table import Table
 # Horizons that are trained in the same passes, and so are lost together if the job is stopped.
 HORIZONS_AT_ONCE = 8
 
+TRADING_FEATURES = ("ret", "volume", "spread", "rating")
+
 
 def train_per_horizon(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str = "depthwise"
@@ -49,6 +66,40 @@ def train_per_horizon(
     return fitted.groupBy("horizon").agg(*named(fit))
 
 
+def train_single_horizon(
+    spark: SparkSession, data_dir: str, horizon: int = 5, inputs: Sequence[str] = TRADING_FEATURES
+) -> DataFrame:
+    """Predict one horizon from chosen features with each tree family in its customary settings."""
+    panel, test = PANEL_TRAIN.read(spark, data_dir), PANEL_TEST.read(spark, data_dir)
+
+    def predictions(family: str) -> DataFrame:
+        # These settings take up to 6,000 tree levels, as many as a search does.
+        own = train_horizon(panel, FUND_ROLES, horizon, inputs, family, False, side_by_side=True)
+        scored = predict(test, {own.name: own.model} if own else {}, "horizon")
+        train_rows = f"{own.train_rows if own else 0}L AS train_rows"
+        return scored.selectExpr(f"'{family}' AS model_type", "row_id", train_rows, "prediction")
+
+    return reduce(DataFrame.union, for_each(spark, predictions, GROWTHS).values())
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each forecast for the factor panel into a base value and a contribution per factor."""
+    models = train_horizons(FACTOR_TRAIN.read(spark, data_dir), FACTOR_ROLES, TreeSettings())
+    predictor = Predictor(models)
+    explained = predictor.explain(FACTOR_TEST.read(spark, data_dir), "lead_steps")
+    parts = explained.selectExpr(
+        "*", "posexplode_outer(explanation.contributions) AS (feature, part)"
+    )
+    return parts.selectExpr(
+        "sample_key",
+        f"CAST({feature_name(predictor.inputs)} AS STRING) AS feature_name",
+        "lead_steps",
+        "explanation.prediction",
+        "explanation.base_value",
+        "part AS contribution",
+    )
+
+
 def predict_per_horizon(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -78,7 +129,7 @@ def recurrent_training_resume(
     saved = store.load()
     scalings = find_scalings(sets, settings) | {n: own.model.scaling for n, own in saved.items()}
     losses = {name: saved[name].notes["losses"] if name in saved else [] for name in sets.names}
-    with NetworkTrainer(sets, scalings) as trainer:
+    with NetworkTrainer(sets, scalings, settings.workers) as trainer:
         models = {
             name: saved[name].model if name in saved else trainer.untrained(name, settings)
             for name in sets.names
@@ -119,7 +170,10 @@ def train_unsaved_horizons(
     sets, saved = horizon_sets(panel, roles), store.load()
     pending = [name for name in sets.names if name not in saved]
     for start in range(0, len(pending), HORIZONS_AT_ONCE):
-        store.save_all(fit_models(sets.only(pending[start : start + HORIZONS_AT_ONCE]), settings))
+        batch = sets.only(pending[start : start + HORIZONS_AT_ONCE])
+        for name, model in fit_models(batch, settings).items():
+            targets = sets.train[name]
+            store.save(name, model, train_rows=targets.rows, target_mean=targets.mean)
     return pending
 
 
@@ -143,12 +197,7 @@ def _refresh_stale_horizons(
     if not stale and predictions.exists():
         return
     models = fit_models(sets.only(stale), TreeSettings())
-    counts = horizon_report(
-        panel.sparkSession,
-        ({"name": name, **current[name]} for name in stale),
-        "horizon bigint, train_rows bigint, late_rows bigint",
-    )
-    scored = predict(test, models, "horizon").join(F.broadcast(counts), "horizon")
-    predictions.upsert(scored.select("row_id", *counts.columns, "prediction"))
+    scored = predict(test, models, "horizon")
+    predictions.upsert(with_horizon_notes(scored, current, "train_rows bigint, late_rows bigint"))
     for name, model in models.items():
         store.save(name, model, **current[name])

@@ -26,6 +26,9 @@ BROADCAST_BYTES = Limit("spark.panelcast.broadcastBytes", 64 * 2**20)
 # Values (rows times columns) in one block of training data.
 BLOCK_VALUES = Limit("spark.panelcast.blockValues", 2**22)
 
+# Set to 1 to fit all trees side by side, not only those of searches. See ``models.boosting``.
+SIDE_BY_SIDE = Limit("spark.panelcast.sideBySide", 0)
+
 
 def keep_generated_code_compilable(spark: SparkSession) -> None:
     """Have Spark split the code for wide rows, unless the session has a limit of its own.

@@ -1,44 +1,106 @@
 """Cleaning, features and per-horizon models as ``pyspark.ml`` stages, to mix with MLlib's own.
 
-To save a fitted forecast, use ``Forecaster`` instead.
+A fitted ``PipelineModel`` of them can be saved and loaded like any other.
 """
 
-from collections.abc import Callable, Sequence
+from abc import abstractmethod
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+from typing import Self
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.sql import DataFrame
-
-from panelcast.models.scoring import predict
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import DataFrame, SparkSession
+
+from panelcast.models import training
+from panelcast.models.scoring import Predictor
+from panelcast.models.store import ModelStore
 from panelcast.models.training import ModelSettings, Tuning, model_settings, train_horizons
-from panelcast.operators.cleaning import Cleaning, fit_cleaner
+from panelcast.operators.cleaning import Cleaner, Cleaning, fit_cleaner
 from panelcast.operators.features import Feature, add_features
 from panelcast.roles import Roles
 from panelcast.sources.scratch import materialize
 
 
-class FittedStage(Model):
-    """What fitting one of the estimators below gives."""
+class _Saveable(MLReadable, MLWritable):
+    """A stage that keeps plain values in MLlib's metadata, and its data in a folder beside it."""
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader(cls)
+
+    @abstractmethod
+    def _store(self, spark: SparkSession, folder: str) -> dict:
+        """Save the stage's data, and return its plain values."""
+
+    @classmethod
+    @abstractmethod
+    def _restore(cls, spark: SparkSession, folder: str, values: dict) -> Self:
+        """The inverse of ``_store``."""
+
+
+class _Writer(MLWriter):
+    def __init__(self, stage: _Saveable):
+        super().__init__()
+        self._stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        values = self._stage._store(self.sparkSession, f"{path}/data")
+        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession, {"values": values})
 
-    def __init__(self, apply: Callable[[DataFrame], DataFrame]):
+
+class _Reader(MLReader):
+    def __init__(self, kind: type[_Saveable]):
         super().__init__()
-        self._apply = apply
+        self._kind = kind
+
+    def load(self, path: str) -> _Saveable:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        stage = self._kind._restore(self.sparkSession, f"{path}/data", metadata["values"])
+        return stage._resetUid(metadata["uid"])
+
+
+class CleaningModel(Model, _Saveable):
+    """Cleans any panel with the statistics of the one that it was fitted to."""
+
+    def __init__(self, cleaner: Cleaner):
+        super().__init__()
+        self.cleaner = cleaner
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self._apply(dataset)
+        return self.cleaner.apply(dataset)
+
+    def _store(self, spark: SparkSession, folder: str) -> dict:
+        self.cleaner.save(spark, folder)
+        return {}
+
+    @classmethod
+    def _restore(cls, spark: SparkSession, folder: str, values: dict) -> Self:
+        return cls(Cleaner.load(spark, folder))
 
 
 class CleaningStage(Estimator):
-    """Learns cleaning statistics, with which the fitted stage then cleans any panel."""
+    """Learns cleaning statistics."""
 
     def __init__(self, steps: Cleaning):
         super().__init__()
         self.steps = steps
 
-    def _fit(self, dataset: DataFrame) -> FittedStage:
-        return FittedStage(fit_cleaner(dataset, self.steps).apply)
+    def _fit(self, dataset: DataFrame) -> CleaningModel:
+        return CleaningModel(fit_cleaner(dataset, self.steps))
 
 
-class FeatureStage(Transformer):
+class FeatureStage(Transformer, _Saveable):
     """Adds features to each panel that passes through."""
 
     def __init__(self, features: Sequence[Feature], roles: Roles):
@@ -49,9 +111,36 @@ class FeatureStage(Transformer):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return add_features(dataset, self.features, *self.roles.order)
 
+    def _store(self, spark: SparkSession, folder: str) -> dict:
+        return {"features": list(map(asdict, self.features)), "roles": asdict(self.roles)}
+
+    @classmethod
+    def _restore(cls, spark: SparkSession, folder: str, values: dict) -> Self:
+        return cls([Feature(**own) for own in values["features"]], Roles(**values["roles"]))
+
+
+class HorizonModel(Model, _Saveable):
+    """Adds the ``prediction`` of each row's horizon, and drops rows whose horizon has no model."""
+
+    def __init__(self, models: Mapping[str, training.Model], horizon: str):
+        super().__init__()
+        self.predictor = Predictor(models)
+        self.horizon = horizon
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.predictor.predict(dataset, self.horizon)
+
+    def _store(self, spark: SparkSession, folder: str) -> dict:
+        ModelStore(spark, folder).save_all(self.predictor.models)
+        return {"horizon": self.horizon}
+
+    @classmethod
+    def _restore(cls, spark: SparkSession, folder: str, values: dict) -> Self:
+        return cls(ModelStore(spark, folder).models(), values["horizon"])
+
 
 class HorizonRegressor(Estimator):
-    """Trains a model per horizon on every column without a role, to add a ``prediction``."""
+    """Trains a model per horizon on every column without a role."""
 
     def __init__(
         self,
@@ -66,7 +155,7 @@ class HorizonRegressor(Estimator):
         self.tuning = tuning
         self.top_n = top_n
 
-    def _fit(self, dataset: DataFrame) -> FittedStage:
+    def _fit(self, dataset: DataFrame) -> HorizonModel:
         stored = materialize(self.roles.check(dataset))
         models = train_horizons(stored, self.roles, self.settings, self.tuning, self.top_n)
-        return FittedStage(lambda rows: predict(rows, models, self.roles.horizon))
+        return HorizonModel(models, self.roles.horizon)

@@ -113,7 +113,7 @@ def _take_lessons(
     }
     scalings = {name: current[horizon].scaling for horizon, own in lessons.items() for name in own}
     before = {}
-    with NetworkTrainer(sets.only(scalings), scalings) as trainer:
+    with NetworkTrainer(sets.only(scalings), scalings, settings.workers) as trainer:
         for turn in range(max(map(len, lessons.values()), default=0)):
             due = {own[turn]: horizon for horizon, own in lessons.items() if turn < len(own)}
             models = {name: current[horizon] for name, horizon in due.items()}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast import build_session
-from panelcast.settings import Limit
+from panelcast.settings import SIDE_BY_SIDE, Limit
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -51,6 +51,12 @@ def set_limit(spark) -> Iterator[Callable[[Limit, int], None]]:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def side_by_side(set_limit) -> None:
+    """Gives a test that is not about the trainer the same trees without a Spark job per level."""
+    set_limit(SIDE_BY_SIDE, 1)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,6 +1,7 @@
 """The jobs that train models: which rows they cover, how well they predict, and how they resume."""
 
 import datetime
+import itertools
 import math
 from collections import Counter
 from statistics import correlation, pvariance
@@ -85,6 +86,7 @@ def runs(run_together, medium_data):
         tuning.boosting_early_stopping,
         tuning.top_n_features,
         tuning.recursive_feature_elimination,
+        training.explain_predictions,
     ]
     with pytest.MonkeyPatch.context() as patch:
         for growth in SEARCH_SPACES:
@@ -184,16 +186,29 @@ def test_searches_save_their_one_best_trial(spark, small_data, tmp_path, job, tr
         assert len(saved[str(horizon)].trees) == best["trees"]
 
 
-def test_a_stopped_search_goes_on_from_its_records(spark, small_data, tmp_path, monkeypatch):
+def test_a_search_stopped_in_its_first_wave_repeats_no_fit(
+    spark, small_data, tmp_path, monkeypatch
+):
     def search(folder):
         return tuning.validated_search_resume(spark, small_data, folder, SHORT_SEARCH).collect()
 
-    unbroken = search(None)
-    stop_at_call(monkeypatch, Table, "append", 2)
+    unbroken, fitted, fit = search(None), [], TreeTrainer.fit
+    allowed = iter([True] * 7)
+
+    def counted(trainer, requests):
+        if requests and not next(allowed, False):
+            raise KeyboardInterrupt
+        fitted.extend(requests)
+        return fit(trainer, requests)
+
+    monkeypatch.setattr(TreeTrainer, "fit", counted)
     with pytest.raises(KeyboardInterrupt):
         search(str(tmp_path))
+    assert Table(spark, f"{tmp_path}/trials").read().count() == 7
+    allowed = itertools.repeat(True)
     assert_same_rows(search(str(tmp_path)), unbroken)
     assert Table(spark, f"{tmp_path}/trials").read().count() == len(unbroken) == 30
+    assert len(fitted) == len(set(fitted)) == 30
 
 
 def test_boosting_stops_ten_trees_after_its_best(runs, medium_data):
@@ -221,6 +236,34 @@ def test_the_top_factors_include_those_that_follow_the_target(spark, runs, mediu
                 assert name in names[:5]
 
 
+def test_explanations_add_up_and_credit_the_factors_that_follow_the_target(runs, medium_data):
+    result = runs[training.explain_predictions].result().toArrow().to_pylist()
+    trained = labelled_by_horizon(medium_data, FACTOR_TRAIN)
+    test = {row["sample_key"]: row for row in stored_rows(medium_data, FACTOR_TEST)}
+    per_row = grouped(result, ["sample_key"])
+    assert {key for (key,) in per_row} == {
+        k for k, row in test.items() if row["lead_steps"] in trained
+    }
+    for own in per_row.values():
+        assert sorted(row["feature_name"] for row in own) == list(FACTORS)
+        total = own[0]["base_value"] + sum(row["contribution"] for row in own)
+        assert total == pytest.approx(own[0]["prediction"], abs=1e-9)
+
+    parts = grouped([row for row in result if row["lead_steps"] == 1], ["feature_name"])
+    ranked = sorted(
+        FACTORS, key=lambda name: -sum(abs(row["contribution"]) for row in parts[name,])
+    )
+    known = {
+        n: [(row[n], row["target_value"]) for row in trained[1] if finite(row[n])] for n in FACTORS
+    }
+    slopes = {n: correlation(*zip(*pairs)) for n, pairs in known.items() if len(dict(pairs)) > 1}
+    leading = [name for name, slope in slopes.items() if abs(slope) > 0.4]
+    assert leading and set(leading) <= set(ranked[:5])
+    for name in leading:
+        pairs = [(test[row["sample_key"]][name], row["contribution"]) for row in parts[name,]]
+        assert correlation(*zip(*(p for p in pairs if finite(p[0])))) * np.sign(slopes[name]) > 0.7
+
+
 def test_eliminating_factors_keeps_nested_lists_and_the_accuracy(runs):
     results = by(runs[tuning.recursive_feature_elimination].result(), "lead_steps")
     for own in (results[1,], results[3,]):
@@ -229,6 +272,7 @@ def test_eliminating_factors_keeps_nested_lists_and_the_accuracy(runs):
         assert all(row["holdout_r2"] > 0.5 for row in own)
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_a_restart_trains_only_unsaved_horizons(spark, small_data, tmp_path, monkeypatch):
     saves = stop_at_call(monkeypatch, ModelStore, "save", 2)
     with pytest.raises(KeyboardInterrupt):
@@ -267,6 +311,7 @@ def test_a_network_stopped_between_epochs_ends_like_an_unbroken_one(
     assert all(losses[horizon, 10] < losses[horizon, 1] for horizon in (1, 5, 20))
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_only_horizons_with_late_labels_are_retrained(spark, tmp_path):
     data, out = tmp_path / "data", tmp_path / "out"
     targets = [(1, 1.0), (1, 1.0), (5, 2.0), (5, None), (20, None)]

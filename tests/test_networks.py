@@ -8,7 +8,10 @@ from panelcast.models.networks import CELL_GATES, Network, NetworkModel, Scaling
 from panelcast.models.recurrent import find_scalings, fit_networks
 from panelcast.models.scoring import predict
 from panelcast.models.training import horizon_sets
+from panelcast.operators.metrics import score_predictions
+from panelcast.plans.reports import FUND_HOLDOUT
 from panelcast.settings import BLOCK_VALUES
+from panelcast.sources.catalog import FUND_ROLES, PANEL_TRAIN
 from tests.brute_force import r_squared
 from tests.building import SIGNAL_ROLES, SIGNAL_SCHEMA, frame, signal_rows
 
@@ -68,3 +71,15 @@ def test_averaging_over_blocks_learns_and_ignores_the_input_layout(spark, set_li
     assert first["1"].state[0] == pytest.approx(second["1"].state[0], abs=1e-5)
     scored = predict(frame(spark, SIGNAL_SCHEMA, signal_rows(300, seed=1)), first, "lead").collect()
     assert r_squared([row.y for row in scored], [row.prediction for row in scored]) > 0.8
+
+
+def test_sixteen_workers_are_as_accurate_on_later_rows_as_one(spark, medium_data):
+    panel = PANEL_TRAIN.read(spark, medium_data).where("horizon = 1")
+    sets = horizon_sets(panel, FUND_ROLES, held_out=FUND_HOLDOUT)
+
+    def accuracy(**division):
+        models = fit_networks(sets, NetworkSettings("gru", **division))
+        scored = predict(panel.where(FUND_HOLDOUT), models, "horizon")
+        return score_predictions(scored, "target_value", "prediction").first().r2
+
+    assert accuracy(workers=16) > accuracy(workers=1, rounds=1) - 0.02 > 0.5

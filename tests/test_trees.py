@@ -1,6 +1,7 @@
 """Boosted trees against an exhaustive search, and their independence of how rows are divided."""
 
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -9,15 +10,16 @@ from hypothesis import strategies as st
 
 from panelcast import TreeSettings
 from panelcast.models import boosting, sets
-from panelcast.models.bins import InputBins, Rules
+from panelcast.models.binning import find_bins
+from panelcast.models.bins import InputBins, Rules, ValueCounts
 from panelcast.models.boosting import FitRequest, TreeTrainer
 from panelcast.models.growing import Grower, Tally
-from panelcast.models.scoring import predict, without_model
+from panelcast.models.scoring import Predictor, predict, without_model
 from panelcast.models.training import horizon_sets, train_horizons
 from panelcast.models.trees import GROWTHS, Leaves, TreeModel
 from panelcast.settings import BLOCK_VALUES, BROADCAST_BYTES
 from tests.brute_force import r_squared
-from tests.building import SIGNAL_ROLES, SIGNAL_SCHEMA, frame, signal_rows
+from tests.building import SIGNAL_ROLES, SIGNAL_SCHEMA, column, frame, signal_rows
 
 
 def exhaustive_tree(codes, bins, residual, chosen):
@@ -112,7 +114,7 @@ def test_histograms_stay_exact_next_to_a_giant_residual():
     assert counts.tolist() == np.bincount(codes[0]).tolist()
 
 
-def test_bins_separate_few_values_and_send_rare_gaps_to_the_median():
+def test_bins_separate_few_values_and_send_unseen_gaps_to_the_median():
     flag = InputBins.from_values("flag", np.array([0.0] * 999 + [1.0]))
     assert flag.encode(np.array([0, 1, np.nan])).tolist() == [1, 2, 1]
     far = InputBins.from_values("far", np.append(1e9 + np.arange(1000) / 1000, [np.nan] * 100))
@@ -120,8 +122,57 @@ def test_bins_separate_few_values_and_send_rare_gaps_to_the_median():
     assert InputBins.from_values("empty", np.full(5, np.nan)).edges == []
 
 
-def fit_all(rows, requests):
-    with TreeTrainer(horizon_sets(rows, SIGNAL_ROLES, held_out="t >= 24")) as trainer:
+def test_one_gap_keeps_its_code_and_a_dominant_value_leaves_the_bins_to_the_rest():
+    values = np.concatenate([np.zeros(1_000_000), np.arange(1.0, 501), [np.nan]])
+    bins = InputBins.from_values("x", values)
+    assert bins.gap_code == 0 and bins.edges[0] == 0.5 and len(bins.edges) == 62
+    neighbours = np.array([np.nextafter(1, 0), 1.0])
+    assert InputBins.from_values("x", neighbours).encode(neighbours).tolist() == [1, 2]
+
+
+def test_summaries_of_any_parts_merge_into_that_of_the_whole():
+    random = np.random.default_rng(0)
+    values = np.concatenate([random.standard_cauchy(60_000), [0.0, -0.0, np.nan, 1e300]])
+    for parts in (np.array_split(values, 7), np.array_split(np.sort(values), 40)):
+        merged = reduce(ValueCounts.merged, map(ValueCounts.of, parts))
+        np.testing.assert_equal(vars(merged), vars(ValueCounts.of(values)))
+
+
+@pytest.mark.parametrize("count", [16, 254])
+def test_a_tight_cluster_among_outliers_gets_even_bins_in_any_layout(spark, count):
+    def bins(partitions):
+        value = "IF(id % 5 = 0, exp(id / 500D), 1e9 + id / 1e6) AS a"
+        rows = spark.range(0, 50_000, 1, partitions).selectExpr("1 AS lead", "1D AS y", value)
+        found = find_bins(horizon_sets(rows, SIGNAL_ROLES, ["a"]), count)["1"][0]
+        return found, rows.toArrow()["a"].to_numpy()
+
+    found, values = bins(1)
+    assert found == bins(5)[0] and len(found.edges) >= count - 2
+    assert np.bincount(found.encode(values)).max() < 1.6 * len(values) / count
+
+
+def test_flags_that_are_raised_in_twenty_of_many_rows_are_all_found(spark):
+    flags = [f"flag{number}" for number in range(6)]
+    noise = [f"hash(id, {number}) / 2e9 AS noise{number}" for number in range(3)]
+    raised = [f"int(id % 20000 = {number}) AS {flag}" for number, flag in enumerate(flags)]
+    rows = spark.range(400_000).selectExpr("1 AS lead", *raised, *noise)
+    rows = rows.selectExpr("*", f"100 * ({' + '.join(flags)}) + noise0 / 10 AS y")
+    chosen = TreeSettings(trees=2, max_depth=6, learning_rate=1.0)
+    models = train_horizons(rows, SIGNAL_ROLES, chosen, top_n=6, inputs=rows.columns[1:-1])
+    assert models["1"].inputs == flags
+    assert models["1"].predict(np.eye(6)) == pytest.approx(100, abs=1)
+
+
+def test_every_set_is_spread_over_blocks_unless_asked_otherwise(spark, monkeypatch):
+    monkeypatch.delattr(TreeTrainer, "_fit_side_by_side")
+    table = frame(spark, SIGNAL_SCHEMA, signal_rows(1000, leads=[1]))
+    model = train_horizons(table, SIGNAL_ROLES, TreeSettings(trees=1, bins=254))["1"]
+    assert len(model.bins[0].edges) == 253
+
+
+def fit_all(rows, requests, side_by_side=False):
+    examples = horizon_sets(rows, SIGNAL_ROLES, held_out="t >= 24")
+    with TreeTrainer(examples, side_by_side=side_by_side) as trainer:
         return trainer.fit(requests)
 
 
@@ -138,7 +189,7 @@ def test_many_blocks_give_the_same_models_as_one(spark, set_limit, monkeypatch):
     small = TreeSettings(trees=5, max_depth=3, max_leaves=5, l1_penalty=0.5)
     requests = [FitRequest(name, replace(small, growth=own)) for name in "12" for own in GROWTHS]
     requests.append(FitRequest("2", replace(small, trees=50), ["noise", "patchy"], patience=2))
-    expected = fit_all(table, requests)
+    expected = fit_all(table, requests, side_by_side=True)
     assert len(expected[-1].holdout_mse) < 50
 
     set_limit(BLOCK_VALUES, 500)
@@ -149,7 +200,7 @@ def test_many_blocks_give_the_same_models_as_one(spark, set_limit, monkeypatch):
 def test_training_survives_the_loss_of_everything_cached(spark, set_limit, monkeypatch):
     table = frame(spark, SIGNAL_SCHEMA, signal_rows(600))
     requests = [FitRequest(name, TreeSettings(trees=7, max_depth=2)) for name in "12"]
-    expected = fit_all(table, requests)
+    expected = fit_all(table, requests, side_by_side=True)
 
     def after_losing_executors(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
@@ -190,6 +241,7 @@ def test_a_large_horizon_is_spread_over_all_tasks(spark):
     assert max(loads) < 1.5 * len(rows) / len(loads)
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_each_horizon_learns_its_own_signal_and_no_other(spark, set_limit):
     rows = signal_rows(1200)
     models = train_horizons(frame(spark, SIGNAL_SCHEMA, rows), SIGNAL_ROLES, TreeSettings())
@@ -202,9 +254,8 @@ def test_each_horizon_learns_its_own_signal_and_no_other(spark, set_limit):
     assert len(scored) == without_model(test, models, "lead").count() == 200
     assert r_squared([row.y for row in scored], [row.prediction for row in scored]) > 0.85
     set_limit(BROADCAST_BYTES, models["1"].nbytes)
-    assert [row.prediction for row in predict(test, models, "lead").collect()] == [
-        row.prediction for row in scored
-    ]
+    in_turns = predict(test, models, "lead")
+    assert column(in_turns, "prediction") == [row.prediction for row in scored]
     with pytest.raises(ValueError, match=r"unknown columns: \['b'\]"):
         predict(test.drop("b"), models, "lead")
 
@@ -217,6 +268,7 @@ def test_a_very_deep_tree_memorises_its_rows(spark):
     assert sum(abs(row.prediction - row.y) < 1e-5 for row in scored) > 1480
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_top_inputs_are_the_planted_ones_and_constant_targets_split_nothing(spark):
     flat = [row | {"y": 0.1} for row in signal_rows(50, seed=1, leads=[9])]
     table = frame(spark, SIGNAL_SCHEMA, signal_rows(800) + flat + signal_rows(1, 2, leads=[7]))
@@ -224,3 +276,15 @@ def test_top_inputs_are_the_planted_ones_and_constant_targets_split_nothing(spar
     assert list(models["1"].importances()) == models["2"].inputs == ["a", "b"]
     assert models["9"].importances() == models["7"].importances() == {"a": 0, "b": 0}
     assert models["9"].predict(np.full((1, 2), np.nan)).tolist() == [0.1]
+
+
+@pytest.mark.parametrize("growth", GROWTHS)
+def test_contributions_add_up_from_the_mean_training_prediction(spark, growth):
+    rows = [row | {"noise": 1.0} for row in signal_rows(400, leads=[2])]
+    table = frame(spark, SIGNAL_SCHEMA, rows)
+    chosen = TreeSettings(growth, trees=4, max_depth=3, max_leaves=5, l1_penalty=3.0)
+    explained = Predictor(train_horizons(table, SIGNAL_ROLES, chosen)).explain(table, "lead")
+    predictions, bases, parts = map(np.array, zip(*column(explained, "explanation")))
+    assert bases == pytest.approx(predictions.mean())
+    assert parts.sum(axis=1) == pytest.approx(predictions - bases)
+    assert np.abs(parts).mean(axis=0).argmax() == 0 and not parts[:, 2].any()
