@@ -26,6 +26,30 @@ def score_predictions(
     return _with_r_squared(scores)
 
 
+def error_moments(pairs: DataFrame, target: str, prediction: str, by: Sequence[str]) -> DataFrame:
+    """What ``score_moments`` needs to know of each group of finite targets and predictions."""
+    y, guess = quote(target), quote(prediction)
+    moments = {
+        "rows": "count(*)",
+        "squared_error": f"sum(({y} - {guess}) * ({y} - {guess}))",
+        "mean": aggregates.mean(y),
+        "variance": aggregates.population_variance(y),
+    }
+    return pairs.groupBy(*quoted(by)).agg(*named(moments))
+
+
+def score_moments(moments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The result of ``score_predictions``, from the ``error_moments`` of finer groups."""
+    centre = "IF(min(mean) = max(mean), min(mean), sum(rows * mean) / sum(rows))"
+    centres = moments.groupBy(*quoted(by)).agg(*named({"_centre": centre}))
+    errors = {
+        "scored_rows": "sum(rows)",
+        "mse": "sum(squared_error) / sum(rows)",
+        "_variance": "sum(rows * (variance + (mean - _centre) * (mean - _centre))) / sum(rows)",
+    }
+    return _with_r_squared(moments.join(centres, list(by)).groupBy(*quoted(by)).agg(*named(errors)))
+
+
 def cross_validate_group_means(
     rows: DataFrame, roles: Roles, folds: int = DEFAULT_FOLDS
 ) -> DataFrame:

@@ -18,6 +18,9 @@ _WRITE_ID = "write_id"
 # Appends or upserts that may pile up before the newest of them are merged.
 MAX_FOLDERS = 16
 
+# The fewest rows that a reader of a clustered table can skip.
+_PAGE_ROWS = 2048
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -46,12 +49,18 @@ class Table:
     writes only the changed rows; ``read`` lays them over the rest.
 
     A stream passes its ``batch`` id with each write, and a replayed batch is then skipped.
+
+    The files of a ``clustered`` table are sorted by its key. A filter on the key's first column
+    then skips most of them, in the upserts too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), clustered: bool = False
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.clustered = clustered
         self._journal = Journal(spark, f"{path}/_commits", "json")
 
     def exists(self) -> bool:
@@ -174,7 +183,10 @@ class Table:
 
     def _write(self, rows: DataFrame, commit: _Commit) -> dict[str, int]:
         name = f"{_WRITE_ID}={commit.number:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(list(commit.partition_by)).parquet(f"{self.path}/{name}")
+        if self.clustered:
+            _write_sorted(rows, self.key, commit.partition_by, f"{self.path}/{name}")
+        else:
+            rows.write.partitionBy(list(commit.partition_by)).parquet(f"{self.path}/{name}")
         return {name: Folder(self.spark, f"{self.path}/{name}").size()}
 
     def _publish(self, commit: _Commit) -> None:
@@ -185,3 +197,16 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
         return rows.select(*quoted(schema.names))
+
+
+def _write_sorted(rows: DataFrame, order: Sequence[str], folders: Sequence[str], path: str) -> None:
+    """Write files and small pages that each cover one range, and whose statistics say which."""
+    writer = rows.orderBy(*quoted(order)).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+    # Parquet keeps no statistics for the type in which Spark writes timestamps by default.
+    settings, key = rows.sparkSession.conf, "spark.sql.parquet.outputTimestampType"
+    usual = settings.get(key)
+    settings.set(key, "TIMESTAMP_MICROS")
+    try:
+        writer.partitionBy(list(folders)).parquet(path)
+    finally:
+        settings.set(key, usual)

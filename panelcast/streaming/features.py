@@ -5,43 +5,52 @@ a late row can correct its neighbours and peers with the same operators that bat
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.functions.scalar import quote, quoted
-from panelcast.operators.features import Feature, add_features, needed_columns
+from panelcast.operators.features import Feature, add_features, needed_columns, total_reach
 from panelcast.operators.incremental import IS_NEW, extend_series, refresh_features
 from panelcast.sources.scratch import materialize
 from panelcast.sources.table import DELETED, Table
 from panelcast.streaming.runner import for_each_batch, within_range_of
+from panelcast.streaming.tails import SeriesTails
 
 
 def maintain_series_features(
     stream: DataFrame,
     features: Sequence[Feature],
-    time: str,
     table: Table,
+    tails: Table,
     untimed: Table,
     checkpoint: str,
+    look_back: timedelta | float = timedelta(days=1),
 ) -> DataStreamWriter:
     """Upsert each arrival's series features, and those of the later rows that it changes.
 
-    Rows without a time have no place in their series and go to ``untimed``.
+    Args:
+        table: Keyed by the time and the key of a row, and best ``clustered``.
+        tails: Keyed by the series columns. See ``SeriesTails``, also for ``look_back``.
+        untimed: Gets the rows without a time, which have no place in their series.
     """
-    (key,) = table.key
+    time, key = table.key
     columns = quoted(needed_columns(features, time, key))
+    recent = SeriesTails(tails, time, key, sum(total_reach(features)), look_back)
 
     def update(rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
-        untimed.upsert(rows.where(f"{quote(time)} IS NULL").dropDuplicates([key]), batch)
+        rows = materialize(rows.dropDuplicates([key]))
+        untimed.upsert(rows.where(f"{quote(time)} IS NULL"), batch)
         arrivals = rows.where(f"{quote(time)} IS NOT NULL").select(*columns)
         if not table.exists():
-            table.upsert(add_features(arrivals, features, time, key, distinct=True), batch)
+            table.upsert(add_features(arrivals, features, time, key), batch)
         elif not table.has_batch(batch):
-            changed = extend_series(table.read(), arrivals, features, time, key)
-            table.upsert(changed.drop(IS_NEW), batch)
+            history = recent.history_for(arrivals, table.read().select(*columns))
+            table.upsert(extend_series(history, arrivals, features, time, key).drop(IS_NEW), batch)
+        if not tails.has_batch(batch):
+            recent.add(arrivals, batch)
 
     return for_each_batch(stream, checkpoint, update)
 

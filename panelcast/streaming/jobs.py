@@ -81,7 +81,7 @@ def stream_model_updates(
         PANEL_TRAIN.stream(spark, data_dir).withColumn("week_start", F.trunc("obs_date", "week")),
         FUND_ROLES,
         "week_start",
-        NetworkSettings("gru", learning_rate=0.01, epochs=1),
+        NetworkSettings("gru", learning_rate=0.01, epochs=1, rounds=1),
         ModelStore(spark, f"{out_dir}/models"),
         predictions,
         f"{out_dir}/checkpoint",
@@ -106,12 +106,12 @@ def stream_rolling_features(
 ) -> DataFrame:
     """Keep each tick's price change and 20-tick statistics right as late ticks take their place."""
     out_dir = output_folder(spark, out_dir)
-    table = Table(spark, f"{out_dir}/features", ["tick_id"])
+    table = Table(spark, f"{out_dir}/features", ["tick_time", "tick_id"], clustered=True)
     writer = features.maintain_series_features(
         PRICE_TICKS.stream(spark, data_dir),
         TICK_FEATURES,
-        "tick_time",
         table,
+        Table(spark, f"{out_dir}/tails", ["series_id"]),
         Table(spark, f"{out_dir}/untimed", ["tick_id"]),
         f"{out_dir}/checkpoint",
     )
@@ -165,7 +165,7 @@ def stream_r2_monitor(spark: SparkSession, data_dir: str, out_dir: str | None =
         PANEL_TRAIN.stream(spark, data_dir).withColumnRenamed("consensus", "prediction"),
         LATE_LABELS.stream(spark, data_dir),
         FUND_ROLES,
-        Table(spark, f"{out_dir}/pairs", ["row_id"]),
+        out_dir,
         scores,
         f"{out_dir}/checkpoint",
     )

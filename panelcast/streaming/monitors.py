@@ -15,11 +15,15 @@ from panelcast.operators.cleaning import (
     FLAG_ZERO,
     GROUP_MEAN,
 )
-from panelcast.operators.metrics import score_predictions
+from panelcast.operators.metrics import error_moments, score_moments
 from panelcast.operators.statistics import Moments, feature_name, stack_values, summarise_values
 from panelcast.roles import Roles
+from panelcast.sources.scratch import materialize
 from panelcast.sources.table import Table
-from panelcast.streaming.runner import append_once, for_each_batch
+from panelcast.streaming.runner import among_values_of, append_once, for_each_batch
+
+# Consecutive keys whose errors are summed, and summed again, together.
+KEYS_PER_BUCKET = 2**14
 
 
 def raise_alerts(
@@ -66,7 +70,7 @@ def track_accuracy(
     predictions: DataFrame,
     outcomes: DataFrame,
     roles: Roles,
-    pairs: Table,
+    folder: str,
     scores: Table,
     checkpoint: str,
 ) -> DataStreamWriter:
@@ -74,7 +78,12 @@ def track_accuracy(
 
     Both streams feed one aggregate per key. Unlike a join between streams, that lets a revision
     replace an outcome, and it holds one row per key however often the key is repeated.
+
+    ``folder`` gets the tables ``pairs`` and ``moments``, by buckets of the whole-number keys. A
+    batch reads the pairs of only the buckets that it touches, and the scores come from the moments.
     """
+    pairs = Table(scores.spark, f"{folder}/pairs", ["bucket", roles.key], clustered=True)
+    moments = Table(scores.spark, f"{folder}/moments")
     key, horizon = quote(roles.key), quote(roles.horizon)
     guess, target = present("prediction"), present(roles.target)
     forecasts = predictions.where(f"{horizon} IS NOT NULL AND {guess} IS NOT NULL").selectExpr(
@@ -88,11 +97,16 @@ def track_accuracy(
         .groupBy(key)
         .agg(F.max("_forecast").alias("_forecast"), F.max("_report").alias("_report"))
         .where("_forecast IS NOT NULL AND _report IS NOT NULL")
-        .select(key, "_forecast.*", "_report.outcome")
+        .selectExpr(f"{key} DIV {KEYS_PER_BUCKET} AS bucket", key, "_forecast.*", "_report.outcome")
     )
 
     def update(rows: DataFrame, batch: int) -> None:
-        current = pairs.upsert(rows, batch).read()
-        scores.replace(score_predictions(current, "outcome", "prediction", [roles.horizon]), batch)
+        rows = materialize(rows)
+        touched = among_values_of(rows, "bucket")
+        current = pairs.upsert(rows, batch).read().where(touched)
+        summed = error_moments(current, "outcome", "prediction", ["bucket", roles.horizon])
+        if moments.exists():
+            summed = summed.union(moments.read().where(~touched))
+        scores.replace(score_moments(moments.replace(summed, batch).read(), [roles.horizon]), batch)
 
     return for_each_batch(matched, checkpoint, update, mode="update")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +11,8 @@ from panelcast.operators.incremental import value_range
 from panelcast.sources.scratch import materialize, scratch_scope
 from panelcast.sources.table import Table
 
+MAX_LISTED_VALUES = 1024
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -60,6 +62,17 @@ def within_range_of(rows: DataFrame, stored: DataFrame, column: str) -> DataFram
     return stored.where(F.col(quote(column)).between(*value_range(rows, column)))
 
 
+def among_values_of(rows: DataFrame, column: str) -> Column:
+    """A condition that Parquet can skip by, and that holds for a batch's values of a column.
+
+    It lists them if they are few, and otherwise takes their whole range.
+    """
+    values = rows.select(quote(column)).distinct().limit(MAX_LISTED_VALUES + 1).collect()
+    if len(values) > MAX_LISTED_VALUES:
+        return F.col(quote(column)).between(*value_range(rows, column))
+    return F.col(quote(column)).isin([value for (value,) in values])
+
+
 def catch_up(*writers: DataStreamWriter) -> None:
     """Run streams side by side until they have processed everything that has arrived."""
     queries = [writer.trigger(availableNow=True).start() for writer in writers]

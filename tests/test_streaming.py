@@ -1,6 +1,7 @@
 """Streams that get their rows in pieces, out of order and twice, and are stopped on the way."""
 
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -16,9 +17,11 @@ from panelcast.sources.catalog import (
 )
 from panelcast.sources.files import Journal
 from panelcast.streaming import jobs, jobs_sql
+from panelcast.streaming.monitors import KEYS_PER_BUCKET
 from tests.brute_force import finite, r_squared
 from tests.building import deliver, instant, stored_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.measuring import counting_rows_read
 
 
 def in_two_parts(rows):
@@ -79,6 +82,53 @@ def test_a_late_tick_rewrites_only_the_ticks_within_its_reach(spark, tmp_path):
     assert [row.tick_id for row in Table(spark, f"{out}/untimed").read().collect()] == [501]
 
 
+def test_a_tick_that_is_weeks_late_finds_its_distant_predecessors(spark, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    daily = [(n, n % 2, instant(86_400 * n), instant(0), n % 7, n % 5 - 2) for n in range(90)]
+    for ticks in (daily[:60] + daily[61:-1], [daily[60], daily[-1], (99, 7, *daily[0][2:])]):
+        deliver(spark, data, PRICE_TICKS, ticks)
+        result = jobs.stream_rolling_features(spark, str(data), str(out))
+    assert_matches_sql(result, jobs_sql.TICK_FEATURES_SQL, str(data))
+
+
+# Each column of some sources, as an expression of a running id.
+TICKS = [(PRICE_TICKS, ["id", "id % 3", *["timestamp_seconds(600 * id)"] * 2, "id % 7", "id % 5"])]
+PAIRS = [
+    (PANEL_TRAIN, ["id", *["NULL"] * 4, "id % 3", *["NULL"] * 4, "id % 7", "NULL", "NULL"]),
+    (LATE_LABELS, ["id", "id", "timestamp_seconds(0)", "id % 8"]),
+]
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "feeds"),
+    [
+        (jobs.stream_rolling_features, jobs_sql.TICK_FEATURES_SQL, TICKS),
+        (jobs.stream_r2_monitor, jobs_sql.OUTCOME_SCORES_SQL, PAIRS),
+    ],
+    ids=["series", "accuracy"],
+)
+def test_a_small_batch_reads_no_more_as_the_history_grows(spark, tmp_path, job, sql, feeds):
+    def rows_read(keys):
+        for source, values in feeds:
+            typed = [
+                f"CAST({v} AS {kind}) AS {n}" for v, (n, kind) in zip(values, source.types.items())
+            ]
+            keys.selectExpr(*typed).write.mode("append").parquet(f"{data}/{source.name}.parquet")
+        with counting_rows_read(spark) as read:
+            results.append(job(spark, data, f"{tmp_path}/out"))
+        return sum(read)
+
+    data, results, small_batches = f"{tmp_path}/data", [], []
+    # All later rows are then upserts, which a read scans twice.
+    rows_read(spark.range(-3, 0))
+    for start, end in pairwise([0, 2 * KEYS_PER_BUCKET, 16 * KEYS_PER_BUCKET]):
+        keys, is_kept_back = spark.range(start, end, 1, 1), f"id = {end - 50} OR id >= {end - 5}"
+        rows_read(keys.where(f"NOT ({is_kept_back})"))
+        small_batches.append(rows_read(keys.where(is_kept_back)))
+    assert small_batches[1] < 1.5 * small_batches[0]
+    assert_matches_sql(results[-1], sql, data)
+
+
 def test_an_older_change_neither_undoes_nor_revives(spark, tmp_path):
     def change(number, kind, seconds, key):
         fields = {"change_id": number, "change_type": kind, "changed_at": instant(seconds)}
@@ -100,6 +150,7 @@ def test_an_older_change_neither_undoes_nor_revives(spark, tmp_path):
     assert [row.change_id for row in Table(spark, f"{out}/quarantine").read().collect()] == [4]
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_streamed_forecasts_equal_scoring_the_whole_table(spark, small_data, tmp_path):
     job = jobs.stream_forecasts
     result = run_in_pieces(spark, small_data, tmp_path, job, [PANEL_TEST], [PANEL_TRAIN]).collect()
