@@ -6,8 +6,9 @@ beside a merge are looked up again, in a hash table, and rows that are finished
 """
 
 import base64
+import hashlib
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain
 from pathlib import Path
 
@@ -18,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import column, utf8
+from panelcast.llm.frames import column, packed, unpacked, utf8
 from panelcast.session import ship_package
 
 # Contractions, words, numbers, other signs and white space: the pieces that are encoded separately.
@@ -60,7 +61,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of UTF-8 texts."""
-        split = [self.pattern.findall(text.decode(errors="replace")) for text in texts.to_pylist()]
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        split = [self.pattern.findall(text, concurrent=False) for text in decoded]
         first_piece = np.cumsum([0, *map(len, split)])
         pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
@@ -81,10 +83,10 @@ class Vocabulary:
         buckets = np.where(as_token >= 0, -1, np.searchsorted(_BUCKET_WIDTHS, lengths))
         tokens = as_token[as_token >= 0]
         parts = [_lists(tokens, np.ones(len(tokens), int))]
-        for bucket in np.unique(buckets[buckets >= 0]):
+        for bucket in np.flatnonzero(np.bincount(buckets[buckets >= 0])):
             members = np.flatnonzero(buckets == bucket)
-            content = np.frombuffer(b"".join(pieces.take(members).to_pylist()), np.uint8)
-            ids, sizes = self.byte_ids[content], lengths[members]
+            content, sizes = pieces.take(members).buffers()[2], lengths[members]
+            ids = self.byte_ids.take(np.frombuffer(content, np.uint8, sizes.sum()))
             if bucket < len(_BUCKET_WIDTHS):
                 parts.append(_merge_matrix(ids, sizes, self.pairs))
             else:
@@ -108,7 +110,8 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
         parts = _slices(texts, pc.binary_length(texts), _BYTES_AT_ONCE)
         return pa.concat_arrays([shared.value.encode(part) for part in parts])
 
-    return documents.withColumn("token_ids", encode(utf8(text)))
+    # Spark would otherwise encode a text again for each Python function that reads its ids.
+    return documents.withColumn("token_ids", encode.asNondeterministic()(utf8(text)))
 
 
 def decode_ids(documents: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -128,6 +131,31 @@ def decode_ids(documents: DataFrame, vocabulary: Vocabulary, ids: str = "token_i
     return documents.withColumn("decoded", decode(column(ids)))
 
 
+def encode_and_verify(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one step, which keeps digests in place of the bytes.
+
+    Adds ``token_ids``, ``ids_sha256`` (of the ids as little-endian 32-bit numbers) and
+    ``decoded_sha256``, which equals the digest of the text if nothing was lost.
+    """
+    ship_package(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    names = ["token_ids", "ids_sha256", "decoded_sha256"]
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        as_bytes = (own.values.to_numpy().astype("<u4") for own in ids)
+        digests = (_digests(own) for own in (as_bytes, shared.value.decode(ids).to_pylist()))
+        return pa.StructArray.from_arrays([ids, *digests], names)
+
+    @F.arrow_udf("token_ids array<int>, ids_sha256 string, decoded_sha256 string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        parts = _slices(texts, pc.binary_length(texts), _BYTES_AT_ONCE)
+        return pa.concat_arrays(list(map(both_ways, parts)))
+
+    rows = documents.select(packed(), round_trip(utf8(text)).alias("encoded"))
+    return unpacked(rows, {name: F.col("encoded")[name] for name in names})
+
+
 class _PairTable:
     """An open-addressing hash table from two neighbouring ids to the id that they merge into."""
 
@@ -213,6 +241,10 @@ def _merge_long(byte_ids: np.ndarray, pairs: _PairTable) -> list[int]:
     return [token for token in ids if token is not None]
 
 
+def _digests(contents: Iterable[bytes | np.ndarray]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
+
 def _lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 

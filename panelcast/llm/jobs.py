@@ -3,16 +3,14 @@
 They report digests and counts in place of bulky outputs, so that two runs are easy to compare.
 """
 
-import hashlib
 import os
 from collections.abc import Sequence
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from panelcast.llm.byte_bpe import Vocabulary, encode_and_verify
 from panelcast.llm.chat_format import format_conversations, read_new_turns, read_targets
 from panelcast.llm.embedding_dedup import near_duplicate_vectors
 from panelcast.llm.frames import utf8
@@ -160,20 +158,9 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 def token_round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``token_ids``, their number and digest, and the digest of what they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        content = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in content], pa.string())
-
-    encoded = encode_texts(documents.select("doc_id", "text"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    encoded = encode_and_verify(documents.select("doc_id", "text"), vocabulary)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids_sha256", "decoded_sha256", "token_ids")
 
 
 def _held_out() -> Column:
