@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import column, packed, unpacked, utf8
-from panelcast.session import ship_package
+from panelcast.llm.workers import prepare_text_workers
 
 # Contractions, words, numbers, other signs and white space: the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,7 +102,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     leftmost merges first. Repeated rows stay, an empty table stays empty, and a column named
     ``token_ids`` is replaced.
     """
-    ship_package(documents.sparkSession)
+    prepare_text_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
@@ -120,7 +120,7 @@ def decode_ids(documents: DataFrame, vocabulary: Vocabulary, ids: str = "token_i
     They are bytes because a run of ids may end inside a character. No ids give no bytes. A null
     list, or one with a null or unknown id, gives null. Every row stays, and none is shuffled.
     """
-    ship_package(documents.sparkSession)
+    prepare_text_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
@@ -137,7 +137,7 @@ def encode_and_verify(documents: DataFrame, vocabulary: Vocabulary, text: str =
     Adds ``token_ids``, ``ids_sha256`` (of the ids as little-endian 32-bit numbers) and
     ``decoded_sha256``, which equals the digest of the text if nothing was lost.
     """
-    ship_package(documents.sparkSession)
+    prepare_text_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     names = ["token_ids", "ids_sha256", "decoded_sha256"]
 

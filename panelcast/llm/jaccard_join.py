@@ -23,8 +23,8 @@ from panelcast.llm.jaccard_seeds import seed_regions
 from panelcast.llm.shingles import from_arrow, shingle_set, to_arrow
 from panelcast.llm.tiles import group_into_tiles, meets_itself, tile_sides
 from panelcast.llm.voronoi import PIVOT_CANDIDATES, PROGRESS, Region, Similarity
+from panelcast.llm.workers import prepare_text_workers
 from panelcast.operators.lookup import Lookup
-from panelcast.session import ship_package
 from panelcast.sources.scratch import materialize
 
 # A document weighs at least this many shingles, which also bounds the number of pairs in a task.
@@ -50,7 +50,7 @@ def near_duplicate_groups(
     are one document, with the greatest of their texts. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    ship_package(documents.sparkSession)
+    prepare_text_workers(documents.sparkSession)
     texts = documents.select(column(key).cast("long").alias("id"), utf8(text).alias("text"))
     texts = one_row_per_id(texts)
     described = texts.select("id", _describe(F.col("text"), similarity).alias("set"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import column, packed, uniform, unpacked, utf8
-from panelcast.session import ship_package
+from panelcast.llm.workers import prepare_text_workers
 from panelcast.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -78,7 +78,7 @@ def fit_language_model(
     ``MAX_LANGUAGES`` labels raise a ``ValueError``.
     """
     spark = labelled.sparkSession
-    ship_package(spark)
+    prepare_text_workers(spark)
     rows = labelled.select(utf8(text).alias("text"), column(label).cast("string").alias("label"))
     rows = rows.where(F.col("label").isNotNull())
     sizes = dict(sorted(rows.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()))
@@ -114,7 +114,7 @@ def identify_languages(
     empty table stays empty, and columns with the names of the results are replaced.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_text_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(_VERDICT)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from panelcast.llm.frames import utf8
 from panelcast.llm.secret_rules import DEFAULT_RULES, Rule
-from panelcast.session import ship_package
+from panelcast.llm.workers import prepare_text_workers
 
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "checked": pa.bool_()})
@@ -35,7 +35,7 @@ def find_secrets(
     accepts them. A null or empty text has none, and a long one is scanned whole. Repeated rows
     stay, an empty table stays empty, and a column named ``secrets`` is replaced.
     """
-    ship_package(documents.sparkSession)
+    prepare_text_workers(documents.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
