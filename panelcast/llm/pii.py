@@ -86,7 +86,7 @@ def find_pii(
                 'probability', span.probability, 'strict', span.strict))""",
         scored=f"""transform({candidates("text")}, hit -> named_struct(
             'start', hit.start, 'shortness', hit.start - hit.end, 'loose', NOT hit.strict,
-            'kind', hit.kind, 'end', hit.end, 'strict', hit.strict,
+            'malformed', NOT hit.well_formed, 'kind', hit.kind, 'end', hit.end, 'strict', hit.strict,
             'probability', {model.probability_sql(FEATURE_VALUES)}))""",
         chosen=f"""sort_array(filter(scored, span -> span.strict AND {trust_strict}
             OR span.probability >= {model.threshold_sql("span.kind")}))""",
