@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding by a file of token ranks.
 
 The distinct pieces of a batch of texts are sorted into buckets by length and padded into matrices.
-In every round each row merges its leftmost pair of least rank and closes the gap. Only the two pairs
-beside a merge are looked up again, in a hash table, and rows that are finished leave the matrix.
+In every round each row merges its leftmost pair of least rank and closes the gap. Only the two
+pairs beside a merge are looked up again, in a hash table, and rows that are finished leave the
+matrix.
 """
 
 import base64
@@ -98,8 +99,8 @@ class Vocabulary:
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``token_ids`` to every row, without a shuffle. No string counts as a special token.
 
-    A null or empty text has no ids, and a long one is encoded whole. Of pairs with the same rank the
-    leftmost merges first. Repeated rows stay, an empty table stays empty, and a column named
+    A null or empty text has no ids, and a long one is encoded whole. Of pairs with the same rank
+    the leftmost merges first. Repeated rows stay, an empty table stays empty, and a column named
     ``token_ids`` is replaced.
     """
     prepare_text_workers(documents.sparkSession)
@@ -131,7 +132,9 @@ def decode_ids(documents: DataFrame, vocabulary: Vocabulary, ids: str = "token_i
     return documents.withColumn("decoded", decode(column(ids)))
 
 
-def encode_and_verify(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def encode_and_verify(
+    documents: DataFrame, vocabulary: Vocabulary, text: str = "text"
+) -> DataFrame:
     """``encode_texts`` and ``decode_ids`` in one step, which keeps digests in place of the bytes.
 
     Adds ``token_ids``, ``ids_sha256`` (of the ids as little-endian 32-bit numbers) and

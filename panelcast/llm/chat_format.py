@@ -116,7 +116,8 @@ def _place(rows: DataFrame, budget: int, history: int) -> DataFrame:
     """
     if_system = F.when(F.col("role") == "system", F.struct("text", "amount")).alias("system")
     in_order = Window.partitionBy("group").orderBy("range")
-    offsets = range_offsets(rows, F.min(F.struct("turn", "role", if_system))["system"].alias("system"))
+    opening = F.min(F.struct("turn", "role", if_system))
+    offsets = range_offsets(rows, opening["system"].alias("system"))
     offsets = offsets.withColumn("system", F.first("system").over(in_order))
     steps = {
         "system_tokens": "coalesce(system.amount, 0)",

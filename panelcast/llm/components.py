@@ -31,7 +31,8 @@ class Copies:
     @property
     def representatives(self) -> DataFrame:
         """The first row of each fingerprint, with the number of its ``copies``, itself included."""
-        return self.rows.where("id = first AND fingerprint IS NOT NULL").drop("first", "fingerprint")
+        firsts = self.rows.where("id = first AND fingerprint IS NOT NULL")
+        return firsts.drop("first", "fingerprint")
 
     def grouped(self, links: DataFrame) -> DataFrame:
         """All rows with ``n_links`` and ``component_id``, given the representatives' ``LINKS``."""
@@ -105,6 +106,7 @@ def _contract(edges: DataFrame, depth: int) -> DataFrame:
     parents = Lookup.compute(parents, ["id"])
     half = parents.attach(edges.where("a != b").selectExpr("a AS id", "b"))
     merged = parents.attach(half.selectExpr("b AS id", "parent AS a"))
-    above = _contract(merged.selectExpr("least(a, parent) AS a", "greatest(a, parent) AS b"), depth + 1)
+    contracted = merged.selectExpr("least(a, parent) AS a", "greatest(a, parent) AS b")
+    above = _contract(contracted, depth + 1)
     labelled = parents.table.join(above.withColumnRenamed("id", "parent"), "parent", "left")
     return labelled.select("id", F.coalesce("label", "parent").alias("label"))

@@ -1,9 +1,10 @@
 """Near duplicates among embeddings, by an exact comparison that gives up early.
 
 Unit vectors are rotated onto their principal axes, so that the leading dimensions say most about a
-cosine. Tiles of pairs add up the products of those dimensions first. By the Cauchy-Schwarz inequality
-the rest can add at most the product of the two suffix norms, and a pair is dropped as soon as that
-cannot reach the threshold. A rotation keeps cosines, so the axes change the cost but not the result.
+cosine. Tiles of pairs add up the products of those dimensions first. By the Cauchy-Schwarz
+inequality the rest can add at most the product of the two suffix norms, and a pair is dropped as
+soon as that cannot reach the threshold. A rotation keeps cosines, so the axes change the cost but
+not the result.
 """
 
 from collections.abc import Iterator
@@ -41,13 +42,13 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Link vectors of equal ``label`` whose cosine, in double precision, is at least ``threshold``.
 
-    One row per vector: ``key``, ``n_links`` (vectors linked directly), ``component_id`` (the smallest
-    key that links lead to) and ``kept`` (it has that key). Without ``label`` all vectors are compared.
-    Equal vectors are compared once, and a label is cut into blocks of about ``block_rows``, of which
-    a task holds two.
+    One row per vector: ``key``, ``n_links`` (vectors linked directly), ``component_id`` (the
+    smallest key that links lead to) and ``kept`` (it has that key). Without ``label`` all vectors
+    are compared. Equal vectors are compared once, and a label is cut into blocks of about
+    ``block_rows``, of which a task holds two.
 
-    A vector links with nothing if its label is null, or if it is null, empty or zero or has a null or
-    non-finite component. Vectors of different lengths do not link. Keys are whole numbers. Rows
+    A vector links with nothing if its label is null, or if it is null, empty or zero or has a null
+    or non-finite component. Vectors of different lengths do not link. Keys are whole numbers. Rows
     without one are left out, and of rows that repeat one the greatest counts. Other columns are
     ignored, and an empty table gives an empty result.
     """
@@ -128,7 +129,8 @@ class Patch:
             alive = cosines + np.outer(our_rest, their_rest) >= floor
             if np.count_nonzero(alive) <= _SPARSE_SHARE * alive.size:
                 break
-        left, right = np.divmod(np.flatnonzero(np.triu(alive, 1) if other is self else alive), len(other.rows))
+        pairs = np.flatnonzero(np.triu(alive, 1) if other is self else alive)
+        left, right = np.divmod(pairs, len(other.rows))
         cosines = cosines[left, right]
         for ours, theirs, our_rest, their_rest in steps:
             cosines += np.einsum("ij,ij->i", ours[left], theirs[right])

@@ -1,12 +1,12 @@
 """An exact self-join of texts by the Jaccard similarity of their word shingles, in metric space.
 
-1. Texts with equal sets are collapsed, and the rest are dealt into first regions (``jaccard_seeds``).
+1. Texts with equal sets are collapsed, and the rest get their first regions (``jaccard_seeds``).
 2. A region too large for a task is split around sampled pivots into Voronoi cells. Documents near a
    boundary are copied across it, as far as the triangle inequality requires. This repeats on the
    cells, each time as a Spark job over slices of the region.
-3. A task continues the same recursion on its regions, and compares the leaves exactly (``voronoi``).
+3. A task continues that recursion on its regions, and compares the leaves exactly (``voronoi``).
    A large cell that pivots cannot split is one ball of near copies. It is compared in tiles.
-4. Tasks emit link counts and spanning stars rather than pairs, and those are joined into components.
+4. Tasks emit link counts and spanning stars rather than pairs. Those are joined into components.
 """
 
 from functools import reduce
@@ -42,13 +42,13 @@ def near_duplicate_groups(
     """Link similar texts. One row per document: ``key``, n_shingles, component_id and n_links.
 
     ``component_id`` is the smallest key that links lead to, and ``n_links`` counts the documents
-    linked directly, copies included. A similarity exactly at the threshold links. No task holds more
-    than about ``task_shingles`` shingles of a region; the result does not depend on that.
+    linked directly, copies included. A similarity exactly at the threshold links. No task holds
+    more than about ``task_shingles`` shingles of a region; the result does not depend on that.
 
     A text that is null or has no words has no shingles and links with nothing, and a long one is
     compared whole. Keys are whole numbers. Rows without one are left out, and rows that repeat one
-    are one document, with the greatest of their texts. Other columns are ignored, and an empty table
-    gives an empty result.
+    are one document, with the greatest of their texts. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     prepare_text_workers(documents.sparkSession)
     texts = documents.select(column(key).cast("long").alias("id"), utf8(text).alias("text"))
@@ -59,9 +59,9 @@ def near_duplicate_groups(
     seeds = seed_regions(texts, copies.rows, similarity)
     wanted = Lookup.compute(seeds.join(copies.representatives.select("id", "copies"), "id"), ["id"])
     sets = wanted.attach(texts, "inner").withColumn("shingles", similarity.sets(F.col("text")))
+    sets = materialize(sets.drop("text"))
     # Marking the regions before this one leaves each pair to the first region that has both.
-    members = materialize(sets.drop("text")).selectExpr("*", "posexplode(regions) AS (place, region)")
-    members = members.selectExpr(
+    members = sets.selectExpr("*", "posexplode(regions) AS (place, region)").selectExpr(
         "region", "id", "copies", "shingles", "slice(regions, 1, place) AS marks", "NULL AS above"
     )
 
@@ -125,7 +125,9 @@ def _split_once(members: DataFrame, similarity: Similarity, limit: int) -> DataF
     candidates = members.where(drawn | (F.col("id") == F.col("first"))).withColumns(
         {"candidate": F.lit(True), "slice": F.explode(F.sequence(F.lit(0), slices - 1))}
     )
-    dealt = members.withColumns({"candidate": F.lit(False), "slice": F.pmod(F.xxhash64("id"), slices)})
+    dealt = members.withColumns(
+        {"candidate": F.lit(False), "slice": F.pmod(F.xxhash64("id"), slices)}
+    )
     sliced = dealt.unionByName(candidates).groupBy("region", "slice")
     return sliced.applyInArrow(lambda rows: _deal_slice(rows, similarity), _MEMBERS)
 

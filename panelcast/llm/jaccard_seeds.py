@@ -1,16 +1,18 @@
 """The first regions of the Jaccard join.
 
 Unrelated texts are all at distance 1 from each other, so pivots drawn from a whole corpus tell
-nothing about them: every text would fall into every window. The first pivots therefore come from the
-shingles. Each shingle is *owned* by the first document that holds it, and owners are ranked by id.
+nothing about them: every text would fall into every window. The first pivots therefore come from
+the shingles. Each shingle is *owned* by the first document that holds it, and owners are ranked by
+id.
 
-Take two documents of similarity t or more, and the highest owner among the shingles that they share.
-In either document a share t or more of the shingles has an owner ranked no higher. So it is enough
-that a document joins the region of each of its owners for which that is so: no link is lost. A
-document that owns more than a share 1 - t of its shingles goes nowhere, whatever it quotes.
+Take two documents of similarity t or more, and the highest owner among the shingles that they
+share. In either document a share t or more of the shingles has an owner ranked no higher. So it is
+enough that a document joins the region of each of its owners for which that is so: no link is lost.
+A document that owns more than a share 1 - t of its shingles goes nowhere, whatever it quotes.
 
 The argument holds for any way of giving shingles owners and ranks. So hashes can be shortened for
-the shuffle, and very common shingles can get their owner from a sample and never be shuffled at all.
+the shuffle, and very common shingles can get their owner from a sample and never be shuffled at
+all.
 """
 
 import math
@@ -22,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.frames import uniform
 from panelcast.llm.shingles import run_starts, shingle_set
@@ -48,7 +51,6 @@ _PACKETS = pa.schema(
         "owners": pa.list_(pa.int64()),
     }
 )
-_PACKETS_DDL = "bucket long, ids array<long>, runs array<int>, hashes array<int>, owners array<long>"
 
 
 def seed_regions(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -69,7 +71,7 @@ def seed_regions(texts: DataFrame, sizes: DataFrame, similarity: Similarity) ->
             yield from _pack(ids, hashes, common.value, buckets)
 
     credits = (
-        texts.mapInArrow(pack, _PACKETS_DDL)
+        texts.mapInArrow(pack, from_arrow_schema(_PACKETS))
         .groupBy("bucket")
         .applyInArrow(_credit_owners, _CREDITS)
         .groupBy("id", "rare", "owner")
@@ -170,11 +172,18 @@ def _credit_owners(packets: pa.Table) -> pa.Table:
         later = np.flatnonzero(keys[1:] >> 32 == keys[:-1] >> 32) + 1
         streaks = run_starts(keys[later] >> 32)
         first = np.repeat(later[streaks] - 1, np.diff(streaks, append=len(later)))
-        ids, owners, counts = _count_pairs(*(documents[keys[at] & 0xFFFFFFFF] for at in (later, first)))
+        ids, owners, counts = _count_pairs(
+            *(documents[keys[at] & 0xFFFFFFFF] for at in (later, first))
+        )
     else:
         owners = flat("owners")
     return pa.table(
-        {"id": ids, "owner": owners, "rare": np.full(len(ids), rare), "shingles": counts.astype(int)}
+        {
+            "id": ids,
+            "owner": owners,
+            "rare": np.full(len(ids), rare),
+            "shingles": counts.astype(int),
+        }
     )
 
 

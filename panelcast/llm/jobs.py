@@ -46,7 +46,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A quarter is held out of training, to measure accuracy."""
     documents = read_table(spark, data_dir, "documents")
     predicted = identify_languages(documents.select("doc_id", "text"), learn_languages(documents))
-    return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+    held_out = _held_out().alias("held_out")
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "ambiguous")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +70,12 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.array_join(read_targets(F.col("text"), F.col("loss_spans")), "").alias("targets"),
     )
     lines = F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')")
+    part = F.struct("window_id", lines.alias("lines"), "targets")
     whole = windows.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length("targets")).alias("loss_chars"),
         F.sum("chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list(F.struct("window_id", lines.alias("lines"), "targets"))).alias("parts"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
     )
     return whole.select(
         "conv_id",
@@ -125,7 +127,9 @@ def document_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, by_kind, [g.kind for g in GENERATORS if g.strict])
 
 
-def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded bytes."""
     documents = read_table(spark, data_dir, "documents")
     return token_round_trip(documents, load_vocabulary(tokenizer_dir)).drop("token_ids")

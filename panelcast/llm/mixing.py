@@ -1,8 +1,8 @@
 """Mixing sources to target weights.
 
 Each source is put in a random order by a hash of its ids, and read for as many epochs as its budget
-asks. Prefix sums over that order say where the last, partial epoch ends. They are computed by ranges
-of the hash, so a source that holds most of the corpus is spread like any other.
+asks. Prefix sums over that order say where the last, partial epoch ends. They are computed by
+ranges of the hash, so a source that holds most of the corpus is spread like any other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -34,17 +34,17 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how much of each document a mix takes. ``size`` counts a document's tokens.
 
-    The sources share ``total_ratio`` times the size of the corpus by the ``weight`` that ``weights``
-    gives each ``source``. A target stops at ``max_epochs`` times its source's size, and the excess
-    is shared again by weight, as far as the other sources can take it. Each source gives exactly its
-    rounded target, which cuts one document. With ``whole_documents`` that document is instead taken
-    if at least half of it fits.
+    The sources share ``total_ratio`` times the size of the corpus by the ``weight`` that
+    ``weights`` gives each ``source``. A target stops at ``max_epochs`` times its source's size, and
+    the excess is shared again by weight, as far as the other sources can take it. Each source gives
+    exactly its rounded target, which cuts one document. With ``whole_documents`` that document is
+    instead taken if at least half of it fits.
 
     Every row is returned with ``size``, ``source_size``, ``target`` and ``taken`` (tokens, repeats
-    counted), which replace columns of those names. Null is a source like any other. A source without
-    a positive weight gives nothing, and repeated weights add up. A null or negative size is 0. Rows
-    with equal or null keys all count, next to each other and smallest first. The result does not
-    depend on partitioning, and an empty table stays empty.
+    counted), which replace columns of those names. Null is a source like any other. A source
+    without a positive weight gives nothing, and repeated weights add up. A null or negative size is
+    0. Rows with equal or null keys all count, next to each other and smallest first. The result
+    does not depend on partitioning, and an empty table stays empty.
     """
     if total_ratio < 0 or max_epochs < 0:
         raise ValueError("total_ratio and max_epochs cannot be negative")
@@ -77,10 +77,11 @@ def plan_mix(
 
 
 def take_mix(planned: DataFrame, text: str | None = "text") -> DataFrame:
-    """The mix itself: a row per document and ``epoch``, in which ``taken`` counts that row's tokens.
+    """The mix itself: a row per document and ``epoch``, with that row's tokens as ``taken``.
 
-    Where the budget cuts a document, its ``text`` ends after that many words. Give no ``text`` if the
-    sizes are not ``word_count``. Documents of which nothing is taken, such as empty ones, are left out.
+    Where the budget cuts a document, its ``text`` ends after that many words. Give no ``text`` if
+    the sizes are not ``word_count``. Documents of which nothing is taken, such as empty ones, are
+    left out.
     """
     epochs = F.explode(F.expr("sequence(0, (taken - 1) DIV size)"))
     rows = planned.where("taken > 0").select(packed(), epochs.alias("epoch"))

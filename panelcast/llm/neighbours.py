@@ -2,11 +2,12 @@
 
 Rows are dealt into blocks by a hash of their ids, and each block has hash tables of its own. So a
 crowded bucket, such as that of a much-copied vector, is spread over all blocks and needs no cap.
-Queries visit every block in batches. There the candidates of all tables are merged and scored exactly
-on the original vectors, and only each query's best leave the task.
+Queries visit every block in batches. There the candidates of all tables are merged and scored
+exactly on the original vectors, and only each query's best leave the task.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from itertools import repeat
@@ -50,10 +51,10 @@ class NeighbourIndex:
         sample_rows: int = 128,
         block_values: int = 2**19,
     ) -> "NeighbourIndex":
-        """Index every row, with the narrowest buckets that find ``min_recall`` of the ``k`` nearest.
+        """Index every row, in the narrowest buckets that find ``min_recall`` of the ``k`` nearest.
 
-        Recall is measured against brute force over all rows, for ``sample_rows`` of them as queries.
-        A task holds about ``block_values`` numbers of rows and as many of queries.
+        Recall is measured against brute force over all rows, for ``sample_rows`` of them as
+        queries. A task holds about ``block_values`` numbers of rows and as many of queries.
 
         Vectors that are null, empty or zero, or have a null or non-finite component, take no part.
         Keys are whole numbers. Rows without one are left out, and of rows that repeat one the
@@ -76,12 +77,14 @@ class NeighbourIndex:
             hashing = replace(hashing, width=hashing.width * _WIDTH_STEP)
         return index
 
-    def search(self, queries: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    def search(
+        self, queries: DataFrame, key: str = "vec_id", vector: str = "embedding"
+    ) -> DataFrame:
         """Each query's ``k`` nearest found: query_id, rank from 1, vec_id and the exact score.
 
-        A query does not find the row with its own key, nor vectors of another length. Ties go to the
-        smaller key. A query whose buckets hold fewer than ``k`` rows is compared with all rows, so it
-        gets ``k`` if there are that many. Queries are cleaned like the rows of ``build``.
+        A query does not find the row with its own key, nor vectors of another length. Ties go to
+        the smaller key. A query whose buckets hold fewer than ``k`` rows is compared with all rows,
+        so it gets ``k`` if there are that many. Queries are cleaned like the rows of ``build``.
         """
         queries = _vectors(queries, key, vector)
         found = materialize(self._nearest(queries, self.hashing.candidates))
@@ -124,9 +127,9 @@ class NeighbourIndex:
         truth = self._nearest(sample, _all_rows).select("query_id", "vec_id").collect()
         wanted = ", ".join(f"{key}L" for key in {key for pair in truth for key in pair}) or "NULL"
         vectors = dict(self.rows.where(f"id IN ({wanted})").select("id", "vector").collect())
-        by_length = {}
+        by_length = defaultdict(list)
         for query, neighbour in truth:
-            by_length.setdefault(len(vectors[query]), []).append((vectors[query], vectors[neighbour]))
+            by_length[len(vectors[query])].append((vectors[query], vectors[neighbour]))
         return [tuple(np.array(pairs, float).swapaxes(0, 1)) for pairs in by_length.values()]
 
 
@@ -139,7 +142,8 @@ def _all_rows(rows: np.ndarray, queries: np.ndarray) -> Iterable[np.ndarray]:
 
 def _vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
     rows = table.select(column(key).cast("long").alias("id"), column(vector).alias("vector"))
-    return one_row_per_id(rows).where(is_usable(F.col("vector"))).withColumn("length", F.size("vector"))
+    usable = one_row_per_id(rows).where(is_usable(F.col("vector")))
+    return usable.withColumn("length", F.size("vector"))
 
 
 def _search_tile(tile: pa.Table, candidates: _Candidates, k: int) -> pa.Table:
@@ -148,8 +152,8 @@ def _search_tile(tile: pa.Table, candidates: _Candidates, k: int) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(rows):
         ids, vectors = rows["id"].to_numpy(), to_matrix(rows["vector"])
-        points = to_matrix(queries["vector"])
-        for query, point, near in zip(queries["id"].to_numpy(), points, candidates(vectors, points)):
+        query_ids, points = queries["id"].to_numpy(), to_matrix(queries["vector"])
+        for query, point, near in zip(query_ids, points, candidates(vectors, points)):
             near = near[ids[near] != query]
             # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
             scores = np.einsum("ij,j->i", vectors.take(near, axis=0), point)

@@ -31,10 +31,10 @@ def fit_pii_model(
 ) -> PiiModel:
     """Learn from texts whose personal data is marked by ``spans``, each with a start and an end.
 
-    ``max_candidates`` bounds the training sample, which is drawn by hash. The candidates of a quarter
-    of the texts are held out to calibrate the scores and to set the thresholds, for which a miss
-    costs ``miss_cost`` times a needless redaction. Null texts and null spans count as empty. Too few
-    candidates for both parts raise a ``ValueError``.
+    ``max_candidates`` bounds the training sample, which is drawn by hash. The candidates of a
+    quarter of the texts are held out to calibrate the scores and to set the thresholds, for which a
+    miss costs ``miss_cost`` times a needless redaction. Null texts and null spans count as empty.
+    Too few candidates for both parts raise a ``ValueError``.
     """
     rows = labelled.select(text_or_empty(text).alias("text"), column(spans).alias("marked"))
     sample = (
@@ -75,7 +75,8 @@ def find_pii(
     A span is selected if its probability reaches the threshold of its kind. Well-formed e-mail
     addresses, IPv4 addresses, card numbers and international phone numbers are ``strict``: with
     ``trust_strict`` they are selected whatever their probability. Other spans that lie inside a
-    selected one are left out. Spans are ordered by start, then longest first, and count code points.
+    selected one are left out. Spans are ordered by start, then longest first, and count code
+    points.
 
     A null or empty text has no spans, and a long one is scanned whole. Repeated rows stay, an empty
     table stays empty, and a column named ``pii`` is replaced.
@@ -86,8 +87,8 @@ def find_pii(
                 'probability', span.probability, 'strict', span.strict))""",
         scored=f"""transform({candidates("text")}, hit -> named_struct(
             'start', hit.start, 'shortness', hit.start - hit.end, 'loose', NOT hit.strict,
-            'malformed', NOT hit.well_formed, 'kind', hit.kind, 'end', hit.end, 'strict', hit.strict,
-            'probability', {model.probability_sql(FEATURE_VALUES)}))""",
+            'malformed', NOT hit.well_formed, 'kind', hit.kind, 'end', hit.end,
+            'strict', hit.strict, 'probability', {model.probability_sql(FEATURE_VALUES)}))""",
         chosen=f"""sort_array(filter(scored, span -> span.strict AND {trust_strict}
             OR span.probability >= {model.threshold_sql("span.kind")}))""",
         covered=covered_up_to("chosen"),

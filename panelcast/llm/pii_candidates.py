@@ -75,8 +75,8 @@ GENERATORS = (
     ),
     Generator(
         "local_phone",
-        r"(?:\([0-9]{2,5}\) ?|[0-9](?<![0-9]{2})[0-9]{1,4}[ ./-])[0-9]{2,8}+(?:[ .-][0-9]{2,4}+){0,3}+"
-        r"(?![0-9])",
+        r"(?:\([0-9]{2,5}\) ?|[0-9](?<![0-9]{2})[0-9]{1,4}[ ./-])[0-9]{2,8}+"
+        r"(?:[ .-][0-9]{2,4}+){0,3}+(?![0-9])",
         f"{_DIGITS} RLIKE '^([2-9][0-9]{{9}}|0[1-9][0-9]{{7,9}})$'",
     ),
     Generator(

@@ -12,6 +12,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SIGNS = {"#": string.digits, "N": "23456789", "H": "0123456789abcdef"}
+
 # Shapes of values, with the phrases around them. A bare "{}" means that the shape tells by itself.
 _PERSONAL = (
     (
@@ -28,7 +30,13 @@ _PERSONAL = (
     ),
     (("37############L", "4### #### #### ####"), ("card number {}", "pay with Amex {}")),
     (
-        ("+1 (N##) 555-####", "+44 20 #### ####", "(N##) N##-####", "N##-N##-####", "0N ## ## ## ##"),
+        (
+            "+1 (N##) 555-####",
+            "+44 20 #### ####",
+            "(N##) N##-####",
+            "N##-N##-####",
+            "0N ## ## ## ##",
+        ),
         ("{}", "call {}", "Tel. {}", "reach me on {}"),
     ),
     (
@@ -52,7 +60,13 @@ _IMPERSONAL = (
         ("{}", "total {}", "{} people", "{} EUR", "${}", "timestamp {}"),
     ),
     (
-        ("978##########", "9###############", "1###-####-####-####", "XZ##########", "AB## #### ####"),
+        (
+            "978##########",
+            "9###############",
+            "1###-####-####-####",
+            "XZ##########",
+            "AB## #### ####",
+        ),
         ("{}", "ISBN {}", "tracking {}", "serial {}"),
     ),
     (
@@ -67,7 +81,8 @@ def example_sentences(spark: SparkSession, count: int = 4_000, seed: int = 0) ->
     chance = random.Random(seed)
     sentences = [_sentence(chance, personal=number % 2 == 0) for number in range(count)]
     schema = "array<struct<text: string, spans: array<struct<start: int, end: int>>>>"
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(sentences)), schema)))
+    parsed = F.from_json(F.lit(json.dumps(sentences)), schema)
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
 def _sentence(chance: random.Random, personal: bool) -> dict:
@@ -84,7 +99,7 @@ def _fill(chance: random.Random, shape: str) -> str:
     def draw(sign: re.Match) -> str:
         if sign[0] == "W":
             return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 9)))
-        return chance.choice({"#": string.digits, "N": "23456789", "H": "0123456789abcdef"}[sign[0]])
+        return chance.choice(_SIGNS[sign[0]])
 
     value = re.sub("[#NHW]", draw, shape)
     digits = re.sub("[^0-9]", "", value)

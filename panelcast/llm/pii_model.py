@@ -69,7 +69,8 @@ class PiiModel:
     def probability_sql(self, features: str) -> str:
         """The calibrated probability for an array of features."""
         margin = " + ".join(map(_tree_sql, self.trees))
-        return let(f"1 / (1 + exp(-({self.slope!r}D * ({margin}) + {self.intercept!r}D)))", x=features)
+        log_odds = f"{self.slope!r}D * ({margin}) + {self.intercept!r}D"
+        return let(f"1 / (1 + exp(-({log_odds})))", x=features)
 
     def threshold_sql(self, kind: str) -> str:
         """The probability from which a span of a kind is redacted."""
@@ -88,7 +89,9 @@ def _grow(features: np.ndarray, errors: np.ndarray, curvature: np.ndarray, depth
         return error**2 / (weight + _LEAF_PENALTY)
 
     def up_to_each_limit(values: np.ndarray) -> np.ndarray:
-        return np.cumsum([np.bincount(x, values, MAX_FEATURE_VALUE + 1) for x in features.T], axis=1)
+        return np.cumsum(
+            [np.bincount(x, values, MAX_FEATURE_VALUE + 1) for x in features.T], axis=1
+        )
 
     error, weight = errors.sum(), curvature.sum()
     if depth:

@@ -86,8 +86,8 @@ class Scanner:
             for last, (length, numbers) in self._automaton.iter(plain.lower().decode()):
                 yield from ((last + 1 - length, number) for number in numbers)
         for number, in_alphabet in self._alphabets.items():
-            flags, run = plain.translate(in_alphabet) + b"\0", b"\1" * self._rules[number].min_length
-            end = 0
+            flags = plain.translate(in_alphabet) + b"\0"
+            run, end = b"\1" * self._rules[number].min_length, 0
             while (start := flags.find(run, end)) >= 0:
                 yield start, number
                 end = flags.index(0, start)

@@ -1,9 +1,9 @@
 """Sharding by a weighted hash tree of regions, racks and shards, in Spark SQL alone.
 
 At every level each child draws an exponential waiting time from a hash of the key and its own name,
-shortened by its weight, and the key descends into the child that is first (after Weil et al., 2006).
-A child's draw does not depend on its siblings. So when weights change, keys move only into subtrees
-that gained weight or out of those that lost some, never between two that stayed the same.
+shortened by its weight, and the key descends into the child that is first (after Weil et al.,
+2006). A child's draw does not depend on its siblings. So when weights change, keys move only into
+subtrees that gained weight or out of those that lost some, never between two that stayed the same.
 """
 
 from collections.abc import Iterator, Sequence

@@ -12,7 +12,7 @@ from panelcast.functions.scalar import text as string_literal
 
 
 def let(body: str, **values: str) -> str:
-    """``body`` with names for values that are each computed once. Later ones may use earlier ones."""
+    """``body`` with named values that are each computed once. Later ones may use earlier ones."""
     for name, value in reversed(values.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"
     return body
@@ -27,7 +27,8 @@ def running(combine: str, name: str) -> str:
     combined = combine.format(f"so_far[place - {step}]", "item")
     return f"""aggregate(
         sequence(0, CAST(log2(greatest(size({name}), 1)) AS INT)), {name},
-        (so_far, pass) -> transform(so_far, (item, place) -> IF(place < {step}, item, {combined})))"""
+        (so_far, pass) -> transform(so_far,
+            (item, place) -> IF(place < {step}, item, {combined})))"""
 
 
 def covered_up_to(name: str) -> str:

@@ -1,8 +1,8 @@
 """Multiprobe hashing with 2-stable projections (Datar et al., 2004; Lv et al., 2007).
 
-The hashes respect Euclidean distance. To search by inner product, rows are scaled into the unit ball
-and lifted onto the sphere by one more coordinate, which is 0 for queries. The nearest row on the
-sphere is then the one with the largest inner product (Bachrach et al., 2014).
+The hashes respect Euclidean distance. To search by inner product, rows are scaled into the unit
+ball and lifted onto the sphere by one more coordinate, which is 0 for queries. The nearest row on
+the sphere is then the one with the largest inner product (Bachrach et al., 2014).
 """
 
 from collections.abc import Iterator
@@ -63,7 +63,9 @@ class Hashing:
                 for side in ("left", "right")
             )
             for start, sizes in zip(starts, ends - starts):
-                entries = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                entries = np.repeat(
+                    start - np.cumsum(sizes) + sizes, sizes
+                ) + np.arange(sizes.sum())
                 seen = np.zeros(len(rows), bool)
                 seen[members.take(entries)] = True
                 yield np.flatnonzero(seen)
@@ -73,7 +75,7 @@ class Hashing:
         return (self.probe_keys(queries) == self.bucket_keys(rows)[:, :, None]).any(axis=(1, 2))
 
     def _project(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in units of slots by point, table and hash, and factors that fold slots into keys."""
+        """Places in slots by point, table and hash, and the factors that fold slots into keys."""
         random = np.random.default_rng(self.seed)
         factors = random.integers(-(2**63), 2**63, self.hashes)
         shifts = random.random(self.tables * self.hashes)

@@ -38,7 +38,7 @@ class Similarity:
 
     def __post_init__(self):
         if self.words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+            raise ValueError("shingles need a word, and a threshold above 0 and at most 1")
 
     @cached_property
     def _fraction(self) -> Fraction:
@@ -81,7 +81,7 @@ class Region:
     def split(self, candidates: Sequence[np.ndarray], similarity: Similarity) -> list["Region"]:
         """The cells, with their guests, around those candidates that are far from earlier ones."""
         reach = 1 - similarity.threshold + _ROUNDING
-        # With its window, a cell of this radius still excludes the texts that share nothing with it.
+        # With its window, a cell of this radius still excludes all unrelated texts.
         radius = 2 / 3 * similarity.threshold
         between, chosen = _distances(candidates, candidates), []
         for candidate in range(len(candidates)):
