@@ -31,8 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Documents without words or without an id belong to no group, and stay. Rows that repeat an id are
-    one document, and stay or go together.
+    Documents without words or without an id belong to no group, and stay. Rows that repeat an id
+    are one document, and stay or go together.
     """
     return drop_near_duplicates(docs)
 
