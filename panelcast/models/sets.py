@@ -2,6 +2,7 @@
 
 import gc
 import math
+import pickle
 from collections.abc import Callable, Collection, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -31,6 +32,9 @@ BLOCKS_PER_TASK = 16
 MERGE_FAN_IN = 64
 COLLECT_BYTES = 64 * 2**20
 
+# Up to this size, what a pass needs to know travels with its code rather than as a broadcast.
+_INLINE_BYTES = 2**19
+
 
 def set_name(*columns: str) -> str:
     """An expression that names a row's set after some columns; null if one of them is."""
@@ -253,14 +257,16 @@ def sum_over_blocks(
     """One pass of training: add up, by key, the arrays that ``measure(block, shared)`` yields.
 
     Args:
-        shared: What the pass needs to know of the models. It travels with the tasks' code, and
-            callers bound its size.
+        shared: What the pass needs to know of the models. Callers bound its size.
         result_bytes: The size of all the sums together.
     """
+    is_large = len(pickle.dumps(shared)) > _INLINE_BYTES
+    carried = blocks.context.broadcast(shared) if is_large else shared
 
     def sum_task(task: int, items: Iterable) -> Iterable:
         _settle_worker()
-        parts = (part for item in items for part in measure(item, shared))
+        known = carried.value if is_large else carried
+        parts = (part for item in items for part in measure(item, known))
         return (((key, task), total) for key, total in _sum_by_key(parts).items())
 
     partials, width = blocks.mapPartitionsWithIndex(sum_task), blocks.getNumPartitions()
@@ -269,6 +275,8 @@ def sum_over_blocks(
         merged = partials.map(lambda part: ((part[0][0], part[0][1] // MERGE_FAN_IN), part[1]))
         partials = merged.reduceByKey(np.add, min(blocks.getNumPartitions(), 8 * width))
     collected = sorted(partials.collect(), key=lambda part: part[0][1])
+    if is_large:
+        carried.destroy()
     return _sum_by_key((key, total) for (key, _), total in collected)
 
 

@@ -216,6 +216,7 @@ def test_training_survives_the_loss_of_everything_cached(spark, set_limit, monke
 def test_partial_sums_are_merged_in_stages_when_there_are_many(spark, monkeypatch):
     horizon_sets(frame(spark, SIGNAL_SCHEMA, []), SIGNAL_ROLES)
     monkeypatch.setattr(sets, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(sets, "_INLINE_BYTES", 0)
     numbers = spark.sparkContext.parallelize(range(100), 10)
     totals = sets.sum_over_blocks(numbers, lambda n, k: [(n % 2, np.array([k * n]))], 2, 16)
     assert totals == {0: [4900], 1: [5000]}
