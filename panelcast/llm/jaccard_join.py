@@ -66,8 +66,8 @@ def near_duplicate_groups(
     )
 
     regions = _split_large_regions(members, similarity, task_shingles)
-    blocks = F.coalesce(F.ceil(2 * F.col("load") / task_shingles), F.lit(1))
-    tiles = group_into_tiles(regions, ["region"], blocks)
+    blocks = F.least(F.ceil(2 * F.col("load") / task_shingles), F.col("documents"))
+    tiles = group_into_tiles(regions, ["region"], F.coalesce(blocks, F.lit(1)))
     links = tiles.applyInArrow(lambda tile: _join_tile(tile, similarity), LINKS)
     return copies.grouped(links).select(
         F.col("id").alias(key), "n_shingles", "component_id", "n_links"
@@ -101,7 +101,10 @@ def _describe(text: Column, similarity: Similarity) -> Column:
 
 
 def _split_large_regions(members: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
-    """Split regions until each fits a task or stops shrinking. Those that stop have a ``load``."""
+    """Split regions until each fits a task or stops shrinking.
+
+    The members of those that stop carry their region's ``load`` and number of ``documents``.
+    """
     finished = []
     while True:
         loads = members.groupBy("region").agg(
@@ -112,7 +115,7 @@ def _split_large_regions(members: DataFrame, similarity: Similarity, limit: int)
         large = Lookup.compute(loads.where(f"load > {limit} AND documents > 2"), ["region"])
         members = large.attach(members)
         shrinks = F.expr(f"load IS NOT NULL AND (above IS NULL OR load <= {PROGRESS} * above)")
-        finished.append(members.where(~shrinks).drop("above", "documents", "first"))
+        finished.append(members.where(~shrinks).drop("above", "first"))
         if large.table.isEmpty() or members.where(shrinks).isEmpty():
             return reduce(DataFrame.unionByName, finished)
         members = materialize(_split_once(members.where(shrinks), similarity, limit))

@@ -2,8 +2,7 @@
 
 Unrelated texts are all at distance 1 from each other, so pivots drawn from a whole corpus tell
 nothing about them: every text would fall into every window. The first pivots therefore come from
-the shingles. Each shingle is *owned* by the first document that holds it, and owners are ranked by
-id.
+the shingles. Each shingle is *owned* by the first document that holds it, and owners rank by id.
 
 Take two documents of similarity t or more, and the highest owner among the shingles that they
 share. In either document a share t or more of the shingles has an owner ranked no higher. So it is
@@ -11,8 +10,7 @@ enough that a document joins the region of each of its owners for which that is
 A document that owns more than a share 1 - t of its shingles goes nowhere, whatever it quotes.
 
 The argument holds for any way of giving shingles owners and ranks. So hashes can be shortened for
-the shuffle, and very common shingles can get their owner from a sample and never be shuffled at
-all.
+the shuffle, and very common shingles can get their owner from a sample and never be shuffled.
 """
 
 import math
@@ -166,15 +164,15 @@ def _credit_owners(packets: pa.Table) -> pa.Table:
     ids, counts = flat("ids"), flat("runs")
     rare = packets["bucket"][0].as_py() >= 0
     if rare:
+        # With the hash above the document's number, one sort puts each owner before its followers.
         documents, numbers = np.unique(ids, return_inverse=True)
         keys = flat("hashes").astype(np.int64) << 32 | np.repeat(numbers, counts)
         keys.sort()
         later = np.flatnonzero(keys[1:] >> 32 == keys[:-1] >> 32) + 1
         streaks = run_starts(keys[later] >> 32)
         first = np.repeat(later[streaks] - 1, np.diff(streaks, append=len(later)))
-        ids, owners, counts = _count_pairs(
-            *(documents[keys[at] & 0xFFFFFFFF] for at in (later, first))
-        )
+        holders, owners = (documents[keys[at] & 0xFFFFFFFF] for at in (later, first))
+        ids, owners, counts = _count_pairs(holders, owners)
     else:
         owners = flat("owners")
     return pa.table(

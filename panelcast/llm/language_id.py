@@ -37,7 +37,7 @@ _SMOOTHING = 0.01
 _TYPICAL_MARGIN = 8.0
 _DOUBT_GRAMS = 8
 
-_VERDICT = "lang_pred string, score double, ambiguous boolean"
+_PREDICTION = "lang_pred string, score double, ambiguous boolean"
 
 
 @dataclass(frozen=True)
@@ -117,13 +117,13 @@ def identify_languages(
     prepare_text_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf(_VERDICT)
+    @F.arrow_udf(_PREDICTION)
     def decode(texts: pa.Array) -> pa.Array:
         return _decode(shared.value, texts, min_gap)
 
-    rows = documents.select(packed(), decode(utf8(text)).alias("verdict"))
-    names = rows.schema["verdict"].dataType.names
-    return unpacked(rows, {name: F.col("verdict")[name] for name in names})
+    rows = documents.select(packed(), decode(utf8(text)).alias("decoded"))
+    names = rows.schema["decoded"].dataType.names
+    return unpacked(rows, {name: F.col("decoded")[name] for name in names})
 
 
 def make_codewords(languages: int) -> np.ndarray:

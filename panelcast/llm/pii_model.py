@@ -89,9 +89,8 @@ def _grow(features: np.ndarray, errors: np.ndarray, curvature: np.ndarray, depth
         return error**2 / (weight + _LEAF_PENALTY)
 
     def up_to_each_limit(values: np.ndarray) -> np.ndarray:
-        return np.cumsum(
-            [np.bincount(x, values, MAX_FEATURE_VALUE + 1) for x in features.T], axis=1
-        )
+        sums = [np.bincount(feature, values, MAX_FEATURE_VALUE + 1) for feature in features.T]
+        return np.cumsum(sums, axis=1)
 
     error, weight = errors.sum(), curvature.sum()
     if depth:

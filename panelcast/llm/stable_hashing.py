@@ -63,9 +63,8 @@ class Hashing:
                 for side in ("left", "right")
             )
             for start, sizes in zip(starts, ends - starts):
-                entries = np.repeat(
-                    start - np.cumsum(sizes) + sizes, sizes
-                ) + np.arange(sizes.sum())
+                earlier = np.cumsum(sizes) - sizes
+                entries = np.repeat(start - earlier, sizes) + np.arange(sizes.sum())
                 seen = np.zeros(len(rows), bool)
                 seen[members.take(entries)] = True
                 yield np.flatnonzero(seen)

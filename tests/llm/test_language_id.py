@@ -30,7 +30,7 @@ def test_held_out_documents_get_their_language(spark, medium_data):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
-def test_odd_texts_have_defined_verdicts(spark, model):
+def test_odd_texts_have_defined_results(spark, model):
     chance = random.Random(2)
     turning = prose(chance, 9_000, "north") + " " + prose(chance, 40_000, "south")
     east = prose(chance, 12, "east")
