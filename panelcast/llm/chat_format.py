@@ -2,7 +2,8 @@
 
 Prefix sums place every turn on its conversation's line of tokens. A regular grid over that line
 then tells each turn, by itself, which window it belongs to and which later ones may repeat it as
-history. No step holds more than one window, or one range of turn numbers, of a conversation.
+history. No step holds more than one window, or one range of turn numbers, of a conversation. A
+range that very many repeated or unnumbered turns crowd is cut further.
 """
 
 import re
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import column, text_or_empty
-from panelcast.llm.prefix_sums import range_offsets, with_amount_before
+from panelcast.llm.prefix_sums import range_offsets, split_crowded_ranges, with_amount_before
 from panelcast.llm.spans import let, running
 
 TURN_START = "<|im_start|>"
@@ -24,6 +25,7 @@ TOKEN_PATTERN = r"\p{L}{1,6}|\p{N}{1,3}|\S"
 
 _RANGE_BITS = 8
 _UNNUMBERED_RANGE = 2**63 - 1
+_TURN_ORDER = ("turn", "role", "text", "amount")
 
 
 def escape(text: Column) -> Column:
@@ -74,6 +76,7 @@ def format_conversations(
         text_or_empty(text).alias("text"),
         (F.greatest(counted.cast("long"), F.lit(0)) + TEMPLATE_TOKENS).alias("amount"),
     )
+    rows = split_crowded_ranges(rows, *_TURN_ORDER)
     return _render(_gather(_place(rows, budget, history)), budget)
 
 
@@ -131,7 +134,7 @@ def _place(rows: DataFrame, budget: int, history: int) -> DataFrame:
         "last": f"""IF(total <= {budget} OR start < 0 OR amount > history, home,
             greatest(home, 2 * ((start + history) DIV stride), 2 * (start DIV stride) + 1))""",
     }
-    placed = with_amount_before(rows, offsets, "turn", "role", "text", "amount")
+    placed = with_amount_before(rows, offsets, *_TURN_ORDER)
     for name, value in steps.items():
         placed = placed.withColumn(name, F.expr(value))
     return placed

@@ -2,14 +2,19 @@
 
 Each source is put in a random order by a hash of its ids, and read for as many epochs as its budget
 asks. Prefix sums over that order say where the last, partial epoch ends. They are computed by
-ranges of the hash, so a source that holds most of the corpus is spread like any other.
+ranges of the hash, so a source or an id that holds most of the corpus is spread like any other.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import column, packed, text_or_empty, unpacked
-from panelcast.llm.prefix_sums import hash_range, range_offsets, with_amount_before
+from panelcast.llm.prefix_sums import (
+    hash_range,
+    range_offsets,
+    split_crowded_ranges,
+    with_amount_before,
+)
 from panelcast.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -56,6 +61,7 @@ def plan_mix(
         position.alias("position"),
         F.greatest(size.cast("long"), F.lit(0)).alias("amount"),
     )
+    rows = split_crowded_ranges(rows, "position", "amount")
     offsets = materialize(range_offsets(rows))
     offsets = offsets.join(_targets(offsets, weights, total_ratio, max_epochs), "group")
     placed = with_amount_before(rows, offsets, "position", F.col("row").getField(key), "amount")

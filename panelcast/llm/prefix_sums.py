@@ -11,6 +11,9 @@ nullable group in a struct.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.chunks import CHUNK, Splitter
+from panelcast.operators.ordering import COPY, tell_copies_apart
+
 RANGES_PER_PARTITION = 4
 
 
@@ -20,6 +23,23 @@ def hash_range(spark: SparkSession, key: Column) -> Column:
     return F.shiftright(key, 64 - (ranges - 1).bit_length())
 
 
+def split_crowded_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Cut the ranges that are too large for one task into shorter ones along ``order``.
+
+    That happens where very many rows share a key. A narrow sample finds them, and only balances
+    the work. Rows that tie in the order are stored with a number each, and cut along that.
+    """
+    named = rows.withColumn("range_name", F.xxhash64("group", "range"))
+    splitter = Splitter(named)
+    split = splitter.plan(["range_name"], order)
+    if not split:
+        return rows
+    if split.tied:
+        named = tell_copies_apart(named)
+        split = Splitter(named, splitter.row_count).cut(split.groups, [*order, COPY])
+    return split.assign(named).withColumn("range", F.struct("range", CHUNK)).select(*rows.columns)
+
+
 def range_offsets(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Per range: its ``offset`` in the group, the group's ``total`` and further ``aggregates``."""
     ranges = rows.groupBy("group", "range").agg(F.sum("amount").alias("amount"), *aggregates)

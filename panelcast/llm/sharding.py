@@ -4,6 +4,10 @@ At every level each child draws an exponential waiting time from a hash of the k
 shortened by its weight, and the key descends into the child that is first (after Weil et al.,
 2006). A child's draw does not depend on its siblings. So when weights change, keys move only into
 subtrees that gained weight or out of those that lost some, never between two that stayed the same.
+
+A shard can be vacant: it draws like the others but takes no key. Exponential times have no memory,
+so a branch whose first shard is vacant just waits on until its first open one. Filling a vacancy
+thus moves keys only into that shard, and vacating a shard moves only its own.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,21 +17,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import column, packed, uniform, unpacked
-from panelcast.llm.prefix_sums import hash_range, range_offsets, with_amount_before
+from panelcast.llm.prefix_sums import (
+    hash_range,
+    range_offsets,
+    split_crowded_ranges,
+    with_amount_before,
+)
 
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree. Its share of its parent's keys follows its weight."""
+    """A leaf of the tree. Its share of its parent's keys follows its weight, unless ``vacant``."""
 
     number: int
     weight: float = 1.0
+    vacant: bool = False
 
     @property
     def name(self) -> str:
         """The name that seeds its draws."""
         return f"shard-{self.number}"
 
+    @property
+    def is_open(self) -> bool:
+        """Whether it takes keys."""
+        return self.weight > 0 and not self.vacant
+
 
 @dataclass(frozen=True)
 class Branch:
@@ -42,10 +57,15 @@ class Branch:
 
     @property
     def weight(self) -> float:
-        """Its weight among its siblings; 0 if nothing below it can take a key."""
+        """Its weight among its siblings; 0 if nothing below it has any."""
         below = sum(max(child.weight, 0) for child in self.children)
         return below if self.pinned is None or not below else self.pinned
 
+    @property
+    def is_open(self) -> bool:
+        """Whether a shard below it takes keys."""
+        return self.weight > 0 and any(child.is_open for child in self.children)
+
     def nodes(self) -> Iterator["Branch | Shard"]:
         """This branch and everything below it."""
         yield self
@@ -56,39 +76,39 @@ class Branch:
 def even_tree(shards: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> Branch:
     """Shards of equal weight, numbered from 0, that fill one rack and region after another.
 
-    A shard that opens a region takes keys only into itself. One that joins a region also draws some
-    keys to that region's other shards, because the region's weight grows.
+    The rest of the last region is vacant. So whatever the number of shards, one more takes an equal
+    share of keys from all the others, and no other key moves.
     """
 
     def grouped(level: str, nodes: list, size: int) -> list[Branch]:
         starts = range(0, len(nodes), size)
         return [Branch(f"{level}-{at // size}", nodes[at : at + size]) for at in starts]
 
-    racks = grouped("rack", [Shard(number) for number in range(shards)], shards_per_rack)
+    vacancies = -shards % (shards_per_rack * racks_per_region)
+    leaves = [Shard(number, vacant=number >= shards) for number in range(shards + vacancies)]
+    racks = grouped("rack", leaves, shards_per_rack)
     return Branch("root", grouped("region", racks, racks_per_region))
 
 
 def shard_of(key: Column, tree: Branch) -> Column:
     """The number of the shard that a key descends to. Null is a key like any other.
 
-    Each level of the tree is one constant array, so a key costs a draw per child on its path.
+    Each level of the tree is one constant array, so a key costs a draw per child on its path, and
+    per child of a branch with vacancies.
     """
     names = [node.name for node in tree.nodes()]
-    if len(set(names)) < len(names) or tree.weight <= 0:
+    if len(set(names)) < len(names) or not tree.is_open:
         raise ValueError("a tree needs distinct names and a shard of positive weight")
 
-    def draw(child: Column) -> Column:
-        return F.struct(-F.log(uniform(key, child["name"])) / child["weight"], child["place"])
-
     level, place = [tree], F.lit(0)
     while any(isinstance(node, Branch) for node in level):
         below, choices = [], []
         for node in level:
             children = node.children if isinstance(node, Branch) else [node]
-            children = [child for child in children if child.weight > 0]
+            children = [child for child in children if child.is_open]
             choices.append(F.array(*(_choice(c, at) for at, c in enumerate(children, len(below)))))
             below += children
-        level, place = below, F.array_min(F.transform(F.array(*choices)[place], draw))["place"]
+        level, place = below, _first_place(key, F.array(*choices)[place], below)
     return F.lit([shard.number for shard in level])[place]
 
 
@@ -97,8 +117,9 @@ def assign_shards(documents: DataFrame, tree: Branch, key: str = "doc_id") -> Da
 
     The key and the tree alone decide the shard; no other column is read, so null, empty and long
     texts make no difference. Rows with equal or null keys share a shard and get neighbouring slots.
-    Slots are counted by ranges of the hash, so no task holds a whole shard. Columns with the names
-    of the results are replaced, and an empty table stays empty.
+    Slots are counted by ranges of the hash, so no task holds a whole shard, nor all rows of a very
+    frequent key. Columns with the names of the results are replaced, and an empty table stays
+    empty.
     """
     position = F.xxhash64(column(key), F.lit("slot"))
     rows = documents.select(
@@ -108,6 +129,7 @@ def assign_shards(documents: DataFrame, tree: Branch, key: str = "doc_id") -> Da
         position.alias("position"),
         F.lit(1).alias("amount"),
     )
+    rows = split_crowded_ranges(rows, "position")
     placed = with_amount_before(rows, range_offsets(rows), "position", F.col("row").getField(key))
     return unpacked(placed, {"shard": F.col("group.shard"), "slot": F.col("before")})
 
@@ -119,6 +141,40 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
     writer.option("maxRecordsPerFile", rows_per_file).parquet(path)
 
 
+def _first_place(key: Column, children: Column, level: Sequence[Branch | Shard]) -> Column:
+    """The place, in their level, of the child that is first to offer the key an open shard."""
+
+    def offer(child: Column) -> Column:
+        name = child["name"]
+        delays = [F.when(name == own.name, _delay(key, own)) for own in level if _waits(own)]
+        time = _draw(key, name, child["weight"]) + F.coalesce(*delays, F.lit(0.0))
+        return F.struct(time, child["place"])
+
+    return F.array_min(F.transform(children, offer))["place"]
+
+
+def _draw(key: Column, name: Column, weight: Column | float) -> Column:
+    return -F.log(uniform(key, name)) / weight
+
+
+def _waits(node: Branch | Shard) -> bool:
+    """Whether a node is an open branch that leaves the share of a vacancy to the whole tree."""
+    if isinstance(node, Shard) or node.pinned is not None or not node.is_open:
+        return False
+    return any(_waits(own) or (own.weight > 0 and not own.is_open) for own in node.children)
+
+
+def _delay(key: Column, branch: Branch) -> Column:
+    """The time from a branch's first shard to its first open one."""
+    draws, offers = [], []
+    for child in branch.children:
+        if child.weight > 0:
+            draws.append(_draw(key, F.lit(child.name), child.weight))
+        if child.is_open:
+            offers.append(draws[-1] + _delay(key, child) if _waits(child) else draws[-1])
+    return F.array_min(F.array(*offers)) - F.array_min(F.array(*draws))
+
+
 def _choice(node: Branch | Shard, place: int) -> Column:
     return F.struct(
         F.lit(node.name).alias("name"),

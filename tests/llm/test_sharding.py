@@ -48,10 +48,22 @@ def test_a_pinned_rack_keeps_a_new_shard_to_itself(spark):
     assert {(old, new) for old, new in found if old != new} == {(0, 7), (1, 7)}
 
 
-def test_a_shard_that_opens_a_region_takes_its_fair_share_from_all(spark):
-    moved = {k: n for k, n in moves(spark, even_tree(24), even_tree(25)).items() if k[0] != k[1]}
-    assert set(moved) == {(old, 24) for old in range(24)}
-    assert sum(moved.values()) == pytest.approx(KEYS / 25, rel=0.07)
+@pytest.mark.parametrize("shards", [1, 12, 24, 25, 31])
+def test_one_more_shard_takes_its_fair_share_from_all(spark, shards):
+    found = moves(spark, even_tree(shards), even_tree(shards + 1))
+    moved = {k: n for k, n in found.items() if k[0] != k[1]}
+    assert set(moved) == {(old, shards) for old in range(shards)}
+    fair = pytest.approx(KEYS / (shards + 1), rel=0.07)
+    assert sum(moved.values()) == fair
+    assert all(found[old, old] == fair for old in range(shards))
+
+
+@pytest.mark.parametrize(("pinned", "heirs"), [(None, {1: 1, 2: 1, 3: 3, 4: 2, 6: 2}), (6, {1: 9})])
+def test_a_vacated_shard_gives_away_only_its_own_keys_by_weight(spark, pinned, heirs):
+    old, new = (tree([Shard(0, 5, vacant), Shard(1)], pinned) for vacant in (False, True))
+    moved = {k: n for k, n in moves(spark, old, new).items() if k[0] != k[1]}
+    expected = {(0, heir): KEYS * 5 / 14 * ninths / 9 for heir, ninths in heirs.items()}
+    assert moved == pytest.approx(expected, rel=0.07)
 
 
 def test_odd_rows_get_gapless_slots_and_are_written_whole(spark, tmp_path):
@@ -68,7 +80,7 @@ def test_odd_rows_get_gapless_slots_and_are_written_whole(spark, tmp_path):
     assert assign_shards(documents.limit(0), even_tree(5)).count() == 0
 
 
-@pytest.mark.parametrize("shards", [[], [Shard(0, 0)], [Shard(1), Shard(1)]])
+@pytest.mark.parametrize("shards", [[], [Shard(0, 0)], [Shard(0, 1, True)], [Shard(1), Shard(1)]])
 def test_an_unusable_tree_is_refused(spark, shards):
     with pytest.raises(ValueError, match="distinct names and a shard"):
         shard_of(F.col("id"), Branch("root", shards))
