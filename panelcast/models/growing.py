@@ -30,19 +30,25 @@ _NEVER = np.iinfo(np.intp).max
 
 
 class Tally:
-    """Builds histograms from the codes of a block's training rows."""
+    """Builds histograms from the codes of a block's training rows.
+
+    One is made for every pass, so it leaves the codes as bytes until a histogram needs their rows.
+    """
 
     def __init__(self, codes: np.ndarray, rules: Rules):
         self._cell_count = rules.cell_count
-        first_cell = rules.first_cell.astype(np.min_scalar_type(rules.cell_count))
-        cells = codes[rules.counted] + first_cell[:-1, None]
-        unusual = cells != rules.usual_cell.astype(cells.dtype)[:, None]
-        is_flag = np.array([np.count_nonzero(own) < _RARE_SHARE * len(own) for own in unusual])
+        counted, first_cell, rows = np.array(rules.counted), rules.first_cell[:-1], codes.shape[1]
+        usual = (rules.usual_cell - first_cell).astype(codes.dtype)
+        unusual = [np.count_nonzero(codes[own] != code) for own, code in zip(counted, usual)]
+        is_flag = np.array(unusual) < _RARE_SHARE * rows
         # The first input is always read in full, as its cells add up to a leaf's totals.
-        is_flag[0], self._first_cells = False, slice(first_cell[1])
-        self._cells, self._usual_cells = cells[~is_flag], rules.usual_cell[is_flag]
-        flag, self._raised_rows = np.divmod(np.flatnonzero(unusual[is_flag]), cells.shape[1])
-        self._raised_cells = cells[is_flag][flag, self._raised_rows], self._usual_cells[flag]
+        is_flag[0], self._first_cells = False, slice(rules.first_cell[1])
+        self._codes, self._usual_cells = codes[counted[~is_flag]], rules.usual_cell[is_flag]
+        self._offsets = first_cell[~is_flag, None].astype(np.min_scalar_type(rules.cell_count))
+        flags = codes[counted[is_flag]]
+        flag, self._raised_rows = np.divmod(np.flatnonzero(flags != usual[is_flag, None]), rows)
+        raised_cells = flags[flag, self._raised_rows] + first_cell[is_flag][flag]
+        self._raised_cells = raised_cells, self._usual_cells[flag]
 
     def histograms(
         self, residual: np.ndarray, leaf_of_row: np.ndarray, leaves: range
@@ -70,7 +76,7 @@ class Tally:
 
         Rows are taken in portions that are small enough for that sum to stay exact.
         """
-        (inputs, train_rows), size = self._cells.shape, len(leaves) * self._cell_count
+        (inputs, train_rows), size = self._codes.shape, len(leaves) * self._cell_count
         rows, weights = None, residual[0, :train_rows]
         if leaves.stop > 1:
             is_wanted = leaf_of_row >= leaves.start
@@ -87,9 +93,10 @@ class Tally:
         totals = np.zeros((2, size))
         for some in (slice(start, start + portion) for start in range(0, len(weights), portion)):
             if rows is None:
-                cells = self._cells[:, some]
+                cells = self._codes[:, some] + self._offsets
             else:
-                cells = self._cells.take(rows[some], 1) + first_cell[some]
+                cells = self._codes.take(rows[some], 1) + first_cell[some]
+                cells += self._offsets
             repeated = (weights[None, some] + one_row).repeat(inputs, axis=0)
             both = np.bincount(cells.ravel(), repeated.ravel(), size)
             counts = np.rint(both * (1 / one_row))
