@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalar import (
+    array,
     named,
     quoted,
     sort_key,
@@ -191,15 +192,24 @@ class Splitter:
 
     def crowded(self, partition: Sequence[str], reach: int = 0) -> CrowdedGroups:
         """The groups that are worth cutting for windows that read ``reach`` rows around a row."""
-        size = self._chunk_size(partition, reach)
-        if self.row_count <= CHUNKS_PER_TASK * size:
-            return CrowdedGroups(partition)
-        if not partition:
-            return CrowdedGroups(partition, [0])
-        share = min(SAMPLES_PER_CHUNK / size, 1.0)
-        sample = self.rows.selectExpr(f"{_group_hash(partition)} AS hash").sample(False, share, 1)
-        counts = sample.groupBy("hash").count().where(f"count >= {CHUNKS_PER_TASK * size * share}")
-        return CrowdedGroups(partition, [row.hash for row in counts.collect()])
+        return self.crowded_in_each([partition], reach)[tuple(partition)]
+
+    def crowded_in_each(
+        self, partitions: Iterable[Sequence[str]], reach: int = 0
+    ) -> dict[tuple[str, ...], CrowdedGroups]:
+        """``crowded`` for several ways of grouping the rows, from a single sample."""
+        sizes = {tuple(own): self._chunk_size(own, reach) for own in partitions}
+        large = [own for own in sizes if self.row_count > CHUNKS_PER_TASK * sizes[own]]
+        hashes = {own: [0] if own in large and not own else [] for own in sizes}
+        if sampled := [own for own in large if own]:
+            size = min(sizes[own] for own in sampled)
+            share = min(SAMPLES_PER_CHUNK / size, 1.0)
+            groups = self.rows.selectExpr(f"{array(map(_group_hash, sampled))} AS hashes")
+            sample = groups.sample(False, share, 1).selectExpr("posexplode_outer(hashes)")
+            counts = sample.groupBy("pos", "col").count()
+            for row in counts.where(f"count >= {CHUNKS_PER_TASK * size * share}").collect():
+                hashes[sampled[row.pos]].append(row.col)
+        return {own: CrowdedGroups(own, found) for own, found in hashes.items()}
 
     def plan(
         self,

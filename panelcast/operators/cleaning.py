@@ -125,11 +125,16 @@ class ColumnRule:
 
 @dataclass(frozen=True)
 class Cleaner:
-    """Cleaning steps together with the statistics that they need."""
+    """Cleaning steps together with the statistics that they need.
+
+    Attributes:
+        fitted_rows: The size of the table that it learned from, if that was counted. Not saved.
+    """
 
     steps: Cleaning
     rules: Mapping[str, ColumnRule]
     group_means: Lookup | None = None
+    fitted_rows: int | None = field(default=None, compare=False)
 
     def filled_by(self, fill_rule: str) -> list[str]:
         """The columns that fall under a fill rule."""
@@ -221,7 +226,7 @@ def fit_cleaner(rows: DataFrame, steps: Cleaning) -> Cleaner:
         cleaned = describe(rows, remeasured)
     for name, moments in cleaned.items():
         rules[name] = replace(rules[name], cleaned_mean=moments.mean, cleaned_stddev=moments.stddev)
-    return Cleaner(steps, rules, group_means)
+    return Cleaner(steps, rules, group_means, next((own.row_count for own in raw.values()), None))
 
 
 def clean(rows: DataFrame, steps: Cleaning) -> DataFrame:

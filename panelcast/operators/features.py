@@ -84,7 +84,12 @@ class Feature:
 
 
 def add_features(
-    rows: DataFrame, features: Sequence[Feature], time: str, key: str, distinct: bool = False
+    rows: DataFrame,
+    features: Sequence[Feature],
+    time: str,
+    key: str,
+    distinct: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add features in list order. A feature may read an earlier one or replace its column.
 
@@ -93,12 +98,13 @@ def add_features(
 
     Args:
         distinct: Keep one row per key. Otherwise copies stay, as neighbours, and all count.
+        row_count: The frame's rows, if known. That saves a scan, and only balances the work.
     """
     check_features(rows, features, time, key)
     if not features:
         return rows.dropDuplicates([key]) if distinct else rows
     separate = with_own_columns(features)
-    rows = _run_stages(rows, _stages(separate, time), time, key, distinct)
+    rows = _run_stages(Splitter(rows, row_count), _stages(separate, time), time, key, distinct)
     results = {feature.name: quote(own.name) for feature, own in zip(features, separate)}
     return with_expressions(rows, results).drop(COPY, *(own.name for own in separate))
 
@@ -199,14 +205,14 @@ def _stages(features: Sequence[Feature], time: str) -> list[_Stage]:
 
 
 def _run_stages(
-    rows: DataFrame, stages: Sequence[_Stage], time: str, key: str, distinct: bool
+    splitter: Splitter, stages: Sequence[_Stage], time: str, key: str, distinct: bool
 ) -> DataFrame:
-    splitter = Splitter(rows)
+    rows = splitter.rows
     sections = [stage.scope for stage in stages if not stage.runs_along_time]
     splits, crowded = concurrently(
         rows.sparkSession,
         lambda: _plan_series(splitter, stages, [time, key]),
-        lambda: for_each(rows.sparkSession, splitter.crowded, sections),
+        lambda: splitter.crowded_in_each(sections),
     )
     # Copies too numerous for one task are dropped, or else told apart, before any window.
     has_crowded_copies = any(split.tied for split in splits.values())

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from panelcast.forecasting import Recipe
+from panelcast.operators.chunks import Splitter
+from panelcast.operators.cleaning import Cleaning
+from panelcast.operators.features import Feature
 from panelcast.plans import cleaning, features
-from panelcast.sources.catalog import PANEL_TRAIN
+from panelcast.sources.catalog import FUND_ROLES, PANEL_TRAIN
 from tests.measuring import counting_rows_read
 
 
@@ -49,3 +53,22 @@ def test_all_passes_over_the_input_with_those_that_plan(spark, medium_data, job,
     with counting_rows_read(spark) as read:
         job(spark, medium_data).write.format("noop").mode("append").save()
     assert sum(read) == passes * rows
+
+
+def test_one_sample_finds_the_crowded_groups_of_every_grouping(spark, medium_data):
+    splitter = Splitter(PANEL_TRAIN.read(spark, medium_data))
+    with counting_rows_read(spark) as read:
+        found = splitter.crowded_in_each([["row_id"], [], ["horizon"], ["market", "obs_date"]])
+    assert sum(read) == splitter.row_count
+    assert [len(groups.hashes) for groups in found.values()] == [0, 1, 3, 0]
+    crowded = splitter.rows.where(found[("horizon",)].test).select("horizon").distinct()
+    assert {row.horizon for row in crowded.collect()} == {1, 5, 20}
+
+
+def test_features_are_planned_with_the_count_that_cleaning_took(spark, medium_data):
+    """Per panel, one pass for the statistics and one for the sample of all peer groups."""
+    panel = PANEL_TRAIN.read(spark, medium_data)
+    ranks = [Feature("grouped_rank", "ret", by=[by], alias=f"in_{by}") for by in FUND_ROLES.groups]
+    with counting_rows_read(spark) as read:
+        Recipe(FUND_ROLES, Cleaning(cap={"ret": 3.0}), ranks).prepare(panel, panel)
+    assert sum(read) == 2 * 2 * panel.count()
