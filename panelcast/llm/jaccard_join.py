@@ -5,7 +5,8 @@
    boundary are copied across it, as far as the triangle inequality requires. This repeats on the
    cells, each time as a Spark job over slices of the region.
 3. A task continues that recursion on its regions, and compares the leaves exactly (``voronoi``).
-   A large cell that pivots cannot split is one ball of near copies. It is compared in tiles.
+   A large cell that pivots cannot split is one ball of near copies. The triangle inequality links
+   its core outright, and only its rim is compared with it, in tiles (``jaccard_balls``).
 4. Tasks emit link counts and spanning stars rather than pairs. Those are joined into components.
 """
 
@@ -18,17 +19,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from panelcast.llm.components import LINKS, Copies, LinkSummary
-from panelcast.llm.frames import column, one_row_per_id, uniform, utf8
+from panelcast.llm.frames import column, one_row_per_id, utf8
+from panelcast.llm.jaccard_balls import Cores, is_drawn, load_and_documents, tile_regions
 from panelcast.llm.jaccard_seeds import seed_regions
 from panelcast.llm.shingles import from_arrow, shingle_set, to_arrow
-from panelcast.llm.tiles import group_into_tiles, meets_itself, tile_sides
-from panelcast.llm.voronoi import PIVOT_CANDIDATES, PROGRESS, Region, Similarity
+from panelcast.llm.tiles import meets_itself, tile_sides
+from panelcast.llm.voronoi import PROGRESS, Region, Similarity
 from panelcast.llm.workers import prepare_text_workers
 from panelcast.operators.lookup import Lookup
 from panelcast.sources.scratch import materialize
 
-# A document weighs at least this many shingles, which also bounds the number of pairs in a task.
-_MIN_LOAD = 1024
 _MEMBERS = "region long, id long, copies long, shingles array<long>, marks array<long>, above long"
 
 
@@ -66,10 +66,10 @@ def near_duplicate_groups(
     )
 
     regions = _split_large_regions(members, similarity, task_shingles)
-    blocks = F.least(F.ceil(2 * F.col("load") / task_shingles), F.col("documents"))
-    tiles = group_into_tiles(regions, ["region"], F.coalesce(blocks, F.lit(1)))
+    cores = Cores(regions, similarity)
+    tiles = tile_regions(cores.mark(regions), task_shingles)
     links = tiles.applyInArrow(lambda tile: _join_tile(tile, similarity), LINKS)
-    return copies.grouped(links).select(
+    return copies.grouped(links.unionByName(cores.links())).select(
         F.col("id").alias(key), "n_shingles", "component_id", "n_links"
     )
 
@@ -107,11 +107,7 @@ def _split_large_regions(members: DataFrame, similarity: Similarity, limit: int)
     """
     finished = []
     while True:
-        loads = members.groupBy("region").agg(
-            F.sum(F.greatest(F.size("shingles"), F.lit(_MIN_LOAD))).alias("load"),
-            F.count("*").alias("documents"),
-            F.min("id").alias("first"),
-        )
+        loads = members.groupBy("region").agg(*load_and_documents(), F.min("id").alias("first"))
         large = Lookup.compute(loads.where(f"load > {limit} AND documents > 2"), ["region"])
         members = large.attach(members)
         shrinks = F.expr(f"load IS NOT NULL AND (above IS NULL OR load <= {PROGRESS} * above)")
@@ -124,8 +120,7 @@ def _split_large_regions(members: DataFrame, similarity: Similarity, limit: int)
 def _split_once(members: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
     """Deal regions into cells. Every slice of a region gets the same candidates for pivots."""
     slices = F.ceil(F.col("load") / limit)
-    drawn = uniform(F.col("region"), F.col("id")) * F.col("documents") < PIVOT_CANDIDATES
-    candidates = members.where(drawn | (F.col("id") == F.col("first"))).withColumns(
+    candidates = members.where(is_drawn() | (F.col("id") == F.col("first"))).withColumns(
         {"candidate": F.lit(True), "slice": F.explode(F.sequence(F.lit(0), slices - 1))}
     )
     dealt = members.withColumns(

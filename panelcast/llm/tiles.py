@@ -1,16 +1,36 @@
 """Comparing the rows of a group that is too large for one task, two blocks at a time."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
-def group_into_tiles(rows: DataFrame, group: list[str], blocks: Column) -> GroupedData:
-    """Deal each group into ``blocks`` by a hash of ``id``, and let every two blocks meet once."""
+class Settled(NamedTuple):
+    """Which rows of a group need not meet each other, and how many blocks they fill."""
+
+    test: Column
+    blocks: Column
+
+
+def group_into_tiles(
+    rows: DataFrame, group: list[str], blocks: Column, settled: Settled | None = None
+) -> GroupedData:
+    """Deal each group into ``blocks`` by a hash of ``id``, and let every two blocks meet once.
+
+    ``settled`` rows get further blocks of their own, which meet only the former.
+    """
+    block, partners = F.pmod(F.xxhash64("id"), blocks), blocks
+    if settled:
+        further = blocks + F.pmod(F.xxhash64("id"), settled.blocks)
+        block = F.when(settled.test, further).otherwise(block)
+        partners = F.when(settled.test, blocks).otherwise(blocks + settled.blocks)
+    dealt = rows.where(partners > 0).withColumns(
+        {"block": block, "other_block": F.explode(F.sequence(F.lit(0), partners - 1))}
+    )
     own, other = F.col("block"), F.col("other_block")
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    dealt = dealt.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     tiles = dealt.withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A stated number of partitions is not coalesced by size, which says little about a tile's cost.

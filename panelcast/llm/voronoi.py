@@ -99,6 +99,8 @@ class Region:
 
     def links(self, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of linked rows. The region is split for as long as that saves work."""
+        if len(self.rows) < 2 or set(self.marks[0]).intersection(*self.marks[1:]):
+            return
         if len(self.rows) > LEAF_DOCUMENTS:
             step = -(-len(self.rows) // min(PIVOT_CANDIDATES, len(self.rows) // 3))
             cells = self.split(self.sets[::step], similarity)
@@ -106,8 +108,7 @@ class Region:
                 for cell in cells:
                     yield from cell.links(similarity)
                 return
-        if len(self.rows) > 1:
-            yield self.compare(self, similarity)
+        yield self.compare(self, similarity)
 
     def compare(self, other: "Region", similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the linked rows, one from each region, by their exact overlap."""

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from panelcast.llm import jobs
+from panelcast.llm import jaccard_balls, jaccard_join, jobs
 from panelcast.llm.components import connected_components
 from panelcast.llm.jaccard_join import near_duplicate_groups
 from panelcast.llm.shingles import shingle_set
@@ -100,6 +100,34 @@ def test_a_hard_corpus_matches_all_pairs(spark, set_limit, large):
     assert_matches_all_pairs(result, documents)
 
 
+def test_a_ball_of_near_copies_meets_only_its_rim(spark, monkeypatch):
+    chance = random.Random(3)
+
+    def ball(edits):
+        original = prose(chance, 150).split()
+        for count in edits:
+            words = list(original)
+            for at in chance.sample(range(len(words)), count):
+                words[at] = prose(chance, 1)
+            yield " ".join(words)
+
+    # Two edits are at the edge of a core. The second ball is all core.
+    texts = [*ball([1] * 300 + [0, 2, 2, 2, 3, 3, 4, 4, 5, 6]), *ball([1] * 150)]
+    texts += texts[295:305] * 3
+    chance.shuffle(texts)
+    tile_sizes = []
+
+    def measured(members, limit):
+        tiles = jaccard_balls.tile_regions(members, limit)
+        tile_sizes.extend(tile["count"] for tile in tiles.count().collect())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "tile_regions", measured)
+    result = near_duplicate_groups(frame(spark, enumerate(texts), SCHEMA), task_shingles=40_000)
+    assert_matches_all_pairs(result, dict(enumerate(texts)))
+    assert max(tile_sizes) < 60 and sum(tile_sizes) < 2 * len(texts)
+
+
 def test_the_sample_documents_match_all_pairs(spark, small_data):
     texts = dict(jobs.read_table(spark, small_data, "documents").select("doc_id", "text").collect())
     assert_matches_all_pairs(jobs.document_near_duplicates(spark, small_data), texts)
