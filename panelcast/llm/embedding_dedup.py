@@ -7,12 +7,14 @@ soon as that cannot reach the threshold. A rotation keeps cosines, so the axes c
 not the result.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import LINKS, Copies, LinkSummary
@@ -25,6 +27,10 @@ from panelcast.session import ship_package
 # Longer vectors are compared in the order that they come in, which keeps the axes under 34 MB.
 MAX_ROTATED_DIMENSIONS = 2048
 
+# A vector weighs at least this many values, which also bounds the number of pairs in a task.
+_MIN_VALUES = 64
+_TILES_PER_PARTITION = 4
+
 _STEPS = 4
 _PATCH_ROWS = 256
 # Below this share of surviving pairs, gathering them is cheaper than a matrix product.
@@ -39,13 +45,15 @@ def near_duplicate_vectors(
     vector: str = "embedding",
     label: str | None = "label",
     block_rows: int = 2048,
+    block_values: int = 2**21,
 ) -> DataFrame:
     """Link vectors of equal ``label`` whose cosine, in double precision, is at least ``threshold``.
 
     One row per vector: ``key``, ``n_links`` (vectors linked directly), ``component_id`` (the
     smallest key that links lead to) and ``kept`` (it has that key). Without ``label`` all vectors
     are compared. Equal vectors are compared once, and a label is cut into blocks of about
-    ``block_rows``, of which a task holds two.
+    ``block_rows``, of which a task holds two. Once those would keep every partition busy, they grow
+    instead of multiplying, but never beyond about ``block_values`` numbers.
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null
     or non-finite component. Vectors of different lengths do not link. Keys are whole numbers. Rows
@@ -70,7 +78,7 @@ def near_duplicate_vectors(
     axes = spark.sparkContext.broadcast(principal_axes(distinct))
     group = ["label", "length"]
     sized = Lookup.compute(distinct.groupBy(*group).count(), group).attach(distinct)
-    tiles = group_into_tiles(sized, group, F.ceil(F.col("count") / block_rows))
+    tiles = group_into_tiles(sized, group, _block_count(spark, block_rows, block_values))
     links = tiles.applyInArrow(lambda tile: _link_tile(tile, axes.value, threshold), LINKS)
     return copies.grouped(links).select(
         F.col("id").alias(key), "n_links", "component_id", F.expr("id = component_id AS kept")
@@ -107,36 +115,49 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Patch:
-    """Some rotated unit vectors, cut into runs of dimensions, with the norm left after each run."""
+    """Some rotated unit vectors, cut into runs of dimensions.
+
+    A step holds a run, the suffix norm after it, and that after the run before. One product of two
+    steps thus adds a run and exchanges the bound on the rest, if the last column is subtracted.
+    """
 
     rows: np.ndarray
-    runs: list[np.ndarray]
-    left_over: list[np.ndarray]
+    steps: list[np.ndarray]
 
     @classmethod
     def of(cls, rotated: np.ndarray, rows: np.ndarray) -> "Patch":
         """The given rows of a matrix."""
-        runs = [np.ascontiguousarray(run) for run in np.array_split(rotated[rows], _STEPS, axis=1)]
+        runs = np.array_split(rotated[rows], _STEPS, axis=1)
         squares = np.array([(run**2).sum(axis=1) for run in runs])
-        return cls(rows, runs, [np.sqrt(squares[step + 1 :].sum(axis=0)) for step in range(_STEPS)])
+        after = [np.sqrt(squares[step + 1 :].sum(axis=0)) for step in range(_STEPS)]
+        before = [np.zeros(len(rows)), *after]
+        return cls(rows, list(map(np.column_stack, zip(runs, after, before))))
 
     def reaching(self, other: "Patch", floor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows, one of each patch, whose cosine is ``floor`` or more, and those cosines."""
-        cosines = np.zeros((len(self.rows), len(other.rows)))
-        steps = zip(self.runs, other.runs, self.left_over, other.left_over)
-        for ours, theirs, our_rest, their_rest in steps:
-            cosines += ours @ theirs.T
-            alive = cosines + np.outer(our_rest, their_rest) >= floor
+        steps = zip(self.steps, (np.hstack([own[:, :-1], -own[:, -1:]]) for own in other.steps))
+        for bounds in accumulate(ours @ theirs.T for ours, theirs in steps):
+            alive = bounds >= floor
             if np.count_nonzero(alive) <= _SPARSE_SHARE * alive.size:
                 break
         pairs = np.flatnonzero(np.triu(alive, 1) if other is self else alive)
         left, right = np.divmod(pairs, len(other.rows))
-        cosines = cosines[left, right]
-        for ours, theirs, our_rest, their_rest in steps:
-            cosines += np.einsum("ij,ij->i", ours[left], theirs[right])
-            alive = cosines + our_rest[left] * their_rest[right] >= floor
-            left, right, cosines = left[alive], right[alive], cosines[alive]
-        return self.rows[left], other.rows[right], cosines
+        bounds = bounds[left, right]
+        for ours, theirs in steps:
+            if not len(bounds):
+                break
+            bounds += np.einsum("ij,ij->i", ours[left], theirs[right])
+            alive = bounds >= floor
+            left, right, bounds = left[alive], right[alive], bounds[alive]
+        return self.rows[left], other.rows[right], bounds
+
+
+def _block_count(spark: SparkSession, block_rows: int, block_values: int) -> Column:
+    """The blocks for ``count`` vectors of a ``length``. Each vector is shuffled once per block."""
+    tiles = _TILES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    to_keep_busy = F.least(F.ceil(F.col("count") / block_rows), F.lit(math.isqrt(2 * tiles)))
+    values = F.col("count") * F.greatest("length", F.lit(_MIN_VALUES))
+    return F.greatest(to_keep_busy, F.ceil(values / block_values))
 
 
 def _link_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:

@@ -6,10 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from panelcast.llm import jobs
+from panelcast.llm import embedding_dedup, jobs
 from panelcast.llm.embedding_dedup import Patch, near_duplicate_vectors, principal_axes
 from panelcast.llm.neighbours import NeighbourIndex
 from panelcast.llm.stable_hashing import Hashing, probing_sequence
+from panelcast.llm.tiles import group_into_tiles
 from panelcast.llm.vectors import unit_rows
 from tests.llm.corpus import frame, groups_of
 
@@ -69,6 +70,23 @@ def test_links_match_all_pairs_within_each_label(spark):
     ]
 
 
+def test_the_blocks_of_a_large_label_grow_up_to_their_limit(spark, monkeypatch):
+    vectors = clustered(np.random.default_rng(5), 600).tolist()
+    table = frame(spark, [(key, vector, 1) for key, vector in enumerate(vectors)], SCHEMA)
+    copies_sent = []
+
+    def measured(*arguments):
+        tiles = group_into_tiles(*arguments)
+        copies_sent.append(sum(tile["count"] for tile in tiles.count().collect()) / len(vectors))
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "group_into_tiles", measured)
+    grown = near_duplicate_vectors(table, block_rows=10)
+    limited = near_duplicate_vectors(table, block_rows=10, block_values=50 * 64)
+    assert sorted(grown.collect()) == sorted(limited.collect())
+    assert copies_sent == [8, 12]
+
+
 def test_a_cosine_exactly_at_the_threshold_links(spark):
     vectors = [[1.0, 0.0], [4.0, 3.0], [4.0, -3.0000001]]
     table = frame(spark, [(key, vector, key) for key, vector in enumerate(vectors)], SCHEMA)
@@ -82,9 +100,8 @@ def test_principal_axes_let_most_pairs_stop_after_the_leading_dimensions(spark):
     table = frame(spark, [(row, 32) for row in units.tolist()], "vector array<double>, length int")
 
     def surviving(rotated):
-        patch = Patch.of(rotated, np.arange(len(rotated)))
-        leading, rest = patch.runs[0], patch.left_over[0]
-        return np.mean(leading @ leading.T + np.outer(rest, rest) >= 0.93)
+        leading = Patch.of(rotated, np.arange(len(rotated))).steps[0]
+        return np.mean(leading @ leading.T >= 0.93)
 
     assert surviving(units @ principal_axes(table)) < 0.02 < 0.9 < surviving(units)
 
