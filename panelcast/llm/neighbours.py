@@ -7,7 +7,6 @@ exactly on the original vectors, and only each query's best leave the task.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from itertools import repeat
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.frames import column, one_row_per_id
 from panelcast.llm.stable_hashing import Hashing
 from panelcast.llm.vectors import is_usable, to_matrix
+from panelcast.operators.lookup import Lookup
 from panelcast.session import ship_package
 from panelcast.sources.scratch import materialize
 
@@ -124,13 +124,13 @@ class NeighbourIndex:
     def _true_pairs(self, sample_rows: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per vector length: sampled queries, each repeated beside each of its true neighbours."""
         sample = materialize(self.rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows))
-        truth = self._nearest(sample, _all_rows).select("query_id", "vec_id").collect()
-        wanted = ", ".join(f"{key}L" for key in {key for pair in truth for key in pair}) or "NULL"
-        vectors = dict(self.rows.where(f"id IN ({wanted})").select("id", "vector").collect())
-        by_length = defaultdict(list)
-        for query, neighbour in truth:
-            by_length[len(vectors[query])].append((vectors[query], vectors[neighbour]))
-        return [tuple(np.array(pairs, float).swapaxes(0, 1)) for pairs in by_length.values()]
+        queries = sample.selectExpr("id AS query_id", "vector AS query")
+        truth = self._nearest(sample, _all_rows).join(queries, "query_id")
+        wanted = truth.groupBy(F.col("vec_id").alias("id")).agg(F.collect_list("query").alias("of"))
+        neighbours = Lookup.compute(wanted, ["id"]).attach(self.rows, "inner")
+        pairs = neighbours.select("length", F.explode("of").alias("query"), "vector").toArrow()
+        by_length = (pairs.filter(pc.field("length") == own) for own in pairs["length"].unique())
+        return [(to_matrix(own["query"]), to_matrix(own["vector"])) for own in by_length]
 
 
 _Candidates = Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]
