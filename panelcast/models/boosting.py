@@ -8,7 +8,7 @@ The binned rows are cached once. Only the residuals beside them change, and are
 
 A search needs thousands of levels. It may ask for ``side_by_side`` fitting, which spreads the
 models of a set that fits in one block over tasks instead of its rows. Larger sets take passes
-regardless.
+regardless, and the session's ``SIDE_BY_SIDE`` setting overrules the request either way.
 
 Residuals are whole multiples of a small unit, so their sums do not depend on the order of
 addition. Both ways give the same trees, however the rows are divided and whichever tasks rerun.
@@ -94,7 +94,7 @@ class TreeTrainer:
         self._context = sets.spark.sparkContext
         self._bin_count = bin_count
         self._bins = bins = find_bins(sets, bin_count)
-        side_by_side = side_by_side or SIDE_BY_SIDE.get(sets.spark)
+        side_by_side = SIDE_BY_SIDE.get(sets.spark, int(side_by_side))
         full, all_rows = sets.block_rows, sum(map(sets.rows, sets.names))
         worthwhile = max(all_rows * len(sets.inputs) // MIN_VALUES_PER_TASK, MIN_BLOCKS)
         cores = min(self._context.defaultParallelism, worthwhile)

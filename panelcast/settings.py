@@ -12,9 +12,9 @@ class Limit:
     key: str
     default: int
 
-    def get(self, spark: SparkSession) -> int:
-        """The value in force in a session."""
-        return int(spark.conf.get(self.key, str(self.default)))
+    def get(self, spark: SparkSession, default: int | None = None) -> int:
+        """The value in force in a session. A caller may bring a ``default`` of its own."""
+        return int(spark.conf.get(self.key, str(self.default if default is None else default)))
 
 
 # Rows that a chunk of a crowded series or cross-section should not exceed.
@@ -26,7 +26,7 @@ BROADCAST_BYTES = Limit("spark.panelcast.broadcastBytes", 64 * 2**20)
 # Values (rows times columns) in one block of training data.
 BLOCK_VALUES = Limit("spark.panelcast.blockValues", 2**22)
 
-# Set to 1 to fit all trees side by side, not only those of searches. See ``models.boosting``.
+# 1 fits all trees side by side and 0 none. Unset, only searches do. See ``models.boosting``.
 SIDE_BY_SIDE = Limit("spark.panelcast.sideBySide", 0)
 
 
