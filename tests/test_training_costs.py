@@ -39,3 +39,16 @@ def test_cells_keep_one_order_and_stay_apart_when_their_digests_collide(monkeypa
         merged = cells._merged(own)
         assert merged[:, 0].tolist() == [0, 2, 1, 3]
         assert merged[:, 1:].view(float).tolist() == [[3, 15, 0]] * 4
+
+
+def test_deep_levels_carry_no_residuals_of_shallow_trees(spark, monkeypatch):
+    carried, ask = set(), boosting.sum_over_blocks
+
+    def watched(states, *others):
+        carried.update(states.map(lambda state: tuple(state[1])).collect())
+        return ask(states, *others)
+
+    monkeypatch.setattr(boosting, "sum_over_blocks", watched)
+    with TreeTrainer(random_sets(spark, 500)) as trainer:
+        trainer.fit([FitRequest("0", TreeSettings(trees=1, max_depth=depth)) for depth in (1, 3)])
+    assert carried == {(0,), (1,)}
