@@ -52,3 +52,13 @@ def test_deep_levels_carry_no_residuals_of_shallow_trees(spark, monkeypatch):
     with TreeTrainer(random_sets(spark, 500)) as trainer:
         trainer.fit([FitRequest("0", TreeSettings(trees=1, max_depth=depth)) for depth in (1, 3)])
     assert carried == {(0,), (1,)}
+
+
+def test_fits_that_share_passes_are_reported_as_each_one_ends(spark, monkeypatch):
+    passes, reported, ask = [], [], boosting.sum_over_blocks
+    monkeypatch.setattr(boosting, "sum_over_blocks", lambda *own: passes.append(1) or ask(*own))
+    stump = TreeSettings(max_depth=1)
+    requests = [FitRequest("0", replace(stump, trees=trees)) for trees in (4, 1, 2)]
+    with TreeTrainer(random_sets(spark, 500)) as trainer:
+        trainer.fit(requests, lambda index, _: reported.append((index, len(passes))))
+    assert reported == [(1, 2), (2, 3), (0, 5)]
