@@ -62,3 +62,15 @@ def test_fits_that_share_passes_are_reported_as_each_one_ends(spark, monkeypatch
     with TreeTrainer(random_sets(spark, 500)) as trainer:
         trainer.fit(requests, lambda index, _: reported.append((index, len(passes))))
     assert reported == [(1, 2), (2, 3), (0, 5)]
+
+
+def test_few_inputs_bound_a_pass_however_many_rows_there_are(spark):
+    sets = random_sets(spark, 100_000, inputs=2, held_out="id % 4 = 0")
+    with TreeTrainer(sets, bin_count=4) as trainer:
+        (fit,) = trainer.fit([FitRequest("0", TreeSettings(trees=2, max_depth=2, bins=4))])
+        assert trainer._blocks.map(lambda block: len(pickle.dumps(block))).sum() < 2000
+    rows = sets.examples.toPandas()
+    errors = np.square(fit.model.predict(rows[["x0", "x1"]].to_numpy()) - rows.label)
+    assert fit.model.trees[0].rows.sum() == 75_000
+    assert fit.train_mse == pytest.approx(errors[~rows.held_out].mean())
+    assert fit.holdout_mse[-1] == pytest.approx(errors[rows.held_out].mean())
