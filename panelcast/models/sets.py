@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.serializers import BatchedSerializer, CPickleSerializer
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions import aggregates
 from panelcast.functions.scalar import named, none_null, present, quote, with_expressions
+from panelcast.models.blocks import deal, place_blocks
 from panelcast.roles import require_numeric
 from panelcast.session import ship_package
 from panelcast.settings import BLOCK_VALUES, keep_generated_code_compilable
@@ -25,9 +26,6 @@ from panelcast.sources.records import records_frame
 # Every set gets a model of its own. More sets than this point to a wrong horizon column.
 MAX_SETS = 10_000
 
-# Blocks that one task works through, once there are more blocks than cores.
-BLOCKS_PER_TASK = 16
-
 # Tasks' partial sums are merged by Spark, this many into one, until they are small to collect.
 MERGE_FAN_IN = 64
 COLLECT_BYTES = 64 * 2**20
@@ -37,6 +35,9 @@ _INLINE_BYTES = 2**19
 
 _REUSED_BYTES = 24 * 2**20
 
+# What crosses the shuffle beside a row's encoded inputs.
+_RECORD_FIELDS = {"digest": "i8", "label": "f8", "copies": "i4", "held_out": "?"}
+
 
 def set_name(*columns: str) -> str:
     """An expression that names a row's set after some columns; null if one of them is."""
@@ -175,14 +176,9 @@ class TrainingSets:
         return with_set_numbers(rows, "name", **per_set)
 
     def pack(
-        self,
-        block_counts: Mapping[str, int],
-        encode: Callable[[str, np.ndarray], np.ndarray],
-        cores: int | None = None,
+        self, block_counts: Mapping[str, int], encode: Callable[[str, np.ndarray], np.ndarray]
     ) -> RDD[Block]:
-        """Deal each set's rows into so many blocks, encode their inputs, and cache the blocks.
-
-        ``cores`` says how many are worth keeping busy, if not all of the cluster's.
+        """Encode each set's inputs row by row, deal the rows into so many blocks, and cache those.
 
         A block's rows and their order depend on the set's content alone. So a block that is lost
         with its executor is rebuilt exactly, and the layout of the input changes no model.
@@ -190,45 +186,38 @@ class TrainingSets:
         The blocks form an RDD because training passes over them hundreds of times, and they can
         then stay NumPy arrays and need no query planning per pass.
         """
-        counts = [block_counts[name] for name in self.train]
-        full = self.block_rows
+        full, columns = self.block_rows, self.value_columns
         rows = self.counted(
             blocks=block_counts,
-            first_block=dict(zip(self.train, np.cumsum([0, *counts]).tolist())),
             ways={name: block_counts[name] if self.rows(name) > full else 1 for name in self.train},
         )
         shares = rows.selectExpr("*", "explode(sequence(0, least(copies, ways) - 1)) AS share")
-        number = "(pmod(digest, blocks) + share) % blocks"
-        cores = cores or self.spark.sparkContext.defaultParallelism
-        tasks, task = _tasks(sum(counts), f"(first_block + {number})", cores)
         dealt = {
-            "number": number,
-            "task": f"CAST({task} AS INT)",
-            "copies": "copies DIV ways + IF(share < copies % ways, 1, 0)",
+            "number": "(pmod(digest, blocks) + share) % blocks",
+            "copies": "CAST(copies DIV ways + IF(share < copies % ways, 1, 0) AS INT)",
         }
-        columns = self.value_columns
 
-        def pack_block(rows: pa.Table) -> pa.Table:
-            return _packed(rows, columns, encode)
+        def record_type(name: str) -> np.dtype:
+            encoded = encode(name, np.zeros((1, len(columns))))
+            return np.dtype([*_RECORD_FIELDS.items(), ("inputs", encoded.dtype, encoded.shape[1:])])
 
-        return cached(
-            shares.select(*self.examples.columns, *named(dealt))
-            .repartitionById(tasks, "task")
-            .groupBy("task", "name", "number")
-            .applyInArrow(pack_block, _PACKED_SCHEMA)
-            .rdd.map(_unpacked)
-        )
+        def to_records(name: str, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            records = np.empty(len(rows), record_type(name))
+            records["inputs"] = encode(name, as_matrix(rows.select(columns).columns))
+            for field in _RECORD_FIELDS:
+                records[field] = rows[field].to_numpy()
+            return rows["number"].to_numpy(), records
 
+        def assemble(name: str, number: int, content: bytearray) -> Block:
+            records = np.frombuffer(content, record_type(name))
+            order = np.lexsort([records["digest"], records["held_out"]])
+            order = order.repeat(records["copies"][order])
+            training = int(records["copies"].sum(where=~records["held_out"]))
+            return Block(name, number, records["inputs"][order], records["label"][order], training)
 
-def _tasks(blocks: int, block: str, cores: int) -> tuple[int, str]:
-    """How many tasks share the blocks, and an expression for the task of a block.
-
-    While there is one task per core, each gets an equal part of every set. With more, a task
-    gets neighbouring blocks, whose results it can add up before they are shuffled.
-    """
-    if blocks <= cores * BLOCKS_PER_TASK:
-        return max(min(blocks, cores), 1), f"{block} % {cores}"
-    return math.ceil(blocks / BLOCKS_PER_TASK), f"{block} DIV {BLOCKS_PER_TASK}"
+        placement = place_blocks(block_counts, self.spark.sparkContext.defaultParallelism)
+        numbered = shares.select(*self.examples.columns, *named(dealt))
+        return cached(deal(numbered, placement, to_records, assemble))
 
 
 def model_input(column: str) -> str:
@@ -297,11 +286,6 @@ def in_batches(items: Iterable, share: Callable[[Any], float]) -> list[list]:
     return batches
 
 
-_PACKED_SCHEMA = (
-    "name string, number bigint, inputs binary, dtype string, labels binary, train_rows bigint"
-)
-
-
 @cache
 def _settle_worker() -> None:
     """Exempt a worker's loaded modules from the garbage collection that follows each of its tasks.
@@ -313,27 +297,6 @@ def _settle_worker() -> None:
     np.empty(_REUSED_BYTES, np.uint8)
 
 
-def _packed(rows: pa.Table, columns: Sequence[str], encode: Callable) -> pa.Table:
-    rows = rows.sort_by([("held_out", "ascending"), ("digest", "ascending")])
-    name, copies = rows["name"][0].as_py(), rows["copies"].to_numpy()
-    inputs = encode(name, as_matrix(rows.select(columns).columns)).repeat(copies, axis=0)
-    block = {
-        "name": name,
-        "number": rows["number"][0].as_py(),
-        "inputs": inputs.tobytes(order="F"),
-        "dtype": inputs.dtype.name,
-        "labels": rows["label"].to_numpy().repeat(copies).tobytes(),
-        "train_rows": int(copies[~rows["held_out"].to_numpy()].sum()),
-    }
-    return pa.table({field: [value] for field, value in block.items()})
-
-
-def _unpacked(row: Row) -> Block:
-    labels = np.frombuffer(row.labels)
-    inputs = np.frombuffer(row.inputs, row.dtype).reshape(len(labels), -1, order="F")
-    return Block(row.name, row.number, inputs, labels, row.train_rows)
-
-
 def _summarise(examples: DataFrame) -> dict[tuple[str, bool], Targets]:
     fields = {
         "rows": "count(*)",

@@ -74,3 +74,17 @@ def test_few_inputs_bound_a_pass_however_many_rows_there_are(spark):
     assert fit.model.trees[0].rows.sum() == 75_000
     assert fit.train_mse == pytest.approx(errors[~rows.held_out].mean())
     assert fit.holdout_mse[-1] == pytest.approx(errors[rows.held_out].mean())
+
+
+def test_rows_are_encoded_a_batch_at_a_time_and_ordered_by_content(spark):
+    def encode(name, values):
+        assert len(values) <= 20_000
+        return values.astype(np.float32)
+
+    sets = random_sets(spark, 80_000, held_out="id % 4 = 0")
+    blocks = sets.pack({"0": 1}, encode)
+    (block,) = blocks.collect()
+    blocks.unpersist()
+    rows = sets.examples.toArrow().to_pandas().sort_values(["held_out", "digest"])
+    assert block.train_rows == 60_000 and (block.labels == rows.label).all()
+    assert (block.inputs == rows[sets.value_columns].to_numpy(np.float32)).all()
