@@ -10,7 +10,7 @@ import json
 import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 from typing import NamedTuple
@@ -27,7 +27,7 @@ from panelcast.functions.scalar import (
     with_count_at_or_below,
     with_expressions,
 )
-from panelcast.settings import CHUNK_ROWS
+from panelcast.settings import CHUNK_ROWS, TASK_VALUES
 from panelcast.sources.records import constant
 
 CHUNK = "_chunk"
@@ -47,10 +47,33 @@ SAMPLE_ROWS_PER_TASK = 2**18
 # The cuts are part of the plan. More chunks than this are refused, rather than silently enlarged.
 MAX_CHUNKS = 2**20
 
+# Beyond this, tasks grow rather than multiply, unless the session has more shuffle partitions.
+MAX_TASKS_PER_CORE = 1024
+
 # Where a cut lies relative to the rows of its group, or to the rows tied at its place.
 _BEFORE, _AMONG, _AFTER = -1, 0, 1
 
 
+def spread(rows: DataFrame, partition: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle a large table by some columns, into as many tasks as keep each of them small.
+
+    A window, join or aggregate on those columns then needs no shuffle of its own. That would have
+    a fixed number of tasks, each of which grows with the table. A small table is left as it is.
+    """
+    tasks = _task_count(rows, row_count)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism or not partition:
+        return rows
+    return rows.repartition(tasks, *quoted(partition))
+
+
+def _task_count(rows: DataFrame, row_count: int) -> int:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(row_count * len(rows.columns) / TASK_VALUES.get(spark) / cores)
+    most = max(MAX_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(waves, 1) * cores, most)
+
+
 class _Mark(NamedTuple):
     """A sampled place at which a chunk starts, and those that end its overlaps, as JSON."""
 
@@ -91,6 +114,8 @@ class Split:
         zones: Per zone, the chunk that owns its rows, followed by those that borrow them.
         spans: The chunks of each crowded group.
         tied: Chunks whose rows are all equal in the order, and too many for one task.
+        row_count: The rows of the whole table.
+        aligned: Whether rows that tie in the first order column are all owned by one chunk.
     """
 
     groups: CrowdedGroups
@@ -99,6 +124,8 @@ class Split:
     zones: list[list[int]] = field(default_factory=lambda: [[0]])
     spans: list[range] = field(default_factory=list)
     tied: list[int] = field(default_factory=list)
+    row_count: int = 0
+    aligned: bool = False
 
     def __bool__(self) -> bool:
         return bool(self.spans)
@@ -159,9 +186,10 @@ class Split:
         starts, cuts = [-1], {-1: _cut(marks[0].place, side=_BEFORE)}
         for mark in marks:
             starts.append(mark.position)
-            for shift, place in ((-behind, mark.earlier), (0, mark.place), (ahead, mark.later)):
+            cuts[mark.position] = _cut(mark.place, tie_side=_BEFORE)
+            for shift, place in ((-behind, mark.earlier), (ahead, mark.later)):
                 if place:
-                    cuts[mark.position + shift] = _cut(place, tie_side=_BEFORE)
+                    cuts.setdefault(mark.position + shift, _cut(place, tie_side=_BEFORE))
             if mark.is_crowded_tie:
                 self.tied.append(self.chunk_count + len(starts) - 1)
                 starts.append(mark.position + 0.5)
@@ -211,6 +239,17 @@ class Splitter:
                 hashes[sampled[row.pos]].append(row.col)
         return {own: CrowdedGroups(own, found) for own, found in hashes.items()}
 
+    def reduce_groups(
+        self, partition: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Apply an aggregation that treats each group by itself, in tasks that stay small.
+
+        Ordinary groups are ``spread`` first. Crowded ones are combined before their shuffle.
+        """
+        crowded = self.crowded(partition)
+        reduced = reduce(spread(self.rows.where(f"NOT {crowded.test}"), partition, self.row_count))
+        return reduced.union(reduce(self.rows.where(crowded.test))) if crowded else reduced
+
     def plan(
         self,
         partition: Sequence[str],
@@ -218,9 +257,11 @@ class Splitter:
         behind: int = 0,
         ahead: int = 0,
         distinct: bool = False,
+        aligned: bool = False,
     ) -> Split:
         """Find the crowded groups and ``cut`` them."""
-        return self.cut(self.crowded(partition, behind + ahead), order, behind, ahead, distinct)
+        groups = self.crowded(partition, behind + ahead)
+        return self.cut(groups, order, behind, ahead, distinct, aligned)
 
     def cut(
         self,
@@ -229,6 +270,7 @@ class Splitter:
         behind: int = 0,
         ahead: int = 0,
         distinct: bool = False,
+        aligned: bool = False,
     ) -> Split:
         """Cut crowded groups along ``order``, nulls last.
 
@@ -237,8 +279,9 @@ class Splitter:
             ahead: The rows after its last one that each chunk must borrow.
             distinct: Count rows that tie in the order once, for a table that is yet to be
                 deduplicated. The overlaps are long enough either way.
+            aligned: Cut only between values of the first order column, none of which is crowded.
         """
-        split = Split(groups, order)
+        split = Split(groups, order, row_count=self.row_count, aligned=aligned)
         if groups:
             places = self._sample_marks(split, behind, ahead, distinct)
             for _, own in groupby(places, lambda row: row.group):
@@ -269,6 +312,10 @@ class Splitter:
         partition, order = split.groups.partition, split.order
         size = self._chunk_size(partition, behind + ahead)
         samples = min(_samples(behind + ahead), size)
+        if split.aligned:
+            # Further windows will share these chunks, so they are kept to the size of a small task.
+            per_task = self.row_count // _task_count(self.rows, self.row_count)
+            size = min(size, max(per_task, SPARSENESS * samples))
         tasks = math.ceil(self.row_count * samples / size / SAMPLE_ROWS_PER_TASK)
         columns = quoted(dict.fromkeys([*partition, *order]))
         sample = self.rows.where(split.groups.test).select(*columns)
@@ -290,6 +337,14 @@ class Splitter:
             "is_mark": f"sum(_ties) {along} % {samples} < _ties",
             "is_at_end": f"lead(_ties, {behind + 1}) {along} IS NULL",
         }
+        if split.aligned:
+            # A mark moves back to before all the rows that share its first value.
+            tie = "OVER (PARTITION BY _task, _group, _place.value0)"
+            places = with_expressions(places, {"_is_due": marks["is_mark"]})
+            opens = f"row_number() {along} > 1 AND NOT lag(_place.value0) {along} <=> _place.value0"
+            places = with_expressions(places, {"_opens": f"{opens} AND max(_is_due) {tie}"})
+            start = to_exact_json(f"IF(_opens, {_place(partition, order, 1)}, _place)")
+            marks |= {"place": start, "is_mark": "_opens", "is_crowded_tie": "false"}
         found = places.select("_place", *named(marks))
         found = found.where(f"is_mark OR is_at_end OR position < {ahead}")
         return found.orderBy("_place").drop("_place").collect()
@@ -325,12 +380,16 @@ def _group_hash(partition: Sequence[str]) -> str:
     return f"xxhash64({', '.join(quoted(partition))})"
 
 
-def _place(partition: Sequence[str], order: Sequence[str]) -> str:
-    """A flat struct that compares rows and cuts by group and then by order, nulls last."""
+def _place(partition: Sequence[str], order: Sequence[str], known: float = math.inf) -> str:
+    """A flat struct that compares rows and cuts by group and then by order, nulls last.
+
+    Order columns beyond the ``known`` ones get a value that comes before all others.
+    """
     fields = [f"{name} AS group{index}" for index, name in enumerate(quoted(partition))]
     fields.append(f"{_AMONG} AS side")
     for index, name in enumerate(quoted(order)):
-        fields += [f"{name} IS NULL AS null{index}", f"{name} AS value{index}"]
+        own = (f"{name} IS NULL", name) if index < known else ("false", f"IF(false, {name}, NULL)")
+        fields += [f"{own[0]} AS null{index}", f"{own[1]} AS value{index}"]
     return f"struct({', '.join(fields)}, {_AMONG} AS tie_side)"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalar import named, quoted, with_expressions
-from panelcast.operators.chunks import BORROWED, CHUNK, Split, Splitter
+from panelcast.operators.chunks import BORROWED, CHUNK, Split, Splitter, spread
 from panelcast.sources.scratch import materialize
 
 COPY = "_copy"
@@ -91,7 +91,8 @@ def over_chunks(
 ) -> DataFrame:
     """Compute windows as if every group were in one piece, with one scan and one shuffle.
 
-    The split's chunks must overlap by as many rows as the windows reach.
+    The split's chunks must overlap by as many rows as the windows reach. The rows of an aligned
+    split keep their ``_chunk``, so that further windows can stay in its tasks.
 
     Args:
         compute: Adds columns to a frame, given the window to use.
@@ -104,12 +105,15 @@ def over_chunks(
         is_first = f"row_number() {window.over()} = rank() {window.over()}"
         rows = with_expressions(rows, {"_is_first": is_first}).where("_is_first").drop("_is_first")
     computed = compute(rows, window)
-    return computed.where(f"{BORROWED} = 0").drop(CHUNK, BORROWED) if split else computed
+    if not split:
+        return computed
+    owned = computed.where(f"{BORROWED} = 0").drop(BORROWED)
+    return owned if split.aligned else owned.drop(CHUNK)
 
 
 def _in_chunks(rows: DataFrame, split: Split) -> DataFrame:
     """Assign chunks, if there are any. Those of a whole table become its partitions, in order."""
-    if not split:
-        return rows
-    chunked = split.assign(rows)
-    return chunked if split.groups.partition else chunked.repartitionById(split.chunk_count, CHUNK)
+    chunked = split.assign(rows) if split else rows
+    if split and not split.groups.partition:
+        return chunked.repartitionById(split.chunk_count, CHUNK)
+    return spread(chunked, split.partition, split.row_count)

@@ -1,11 +1,15 @@
 """The whole run from raw deliveries to published predictions."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.functions.scalar import with_expressions
 from panelcast.models.scoring import predict
 from panelcast.models.store import ModelStore
 from panelcast.models.trees import TreeSettings
 from panelcast.operators import changes
+from panelcast.operators.chunks import Splitter
 from panelcast.plans.inputs import STANDARD_RECIPE
 from panelcast.plans.reports import with_horizon_notes
 from panelcast.plans.training import train_unsaved_horizons
@@ -21,7 +25,7 @@ from panelcast.sources.scratch import materialize, output_folder, scratch_scope
 from panelcast.sources.table import DELETED, Table
 from panelcast.sources.text import parse_lines
 
-KEY = FUND_ROLES.key
+KEY, TARGET = FUND_ROLES.key, FUND_ROLES.target
 COLUMNS = list(PANEL_TRAIN.types)
 
 
@@ -41,8 +45,8 @@ def forecast_from_feeds(
             for name, rows in unusable.items():
                 Table(spark, f"{out_dir}/set_aside/{name}").replace(rows)
             panel.replace(combined)
-    test = materialize(PANEL_TEST.read(spark, data_dir).distinct())
-    prepared = STANDARD_RECIPE.prepare(panel.read(), test)
+    test = Splitter(PANEL_TEST.read(spark, data_dir)).reduce_groups([KEY], lambda r: r.distinct())
+    prepared = STANDARD_RECIPE.prepare(panel.read(), materialize(test))
     train_unsaved_horizons(materialize(prepared.train), FUND_ROLES, TreeSettings(), store)
 
     saved = store.load()
@@ -59,24 +63,42 @@ def _combine_deliveries(
 
     The export outranks the history files, in which the last line of a key wins. Corrections apply
     to both, and labels come last, so that none revives a deleted row.
+
+    Labels are judged against keys and targets alone, so whole rows of the export are shuffled once.
     """
     lines = materialize(parse_lines(PANEL_LINES.read(spark, data_dir), PANEL_TRAIN.types, KEY))
     accepted = lines.where("status = 'ok'").select("line_id", *COLUMNS)
     history = changes.latest_per_key(accepted, KEY, ["line_id"])
-    exported = _overlaid(history, PANEL_TRAIN.read(spark, data_dir).distinct())
+    export = PANEL_TRAIN.read(spark, data_dir)
 
     feed, labels = PANEL_CHANGES.read(spark, data_dir), LATE_LABELS.read(spark, data_dir)
-    corrected = _overlaid(exported, changes.winning_changes(feed, KEY, COLUMNS), f"NOT {DELETED}")
-    corrected = materialize(changes.with_label_source(corrected, FUND_ROLES))
+    winners = materialize(changes.winning_changes(feed, KEY, COLUMNS))
+    historic = _without(_without(history, export.select(KEY).distinct()), winners).select(*COLUMNS)
+    added = materialize(historic.union(winners.where(f"NOT {DELETED}").select(*COLUMNS)))
+
+    def corrected(columns: Sequence[str], finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        untouched = Splitter(export.select(*columns)).reduce_groups(
+            [KEY], lambda own: finish(_without(own.distinct(), winners))
+        )
+        return untouched.unionByName(finish(added.select(*columns)))
+
+    targets = corrected([KEY, TARGET], lambda own: changes.with_label_source(own, FUND_ROLES))
+    targets = materialize(targets)
     unusable = {
         "lines": lines.where("status != 'ok'").drop(*COLUMNS),
         "changes": changes.unknown_changes(feed),
-        "labels": changes.unusable_labels(corrected, labels, FUND_ROLES),
+        "labels": changes.unusable_labels(targets, labels, FUND_ROLES),
     }
-    return _overlaid(corrected, changes.relabelled_rows(corrected, labels, FUND_ROLES)), unusable
+    late = changes.relabelled_rows(targets, labels, FUND_ROLES)
+    late = materialize(late.selectExpr(KEY, f"{TARGET} AS _late").dropDuplicates([KEY]))
+
+    def relabelled(rows: DataFrame) -> DataFrame:
+        target = {TARGET: f"coalesce(_late, {TARGET})"}
+        return with_expressions(rows.join(late, KEY, "left"), target).select(*COLUMNS)
+
+    return corrected(COLUMNS, relabelled), unusable
 
 
-def _overlaid(older: DataFrame, newer: DataFrame, stays: str = "true") -> DataFrame:
-    """The older rows whose keys the newer ones lack, and those newer ones that are to stay."""
-    untouched = older.join(newer, KEY, "left_anti").select(*COLUMNS)
-    return untouched.union(newer.where(stays).select(*COLUMNS))
+def _without(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """The older rows whose keys the newer ones lack."""
+    return older.join(newer, KEY, "left_anti")

@@ -20,6 +20,9 @@ class Limit:
 # Rows that a chunk of a crowded series or cross-section should not exceed.
 CHUNK_ROWS = Limit("spark.panelcast.chunkRows", 2_000_000)
 
+# Values (rows times columns) that a task of a window or a keyed step gets on average.
+TASK_VALUES = Limit("spark.panelcast.taskValues", 2**21)
+
 # Measured bytes up to which a lookup table or a batch of models is broadcast.
 BROADCAST_BYTES = Limit("spark.panelcast.broadcastBytes", 64 * 2**20)
 

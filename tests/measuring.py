@@ -1,14 +1,19 @@
 """Measuring what Spark really does, from the task metrics that a session keeps in memory."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def counting_rows_read(spark: SparkSession) -> Iterator[list[int]]:
+def counting_rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """After the block, the list holds the rows that each of its stages read from files."""
+    return counting(spark, "inputRecords")
+
+
+@contextmanager
+def counting(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """After the block, the list holds a metric, such as ``shuffleWriteBytes``, of each stage."""
     context = spark.sparkContext._jsc.sc()
     first_job, counts = context.dagScheduler().numTotalJobs(), []
     yield counts
@@ -16,4 +21,4 @@ def counting_rows_read(spark: SparkSession) -> Iterator[list[int]]:
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    counts += [context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+    counts += [getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in stages]
