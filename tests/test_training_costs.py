@@ -88,3 +88,11 @@ def test_rows_are_encoded_a_batch_at_a_time_and_ordered_by_content(spark):
     rows = sets.examples.toArrow().to_pandas().sort_values(["held_out", "digest"])
     assert block.train_rows == 60_000 and (block.labels == rows.label).all()
     assert (block.inputs == rows[sets.value_columns].to_numpy(np.float32)).all()
+
+
+def test_many_blocks_fill_whole_waves_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    blocks = random_sets(spark, 500 * cores).pack({"0": 17 * cores}, lambda name, values: values)
+    per_task = blocks.glom().map(len).collect()
+    blocks.unpersist()
+    assert len(per_task) == 2 * cores and set(per_task) == {8, 9}
