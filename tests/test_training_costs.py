@@ -90,6 +90,16 @@ def test_rows_are_encoded_a_batch_at_a_time_and_ordered_by_content(spark):
     assert (block.inputs == rows[sets.value_columns].to_numpy(np.float32)).all()
 
 
+def test_a_large_set_is_shuffled_once_and_as_codes(spark, monkeypatch):
+    sets = random_sets(spark, 60_000, inputs=7)
+    monkeypatch.setattr(type(sets), "block_rows", 10_000)
+    found = boosting.find_bins(sets, TreeSettings().bins)
+    monkeypatch.setattr(boosting, "find_bins", lambda *_: found)
+    with counting(spark, "shuffleWriteBytes") as shuffled, TreeTrainer(sets) as trainer:
+        trainer.fit([FitRequest("0", TreeSettings(trees=1, max_depth=1))])
+    assert np.count_nonzero(shuffled) == 1 and sum(shuffled) < 24 * 60_000
+
+
 def test_many_blocks_fill_whole_waves_of_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
     blocks = random_sets(spark, 500 * cores).pack({"0": 17 * cores}, lambda name, values: values)
