@@ -47,3 +47,12 @@ def test_deliveries_are_combined_with_one_shuffle_of_whole_rows(spark, medium_da
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset(settings.TASK_VALUES.key)
     assert sum(size > sum(once) / 2 for size in shuffled) == 1
+
+
+def test_levels_of_peers_get_more_tasks_as_the_table_grows(spark, set_limit):
+    set_limit(settings.TASK_VALUES, 9000)
+    cores = spark.sparkContext.defaultParallelism
+    levels = [Feature("grouped_zscore", "a", by=by, alias=f"in_{len(by)}") for by in ([], ["g"])]
+    for waves in (2, 4):
+        found = add_features(panel(spark, 1000 * cores * waves), levels, "t", "id")
+        assert found.rdd.getNumPartitions() == cores * waves
