@@ -4,6 +4,9 @@ A peer's weight is one plus its correlation with the row's own series: 2 for a t
 unrelated series and 0 for a mirror image. A correlation is the dot product of two centred
 histories of length one, so the weighted sum over all peers is one dot product with a sum over
 the whole cross-section. No pairs of series are ever formed.
+
+A history is many times the size of its row, and neighbouring days share nearly all its values. So
+only strips of a series' consecutive days are stored and shuffled, and tasks unfold the histories.
 """
 
 from collections.abc import Sequence
@@ -13,8 +16,9 @@ from pyspark.sql import DataFrame
 from panelcast.functions import aggregates
 from panelcast.functions.scalar import named, none_null, present, quote, quoted, with_expressions
 from panelcast.operators.calendar_windows import previous_days
-from panelcast.operators.chunks import Splitter
+from panelcast.operators.chunks import Splitter, spread
 from panelcast.operators.lookup import salted_join
+from panelcast.operators.ordering import OrderedRows
 from panelcast.roles import require_numeric
 from panelcast.settings import keep_generated_code_compilable
 from panelcast.sources.scratch import materialize
@@ -22,6 +26,9 @@ from panelcast.sources.scratch import materialize
 # Total weights below this are rounding noise: every peer is a mirror image.
 _NO_WEIGHT = 1e-9
 
+# A day of a strip: its place there, its value, and the mean and the length of its history.
+_DAY = ("_place", "_value", "_centre", "_length")
+
 
 def add_correlated_peer_mean(
     rows: DataFrame,
@@ -44,14 +51,17 @@ def add_correlated_peer_mean(
     require_numeric(rows, [source])
     keep_generated_code_compilable(rows.sparkSession)
     member = list(dict.fromkeys([*series, *groups]))
-    section = [*groups, date]
+    span = [*groups, "_span"]
     lags = range(1, days + 1)
-    histories = materialize(_unit_histories(rows, source, member, date, days))
+    splitter = Splitter(rows)
+    strips = materialize(_strips(splitter, source, member, date, days))
 
     sums = {"_members": "count(*)", "_total": "sum(_value)"}
     sums |= {f"_sum_{lag}": f"sum(_lag_{lag})" for lag in lags}
     sums |= {f"_weighted_{lag}": f"sum(_lag_{lag} * _value)" for lag in lags}
-    sections = histories.groupBy(*quoted(section)).agg(*named(sums))
+    sections = _unit_histories(strips, days).groupBy(*quoted(span), "_place").agg(*named(sums))
+    by_place = f"map_from_entries(collect_list(struct(_place, struct({', '.join(sums)}))))"
+    sections = sections.groupBy(*quoted(span)).agg(*named({"_sections": by_place}))
 
     def dot(prefix: str) -> str:
         return "(" + " + ".join(f"_lag_{lag} * {prefix}_{lag}" for lag in lags) + ")"
@@ -70,30 +80,56 @@ def add_correlated_peer_mean(
             f"WHEN {weight} > {_NO_WEIGHT}D THEN _pull / {weight} END"
         ),
     }
-    joined = salted_join(histories, sections, Splitter(histories).crowded(section))
-    daily = with_expressions(joined, others).select(*quoted([*member, date]), *named(results))
-    return salted_join(rows, daily, Splitter(rows).crowded([*member, date]))
+    joined = salted_join(strips, sections, Splitter(strips).crowded(span))
+    fields = ", ".join(f"day.{name} AS {name}" for name in _DAY)
+    with_sums = f"transform(_days, day -> struct({fields}, _sections[day._place] AS _sums))"
+    joined = with_expressions(joined, {"_days": with_sums}).drop("_sections")
+    histories = with_expressions(_unit_histories(joined, days).select("*", "_sums.*"), others)
+    own_date = {date: f"date_from_unix_date(_span * {days} + _place)"}
+    daily = histories.select(*quoted(member), *named(own_date | results))
+    return salted_join(rows, daily, splitter.crowded([*member, date]))
 
 
-def _unit_histories(
-    rows: DataFrame, source: str, member: Sequence[str], date: str, days: int
+def _strips(
+    splitter: Splitter, source: str, member: Sequence[str], date: str, days: int
 ) -> DataFrame:
-    """One row per series and day: ``_value`` and the centred, unit-length history ``_lag_<n>``."""
+    """One row per series and ``_span`` of so many calendar days.
+
+    ``_days`` lists those that have a value. ``_values`` has a value or null for every day of the
+    span before and of this one.
+    """
     keys = [*member, date]
     daily = (
-        rows.where(f"{none_null(keys)} AND {present(source)} IS NOT NULL")
+        splitter.rows.where(f"{none_null(keys)} AND {present(source)} IS NOT NULL")
         .groupBy(*quoted(keys))
         .agg(*named({"_value": aggregates.mean(present(source))}))
     )
     day, over = f"unix_date({quote(date)})", previous_days(member, date, days)
     length = f"sqrt(var_pop(_value) {over} * count(*) {over})"
     history = {
-        "_history": f"map_from_entries(collect_list(struct({day}, _value)) {over})",
+        "_span": f"CAST(floor({day} / {days}) AS INT)",
+        "_place": f"pmod({day}, {days})",
         "_centre": f"avg(_value) {over}",
         "_length": f"IF(min(_value) {over} < max(_value) {over}, {length}, NULL)",
     }
+    strips = (
+        with_expressions(spread(daily, member, splitter.row_count), history)
+        .groupBy(*quoted(member), "_span")
+        .agg(*named({"_days": f"collect_list(struct({', '.join(_DAY)}))"}))
+    )
+    found = "get(_days, int(array_position(_days._place, place)) - 1)._value"
+    own = {"_own": f"transform(sequence(0, {days - 1}), place -> {found})"}
+    along, gaps = OrderedRows(member, ["_span"]).over(), f"array_repeat(double(NULL), {days})"
+    earlier = f"IF(lag(_span) {along} = _span - 1, lag(_own) {along}, {gaps})"
+    both = {"_values": f"concat({earlier}, _own)"}
+    return with_expressions(with_expressions(strips, own), both).drop("_own")
+
+
+def _unit_histories(strips: DataFrame, days: int) -> DataFrame:
+    """One row per series and day: ``_value`` and the centred, unit-length history ``_lag_<n>``."""
     lags = {
-        f"_lag_{lag}": f"coalesce(try_divide(_history[{day} - {lag}] - _centre, _length), 0D)"
-        for lag in range(1, days + 1)
+        f"_lag_{n}": f"coalesce(try_divide(_values[_place + {days - n}] - _centre, _length), 0D)"
+        for n in range(1, days + 1)
     }
-    return with_expressions(daily, history).select(*quoted(keys), "_value", *named(lags))
+    unfolded = with_expressions(strips.selectExpr("*", "inline_outer(_days)"), lags)
+    return unfolded.drop("_days", "_values")

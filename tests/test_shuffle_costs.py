@@ -56,3 +56,13 @@ def test_levels_of_peers_get_more_tasks_as_the_table_grows(spark, set_limit):
     for waves in (2, 4):
         found = add_features(panel(spark, 1000 * cores * waves), levels, "t", "id")
         assert found.rdd.getNumPartitions() == cores * waves
+
+
+def test_peer_weighting_shuffles_less_than_one_history_per_row(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id % 500 AS series", "date_from_unix_date(int(id DIV 500) - 40) AS date", "rand(1) AS x"
+    )
+    with counting(spark, "shuffleWriteBytes") as shuffled:
+        found = peers.add_correlated_peer_mean(rows, "x", ["series"], [], "date", 28).toArrow()
+    assert found["x_peer_count"].to_pylist() == [499] * 40_000
+    assert sum(shuffled) < 28 * 8 * 40_000
