@@ -66,3 +66,12 @@ def test_peer_weighting_shuffles_less_than_one_history_per_row(spark):
         found = peers.add_correlated_peer_mean(rows, "x", ["series"], [], "date", 28).toArrow()
     assert found["x_peer_count"].to_pylist() == [499] * 40_000
     assert sum(shuffled) < 28 * 8 * 40_000
+
+
+def test_nested_sections_share_a_shuffle_in_any_order(spark, capsys):
+    table, scopes = panel(spark, 3000), (["g", "lead"], ["g"], [])
+    levels = [Feature("grouped_rank", "a", by=by, alias=f"in_{len(by)}") for by in scopes]
+    found = add_features(table, levels, "t", "id")
+    assert shuffles(found, capsys) == 1
+    coarsest_first = add_features(table, levels[::-1], "t", "id").select(*found.columns)
+    assert_same_rows(found.collect(), coarsest_first.collect())
