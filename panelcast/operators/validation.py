@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from panelcast.functions.scalar import array, named, none_null, present, quote, quoted
+from panelcast.operators.chunks import Splitter
 from panelcast.operators.cleaning import fits_int32
 from panelcast.operators.inputs import labelled
 from panelcast.operators.lookup import Lookup
@@ -103,6 +104,9 @@ def _one_row_per_key(train: DataFrame, test: DataFrame, roles: Roles) -> DataFra
         shared = (f"any_value({name}) {only} AS {name}" for name in quoted(both.columns[2:]))
         return f"struct('{origin}' AS origin, count(*) {only} AS _copies, {', '.join(shared)})"
 
-    keys = both.groupBy(quote(roles.key)).agg(*named({"_sides": array(map(side, CHECKS))}))
+    def sides(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(quote(roles.key)).agg(*named({"_sides": array(map(side, CHECKS))}))
+
+    keys = Splitter(both).reduce_groups([roles.key], sides)
     in_both = "_sides[0]._copies > 0 AND _sides[1]._copies > 0 AS _in_both"
     return keys.selectExpr(quote(roles.key), in_both, "inline(_sides)").where("_copies > 0")

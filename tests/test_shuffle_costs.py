@@ -75,3 +75,15 @@ def test_nested_sections_share_a_shuffle_in_any_order(spark, capsys):
     assert shuffles(found, capsys) == 1
     coarsest_first = add_features(table, levels[::-1], "t", "id").select(*found.columns)
     assert_same_rows(found.collect(), coarsest_first.collect())
+
+
+def test_validation_spreads_ordinary_keys_and_combines_a_frequent_one(spark, set_limit):
+    cores = spark.sparkContext.defaultParallelism
+    test = panel(spark, 1000 * cores)
+    train = test.union(panel(spark, 1).crossJoin(spark.range(5000).select()))
+    expected = validation.find_offences(train, test, SIGNAL_ROLES).collect()
+    set_limit(settings.TASK_VALUES, 5000)
+    with counting(spark, "numCompleteTasks") as tasks:
+        found = validation.find_offences(train, test, SIGNAL_ROLES).collect()
+    assert max(tasks) >= 4 * cores and ("train", "repeated_key", 0, 5000) in found
+    assert_same_rows(found, expected)
