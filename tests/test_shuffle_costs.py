@@ -87,3 +87,11 @@ def test_validation_spreads_ordinary_keys_and_combines_a_frequent_one(spark, set
         found = validation.find_offences(train, test, SIGNAL_ROLES).collect()
     assert max(tasks) >= 4 * cores and ("train", "repeated_key", 0, 5000) in found
     assert_same_rows(found, expected)
+
+
+def test_the_tasks_of_a_rank_do_not_grow_with_the_table(spark, set_limit):
+    set_limit(settings.TASK_VALUES, 9000)
+    table = panel(spark, 5000 * spark.sparkContext.defaultParallelism)
+    ranked = add_features(table, [Feature("grouped_rank", "a", by=["g"])], "t", "id")
+    found = ranked.selectExpr("a_rank", "spark_partition_id() AS task").toPandas()
+    assert found.task.value_counts().max() < 1600 and found.a_rank.mean() == 5.5
