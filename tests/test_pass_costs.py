@@ -1,11 +1,13 @@
 """The work that a task does on its blocks. All rows are made up for these tests."""
 
 import numpy as np
+import pytest
 
 from panelcast.models import boosting
 from panelcast.models.bins import InputBins, Rules
 from panelcast.models.cells import Cells
-from panelcast.models.trees import Leaves
+from panelcast.models.growing import Grower, Tally
+from panelcast.models.trees import Leaves, TreeSettings
 
 
 def random_block(rows, values=(9, 5, 7)):
@@ -24,6 +26,17 @@ def plain_histograms(block, bins, residual, rows):
     ]
 
 
+def symmetric_tree(block, bins, residual, depth):
+    """A tree, and the leaves that the rows reached level by level."""
+    rules, leaves = Rules(bins), Leaves(block.codes)
+    grower = Grower(rules, [TreeSettings("symmetric", max_depth=depth, min_leaf_rows=3)], 1.0)
+    while grower.wanted:
+        tally, known = Tally(block.codes, rules, block.counts), len(grower.levels)
+        grower.advance(tally.histograms(residual[None], leaves.of_row, grower.wanted))
+        leaves.descend(grower.levels[known:])
+    return grower.finish()[0][0].tree, leaves
+
+
 def calls_of(monkeypatch, owner, name):
     calls, original = [], getattr(owner, name)
     monkeypatch.setattr(owner, name, lambda *own: calls.append(own) or original(*own))
@@ -41,3 +54,12 @@ def test_models_with_equal_forks_sort_their_rows_once(monkeypatch):
     for index, width in enumerate(widths):
         expected = plain_histograms(block, bins, residuals[index], block.codes[0] <= width)
         assert answers[index, "histograms"][:, 0].tolist() == expected
+
+
+@pytest.mark.parametrize("depth", [6, 8, 11])
+def test_a_symmetric_tree_compares_a_row_once_per_level(monkeypatch, depth):
+    block, bins, residual = random_block(20_000, values=(254, 5, 7, 30))
+    tree, expected = symmetric_tree(block, bins, residual, depth)
+    monkeypatch.delattr(Leaves, "_compare")
+    monkeypatch.delattr(Leaves, "_look_up")
+    assert (Leaves(block.codes).descend(tree.levels).of_row == expected.of_row).all()
