@@ -63,3 +63,17 @@ def test_a_symmetric_tree_compares_a_row_once_per_level(monkeypatch, depth):
     monkeypatch.delattr(Leaves, "_compare")
     monkeypatch.delattr(Leaves, "_look_up")
     assert (Leaves(block.codes).descend(tree.levels).of_row == expected.of_row).all()
+
+
+@pytest.mark.parametrize("values", [(9, 5, 7, 3), (63, 2, 40, 9, 63), (254, 254)])
+def test_a_large_leaf_takes_one_addition_per_row_and_pair_of_inputs(monkeypatch, values):
+    block, bins, residual = random_block(250_000, values)
+    residual, tally = residual // 2**10, Tally(block.codes, Rules(bins), block.counts)
+    for leaf in (0, 1):
+        leaf_of_row = leaf * (residual > 0).view(np.uint8)
+        expected = plain_histograms(block, bins, residual, leaf_of_row == leaf)
+        sums = calls_of(monkeypatch, np, "bincount")
+        found = tally.histograms(residual[None], leaf_of_row[None], range(leaf, leaf + 1))
+        additions = sum(len(cells) for cells, *_ in sums)
+        assert additions == (len(values) + 1) // 2 * np.count_nonzero(leaf_of_row == leaf)
+        assert found[:, 0].tolist() == expected
