@@ -54,6 +54,9 @@ MIN_VALUES_PER_TASK = 2**19
 # A pass works on blocks of about this many rows at most, which stay in the processor's cache.
 PASS_ROWS = 2**17
 
+# Blocks are sized for no denser cells than this, since a task may get all their rows unmerged.
+MAX_ROWS_PER_CELL = 8
+
 # Side by side: the fits of one job, and the tasks per core that keep its load even.
 FITS_PER_JOB = 512
 TASKS_PER_CORE = 3
@@ -103,7 +106,8 @@ class TreeTrainer:
         self._context = sets.spark.sparkContext
         self._bin_count = bin_count
         self._bins = find_bins(sets, bin_count)
-        self._placement = _place(sets, bool(SIDE_BY_SIDE.get(sets.spark, int(side_by_side))))
+        side_by_side = bool(SIDE_BY_SIDE.get(sets.spark, int(side_by_side)))
+        self._placement = _place(sets, self._bins, side_by_side)
         scales = {name: _scale(targets) for name, targets in sets.train.items()}
         # The first residuals stay in the shuffle, so that no pass has to carry them.
         self._dealt = deal_cells(sets, self._bins, scales, self._placement)
@@ -276,19 +280,28 @@ _State = tuple[Cells, dict[int, np.ndarray]]
 _PerModel = dict[int, np.ndarray]
 
 
-def _place(sets: TrainingSets, side_by_side: bool) -> Placement:
-    """Cut the sets into shares that load all tasks alike, and the shares into blocks for passes."""
-    full, rows = sets.block_rows, {name: sets.rows(name) for name in sets.names}
-    worthwhile = max(sum(rows.values()) * len(sets.inputs) // MIN_VALUES_PER_TASK, MIN_BLOCKS)
+def _place(
+    sets: TrainingSets, bins: Mapping[str, Sequence[InputBins]], side_by_side: bool
+) -> Placement:
+    """Cut the sets into shares that load all tasks alike, and the shares into blocks for passes.
+
+    A side of a set has at most one cell per combination of codes, however many rows it has.
+    """
+    full, cells = sets.block_rows, {}
+    for name in sets.names:
+        combinations = math.prod(own.code_count for own in bins[name])
+        most = sum(min(side[name].rows, combinations) for side in (sets.train, sets.holdout))
+        cells[name] = max(most, sets.rows(name) // MAX_ROWS_PER_CELL)
+    worthwhile = max(sum(cells.values()) * len(sets.inputs) // MIN_VALUES_PER_TASK, MIN_BLOCKS)
     cores = min(sets.spark.sparkContext.defaultParallelism, worthwhile)
-    divided = [name for name in rows if rows[name] > full or not side_by_side]
-    shares = dict.fromkeys(rows, 1)
-    shares |= {name: max(math.ceil(rows[name] / full), MIN_BLOCKS) for name in divided}
+    divided = [name for name in cells if sets.rows(name) > full or not side_by_side]
+    shares = dict.fromkeys(cells, 1)
+    shares |= {name: max(math.ceil(cells[name] / full), MIN_BLOCKS) for name in divided}
     for _ in range(-sum(shares[name] for name in divided) % cores):
-        shares[max(divided, key=lambda name: rows[name] / shares[name])] += 1
+        shares[max(divided, key=lambda name: cells[name] / shares[name])] += 1
     placement = place_blocks(shares, cores)
     for name in divided:
-        placement[name] = placement[name].repeat(math.ceil(rows[name] / shares[name] / PASS_ROWS))
+        placement[name] = placement[name].repeat(math.ceil(cells[name] / shares[name] / PASS_ROWS))
     return placement
 
 

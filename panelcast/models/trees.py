@@ -235,8 +235,11 @@ class TreeModel:
     def predict(self, values: np.ndarray) -> np.ndarray:
         """Predict for a matrix with one column per input and NaN for a missing value."""
         codes, total = self._encode(values), np.zeros(len(values))
-        for tree in self.trees:
-            total += Leaves(codes).descend(tree.levels).values(tree.values)[0]
+        for tree, paths in zip(self.trees, self._paths):
+            if paths:
+                total += tree.values.take(paths.leaves).take(paths.taken(codes), mode="wrap")
+            else:
+                total += Leaves(codes).descend(tree.levels).values(tree.values)[0]
         return self.base + self.unit * total
 
     def explain(self, values: np.ndarray) -> tuple[float, np.ndarray]:
@@ -258,6 +261,10 @@ class TreeModel:
                 parts[rows, split_on[parent[rows]]] += after[child[rows]] - before[parent[rows]]
         return self.base + self.unit * mean, self.unit * parts
 
+    @cached_property
+    def _paths(self) -> list[Paths | None]:
+        return [Paths.of(tree.levels) for tree in self.trees]
+
     def _encode(self, values: np.ndarray) -> np.ndarray:
         return np.array([bins.encode(column) for bins, column in zip(self.bins, values.T)])
 

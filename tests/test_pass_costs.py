@@ -7,7 +7,7 @@ from panelcast.models import boosting
 from panelcast.models.bins import InputBins, Rules
 from panelcast.models.cells import Cells
 from panelcast.models.growing import Grower, Tally
-from panelcast.models.trees import Leaves, TreeSettings
+from panelcast.models.trees import Leaves, TreeModel, TreeSettings
 
 
 def random_block(rows, values=(9, 5, 7)):
@@ -77,3 +77,12 @@ def test_a_large_leaf_takes_one_addition_per_row_and_pair_of_inputs(monkeypatch,
         additions = sum(len(cells) for cells, *_ in sums)
         assert additions == (len(values) + 1) // 2 * np.count_nonzero(leaf_of_row == leaf)
         assert found[:, 0].tolist() == expected
+
+
+def test_symmetric_trees_predict_without_following_their_forks(monkeypatch):
+    block, bins, residual = random_block(5000)
+    tree, leaves = symmetric_tree(block, bins, residual, 6)
+    model = TreeModel(TreeSettings("symmetric"), bins, 1.0, 0.5, [tree, tree], [0.0] * 3)
+    monkeypatch.delattr(Leaves, "descend")
+    found = model.predict(np.where(block.codes, block.codes - 1.5, np.nan).T)
+    assert (found == 1 + leaves.values(tree.values)[0]).all()

@@ -106,3 +106,10 @@ def test_many_blocks_fill_whole_waves_of_tasks(spark):
     per_task = blocks.glom().map(len).collect()
     blocks.unpersist()
     assert len(per_task) == 2 * cores and set(per_task) == {8, 9}
+
+
+def test_rows_that_merge_into_few_cells_make_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "PASS_ROWS", 1000)
+    with TreeTrainer(random_sets(spark, 16_000, inputs=2), bin_count=16) as trainer:
+        blocks = trainer._blocks.collect()
+    assert len(blocks) == 2 and sum(block.counts.sum() for block in blocks) == 16_000
