@@ -125,9 +125,12 @@ class Network:
 
     def predict(self, weights: Layers, inputs: np.ndarray) -> np.ndarray:
         """The output for each row of scaled inputs, without dropout."""
-        starts = range(0, len(inputs), _PREDICTION_ROWS)
-        last = [self._unroll(weights, inputs[i : i + _PREDICTION_ROWS])[0] for i in starts]
-        return np.concatenate([hidden @ weights.output for hidden in last]) + weights.output_bias
+        outputs = np.empty(len(inputs), np.result_type(inputs, weights.output))
+        for start in range(0, len(inputs), _PREDICTION_ROWS):
+            some = slice(start, start + _PREDICTION_ROWS)
+            hidden, _ = self._unroll(weights, inputs[some].astype(outputs.dtype))
+            outputs[some] = hidden @ weights.output + weights.output_bias
+        return outputs
 
     def add_gradient(
         self,
@@ -257,7 +260,7 @@ class NetworkModel:
         and rounding to 32 gives equal rows equal predictions.
         """
         network = Network(self.settings, len(self.inputs))
-        output = network.predict(network.layers(self.state[0].astype(float)), inputs.astype(float))
+        output = network.predict(network.layers(self.state[0].astype(float)), inputs)
         return output.astype(np.float32).astype(float)
 
     def trained_state(

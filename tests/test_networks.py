@@ -1,5 +1,7 @@
 """Recurrent networks: gradients, scaling and training over several blocks."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -83,3 +85,16 @@ def test_sixteen_workers_are_as_accurate_on_later_rows_as_one(spark, medium_data
         return score_predictions(scored, "target_value", "prediction").first().r2
 
     assert accuracy(workers=16) > accuracy(workers=1, rounds=1) - 0.02 > 0.5
+
+
+def test_scoring_a_block_keeps_no_hidden_state_of_its_rows():
+    model = NetworkModel.untrained(NetworkSettings(), ["a", "b"], Scaling([0, 0], [1, 1]), 0.0)
+    inputs = np.ones((100_000, 2), np.float32)
+    tracemalloc.start()
+    try:
+        predictions = model.predict_scaled(inputs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * model.settings.units * len(inputs)
+    assert (predictions == model.predict_scaled(inputs[:1])).all()
