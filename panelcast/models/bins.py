@@ -116,9 +116,19 @@ class InputBins:
         return cls.of(name, ValueCounts.of(values), count)
 
     def encode(self, values: np.ndarray) -> np.ndarray:
-        """The code of each value."""
-        codes = np.where(np.isnan(values), self.gap_code, 1 + np.searchsorted(self.edges, values))
-        return codes.astype(np.uint8)
+        """The code of each value.
+
+        All values take each step of a binary search together. Searching for them one by one is
+        several times slower, since the processor cannot predict the comparisons.
+        """
+        steps, values = len(self.edges).bit_length(), np.ascontiguousarray(values)
+        edges, below = np.full(2**steps, np.inf), np.zeros(len(values), np.uint8)
+        edges[: len(self.edges)] = self.edges
+        for step in (np.uint8(2**power) for power in reversed(range(steps))):
+            below += (edges[step - 1 :].take(below, mode="wrap") < values).view(np.uint8) * step
+        below += 1
+        below[np.isnan(values)] = self.gap_code
+        return below
 
     @property
     def code_count(self) -> int:

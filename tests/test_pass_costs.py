@@ -86,3 +86,15 @@ def test_symmetric_trees_predict_without_following_their_forks(monkeypatch):
     monkeypatch.delattr(Leaves, "descend")
     found = model.predict(np.where(block.codes, block.codes - 1.5, np.nan).T)
     assert (found == 1 + leaves.values(tree.values)[0]).all()
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 62, 64, 253])
+def test_values_are_binned_without_a_search_for_each(monkeypatch, count):
+    random = np.random.default_rng(0)
+    edges = np.sort(random.normal(size=count))
+    values = np.concatenate([random.normal(size=999), edges, np.nextafter(edges, 9)])
+    values = np.append(values, [np.inf, -np.inf])
+    expected = (1 + np.searchsorted(edges, values)).tolist()
+    monkeypatch.delattr(np, "searchsorted")
+    codes = InputBins("x", edges.tolist(), 0).encode(np.append(values, np.nan))
+    assert codes.dtype == np.uint8 and codes.tolist() == [*expected, 0]
