@@ -73,8 +73,19 @@ class Scaling:
         return np.nan_to_num(scaled).clip(-_MAX_SCALED, _MAX_SCALED).astype(np.float32)
 
 
+class Share(NamedTuple):
+    """The scaled rows that one copy of a network sees in order, and the source of its dropout."""
+
+    inputs: np.ndarray
+    labels: np.ndarray
+    dropout: np.random.Generator
+
+
 class Layers(NamedTuple):
-    """Views into one flat vector. The recurrent layer's arrays have one slice per gate."""
+    """Views into one flat vector. The recurrent layer's arrays have one slice per gate.
+
+    For several copies of a network, each array has an axis of copies, after that of the gates.
+    """
 
     kernel: np.ndarray
     recurrent: np.ndarray
@@ -96,16 +107,17 @@ class Network:
             # A single step starts from a zero state, so recurrent weights would never matter.
             recurrent=(gates, units if settings.seq_length > 1 else 0, units),
             bias=(gates, 1, units),
-            reset_bias=(0 if self._is_lstm else units,),
+            reset_bias=(1, 0 if self._is_lstm else units),
             output=(units,),
             output_bias=(1,),
         )
         self._ends = np.cumsum([np.prod(shape) for shape in self._shapes])
 
     def layers(self, flat: np.ndarray) -> Layers:
-        """The layers that a flat vector of weights or gradients stands for."""
-        pieces = np.split(flat, self._ends[:-1])
-        return Layers(*(piece.reshape(shape) for piece, shape in zip(pieces, self._shapes)))
+        """The layers that a flat vector of weights or gradients, or one per copy, stands for."""
+        pieces, copies = np.split(flat, self._ends[:-1], axis=-1), flat.shape[:-1]
+        shaped = (piece.reshape(*copies, *shape) for piece, shape in zip(pieces, self._shapes))
+        return Layers(*(own.swapaxes(0, 1) if own.ndim == 4 else own for own in shaped))
 
     def initial_weights(self, target_mean: float) -> np.ndarray:
         """Glorot-uniform and orthogonal weights, open forget gates, and the mean as first guess."""
@@ -144,20 +156,21 @@ class Network:
         d_kernel, d_recurrent, d_bias, d_reset_bias, d_output, d_output_bias = total
         hidden, steps = self._unroll(weights, inputs)
         kept = hidden * keep
-        error = (kept @ weights.output + weights.output_bias - labels) * (2 / len(labels))
-        d_output += error @ kept
-        d_output_bias += error.sum()
-        d_hidden, d_carry = error[:, None] * weights.output * keep, 0
+        outputs = (kept @ weights.output[..., None])[..., 0] + weights.output_bias
+        error = (outputs - labels) * (2 / labels.shape[-1])
+        d_output += (error[..., None, :] @ kept)[..., 0, :]
+        d_output_bias += error.sum(axis=-1, keepdims=True)
+        d_hidden, d_carry = error[..., None] * weights.output[..., None, :] * keep, 0
         step_back = _lstm_back if self._is_lstm else _gru_back
         for values, previous, memory in reversed(steps):
             d_direct, d_fed_back, d_carry = step_back(memory, d_hidden, d_carry)
-            d_kernel += values.T @ d_direct
-            d_bias += d_direct.sum(axis=1, keepdims=True)
+            d_kernel += values.mT @ d_direct
+            d_bias += d_direct.sum(axis=-2, keepdims=True)
             if not self._is_lstm:
-                d_reset_bias += d_fed_back[2].sum(axis=0)
+                d_reset_bias += d_fed_back[2].sum(axis=-2, keepdims=True)
             if previous is not None:
-                d_recurrent += previous.T @ d_fed_back
-                d_hidden = (d_fed_back @ weights.recurrent.transpose(0, 2, 1)).sum(axis=0)
+                d_recurrent += previous.mT @ d_fed_back
+                d_hidden = (d_fed_back @ weights.recurrent.mT).sum(axis=0)
         l1, l2 = self.settings.l1, self.settings.l2
         if l1 or l2:
             d_kernel += l1 * np.sign(weights.kernel) + 2 * l2 * weights.kernel
@@ -166,8 +179,9 @@ class Network:
         """The last hidden state, and what the backward pass needs of each step."""
         step = _lstm_step if self._is_lstm else _gru_step
         hidden, carry, steps = None, 0, []
-        for values in inputs.reshape(len(inputs), self.settings.seq_length, -1).swapaxes(0, 1):
-            previous = hidden
+        width = inputs.shape[-1] // self.settings.seq_length
+        for start in range(0, inputs.shape[-1], width):
+            values, previous = inputs[..., start : start + width], hidden
             fed_back = None if previous is None else previous @ weights.recurrent
             direct = values @ weights.kernel + weights.bias
             hidden, carry, memory = step(weights, direct, fed_back, carry)
@@ -263,29 +277,44 @@ class NetworkModel:
         output = network.predict(network.layers(self.state[0].astype(float)), inputs)
         return output.astype(np.float32).astype(float)
 
-    def trained_state(
-        self, inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator, stride: float
-    ) -> np.ndarray:
-        """The state after Adam has seen scaled rows in order, in steps lengthened by ``stride``."""
-        settings, state = self.settings, self.state.copy()
-        flat, first, second = state
+    def trained_states(self, shares: Sequence[Share], stride: float) -> np.ndarray:
+        """Per share, the state after Adam has seen its rows, in steps lengthened by ``stride``.
+
+        One batch is too small to keep NumPy busy. So the copies take their steps together for as
+        long as all of them have full batches, and only finish one by one.
+        """
+        size = self.settings.batch_size
+        states = self.state[:, None].repeat(len(shares), axis=1)
+        common = min(len(own.labels) for own in shares) // size * size if len(shares) > 1 else 0
+        self._train(states, shares, range(0, common, size), stride)
+        for at, share in enumerate(shares):
+            rest = range(common, len(share.labels), size)
+            self._train(states[:, at], [share], rest, stride)
+        return states.swapaxes(0, 1)
+
+    def _train(
+        self, states: np.ndarray, shares: Sequence[Share], starts: range, stride: float
+    ) -> None:
+        settings, (flat, first, second) = self.settings, states
         gradient = np.zeros_like(flat)
         network = Network(settings, len(self.inputs))
         weights, total = network.layers(flat), network.layers(gradient)
-        labels = labels.astype(np.float32)
         survivor = np.float32(1 / (1 - settings.dropout_rate))
-        starts = range(0, len(labels), settings.batch_size)
-        for update, start in enumerate(starts, self.updates + 1):
+        copies = slice(None) if flat.ndim > 1 else 0
+        for update, start in enumerate(starts, self.updates + starts.start // starts.step + 1):
             batch = slice(start, start + settings.batch_size)
-            draws = random.random((len(labels[batch]), settings.units), np.float32)
+            inputs = np.array([share.inputs[batch] for share in shares])
+            labels = np.array([share.labels[batch] for share in shares], np.float32)
+            draws = np.empty((*labels.shape, settings.units), np.float32)
+            for share, own in zip(shares, draws):
+                share.dropout.random(dtype=np.float32, out=own)
             keep = (draws >= settings.dropout_rate) * survivor
             gradient.fill(0)
-            network.add_gradient(total, weights, inputs[batch], labels[batch], keep)
+            network.add_gradient(total, weights, inputs[copies], labels[copies], keep[copies])
             first += (1 - _BETA_1) * (gradient - first)
             second += (1 - _BETA_2) * (gradient * gradient - second)
             rate = settings.learning_rate * (1 - _BETA_2**update) ** 0.5 / (1 - _BETA_1**update)
             flat -= stride * rate * first / (np.sqrt(second) + _EPSILON)
-        return state
 
     def to_json(self) -> dict:
         """The model as plain values."""

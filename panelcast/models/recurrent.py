@@ -9,16 +9,18 @@ number. Every mini-batch then moves the shared weights as far as it would withou
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import replace
 from functools import partial
+from itertools import batched, groupby
+from operator import attrgetter
 
 import numpy as np
 
 from panelcast.functions import aggregates
 from panelcast.functions.scalar import named, with_expressions
-from panelcast.models.networks import NetworkModel, NetworkSettings, Scaling
-from panelcast.models.sets import Block, TrainingSets, in_batches, sum_over_blocks
+from panelcast.models.networks import NetworkModel, NetworkSettings, Scaling, Share
+from panelcast.models.sets import Block, TrainingSets, in_batches, sum_over_tasks
 from panelcast.operators.inputs import step_width
 from panelcast.operators.statistics import stack_values
 from panelcast.settings import BROADCAST_BYTES
@@ -28,6 +30,9 @@ from panelcast.settings import BROADCAST_BYTES
 MAX_STRIDE = 16
 MAX_TRAVEL = 1.0
 
+# The most copies of a network that one task trains in step. More would not stay in the cache.
+COPIES_IN_STEP = 6
+
 # Networks by the name of the set that they learn from.
 Networks = Mapping[str, NetworkModel]
 
@@ -91,18 +96,18 @@ class NetworkTrainer:
         return min(self._block_counts[name], MAX_STRIDE, max(MAX_TRAVEL / travel, 1))
 
     def _mean_over_rows(self, measure: Callable, models: Networks) -> dict[str, np.ndarray]:
-        """``measure(block, network)`` gives a sum over some rows of a block, and their number."""
+        """``measure(blocks, network)`` yields sums over some of their rows, and their numbers."""
 
-        def totals_of(block: Block, batch: Networks) -> Iterator[tuple]:
-            if block.name in batch:
-                total, rows = measure(block, batch[block.name])
-                yield from (((block.name, "total"), total), ((block.name, "rows"), rows))
+        def totals_of(blocks: Iterable[Block], batch: Networks) -> Iterator[tuple]:
+            for name, own in groupby(blocks, attrgetter("name")):
+                for total, rows in measure(own, batch[name]) if name in batch else ():
+                    yield from (((name, "total"), total), ((name, "rows"), rows))
 
         limit, sums = BROADCAST_BYTES.get(self.sets.spark), {}
         for names in in_batches(models, lambda name: models[name].nbytes / limit):
             batch = {name: models[name] for name in names}
             size = 2 * sum(model.nbytes for model in batch.values())
-            sums |= sum_over_blocks(self._blocks, totals_of, batch, size)
+            sums |= sum_over_tasks(self._blocks, totals_of, batch, size)
         return {n: sums[n, "total"] / sums[n, "rows"] for n in models if sums[n, "rows"]}
 
 
@@ -135,16 +140,21 @@ def fit_networks(sets: TrainingSets, settings: NetworkSettings) -> dict[str, Net
 
 
 def _train_round(
-    turn: int, strides: Mapping[str, float], block: Block, model: NetworkModel
-) -> tuple[np.ndarray, int]:
-    seed = [model.settings.seed, model.epochs, block.number]
-    rows = np.random.default_rng(seed).permutation(block.train_rows)[turn :: model.settings.rounds]
-    dropout = np.random.default_rng([*seed, turn + 1])
-    state = model.trained_state(
-        block.inputs[rows], block.labels[rows], dropout, strides[block.name]
-    )
-    return state.astype(float) * len(rows), len(rows)
-
-
-def _squared_error(block: Block, model: NetworkModel) -> tuple[float, int]:
-    return np.square(model.predict_scaled(block.inputs) - block.labels).sum(), block.train_rows
+    turn: int, strides: Mapping[str, float], blocks: Iterable[Block], model: NetworkModel
+) -> Iterator[tuple[np.ndarray, int]]:
+    def share(block: Block) -> Share:
+        seed = [model.settings.seed, model.epochs, block.number]
+        order = np.random.default_rng(seed).permutation(block.train_rows)
+        rows = order[turn :: model.settings.rounds]
+        dropout = np.random.default_rng([*seed, turn + 1])
+        return Share(block.inputs.take(rows, 0), block.labels[rows], dropout)
+
+    for name, own in groupby(blocks, attrgetter("name")):
+        for shares in batched(map(share, own), COPIES_IN_STEP):
+            for (_, labels, _), state in zip(shares, model.trained_states(shares, strides[name])):
+                yield state.astype(float) * len(labels), len(labels)
+
+
+def _squared_error(blocks: Iterable[Block], model: NetworkModel) -> Iterator[tuple[float, int]]:
+    for block in blocks:
+        yield np.square(model.predict_scaled(block.inputs) - block.labels).sum(), block.train_rows

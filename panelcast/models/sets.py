@@ -254,14 +254,27 @@ def sum_over_blocks(
         shared: What the pass needs to know of the models. Callers bound its size.
         result_bytes: The size of an average task's sums.
     """
+
+    def of_each(items: Iterable, known: Any) -> Iterable[tuple[Hashable, np.ndarray]]:
+        return (part for item in items for part in measure(item, known))
+
+    return sum_over_tasks(blocks, of_each, shared, result_bytes)
+
+
+def sum_over_tasks(
+    blocks: RDD,
+    measure: Callable[[Iterable, Any], Iterable[tuple[Hashable, np.ndarray]]],
+    shared: Any,
+    result_bytes: int,
+) -> dict[Hashable, np.ndarray]:
+    """``sum_over_blocks`` for a ``measure`` that goes through a task's blocks by itself."""
     is_large = len(pickle.dumps(shared)) > _INLINE_BYTES
     carried = blocks.context.broadcast(shared) if is_large else shared
 
     def sum_task(task: int, items: Iterable) -> Iterable:
         _settle_worker()
         known = carried.value if is_large else carried
-        parts = (part for item in items for part in measure(item, known))
-        return (((key, task), total) for key, total in _sum_by_key(parts).items())
+        return (((key, task), total) for key, total in _sum_by_key(measure(items, known)).items())
 
     partials, width = blocks.mapPartitionsWithIndex(sum_task), blocks.getNumPartitions()
     while width > 1 and (width * result_bytes > COLLECT_BYTES or width > MERGE_FAN_IN):

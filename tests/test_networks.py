@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from panelcast import NetworkSettings
+from panelcast.models import recurrent
 from panelcast.models.networks import CELL_GATES, Network, NetworkModel, Scaling
 from panelcast.models.recurrent import find_scalings, fit_networks
 from panelcast.models.scoring import predict
+from panelcast.models.sets import Block
 from panelcast.models.training import horizon_sets
 from panelcast.operators.metrics import score_predictions
 from panelcast.plans.reports import FUND_HOLDOUT
@@ -98,3 +100,19 @@ def test_scoring_a_block_keeps_no_hidden_state_of_its_rows():
         tracemalloc.stop()
     assert peak < 2 * model.settings.units * len(inputs)
     assert (predictions == model.predict_scaled(inputs[:1])).all()
+
+
+@pytest.mark.parametrize("steps", [1, 3])
+@pytest.mark.parametrize("cell", CELL_GATES)
+def test_blocks_of_a_task_train_in_step_and_end_as_they_would_alone(monkeypatch, cell, steps):
+    random, settings = np.random.default_rng(0), NetworkSettings(cell, steps, rounds=1, l1=0.01)
+    model = NetworkModel.untrained(settings, list("abcdef"), Scaling([0] * 6, [1] * 6), 0.0)
+    blocks = [
+        Block("1", number, random.random((rows, 6), np.float32), random.random(rows), rows)
+        for number, rows in enumerate((320, 330, 360))
+    ]
+    alone = [own for block in blocks for own in recurrent._train_round(0, {"1": 2}, [block], model)]
+    batches, add = [], Network.add_gradient
+    monkeypatch.setattr(Network, "add_gradient", lambda *own: batches.append(1) or add(*own))
+    np.testing.assert_equal(list(recurrent._train_round(0, {"1": 2}, blocks, model)), alone)
+    assert len(batches) == 10 + 1 + 2
