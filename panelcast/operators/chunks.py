@@ -32,6 +32,7 @@ from panelcast.sources.records import constant
 
 CHUNK = "_chunk"
 BORROWED = "_borrowed"
+TASK = "_task"
 
 # A group is crowded once it would fill this many chunks, which is one task's share of the rows.
 CHUNKS_PER_TASK = 4
@@ -230,15 +231,30 @@ class Splitter:
         large = [own for own in sizes if self.row_count > CHUNKS_PER_TASK * sizes[own]]
         hashes = {own: [0] if own in large and not own else [] for own in sizes}
         if sampled := [own for own in large if own]:
-            size = min(sizes[own] for own in sampled)
-            share = min(SAMPLES_PER_CHUNK / size, 1.0)
-            groups = self.rows.selectExpr(f"{array(map(_group_hash, sampled))} AS hashes")
-            sample = groups.sample(False, share, 1).selectExpr("posexplode_outer(hashes)")
-            counts = sample.groupBy("pos", "col").count()
-            for row in counts.where(f"count >= {CHUNKS_PER_TASK * size * share}").collect():
+            for row in self._frequent(sampled, min(sizes[own] for own in sampled)):
                 hashes[sampled[row.pos]].append(row.col)
         return {own: CrowdedGroups(own, found) for own, found in hashes.items()}
 
+    def spread_whole(self, rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+        """Shuffle a frame that has this table's groups by them, keeping every group in one piece.
+
+        Hashing would let several large groups meet in a task. So each group that fills half a task
+        gets its own, named in ``_task``. Windows stay there if they are partitioned by that too.
+        """
+        tasks, large = _task_count(rows, self.row_count), []
+        if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+            size = self.row_count / tasks / 2 / CHUNKS_PER_TASK
+            large = sorted(row.col for row in self._frequent([partition], size))
+        if not large:
+            return spread(rows.repartition(*quoted(partition)), partition, self.row_count)
+        listed = constant(rows.sparkSession, json.dumps(large), "array<bigint>")
+        hashed = rows.withColumns({"_hash": F.expr(_group_hash(partition)), "_large": listed})
+        hashed = with_count_at_or_below(hashed, "_below", "_large", len(large), "_hash")
+        ordinary = f"{len(large)} + pmod(_hash, {tasks})"
+        task = f"IF(get(_large, _below - 1) = _hash, _below - 1, {ordinary})"
+        dealt = hashed.selectExpr(*quoted(rows.columns), f"CAST({task} AS INT) AS {TASK}")
+        return dealt.repartitionById(len(large) + tasks, TASK)
+
     def reduce_groups(
         self, partition: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -289,6 +305,14 @@ class Splitter:
                     split.add_group(marks, behind, ahead)
         return split
 
+    def _frequent(self, partitions: Sequence[Sequence[str]], size: float) -> list[Row]:
+        """Groups that fill a task's chunks of ``size`` rows: grouping ``pos`` and hash ``col``."""
+        share = min(SAMPLES_PER_CHUNK / size, 1.0)
+        groups = self.rows.selectExpr(f"{array(map(_group_hash, partitions))} AS hashes")
+        sample = groups.sample(False, share, 1).selectExpr("posexplode_outer(hashes)")
+        counts = sample.groupBy("pos", "col").count()
+        return counts.where(f"count >= {CHUNKS_PER_TASK * size * share}").collect()
+
     def _chunk_size(self, partition: Sequence[str], reach: int) -> int:
         """The rows per chunk. A whole table is divided even if that means more overlap."""
         spark = self.rows.sparkSession

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from panelcast.concurrency import concurrently, for_each
 from panelcast.functions.scalar import quote, quoted, with_expressions
 from panelcast.operators import cross_section, rolling
-from panelcast.operators.chunks import CHUNK, CrowdedGroups, Split, Splitter, spread
+from panelcast.operators.chunks import CHUNK, TASK, CrowdedGroups, Split, Splitter
 from panelcast.operators.ordering import COPY, OrderedRows, over_chunks, tell_copies_apart
 from panelcast.roles import require_columns, require_numeric
 from panelcast.sources.scratch import materialize
@@ -235,9 +235,11 @@ def _run_stages(
     stored, shuffled_by = None if distinct else splitter, None
     for stage, shared in zip(stages, _shared_scopes(stages, crowded)):
         rows = rows if shared else rows.drop(CHUNK)
-        chunk = [CHUNK] if CHUNK in rows.columns else []
-        if shared and shared != shuffled_by and not chunk:
-            rows = spread(rows.repartition(*quoted(shared)), shared, splitter.row_count)
+        if shared != shuffled_by:
+            rows = rows.drop(TASK)
+            if shared and CHUNK not in rows.columns:
+                rows = splitter.spread_whole(rows, shared)
+        chunk = [name for name in (CHUNK, TASK) if name in rows.columns]
         shuffled_by = shared
         tie_breakers = [COPY] if COPY in rows.columns else []
         if stage.runs_along_time:
@@ -253,7 +255,7 @@ def _run_stages(
             rows = cross_section.in_crowded_sections(
                 rows, stored, crowded[stage.scope], stage.among_peers, [key, *tie_breakers]
             )
-    return rows.drop(CHUNK)
+    return rows.drop(CHUNK, TASK)
 
 
 def _shared_scopes(

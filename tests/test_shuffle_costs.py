@@ -1,6 +1,7 @@
 """How much the operators shuffle, and into how many tasks. All rows are made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast import settings
 from panelcast.operators import peers, validation
@@ -95,3 +96,17 @@ def test_the_tasks_of_a_rank_do_not_grow_with_the_table(spark, set_limit):
     ranked = add_features(table, [Feature("grouped_rank", "a", by=["g"])], "t", "id")
     found = ranked.selectExpr("a_rank", "spark_partition_id() AS task").toPandas()
     assert found.task.value_counts().max() < 1600 and found.a_rank.mean() == 5.5
+
+
+def test_large_sections_never_meet_in_a_task(spark, set_limit, capsys):
+    cores = spark.sparkContext.defaultParallelism
+    table = panel(spark, 4000 * cores)
+    table = table.withColumn("t", F.expr(f"IF(id % 11 = 0, t, nullif(id % {3 * cores}, 0))"))
+    levels = [Feature("grouped_rank", "a", by=by, alias=f"in_{len(by)}") for by in ([], ["g"])]
+    expected = add_features(table, levels, "t", "id").collect()
+    set_limit(settings.TASK_VALUES, 9000)
+    found = add_features(table, levels, "t", "id")
+    assert shuffles(found, capsys) == 1
+    placed = found.selectExpr("t", "in_0", "in_1", "spark_partition_id() AS task").toPandas()
+    assert placed[placed.t < 3 * cores].groupby("task").t.nunique().max() == 1
+    assert_same_rows(found.collect(), expected)
