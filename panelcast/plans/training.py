@@ -39,7 +39,7 @@ from panelcast.sources.catalog import (
     PANEL_TEST,
     PANEL_TRAIN,
 )
-from panelcast.sources.scratch import output_folder
+from panelcast.sources.scratch import materialize, output_folder
 from panelcast.sources.table import Table
 
 # Horizons that are trained in the same passes, and so are lost together if the job is stopped.
@@ -159,7 +159,11 @@ def retrain_on_late_labels(
     test = PANEL_TEST.read(spark, data_dir).dropDuplicates(["row_id"])
     _refresh_stale_horizons(panel.read(), test, store, predictions)
     panel.upsert(relabelled_rows(panel.read(), LATE_LABELS.read(spark, data_dir), FUND_ROLES))
-    _refresh_stale_horizons(panel.read(), test, store, predictions)
+    # Training scans its rows four times, and each scan of the table would merge the upserts anew.
+    relabelled = labelled(panel.read(), FUND_ROLES).select(
+        "row_id", "horizon", "target_value", "label_source", *FUND_FEATURES
+    )
+    _refresh_stale_horizons(materialize(relabelled), test, store, predictions)
     return predictions.read()
 
 

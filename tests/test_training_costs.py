@@ -10,6 +10,7 @@ from panelcast import TreeSettings
 from panelcast.models import boosting, cells
 from panelcast.models.boosting import FitRequest, TreeTrainer
 from panelcast.models.training import horizon_sets
+from panelcast.plans import training
 from tests.building import SIGNAL_ROLES
 from tests.measuring import counting
 
@@ -113,3 +114,14 @@ def test_rows_that_merge_into_few_cells_make_few_blocks(spark, monkeypatch):
     with TreeTrainer(random_sets(spark, 16_000, inputs=2), bin_count=16) as trainer:
         blocks = trainer._blocks.collect()
     assert len(blocks) == 2 and sum(block.counts.sum() for block in blocks) == 16_000
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_no_scan_of_a_retraining_merges_the_late_labels_again(
+    spark, small_data, monkeypatch, capsys
+):
+    fit = training.fit_models
+    monkeypatch.setattr(training, "fit_models", lambda *own: own[0].examples.explain() or fit(*own))
+    assert training.retrain_on_late_labels(spark, small_data).where("late_rows > 0").count()
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 2 and "Join" not in plans
