@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from panelcast import TreeSettings
 from panelcast.models import boosting, cells
@@ -125,3 +126,18 @@ def test_no_scan_of_a_retraining_merges_the_late_labels_again(
     assert training.retrain_on_late_labels(spark, small_data).where("late_rows > 0").count()
     plans = capsys.readouterr().out
     assert plans.count("== Physical Plan ==") == 2 and "Join" not in plans
+
+
+def test_a_tree_adds_little_to_the_lineage_that_every_pass_sends(spark, monkeypatch):
+    sizes, cache = [], boosting.cached
+
+    def watched(residuals):
+        sizes.append(len(cloudpickle.dumps(residuals.func)))
+        return cache(residuals)
+
+    deep = TreeSettings(trees=1, max_depth=10, min_leaf_rows=1, l2_penalty=0)
+    with TreeTrainer(random_sets(spark, 20_000)) as trainer:
+        monkeypatch.setattr(boosting, "cached", watched)
+        (fit,) = trainer.fit([FitRequest("0", deep)])
+    leaves = len(fit.model.trees[0].values)
+    assert leaves > 300 and sizes[-1] < 16 * leaves
