@@ -7,7 +7,7 @@ from panelcast.models import boosting
 from panelcast.models.bins import InputBins, Rules
 from panelcast.models.cells import Cells
 from panelcast.models.growing import Grower, Tally
-from panelcast.models.trees import Leaves, TreeModel, TreeSettings
+from panelcast.models.trees import Leaves, Tree, TreeModel, TreeSettings
 
 
 def random_block(rows, values=(9, 5, 7)):
@@ -98,3 +98,18 @@ def test_values_are_binned_without_a_search_for_each(monkeypatch, count):
     monkeypatch.delattr(np, "searchsorted")
     codes = InputBins("x", edges.tolist(), 0).encode(np.append(values, np.nan))
     assert codes.dtype == np.uint8 and codes.tolist() == [*expected, 0]
+
+
+@pytest.mark.parametrize("sizes", [(1, 2, 8), (9, 16), (17, 32, 33, 80)])
+def test_small_trees_are_scored_together_without_following_their_forks(monkeypatch, sizes):
+    block, bins, _ = random_block(40_000, values=(254, 5, 30))
+    random, trees = np.random.default_rng(1), []
+    for size in sizes:
+        levels = [random.integers([[leaves, 3, 256, 255]]) for leaves in range(1, size)]
+        trees.append(Tree(levels, random.integers(-999, 999, size).astype(float)))
+    expected = sum(Leaves(block.codes).descend(own.levels).values(own.values)[0] for own in trees)
+    model = TreeModel(TreeSettings(), bins, 1.0, 0.5, trees, [0.0] * 3)
+    descents = calls_of(monkeypatch, Leaves, "descend")
+    found = model.predict(np.where(block.codes, block.codes - 1.5, np.nan).T)
+    assert (found == 1 + expected / 2).all()
+    assert len(descents) == sum(size > 32 for size in sizes)

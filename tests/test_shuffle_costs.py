@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast import settings
+from panelcast import Recipe, settings
 from panelcast.operators import peers, validation
 from panelcast.operators.features import Feature, add_features
 from panelcast.plans import feeds
@@ -110,3 +110,26 @@ def test_large_sections_never_meet_in_a_task(spark, set_limit, capsys):
     placed = found.selectExpr("t", "in_0", "in_1", "spark_partition_id() AS task").toPandas()
     assert placed[placed.t < 3 * cores].groupby("task").t.nunique().max() == 1
     assert_same_rows(found.collect(), expected)
+
+
+def test_continuing_series_shuffles_whole_rows_once(spark):
+    rows = panel(spark, 40_000).localCheckpoint()
+    history, test = rows.where("id < 39100"), rows.where("id >= 39000")
+    recipe = Recipe(SIGNAL_ROLES, features=[Feature("differencing", "id", 1, ["g"])])
+    with counting(spark, "shuffleWriteBytes") as shuffled:
+        earlier, later = recipe.add_features_across(history.union(rows.where("id < 500")), test)
+    assert sum(size > 4 * 8 * 39_000 for size in shuffled) == 1
+    assert earlier.count() == 39_000 and later.where("id_diff_1 = 5").count() == 1000
+
+
+@pytest.mark.parametrize("null_keys", [0, 2])
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_continuing_series_keeps_one_row_of_any_key(spark, set_limit, broadcast_bytes, null_keys):
+    set_limit(settings.BROADCAST_BYTES, broadcast_bytes)
+    keyless, schema = [(None, 9, "z")] * null_keys, "id bigint, t bigint, g string"
+    history = [(1, 1, "x"), (1, 1, "x"), (2, 2, "x"), (2, 3, None), (3, 4, "x"), (4, 5, "x")]
+    test = [(3, 4, "x"), (4, 6, "y"), (5, 7, "x"), (5, 7, "x"), (6, 8, "x"), (6, 8, "y")]
+    recipe = Recipe(SIGNAL_ROLES, features=[Feature("differencing", "t", 1, ["g"])])
+    panels = (frame(spark, schema, rows + keyless) for rows in (history, test))
+    for part, keys in zip(recipe.add_features_across(*panels), ([1, 2], [3, 4, 5, 6])):
+        assert sorted(row.id or 0 for row in part.collect()) == [0] * bool(null_keys) + keys
