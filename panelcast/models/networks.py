@@ -4,7 +4,7 @@ The cells are the standard LSTM (Hochreiter and Schmidhuber 1997, with a forget
 (Cho et al. 2014, resetting after the recurrent product).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -20,6 +20,9 @@ _MAX_SCALED = 1e6
 
 _PREDICTION_ROWS = 1024
 
+# Dropout masks are drawn for as many batches at a time as make up about this many values.
+_MASK_VALUES = 2**16
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -160,14 +163,16 @@ class Network:
         error = (outputs - labels) * (2 / labels.shape[-1])
         d_output += (error[..., None, :] @ kept)[..., 0, :]
         d_output_bias += error.sum(axis=-1, keepdims=True)
-        d_hidden, d_carry = error[..., None] * weights.output[..., None, :] * keep, 0
+        d_hidden = np.multiply(error[..., None], weights.output[..., None, :], out=kept)
+        d_hidden *= keep
+        d_carry = None
         step_back = _lstm_back if self._is_lstm else _gru_back
         for values, previous, memory in reversed(steps):
             d_direct, d_fed_back, d_carry = step_back(memory, d_hidden, d_carry)
             d_kernel += values.mT @ d_direct
             d_bias += d_direct.sum(axis=-2, keepdims=True)
             if not self._is_lstm:
-                d_reset_bias += d_fed_back[2].sum(axis=-2, keepdims=True)
+                d_reset_bias += d_fed_back[-1].sum(axis=-2, keepdims=True)
             if previous is not None:
                 d_recurrent += previous.mT @ d_fed_back
                 d_hidden = (d_fed_back @ weights.recurrent.mT).sum(axis=0)
@@ -178,58 +183,108 @@ class Network:
     def _unroll(self, weights: Layers, inputs: np.ndarray) -> tuple[np.ndarray, list]:
         """The last hidden state, and what the backward pass needs of each step."""
         step = _lstm_step if self._is_lstm else _gru_step
-        hidden, carry, steps = None, 0, []
+        hidden, carry, steps = None, None, []
         width = inputs.shape[-1] // self.settings.seq_length
         for start in range(0, inputs.shape[-1], width):
             values, previous = inputs[..., start : start + width], hidden
             fed_back = None if previous is None else previous @ weights.recurrent
-            direct = values @ weights.kernel + weights.bias
-            hidden, carry, memory = step(weights, direct, fed_back, carry)
+            hidden, carry, memory = step(weights, _direct(weights, values), fed_back, carry)
             steps.append((values, previous, memory))
         return hidden, steps
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * values) + 0.5
+def _direct(weights: Layers, values: np.ndarray) -> np.ndarray:
+    """What a step's inputs add to each gate. The step then turns it into the gates, in place.
+
+    The copies of a network lie side by side in memory, row after row. Adding a bias and summing
+    over the rows then work on long runs of values.
+    """
+    *copies, rows, _ = values.shape
+    shape = len(weights.kernel), rows, *copies, weights.kernel.shape[-1]
+    direct = np.empty(shape, np.result_type(values, weights.kernel)).swapaxes(1, -2)
+    np.matmul(values, weights.kernel, out=direct)
+    direct += np.ascontiguousarray(weights.bias)
+    return direct
 
 
-def _lstm_step(weights: Layers, direct, fed_back, cell):
-    total = direct if fed_back is None else direct + fed_back
-    gates, proposal = _sigmoid(total[:3]), np.tanh(total[3])
-    write, forget, emit = gates
-    new_cell = forget * cell + write * proposal
-    squashed = np.tanh(new_cell)
-    return emit * squashed, new_cell, (gates, proposal, cell, squashed)
+def _apply_sigmoid(values: np.ndarray) -> None:
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
 
 
-def _lstm_back(memory, d_hidden, d_cell):
-    gates, proposal, cell, squashed = memory
-    write, forget, emit = gates
-    d_cell = d_cell + d_hidden * emit * (1 - squashed * squashed)
-    d_proposal = d_cell * write * (1 - proposal * proposal)
-    d_total = np.array([d_cell * proposal, d_cell * cell, d_hidden * squashed, d_proposal])
-    d_total[:3] *= gates * (1 - gates)
-    return d_total, d_total, d_cell * forget
+def _sigmoid_slope(gates: np.ndarray) -> np.ndarray:
+    slope = 1 - gates
+    return np.multiply(slope, gates, out=slope)
 
 
-def _gru_step(weights: Layers, direct, fed_back, hidden):
-    gates = _sigmoid(direct[:2] if fed_back is None else direct[:2] + fed_back[:2])
-    retain, reset = gates
-    recalled = weights.reset_bias if fed_back is None else weights.reset_bias + fed_back[2]
-    proposal = np.tanh(direct[2] + reset * recalled)
-    gap = hidden - proposal
-    new_hidden = proposal + retain * gap
-    return new_hidden, new_hidden, (gates, recalled, proposal, gap)
+def _tanh_slope(squashed: np.ndarray) -> np.ndarray:
+    slope = np.square(squashed)
+    return np.subtract(1, slope, out=slope)
+
+
+def _lstm_step(weights: Layers, gates, fed_back, cell):
+    # In the first step the cell is empty, which leaves the forget gate nothing to act on.
+    acting = slice(0, 3, 2 if cell is None else 1)
+    if fed_back is not None:
+        gates += fed_back
+    write, forget, emit, proposal = gates
+    _apply_sigmoid(gates[acting])
+    new_cell = write * np.tanh(proposal, out=proposal)
+    if cell is not None:
+        new_cell += forget * cell
+    squashed = np.tanh(new_cell)
+    return emit * squashed, new_cell, (gates, acting, cell, squashed)
+
+
+def _lstm_back(memory, d_hidden, d_later):
+    gates, acting, cell, squashed = memory
+    write, forget, emit, proposal = gates
+    d_cell = d_hidden * emit
+    d_cell *= _tanh_slope(squashed)
+    if d_later is not None:
+        d_cell += d_later
+    d_write, d_forget, d_emit, d_proposal = d_total = np.empty_like(gates)
+    np.multiply(d_cell, proposal, out=d_write)
+    d_forget[:] = 0 if cell is None else d_cell * cell
+    np.multiply(d_hidden, squashed, out=d_emit)
+    np.multiply(d_cell, write, out=d_proposal)
+    d_proposal *= _tanh_slope(proposal)
+    d_total[acting] *= _sigmoid_slope(gates[acting])
+    return d_total, d_total, None if cell is None else d_cell * forget
+
+
+def _gru_step(weights: Layers, gates, fed_back, hidden):
+    retain, reset, proposal = gates
+    recalled = np.ascontiguousarray(weights.reset_bias)
+    if fed_back is not None:
+        gates[:2] += fed_back[:2]
+        recalled = recalled + fed_back[2]
+    _apply_sigmoid(gates[:2])
+    proposal += reset * recalled
+    np.tanh(proposal, out=proposal)
+    gap = -proposal if hidden is None else hidden - proposal
+    new_hidden = retain * gap
+    new_hidden += proposal
+    return new_hidden, new_hidden, (gates, recalled, gap, hidden is None)
 
 
 def _gru_back(memory, d_hidden, d_retained):
-    gates, recalled, proposal, gap = memory
-    retain, reset = gates
-    d_hidden = d_hidden + d_retained
-    d_proposal = d_hidden * (1 - retain) * (1 - proposal * proposal)
-    d_direct = np.array([d_hidden * gap, d_proposal * recalled, d_proposal])
-    d_direct[:2] *= gates * (1 - gates)
-    d_fed_back = d_direct.copy()
+    gates, recalled, gap, is_first = memory
+    retain, reset, proposal = gates
+    if d_retained is not None:
+        d_hidden = d_hidden + d_retained
+    d_retain, d_reset, d_proposal = d_direct = np.empty_like(gates)
+    np.multiply(d_hidden, 1 - retain, out=d_proposal)
+    d_proposal *= _tanh_slope(proposal)
+    np.multiply(d_hidden, gap, out=d_retain)
+    np.multiply(d_proposal, recalled, out=d_reset)
+    d_direct[:2] *= _sigmoid_slope(gates[:2])
+    if is_first:
+        # Nothing was fed back but the reset bias.
+        return d_direct, [d_proposal * reset], None
+    d_fed_back = d_direct.copy("K")
     d_fed_back[2] *= reset
     return d_direct, d_fed_back, d_hidden * retain
 
@@ -299,23 +354,31 @@ class NetworkModel:
         gradient = np.zeros_like(flat)
         network = Network(settings, len(self.inputs))
         weights, total = network.layers(flat), network.layers(gradient)
-        survivor = np.float32(1 / (1 - settings.dropout_rate))
+        taken = self.updates + starts.start // starts.step
         copies = slice(None) if flat.ndim > 1 else 0
-        for update, start in enumerate(starts, self.updates + starts.start // starts.step + 1):
-            batch = slice(start, start + settings.batch_size)
-            inputs = np.array([share.inputs[batch] for share in shares])
-            labels = np.array([share.labels[batch] for share in shares], np.float32)
-            draws = np.empty((*labels.shape, settings.units), np.float32)
-            for share, own in zip(shares, draws):
-                share.dropout.random(dtype=np.float32, out=own)
-            keep = (draws >= settings.dropout_rate) * survivor
+        for update, batch in enumerate(self._batches(shares, starts), taken + 1):
             gradient.fill(0)
-            network.add_gradient(total, weights, inputs[copies], labels[copies], keep[copies])
+            network.add_gradient(total, weights, *(own[copies] for own in batch))
             first += (1 - _BETA_1) * (gradient - first)
             second += (1 - _BETA_2) * (gradient * gradient - second)
             rate = settings.learning_rate * (1 - _BETA_2**update) ** 0.5 / (1 - _BETA_1**update)
             flat -= stride * rate * first / (np.sqrt(second) + _EPSILON)
 
+    def _batches(self, shares: Sequence[Share], starts: range) -> Iterator[list[np.ndarray]]:
+        """The inputs, labels and dropout mask of each batch, with one line per share."""
+        size, units, rate = starts.step, self.settings.units, self.settings.dropout_rate
+        span = size * max(_MASK_VALUES // (len(shares) * size * units), 1)
+        for start in range(starts.start, starts.stop, span):
+            rows = slice(start, min(start + span, starts.stop))
+            inputs = np.array([share.inputs[rows] for share in shares])
+            labels = np.array([share.labels[rows] for share in shares], np.float32)
+            shape = labels.shape[1], units
+            survives = [share.dropout.random(shape, np.float32) >= rate for share in shares]
+            keep = np.stack(survives, 1).astype(np.float32).swapaxes(0, 1)
+            keep *= 1 / (1 - rate)
+            for first in range(0, labels.shape[1], size):
+                yield [own[:, first : first + size] for own in (inputs, labels, keep)]
+
     def to_json(self) -> dict:
         """The model as plain values."""
         return {**asdict(self), "state": self.state.tolist()}

@@ -1,13 +1,14 @@
 """Recurrent networks: gradients, scaling and training over several blocks."""
 
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from panelcast import NetworkSettings
 from panelcast.models import recurrent
-from panelcast.models.networks import CELL_GATES, Network, NetworkModel, Scaling
+from panelcast.models.networks import CELL_GATES, Network, NetworkModel, Scaling, Share
 from panelcast.models.recurrent import find_scalings, fit_networks
 from panelcast.models.scoring import predict
 from panelcast.models.sets import Block
@@ -116,3 +117,15 @@ def test_blocks_of_a_task_train_in_step_and_end_as_they_would_alone(monkeypatch,
     monkeypatch.setattr(Network, "add_gradient", lambda *own: batches.append(1) or add(*own))
     np.testing.assert_equal(list(recurrent._train_round(0, {"1": 2}, blocks, model)), alone)
     assert len(batches) == 10 + 1 + 2
+
+
+def test_a_single_step_skips_the_forget_gate_and_draws_dropout_for_many_batches(monkeypatch):
+    random, settings = np.random.default_rng(0), NetworkSettings("lstm")
+    model = NetworkModel.untrained(settings, ["a", "b"], Scaling([0, 0], [1, 1]), 0.0)
+    share = Share(random.random((330, 2), np.float32), random.random(330), Mock(wraps=random))
+    monkeypatch.setattr(np, "tanh", Mock(wraps=np.tanh))
+    (state,) = model.trained_states([share], 1.0)
+    assert sum(call.args[0].size for call in np.tanh.call_args_list) == 4 * 330 * settings.units
+    assert share.dropout.random.call_count == 1
+    moved = Network(settings, 2).layers(state[0] - model.state[0]).kernel
+    assert moved.any(axis=(1, 2)).tolist() == [True, False, True, True]
