@@ -56,8 +56,7 @@ def _summarise(
             yield _as_row(key, summary)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = (_from_row(row.values()) for batch in batches for row in batch.to_pylist())
-        for key, summary in _merge(summaries).items():
+        for key, summary in _merge(_from_batches(batches)).items():
             yield _as_row(key, summary.thinned(parts))
 
     partial = rows.mapInArrow(summarise, _SUMMARIES).repartition("name", "input", "part")
@@ -77,6 +76,13 @@ def _as_row(key: _Key, summary: ValueCounts) -> pa.RecordBatch:
     return pa.record_batch(columns, ["name", "input", "part", "summary"])
 
 
+def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Key, ValueCounts]]:
+    """Copy summaries out one by one, since a batch has more of them the more tasks there are."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield _from_row(value.as_py() for value in row)
+
+
 def _from_row(row: Iterable) -> tuple[_Key, ValueCounts]:
     *key, content = row
     numbers = np.frombuffer(content)
