@@ -8,10 +8,12 @@ exact wherever the cuts fall.
 
 import json
 import math
+import threading
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
 
@@ -243,8 +245,7 @@ class Splitter:
         """
         tasks, large = _task_count(rows, self.row_count), []
         if tasks > rows.sparkSession.sparkContext.defaultParallelism:
-            size = self.row_count / tasks / 2 / CHUNKS_PER_TASK
-            large = sorted(row.col for row in self._frequent([partition], size))
+            large = sorted(row.col for row in self._frequent([partition], self._half_chunk(tasks)))
         if not large:
             return spread(rows.repartition(*quoted(partition)), partition, self.row_count)
         listed = constant(rows.sparkSession, json.dumps(large), "array<bigint>")
@@ -313,6 +314,10 @@ class Splitter:
         counts = sample.groupBy("pos", "col").count()
         return counts.where(f"count >= {CHUNKS_PER_TASK * size * share}").collect()
 
+    def _half_chunk(self, tasks: int) -> float:
+        """The rows per chunk of a group that fills half of one of so many tasks."""
+        return self.row_count / tasks / 2 / CHUNKS_PER_TASK
+
     def _chunk_size(self, partition: Sequence[str], reach: int) -> int:
         """The rows per chunk. A whole table is divided even if that means more overlap."""
         spark = self.rows.sparkSession
@@ -374,6 +379,49 @@ class Splitter:
         return found.orderBy("_place").drop("_place").collect()
 
 
+class OneSampleSplitter(Splitter):
+    """A splitter that finds the crowded and the large groups of all its groupings in one scan.
+
+    Args:
+        partitions: Every way of grouping the rows that it will be asked about.
+        added_columns: The most columns that a frame for ``spread_whole`` has beyond the table's.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Sequence[str]],
+        added_columns: int = 0,
+        row_count: int | None = None,
+    ):
+        super().__init__(rows, row_count)
+        self._partitions = list(dict.fromkeys(tuple(own) for own in partitions if own))
+        self._widening = 1 + added_columns / len(rows.columns)
+        self._sampling = threading.Lock()
+
+    def _frequent(self, partitions: Sequence[Sequence[str]], size: float) -> list[Row]:
+        with self._sampling:
+            estimates = self._estimates
+        return [
+            Row(pos=pos, col=group)
+            for pos, own in enumerate(partitions)
+            for group, rows in estimates[tuple(own)].items()
+            if rows >= CHUNKS_PER_TASK * size
+        ]
+
+    @cached_property
+    def _estimates(self) -> dict[tuple[str, ...], dict[int, float]]:
+        """Per grouping and hash, the likely rows of each group that is large enough to matter."""
+        # Tasks are sized by their values, so further columns count like further rows.
+        tasks = _task_count(self.rows, math.ceil(self.row_count * self._widening))
+        size = min(self._chunk_size(self._partitions[0], 0), self._half_chunk(tasks))
+        share = min(SAMPLES_PER_CHUNK / size, 1.0)
+        estimates = {own: {} for own in self._partitions}
+        for row in super()._frequent(self._partitions, size):
+            estimates[self._partitions[row.pos]][row.col] = row["count"] / share
+        return estimates
+
+
 def _joined_marks(places: Iterable[Row], behind: int, ahead: int) -> list[_Mark]:
     """One group's marks, with positions and overlaps that continue from range to range."""
     known, marks, offset = {}, [], 0

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from panelcast.concurrency import concurrently, for_each
 from panelcast.functions.scalar import quote, quoted, with_expressions
 from panelcast.operators import cross_section, rolling
-from panelcast.operators.chunks import CHUNK, TASK, CrowdedGroups, Split, Splitter
+from panelcast.operators.chunks import (
+    CHUNK,
+    TASK,
+    CrowdedGroups,
+    OneSampleSplitter,
+    Split,
+    Splitter,
+)
 from panelcast.operators.ordering import COPY, OrderedRows, over_chunks, tell_copies_apart
 from panelcast.roles import require_columns, require_numeric
 from panelcast.sources.scratch import materialize
@@ -105,7 +112,8 @@ def add_features(
     if not features:
         return rows.dropDuplicates([key]) if distinct else rows
     separate = with_own_columns(features)
-    rows = _run_stages(Splitter(rows, row_count), _stages(separate, time), time, key, distinct)
+    stages = _stages(separate, time)
+    rows = _run_stages(_splitter_for(rows, stages, time, row_count), stages, time, key, distinct)
     results = {feature.name: quote(own.name) for feature, own in zip(features, separate)}
     return with_expressions(rows, results).drop(COPY, *(own.name for own in separate))
 
@@ -205,12 +213,28 @@ def _stages(features: Sequence[Feature], time: str) -> list[_Stage]:
     return stages
 
 
+def _may_share_chunks(stages: Sequence[_Stage]) -> bool:
+    """Whether peers are compared right after a window over the whole table."""
+    return any(not one.scope and not later.runs_along_time for one, later in pairwise(stages))
+
+
+def _splitter_for(
+    rows: DataFrame, stages: Sequence[_Stage], time: str, row_count: int | None
+) -> Splitter:
+    """A splitter whose one sample covers every grouping that the stages are planned by."""
+    groupings = [stage.scope for stage in stages]
+    if _may_share_chunks(stages):
+        groupings.append((time,))
+    added = [COPY, *(own.name for stage in stages for layer in stage.layers for own in layer)]
+    return OneSampleSplitter(rows, groupings, len(added), row_count)
+
+
 def _run_stages(
     splitter: Splitter, stages: Sequence[_Stage], time: str, key: str, distinct: bool
 ) -> DataFrame:
     rows = splitter.rows
     sections = [stage.scope for stage in stages if not stage.runs_along_time]
-    if any(not one.scope and not following.runs_along_time for one, following in pairwise(stages)):
+    if _may_share_chunks(stages):
         # Chunks of the whole table that part no time also hold whole sections.
         crowded = splitter.crowded_in_each([*sections, (time,)])
         splits = _plan_series(splitter, stages, [time, key], aligned=not crowded[(time,)])

@@ -5,7 +5,7 @@ Both operators take a stored table with one row per key and return the rows to u
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import for_each
@@ -107,9 +107,13 @@ def refresh_features(
 
     for groups in for_each(stored.sparkSession, touched_groups, scopes).values():
         rows = groups.attach(rows)
-    superseded = changes.selectExpr(quote(key), f"false AS {IS_NEW}")
-    rows = materialize(rows.where(" OR ".join([IS_NEW, *touched.values()])))
-    rows = rows.join(superseded, [key, IS_NEW], "left_anti")
+    rows = rows.where(" OR ".join([IS_NEW, *touched.values()]))
+    superseded = changes.selectExpr(f"{quote(key)} AS _superseded")
+    is_superseded = F.expr(f"{quote(key)} = _superseded AND NOT {IS_NEW}")
+    rows = rows.join(superseded, is_superseded, "left").where("_superseded IS NULL")
+    # Features scan their input more than once, so it is stored, and counted on the way.
+    written = Observation()
+    rows = materialize(rows.drop("_superseded").observe(written, F.count("*").alias("rows")))
 
     fresh = with_own_columns(features, prefix="_fresh_")
     updates = {
@@ -117,8 +121,8 @@ def refresh_features(
         for old, new in zip(features, fresh)
     }
     differs = [IS_NEW, *(f"NOT ({value} <=> {quote(name)})" for name, value in updates.items())]
-    rows = add_features(rows, fresh, time, key).where(" OR ".join(differs))
-    upserts = with_expressions(rows, {**updates, DELETED: "false"})
+    rows = add_features(rows, fresh, time, key, row_count=written.get["rows"])
+    upserts = with_expressions(rows.where(" OR ".join(differs)), {**updates, DELETED: "false"})
     removals = changes.where(DELETED).select(quote(key), DELETED)
     return upserts.select(*quoted(stored.columns), DELETED).unionByName(
         removals, allowMissingColumns=True

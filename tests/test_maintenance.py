@@ -4,13 +4,16 @@ import datetime
 
 import pytest
 
-from panelcast import Feature, Table
-from panelcast.operators.incremental import extend_series
+from panelcast import Feature, Table, add_features, settings
+from panelcast.operators.incremental import extend_series, refresh_features
 from panelcast.plans import maintenance, maintenance_sql
 from panelcast.sources.catalog import LATE_LABELS, PANEL_CHANGES, PANEL_TRAIN, PRICE_TICKS
+from panelcast.sources.scratch import materialize
+from panelcast.sources.table import DELETED
 from tests import brute_force
 from tests.building import INF, MESSY_SCHEMA, NAN, day, deliver, frame, instant, messy_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.measuring import counting_rows_read
 
 
 def last_write(spark, table_dir):
@@ -65,6 +68,50 @@ def test_a_moved_row_changes_its_old_and_new_neighbours_and_nothing_else(spark,
         assert len(rewritten) < 25 and max(rewritten) < 600
 
 
+def test_a_refresh_reads_the_stored_rows_twice_and_the_touched_ones_twice(spark, set_limit):
+    """The old places of the changed rows, their groups, a narrow sample and the work itself."""
+    set_limit(settings.TASK_VALUES, 2**17 // spark.sparkContext.defaultParallelism)
+    features = [Feature("rolling_mean", "x", 3, ["series"]), Feature("grouped_zscore", "x")]
+    panel = spark.range(40_000).selectExpr("id", "id % 50 AS series", "id DIV 50 AS t", "sin(id) x")
+    stored = materialize(add_features(panel, features, "t", "id"))
+    changes = materialize(panel.where("t = 7").selectExpr("*", f"id % 2 = 0 AS {DELETED}"))
+    with counting_rows_read(spark) as read:
+        refresh_features(stored, changes, features, "t", "id").collect()
+    assert sum(read) // 40_000 == 4
+
+
+@pytest.mark.parametrize(
+    ("stored_rows", "changed_rows", "broadcast_bytes"),
+    [(120, 40, 2**20), (120, 40, 0), (120, 0, 2**20), (0, 40, 2**20), (0, 0, 2**20)],
+)
+def test_a_refresh_with_nulls_copies_and_empty_tables(
+    spark, set_limit, tmp_path, stored_rows, changed_rows, broadcast_bytes
+):
+    set_limit(settings.BROADCAST_BYTES, broadcast_bytes)
+
+    def values(n):
+        return {
+            "series_id": n % 4 or None,
+            "horizon": 1 if n % 31 else None,
+            "obs_date": day(n // 12) if n % 17 else None,
+            "market": "m" if n % 19 else None,
+            "sector": ["a", "a", "A", "", None][n % 5],
+            "ret": float(n**2 % 13) if n % 23 else [None, NAN, INF][n % 3],
+        }
+
+    changes = [
+        values(5 * n + 1)
+        | {"row_id": 7 * n % 140, "change_id": n, "changed_at": instant(n % 3)}
+        | {"change_type": "upsert" if n % 3 else "delete"}
+        for n in range(changed_rows)
+    ]
+    rows = [values(n) | {"row_id": n} for n in range(stored_rows)]
+    deliver(spark, tmp_path, PANEL_TRAIN, rows + rows[::7])
+    deliver(spark, tmp_path, PANEL_CHANGES, changes + changes[::4])
+    result = maintenance.refresh_features_after_changes(spark, str(tmp_path))
+    assert_matches_sql(result, maintenance_sql.REFRESHED_FEATURES_SQL, str(tmp_path))
+
+
 def test_extending_series_corrects_windows_that_look_both_ways(spark):
     lead = Feature("differencing", "x", -2, ["g"])
     features = [lead, Feature("rolling_max", lead.name, 3, ["g"])]

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from panelcast.forecasting import Recipe
-from panelcast.operators.chunks import Splitter
+from panelcast.operators.chunks import OneSampleSplitter, Splitter
 from panelcast.operators.cleaning import Cleaning
 from panelcast.operators.features import Feature
 from panelcast.plans import cleaning, features
+from panelcast.settings import TASK_VALUES
 from panelcast.sources.catalog import FUND_ROLES, PANEL_TRAIN
 from tests.measuring import counting_rows_read
 
@@ -65,6 +66,20 @@ def test_one_sample_finds_the_crowded_groups_of_every_grouping(spark, medium_dat
     assert {row.horizon for row in crowded.collect()} == {1, 5, 20}
 
 
+def test_one_sample_serves_crowded_series_and_large_sections(spark, medium_data, set_limit):
+    panel = PANEL_TRAIN.read(spark, medium_data).select("row_id", "horizon", "obs_date")
+    splitter = OneSampleSplitter(panel, [["horizon"], ["obs_date"]], added_columns=3)
+    set_limit(TASK_VALUES, 6 * splitter.row_count // 100)
+    with counting_rows_read(spark) as read:
+        assert len(splitter.crowded(["horizon"], reach=5).hashes) == 3
+        assert not splitter.crowded(["obs_date"])
+        dealt = splitter.spread_whole(panel.selectExpr("*", "1 a", "2 b", "3 c"), ["obs_date"])
+    assert sum(read) == splitter.row_count
+    placed = dealt.toPandas()
+    task = placed._task[placed.obs_date == placed.obs_date.mode()[0]].iloc[0]
+    assert placed.obs_date[placed._task == task].nunique() == 1
+
+
 def test_features_are_planned_with_the_count_that_cleaning_took(spark, medium_data):
     """Per panel, one pass for the statistics and one for the sample of all peer groups."""
     panel = PANEL_TRAIN.read(spark, medium_data)
