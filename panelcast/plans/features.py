@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from panelcast.functions.scalar import array, quote, text, with_expressions
 from panelcast.operators.calendar_windows import add_previous_days
 from panelcast.operators.features import Feature, add_features, needed_columns, with_own_columns
+from panelcast.operators.group_keys import shorten_group_texts
 from panelcast.operators.ordering import sort_rows
 from panelcast.operators.peers import add_correlated_peer_mean
 from panelcast.roles import Roles
@@ -227,7 +228,13 @@ def only_features(
 ) -> DataFrame:
     """The key and the features, computed from no more columns than they need."""
     narrow = rows.select(*needed_columns(features, time, key))
-    featured = add_features(narrow, features, time, key, distinct)
+    row_count = None
+    if len({feature.runs_along_time for feature in features}) > 1:
+        # The groups go through several shuffles, and their names are not part of the result.
+        groups = {name for feature in features for name in feature.by}
+        read_as_values = {time, key, *(feature.source for feature in features)}
+        narrow, row_count = shorten_group_texts(narrow, groups - read_as_values)
+    featured = add_features(narrow, features, time, key, distinct, row_count)
     return featured.select(key, *(feature.name for feature in features))
 
 
