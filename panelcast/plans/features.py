Shuffle hashed groups in cross_section_features_by_level

Symptom: cross_section_features_by_level shuffled 1.6 times the size of its whole input table for five columns.
Evidence: Its one shuffle wrote 67 MB for 2.7 M rows, and the market and sector texts went through it and through the sorts of all three levels.
Fix: Group texts are replaced by their hashes for any features with several groupings, not only for those that mix series and peers. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 471 -> 422 s, shuffle 0.72 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 252 MB; at 6 GB of input CPU 1764 -> 1633 s, shuffle 4.34 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.31 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 446 -> 399 s, shuffle 0.72 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 319 -> 252 MB.

@@ -229,8 +229,8 @@ def only_features(
     """The key and the features, computed from no more columns than they need."""
     narrow = rows.select(*needed_columns(features, time, key))
     row_count = None
-    if len({feature.runs_along_time for feature in features}) > 1:
-        # The groups go through several shuffles, and their names are not part of the result.
+    if len({feature.scope(time) for feature in features}) > 1:
+        # Group names are not in the result, but would go through every scope's shuffle or sort.
         groups = {name for feature in features for name in feature.by}
         read_as_values = {time, key, *(feature.source for feature in features)}
         narrow, row_count = shorten_group_texts(narrow, groups - read_as_values)

@@ -11,7 +11,10 @@ from tests.building import INF, MESSY_SCHEMA, NAN, day, deliver, frame, messy_ro
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.measuring import counting
 
-JOBS = {features.chained_features: features_sql.VOLUME_GAIN_RANKS_SQL}
+JOBS = {
+    features.chained_features: features_sql.VOLUME_GAIN_RANKS_SQL,
+    features.cross_section_features_by_level: features_sql.PEER_LEVELS_SQL,
+}
 STEP_RANKS = [Feature("differencing", "x", 1, ["g"]), Feature("grouped_rank", "x_diff_1", by=["g"])]
 
 
